@@ -1,0 +1,18 @@
+"""Flags and ratios."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def flag(condition: Column) -> Column:
+    """1 where ``condition`` holds, 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)
+
+
+def percentage(part: str, whole: str, decimals: int) -> Column:
+    """``100 * part / whole`` for two count columns, rounded half up; null if ``whole`` is 0.
+
+    Integer arithmetic keeps a tie such as 2.675 a tie, which a binary fraction would not.
+    """
+    scale = 10**decimals
+    return F.expr(f"(({200 * scale} * {part} + {whole}) div nullif(2 * {whole}, 0)) / {scale}")

@@ -1,0 +1,171 @@
+"""The commit graph in the raw store: missing parents, lines of history and the size of merges."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from commitlake.operators.forest import BLOCK_SIZE, Forest
+from commitlake.operators.skew import running_max
+from commitlake.scratch import materialize, materialize_counting
+
+# A commit's place is its line and its depth. A step leads from the place of a merge, or of a line's oldest
+# commit, to a place on the line ``to_line``, which begins at depth ``to_start``.
+_ORIGIN = ["line", "depth"]
+_STEP = [*_ORIGIN, "to_line", "to_start", "to_depth"]
+# Depths per bucket when a stretch of a line is matched with the steps that leave it.
+_BUCKET = 32
+# Depths per task when a line is scanned for what its older merges reach.
+_SCAN_BLOCK = 1 << 16
+
+
+def missing_parents(documents: DataFrame) -> DataFrame:
+    """The SHAs that are named as a parent but held by no document, with the commits that name them."""
+    commits = documents.where("sha IS NOT NULL")
+    named = commits.select("sha", F.explode("parents.sha").alias("parent_sha")).where("parent_sha IS NOT NULL")
+    parents = named.groupBy("parent_sha").agg(
+        F.count_distinct("sha").alias("children"), F.min("sha").alias("first_child")
+    )
+    return parents.join(commits.selectExpr("sha AS parent_sha").distinct(), "parent_sha", "left_anti")
+
+
+def history_depth(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Follow each commit's first parents within its repository to the oldest known ancestor.
+
+    ``complete`` says whether that ancestor truly has no parent. All results are null on an endless walk.
+    """
+    commits = _numbered_commits(documents, block_size)
+    first_parents = _parent_edges(commits.withColumn("parents", F.slice("parents", 1, 1)))
+    walks = Forest(_first_parent_links(commits, first_parents), block_size).roots()
+    roots = commits.selectExpr(
+        "node AS root", "commit_sha AS root_sha", "coalesce(array_size(parents) = 0, false) AS complete"
+    )
+    described = commits.join(walks, "node").join(roots, "root", "left")
+    return described.select("source_repository", "commit_sha", "root_sha", "depth", "complete")
+
+
+def merge_sizes(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For each merge, the commits that its later parents reach and its first parent does not.
+
+    Listing all ancestors of every merge would be quadratic. Instead the history is cut into first-parent
+    lines. Whoever reaches a commit reaches all older ones on its line, so one depth per line describes a
+    merge's reach, and a search stops wherever an older merge in its own first-parent history has been.
+    """
+    commits = _numbered_commits(documents, block_size)
+    edges = materialize(_parent_edges(commits))
+    forest = Forest(_first_parent_links(commits, edges), block_size)
+    merges = commits.selectExpr("*", "bigint(array_size(parents)) AS num_parents").where("num_parents > 1")
+    measured = F.lit(True)
+    if forest.has_cycles:
+        # Open each cycle at one commit, whose first parent then counts as a later one. Its descendants
+        # reach what they did before; it brings in nothing itself, as its first parent leads back to it.
+        opened = materialize(forest.cycle_leaders().withColumn("opened", F.lit(True)))
+        edges = edges.join(opened, "node", "left").withColumn("is_first", F.expr("is_first AND opened IS NULL"))
+        forest = Forest(_first_parent_links(commits, edges), block_size)
+        merges, measured = merges.join(opened, "node", "left"), F.isnull("opened")
+
+    places = materialize(forest.lines())
+    sizes = _commits_brought_in(materialize(_steps_between_lines(edges, places)))
+    size = F.coalesce(F.when(measured, F.col("size")), F.lit(0)).alias("commits_brought_in")
+    sized = merges.join(places, "node").join(sizes, _ORIGIN, "left")
+    return sized.select("source_repository", "commit_sha", "num_parents", size)
+
+
+def _numbered_commits(documents: DataFrame, block_size: int) -> DataFrame:
+    """Each repository's commits with the parents from their last document, numbered as ``node``.
+
+    Relatives are delivered together, so numbering in the order of delivery keeps them close.
+    """
+    latest = (
+        documents.where("sha IS NOT NULL")
+        .groupBy("source_repository", F.col("sha").alias("commit_sha"))
+        .agg(F.max("record_id").alias("record_id"), F.max_by("parents.sha", "record_id").alias("parents"))
+    )
+    stretch = F.expr(f"record_id div {block_size}")
+    ordered = latest.repartition("source_repository", stretch).sortWithinPartitions("source_repository", "record_id")
+    return materialize(ordered.withColumn("node", F.monotonically_increasing_id()).drop("record_id"))
+
+
+def _parent_edges(commits: DataFrame) -> DataFrame:
+    """``node``, ``parent`` and ``is_first`` for each parent entry that names a commit of the same repository."""
+    entries = commits.selectExpr("node", "source_repository", "posexplode(parents) AS (position, named)")
+    parents = commits.selectExpr("node AS parent", "source_repository AS repository", "commit_sha")
+    found = entries.join(parents, F.expr("named = commit_sha AND source_repository <=> repository"))
+    return found.selectExpr("node", "parent", "position = 0 AS is_first")
+
+
+def _first_parent_links(commits: DataFrame, edges: DataFrame) -> DataFrame:
+    return commits.join(edges.where("is_first"), "node", "left").select("node", "parent")
+
+
+def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
+    """The edges in terms of places, without those that merely continue a line."""
+    starts = materialize(places.groupBy(F.col("line").alias("to_line")).agg(F.min("depth").alias("to_start")))
+    targets = places.selectExpr("node AS parent", "line AS to_line", "depth AS to_depth")
+    steps = edges.join(places, "node").join(targets, "parent").where("NOT is_first OR line != to_line")
+    return steps.join(starts, "to_line").select(*_STEP, "is_first")
+
+
+def _commits_brought_in(steps: DataFrame) -> DataFrame:
+    """The ``size`` of each merge that brings in anything, by its place.
+
+    All merges search at once. Each pass takes every search one line further, however long that line is.
+    """
+    trunks = _trunks(steps)
+    exits = steps.selectExpr(
+        "line AS via", "depth AS via_depth", f"depth div {_BUCKET} AS bucket", "to_line", "to_start", "to_depth"
+    )
+    reached = steps.select(*_STEP).limit(0)
+    frontier = steps.where("NOT is_first")
+    while True:
+        fresh, count = materialize_counting(_beyond_known(_farthest(frontier), reached, trunks))
+        if not count:
+            break
+        reached = reached.union(fresh.select(*_STEP))
+        stretches = fresh.selectExpr(
+            *_ORIGIN,
+            *("to_line AS via", "known", "to_depth AS newest"),
+            f"explode(sequence((known + 1) div {_BUCKET}, to_depth div {_BUCKET})) AS bucket",
+        )
+        frontier = stretches.join(exits, ["via", "bucket"]).where("via_depth > known AND via_depth <= newest")
+
+    # An older merge may have got somewhere only in a later pass, so all is compared once more.
+    gains = _beyond_known(_farthest(reached), reached.limit(0), trunks)
+    return gains.groupBy(*_ORIGIN).agg(F.expr("sum(to_depth - known) AS size"))
+
+
+def _trunks(steps: DataFrame) -> DataFrame:
+    """For each line with a merge, each ``trunk`` in its first-parent history and the depth where it is left."""
+    forks = steps.where("is_first").selectExpr("line", "to_line AS trunk", "to_depth AS left_at")
+    level = forks.join(steps.where("NOT is_first").select("line").distinct(), "line", "left_semi")
+    levels, count = [], True
+    while count:
+        level, count = materialize_counting(level)
+        levels.append(level)
+        level = level.selectExpr("line", "trunk AS via").join(forks.withColumnRenamed("line", "via"), "via")
+        level = level.drop("via")
+    return reduce(DataFrame.union, levels)
+
+
+def _farthest(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*_ORIGIN, "to_line", "to_start").agg(F.max("to_depth").alias("to_depth"))
+
+
+def _beyond_known(candidates: DataFrame, earlier: DataFrame, trunks: DataFrame) -> DataFrame:
+    """The candidates that get beyond ``known``, the depth up to which their target line is no news.
+
+    A stretch is no news if it lies in the merge's first-parent history, if a merge in that history reaches
+    it, or if the merge itself reached it ``earlier``. Reaches and questions are sorted along each line, by
+    depth and then by ``turn``, so that a running maximum answers each question.
+    """
+    own_line = candidates.selectExpr("*", "line AS trunk", "depth AS at", "1 AS turn", "depth - 1 AS left_at")
+    on_trunks = candidates.join(trunks, "line").selectExpr("*", "left_at AS at", "3 AS turn")
+    reaches = [
+        steps.selectExpr("line AS trunk", "to_line", "depth AS at", f"{turn} AS turn", "to_depth AS reach")
+        for steps, turn in ((earlier, 0), (candidates, 2))
+    ]
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [own_line, on_trunks, *reaches])
+    block = F.expr(f"at div {_SCAN_BLOCK}")
+    answered = running_max(events, {"seen": F.col("reach")}, ["trunk", "to_line"], ["at", "turn"], block)
+    known = F.expr("max(greatest(seen, if(trunk = to_line, left_at, NULL), to_start - 1)) AS known")
+    return answered.where("reach IS NULL").groupBy(*_STEP).agg(known).where("to_depth > known")

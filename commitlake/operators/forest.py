@@ -1,0 +1,135 @@
+"""Roots, depths and longest lines in a graph where each node has at most one parent.
+
+Following a line of a million commits one join at a time would take a million joins. Here the nodes are cut
+into blocks of consecutive numbers, and a task follows all lines inside a block in memory. Only the nodes at
+which a line enters a block take part in the joins, and each join doubles the distance that they have
+covered. Any numbering gives the same result; one that keeps relatives close leaves little to join.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from commitlake.scratch import materialize, materialize_counting
+
+BLOCK_SIZE = 1 << 18
+
+
+class Forest:
+    """The graph of ``links``: one row per ``node``, a number from 0, with its ``parent`` or null."""
+
+    def __init__(self, links: DataFrame, block_size: int = BLOCK_SIZE):
+        self._block_size = block_size
+        # A hop leads from a node to a target that many steps up; it has arrived if the target is a root.
+        hops = self._per_block(
+            links.selectExpr("node", "coalesce(parent, -1) AS parent"),
+            _leave_block,
+            "node LONG, parent LONG, target LONG, steps LONG, arrived BOOLEAN",
+        )
+        self._hops, under_way = materialize_counting(hops, ~F.col("arrived"))
+        # Level k holds hops of 2^k blocks, for the entry nodes that had not arrived in level k - 1.
+        self._levels: list[DataFrame] = []
+        targets = self._hops.where("NOT arrived").selectExpr("target AS node").distinct()
+        level = self._hops.drop("parent").join(targets, "node", "left_semi")
+        before = None
+        # If doubling brings no node to its root, the remaining ones have none.
+        while under_way and under_way != before:
+            before = under_way if self._levels else None
+            level, under_way = materialize_counting(level, ~F.col("arrived"))
+            self._levels.append(level)
+            level = _extend(level.where("NOT arrived"), self._longest_hops())
+        self.has_cycles = under_way > 0
+
+    def roots(self) -> DataFrame:
+        """Each node's ``root`` and ``depth``; both are null if its line runs into a cycle."""
+        hops = self._hops.drop("parent")
+        if self._levels:
+            hops = hops.where("arrived").union(_extend(hops.where("NOT arrived"), self._longest_hops()))
+        return hops.selectExpr("node", "if(arrived, target, NULL) AS root", "if(arrived, steps, NULL) AS depth")
+
+    def lines(self) -> DataFrame:
+        """Cut a forest without cycles into lines: each node's ``depth`` and ``line``, its deepest descendant.
+
+        A line continues into the child with the longest way to go, so a main line stays in one piece.
+        """
+        depths = self._hops.join(self.roots().drop("root"), "node") if self._levels else self._hops
+        depths = depths.withColumn("depth", F.col("depth" if self._levels else "steps"))
+        seeds = depths.selectExpr("node", "parent", "depth", "depth AS deepest", "node AS line")
+        if self._levels:
+            below = _deepest(depths.where("NOT arrived").selectExpr("target AS node", "(depth, node) AS tip"))
+            for level in self._levels:
+                lifted = below.join(level, "node").selectExpr("target AS node", "tip")
+                below = materialize(_deepest(below.union(lifted)))
+            seeds = seeds.join(below, "node", "left").selectExpr(
+                "node", "parent", "depth", "coalesce(tip.depth, depth) AS deepest", "coalesce(tip.node, node) AS line"
+            )
+        return self._per_block(seeds, _lift_deepest, "node LONG, line LONG, depth LONG")
+
+    def cycle_leaders(self) -> DataFrame:
+        """The smallest ``node`` of each cycle."""
+        endless = self._hops.join(self.roots().where("root IS NULL"), "node")
+        walks, count = materialize_counting(endless.selectExpr("node", "parent AS target", "parent AS least"))
+        for _ in range(count.bit_length()):
+            onward = walks.selectExpr("node AS target", "target AS next_target", "least AS next_least")
+            doubled = walks.join(onward, "target")
+            walks = materialize(doubled.selectExpr("node", "next_target AS target", "least(least, next_least) AS least"))
+        return walks.where("least = node").select("node")
+
+    def _longest_hops(self) -> DataFrame:
+        """The farthest known hop of each entry node."""
+        hops = self._levels[-1]
+        for level in self._levels[:-1]:
+            hops = hops.union(level.where("arrived"))
+        return hops
+
+    def _per_block(self, rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        blocked = rows.selectExpr("*", f"node div {self._block_size} AS block")
+        return blocked.groupBy("block").applyInArrow(step, schema)
+
+
+def _extend(hops: DataFrame, onward: DataFrame) -> DataFrame:
+    first = hops.selectExpr("node", "target AS via", "steps AS first_steps")
+    both = first.join(onward.withColumnRenamed("node", "via"), "via")
+    return both.selectExpr("node", "target", "first_steps + steps AS steps", "arrived")
+
+
+def _deepest(tips: DataFrame) -> DataFrame:
+    return tips.groupBy("node").agg(F.max("tip").alias("tip"))
+
+
+def _parent_rows(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For a block sorted by node: the row of each parent, or the row itself, and whether it is the parent's."""
+    nodes, parents = block["node"].to_numpy(), block["parent"].to_numpy()
+    rows = np.searchsorted(nodes, parents).clip(max=len(nodes) - 1)
+    inside = nodes[rows] == parents
+    return np.where(inside, rows, np.arange(len(nodes))), inside
+
+
+def _leave_block(block: pa.Table) -> pa.Table:
+    """Follow each node's line to its root or to its first node outside the block."""
+    block = block.sort_by("node")
+    last, inside = _parent_rows(block)
+    steps = inside.astype(np.int64)
+    for _ in range(len(last).bit_length()):
+        steps, last = steps + steps[last], last[last]
+    beyond = block["parent"].to_numpy()[last]
+    arrived = beyond < 0
+    target = np.where(arrived, block["node"].to_numpy()[last], beyond)
+    hop = {"target": target, "steps": steps + ~arrived, "arrived": arrived}
+    return pa.table({"node": block["node"], "parent": block["parent"], **hop})
+
+
+def _lift_deepest(block: pa.Table) -> pa.Table:
+    """Give each node the deepest of the descendants known to it and to the block's nodes below it."""
+    block = block.sort_by("node")
+    above, _ = _parent_rows(block)
+    lines = block["line"].to_numpy()
+    by_depth = np.lexsort((lines, block["deepest"].to_numpy()))
+    rank = np.argsort(by_depth)
+    for _ in range(len(above).bit_length()):
+        np.maximum.at(rank, above, rank.copy())
+        above = above[above]
+    return pa.table({"node": block["node"], "line": lines[by_depth[rank]], "depth": block["depth"]})

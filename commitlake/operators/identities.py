@@ -1,0 +1,68 @@
+"""Author identities: emails that are connected through shared names belong to one person."""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from commitlake.operators.skew import join_sliced
+from commitlake.scratch import materialize, materialize_counting
+
+# Names that unrelated people share, in lower case.
+ANONYMOUS_NAMES = ("", "root", "unknown")
+
+
+def author_identities(commits: DataFrame) -> DataFrame:
+    """Each email with its identity: the smallest of its emails, how many they are and their commits."""
+    people = commits.selectExpr("lower(trim(author_email)) AS author_email", "lower(trim(author_name)) AS name")
+    aliases = materialize(people.where("author_email != ''").groupBy("author_email", "name").count())
+
+    # Tying the emails of a name to one of them takes as many links as emails, not as many as pairs.
+    named = aliases.where(~F.col("name").isin(*ANONYMOUS_NAMES))
+    hubs = named.groupBy("name").agg(F.min("author_email").alias("hub"))
+    links = join_sliced(named, hubs, ["name"], ["author_email"]).selectExpr("author_email AS a", "hub AS b")
+
+    components = connected_components(links).withColumnRenamed("node", "author_email")
+    emails = aliases.groupBy("author_email").agg(F.sum("count").alias("commits"))
+    members = materialize(
+        emails.join(components, "author_email", "left").withColumn("component", F.coalesce("component", "author_email"))
+    )
+    identities = members.groupBy("component").agg(
+        F.min("author_email").alias("identity_email"),
+        F.count("*").alias("identity_emails"),
+        F.sum("commits").alias("identity_commits"),
+    )
+    return join_sliced(members, identities, ["component"], ["author_email"]).drop("commits", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that an edge from ``a`` to ``b`` ties to another, with one node of its ``component``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis"): in each
+    pass every node merges into the neighbour, itself included, that comes first in a fresh pseudo-random
+    order. The graph shrinks by a constant factor per pass, so even a long chain needs few passes.
+    """
+    edges, remaining = materialize_counting(edges.where("a != b").select("a", "b"))
+    merges = []
+    for seed in itertools.count():
+        ends = edges.selectExpr(
+            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS first", "explode(array(a, b)) AS node"
+        )
+        merged = materialize(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS component")))
+        merges.append(merged)
+        edges, remaining = materialize_counting(
+            edges.join(merged.toDF("a", "new_a"), "a")
+            .join(merged.toDF("b", "new_b"), "b")
+            .where("new_a != new_b")
+            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            .distinct()
+        )
+        if not remaining:
+            break
+
+    # Composed from the last and smallest table backwards, so that the large ones are joined only once.
+    final = merges.pop()
+    for merged in reversed(merges):
+        onward = merged.join(final.toDF("component", "final"), "component", "left")
+        final = onward.selectExpr("node", "coalesce(final, component) AS component")
+    return final
