@@ -33,7 +33,7 @@ def string_member(text: Column, parsed: Column, name: str) -> Column:
     Only values that could be the print of another type pay for a second, typed look.
     """
     value = parsed[name]
-    doubtful = value.rlike(r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)")
+    doubtful = value.rlike(r'\A(?:["\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)')
     is_string = F.schema_of_variant(F.from_json(text, f"{name} VARIANT")[name]) == "STRING"
     return F.when(~doubtful | is_string, value)
 

@@ -1,5 +1,6 @@
 """The merge classifier: a standard scaler and a random forest over a feature matrix."""
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -39,8 +40,12 @@ class Scaler:
 
     def scaled(self) -> Column:
         """The standardised features as an array."""
+        return F.expr(f"array({', '.join(self.scaled_sql())})")
+
+    def scaled_sql(self) -> list[str]:
+        """An SQL expression for each standardised feature."""
         terms = zip(self.features, self.means, self.deviations, strict=True)
-        return F.expr("array(" + ", ".join(f"({name} - {mean!r}d) / {dev!r}d" for name, mean, dev in terms) + ")")
+        return [f"(({name} - {mean!r}d) / {deviation!r}d)" for name, mean, deviation in terms]
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,13 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.size
 
-    def vectors(self) -> DataFrame:
-        """``features`` and ``label`` for an estimator.
+    def vectors(self, fits: int = 1) -> DataFrame:
+        """``features`` and ``label`` for an estimator, laid out for one of ``fits`` that share the cluster.
 
         MLlib samples rows by their position, so they are placed and sorted by value. A model then depends
         neither on the input's order nor on whether a lost partition had to be rebuilt.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits)
         tasks = max(min(cores, self.size // _MIN_ROWS_PER_TASK), self.size // _MAX_ROWS_PER_TASK + 1)
         columns = [*self.scaler.features, self.label]
         return (
@@ -121,11 +126,11 @@ class MergeClassifier:
     train_size: int
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Self:
-        """Fit a forest on a training set that has both classes."""
+    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings(), fits: int = 1) -> Self:
+        """Fit a forest on a training set that has both classes, as one of ``fits`` that run at once."""
         if not training.has_both_classes:
             raise ValueError("A classifier needs training rows of both classes")
-        return cls(training.scaler, settings.estimator().fit(training.vectors()), training.size)
+        return cls(training.scaler, settings.estimator().fit(training.vectors(fits)), training.size)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -1,12 +1,11 @@
 """A soft vote among a random forest, a logistic regression and gradient-boosted trees."""
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
-from commitlake.ml.classifier import ForestSettings, TrainingSet, with_prediction, with_probability
-from commitlake.scratch import materialize
+from commitlake.ml.classifier import ForestSettings, Scaler, TrainingSet, with_prediction, with_probability
 
 VOTES = ("p_forest", "p_logistic", "p_boosted")
 
@@ -19,9 +18,18 @@ def soft_vote(training: TrainingSet, matrix: DataFrame, settings: ForestSettings
             LogisticRegression(regParam=1 / training.size, tol=1e-4),
             GBTClassifier(seed=settings.random_state),
         ]
-        vectors = materialize(training.vectors())
-        for name, model in zip(VOTES, side_by_side(matrix.sparkSession, lambda member: member.fit(vectors), members)):
-            matrix = with_probability(matrix, training.scaler, model, name)
+        vectors = training.vectors()
+        forest, logistic, boosted = side_by_side(matrix.sparkSession, lambda member: member.fit(vectors), members)
+        matrix = with_probability(matrix, training.scaler, forest, "p_forest")
+        matrix = matrix.withColumn("p_logistic", _logistic_probability(training.scaler, logistic))
+        matrix = with_probability(matrix, training.scaler, boosted, "p_boosted")
     else:
         matrix = matrix.limit(0).withColumns(dict.fromkeys(VOTES, F.lit(None).cast("double")))
     return with_prediction(matrix.selectExpr("*", f"({' + '.join(VOTES)}) / {len(VOTES)} AS probability"))
+
+
+def _logistic_probability(scaler: Scaler, model: LogisticRegressionModel) -> Column:
+    """The regression as a plain expression. The model object holds its session, which tasks cannot carry."""
+    terms = zip(model.coefficients.toArray().tolist(), scaler.scaled_sql(), strict=True)
+    margin = " + ".join(f"{weight!r}d * {value}" for weight, value in terms)
+    return F.expr(f"1 / (1 + exp(-({margin} + {model.intercept!r}d)))")

@@ -4,14 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitlake.errors import NoModel
 from commitlake.ml.classifier import MergeClassifier
 from commitlake.sources.files import Folder, Journal
 
 
-class NoModel(LookupError):
-    """The registry lacks the version asked for."""
-
-
 class ModelRegistry:
     """Model versions under ``root``, numbered from 1. No version is ever overwritten."""
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.errors import NoCommits, NoSnapshot
 from commitlake.lake import RAW
 from commitlake.operators.cleaning import clean_documents, with_load_metadata
 from commitlake.operators.pages import landing_lines, parse_pages
@@ -30,14 +31,6 @@ SNAPSHOTS_PER_STEP = 32
 _FAILURES_LOGGED = 20
 
 
-class NoCommits(RuntimeError):
-    """An ingestion run received no commit at all."""
-
-    def __init__(self, landing: Landing):
-        super().__init__(f"No repository delivered a commit; {landing.failures} requests failed")
-        self.landing = landing
-
-
 @stage("Data Ingestion")
 def ingest(store: SnapshotFolder, pages: DataFrame, now: datetime) -> Landing:
     """Land the commits in ``pages`` as one snapshot. Every failed request is stored beside it and skipped."""
@@ -47,7 +40,7 @@ def ingest(store: SnapshotFolder, pages: DataFrame, now: datetime) -> Landing:
         for failure in store.failures(landing).take(_FAILURES_LOGGED):
             log.warning("Skipped request %s for %s (status %s): %s", *failure)
     if not landing.commits:
-        raise NoCommits(landing)
+        raise NoCommits(landing.failures)
     log.info("Landed %d commits as %s", landing.commits, landing.name)
     return landing
 
@@ -55,7 +48,10 @@ def ingest(store: SnapshotFolder, pages: DataFrame, now: datetime) -> Landing:
 @stage("Data Transformation")
 def load_snapshot(store: SnapshotStore, warehouse: Warehouse, now: datetime, name: str | None = None) -> int:
     """Replace the raw table with the cleaned commits of a snapshot, by default the latest; count them."""
-    name = name or latest_snapshot(store)
+    if name is None:
+        name = latest_snapshot(store)
+    elif store.listing().where(F.col("object_name") == name).isEmpty():
+        raise NoSnapshot(f"The raw store has no complete snapshot {name}")
     loaded = warehouse.replace(RAW, with_load_metadata(clean_documents(store.read([name])), now))
     counts = merge_distribution(loaded).first()
     log.info("Loaded %d commits from %s, %d of them merges", counts.total_commits, name, counts.merge_commits)

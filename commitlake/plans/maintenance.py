@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
+from commitlake.errors import LakeError, NoBackup
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.files import Folder
 from commitlake.sources.tables import small_frame
@@ -23,7 +24,7 @@ def backup(warehouse: Warehouse, backups: str, now: datetime) -> str:
     """Copy all tables, their schemas and the views' definitions into a new backup, and return its name."""
     name = now.astimezone(UTC).strftime("db_backup_%Y%m%d_%H%M%S")
     if Folder(warehouse.spark, backups).exists(name):
-        raise FileExistsError(f"{backups} already has a {name}")
+        raise LakeError(f"{backups} already has a {name}")
     folder = Folder(warehouse.spark, f"{backups}/{name}")
     relations = {relation: warehouse.describe(relation) for relation in warehouse.names()}
     tables = {table: warehouse.read(table) for table, relation in relations.items() if not relation.view}
@@ -37,10 +38,10 @@ def backup(warehouse: Warehouse, backups: str, now: datetime) -> str:
 def restore(warehouse: Warehouse, backups: str, name: str) -> None:
     """Replace each relation that the named backup holds. Nothing but the backup is read."""
     if not name:
-        raise ValueError("Name the backup to restore")
+        raise NoBackup("Name the backup to restore")
     folder = Folder(warehouse.spark, f"{backups}/{name}")
     if not folder.exists(_CONTENTS):
-        raise FileNotFoundError(f"There is no finished backup {name} in {backups}")
+        raise NoBackup(f"There is no finished backup {name} in {backups}")
     relations = {key: Relation(**state) for key, state in folder.read_json(_CONTENTS).items()}
     views = {key: relation.view for key, relation in relations.items() if relation.view}
 

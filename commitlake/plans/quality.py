@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
+from commitlake.errors import GateFailed
 from commitlake.lake import FEATURE_TABLE, LAYERS, MART, RAW
 from commitlake.operators import audits, gate
 from commitlake.plans.stage_log import log, stage
@@ -19,10 +20,6 @@ QUARANTINE = "quality.quarantine"
 ESSENTIAL_COLUMNS = ("commit_sha", "author_name", "author_email", "author_date", "commit_message", "comment_count")
 
 
-class GateFailed(RuntimeError):
-    """A table did not pass the quality gate."""
-
-
 @stage("Data Quality Validation")
 def validate(
     warehouse: Warehouse,

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from commitlake.errors import NoCommits
 from commitlake.lake import RAW, Lake
 from commitlake.ml.classifier import ForestSettings
 from commitlake.plans import loading, modelling, quality, training
@@ -69,8 +70,8 @@ class Refresh:
     def _ingest(self) -> Outcome:
         try:
             landing = loading.ingest(self.lake.raw_store, self.fetch_pages(), self.now)
-        except loading.NoCommits as error:
-            return Outcome("failed", 0, error.landing.failures)
+        except NoCommits as error:
+            return Outcome("failed", 0, error.failures)
         return Outcome("ok", landing.commits, landing.failures)
 
     def _transform(self) -> Outcome:

@@ -5,9 +5,10 @@ def _pivot(keys: str) -> str:
     return ", ".join(f"max(value) FILTER (key = '{key}') AS {key}" for key in keys.split())
 
 
+# NaN is recognised by its text: DuckDB drops an isnan filter on the strength of Parquet statistics.
 _SCORED = f"""
 last_values AS (
-    FROM run_metrics WHERE NOT isnan(value)
+    FROM run_metrics WHERE value::VARCHAR NOT LIKE '%nan'
     QUALIFY row_number() OVER (PARTITION BY run_uuid, key ORDER BY logged_at DESC, value DESC) = 1),
 metrics AS (
     SELECT run_uuid, {_pivot("train_accuracy test_accuracy test_precision test_recall test_f1")}

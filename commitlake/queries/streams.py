@@ -16,7 +16,7 @@ from commitlake.queries import inputs
 from commitlake.sources.tables import stream_table
 from commitlake.sources.warehouse import Warehouse
 from commitlake.streaming import commits, logs
-from commitlake.streaming.sinks import Sink, wait_for
+from commitlake.streaming.sinks import wait_for
 
 
 def collect_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def stream_score_commits(spark: SparkSession, data_dir: str, now: datetime = inp
     history = engineer_features(inputs.commits(spark, data_dir).where(~training.is_recent(now)))
     if training.deploy(lake, history) is None:
         return commits.prediction_columns(without_scores(history))
-    wait_for(*commits.score(stream_table(spark, data_dir, "commit_rows"), Sink(lake.warehouse), lake.models))
+    wait_for(*commits.score(stream_table(spark, data_dir, "commit_rows"), lake))
     return lake.warehouse.read(commits.PREDICTIONS)
 
 
 def _catch_up(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Sink], list[StreamingQuery]]
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Lake], list[StreamingQuery]]
 ) -> Warehouse:
-    warehouse = Lake.scratch(spark).warehouse
-    wait_for(*job(stream_table(spark, data_dir, table), Sink(warehouse)))
-    return warehouse
+    lake = Lake.scratch(spark)
+    wait_for(*job(stream_table(spark, data_dir, table), lake))
+    return lake.warehouse

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
+from commitlake.errors import NoSnapshot
 from commitlake.sources.files import Folder
 from commitlake.sources.tables import read_table, small_frame
 
@@ -28,10 +29,6 @@ _STORED_DOCUMENT = f"""
     sha STRING, commit {schemas.COMMIT}, parents VARIANT, source_repository STRING, ingestion_timestamp STRING"""
 
 
-class NoSnapshot(LookupError):
-    """The raw store has nothing to load."""
-
-
 @dataclass(frozen=True)
 class Landing:
     """What one ingestion run wrote: the snapshot's name, its commits, and the requests that failed."""

@@ -14,16 +14,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from commitlake.errors import LakeError, MissingRelation
 from commitlake.sources.files import Folder, Journal
 
 _NAME = re.compile(r"[a-z]\w*\.[a-z]\w*")
 _NAME_IN_BRACES = re.compile(rf"\{{({_NAME.pattern})\}}")
 
 
-class MissingRelation(LookupError):
-    """The warehouse has no table or view of the name asked for."""
-
-
 @dataclass(frozen=True)
 class Relation:
     """The current state of a table or view."""
@@ -168,7 +165,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(target):
             # Dropping an external table leaves its files alone; dropping any other would not.
             if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog already has a {target} that does not belong to the warehouse")
+                raise LakeError(f"The catalog already has a {target} that does not belong to the warehouse")
             if not column and _columns(self.spark.table(target).schema) == relation.columns:
                 self.spark.sql(f"ALTER TABLE {target} SET {location}")
                 return
@@ -195,7 +192,7 @@ def _folder_of(name: str) -> str:
 
 
 def _columns(schema: StructType) -> str:
-    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+    return schema.toNullable().toDDL()
 
 
 def _quoted(text: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlake.functions.text import BLANKS
-from commitlake.ml.registry import ModelRegistry
+from commitlake.lake import Lake
 from commitlake.operators.audits import with_violations
 from commitlake.operators.cleaning import clean_documents, is_true_merge
 from commitlake.operators.features import LABEL, engineer_features, feature_matrix
@@ -20,24 +20,25 @@ AUTHOR_METRICS = "live.author_metrics"
 PREDICTIONS = "live.merge_predictions"
 
 
-def load(documents: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def load(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Clean documents; append those that keep the record rules to one table and the rest to a quarantine."""
     checked = with_violations(clean_documents(documents, keep=["record_id", "object_name"]), BLANKS)
+    sink = Sink(lake.warehouse, follow)
     return [
         sink.append(COMMITS, checked.where("size(violations) = 0").drop("violations")),
         sink.append(QUARANTINE, checked.where("size(violations) > 0")),
     ]
 
 
-def announce(documents: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def announce(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append each commit once per repository. A commit may return at any time, so none is ever forgotten."""
     sightings = documents.where("sha IS NOT NULL").selectExpr(
         "source_repository", "sha AS commit_sha", "record_id", "object_name"
     )
-    return [sink.append(NEW_COMMITS, sightings.dropDuplicates(["source_repository", "commit_sha"]))]
+    return [Sink(lake.warehouse, follow).append(NEW_COMMITS, sightings.dropDuplicates(["source_repository", "commit_sha"]))]
 
 
-def track_daily_activity(commits: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Keep each repository's commits, merges and comments per UTC day current."""
     keys = ["source_repository", "commit_date", "month"]
 
@@ -53,10 +54,10 @@ def track_daily_activity(commits: DataFrame, sink: Sink) -> list[StreamingQuery]
         F.col("is_merge_commit").cast("int").alias("keyword_merges"),
         F.col("comment_count").alias("comments"),
     )
-    return [sink.accumulate(DAILY_ACTIVITY, counted_once, combine, combine, partition_by="month")]
+    return [Sink(lake.warehouse, follow).accumulate(DAILY_ACTIVITY, counted_once, combine, combine, partition_by="month")]
 
 
-def track_authors(commits: DataFrame, sink: Sink, buckets: int = 16) -> list[StreamingQuery]:
+def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets: int = 16) -> list[StreamingQuery]:
     """Keep each email's activity measures current, in ``buckets`` partitions, a number that must not change.
 
     A row also keeps the sums behind its means and its set of active dates, which the calendar bounds.
@@ -96,15 +97,15 @@ def track_authors(commits: DataFrame, sink: Sink, buckets: int = 16) -> list[Str
 
     needed = ["author_email", "author_date", "commit_date", "is_merge_commit", "message_length", "comment_count"]
     staged = stage_commits(commits).where("author_email IS NOT NULL").select(*needed)
-    return [sink.accumulate(AUTHOR_METRICS, staged, summarize, combine, partition_by="bucket")]
+    return [Sink(lake.warehouse, follow).accumulate(AUTHOR_METRICS, staged, summarize, combine, partition_by="bucket")]
 
 
-def score(commits: DataFrame, sink: Sink, models: ModelRegistry) -> list[StreamingQuery]:
+def score(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append a prediction for each commit, from the model in service and the author statistics saved with it."""
-    version = models.in_service
-    features = engineer_features(commits, models.load_authors(version))
-    scored = models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
-    return [sink.append(PREDICTIONS, prediction_columns(scored))]
+    version = lake.models.in_service
+    features = engineer_features(commits, lake.models.load_authors(version))
+    scored = lake.models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
+    return [Sink(lake.warehouse, follow).append(PREDICTIONS, prediction_columns(scored))]
 
 
 def prediction_columns(scored: DataFrame) -> DataFrame:

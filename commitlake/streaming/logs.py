@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlake.functions.times import utc_date
+from commitlake.lake import Lake
 from commitlake.operators import logs
 from commitlake.operators.log_search import DAY
 from commitlake.streaming.sinks import Sink
@@ -14,17 +15,17 @@ ERRORS = "logs.errors"
 ERROR_RATES = "logs.error_rates"
 
 
-def collect(lines: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append the platform's log entries to the log store, laid out by UTC day."""
-    return [sink.append(ENTRIES, logs.stored_entries(lines).withColumn(DAY, utc_date("ts")), partition_by=DAY)]
+    return [Sink(lake.warehouse, follow).append(ENTRIES, logs.stored_entries(lines).withColumn(DAY, utc_date("ts")), partition_by=DAY)]
 
 
-def tail_errors(lines: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append each error once, however much later it is delivered again. Only errors' numbers are remembered."""
-    return [sink.append(ERRORS, logs.errors(logs.stored_entries(lines)).dropDuplicates(["entry_id"]))]
+    return [Sink(lake.warehouse, follow).append(ERRORS, logs.errors(logs.stored_entries(lines)).dropDuplicates(["entry_id"]))]
 
 
-def track_error_rates(lines: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Keep the entries, errors and error rate of each container and five-minute window current."""
 
     def with_rate(counts: DataFrame) -> DataFrame:
@@ -38,4 +39,4 @@ def track_error_rates(lines: DataFrame, sink: Sink) -> list[StreamingQuery]:
         return with_rate(counts.groupBy("container_name", "window_start").agg(*sums))
 
     entries = logs.stored_entries(lines).select("container_name", "ts", "level", "message")
-    return [sink.accumulate(ERROR_RATES, entries, summarize, combine, partition_by=DAY)]
+    return [Sink(lake.warehouse, follow).accumulate(ERROR_RATES, entries, summarize, combine, partition_by=DAY)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from commitlake.errors import LakeError
 from commitlake.sources.files import Folder
 from commitlake.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ class Sink:
     def _writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
         folder = Folder(self.warehouse.spark, self.warehouse.path(table, ""))
         if self.warehouse.exists(table) and not folder.exists(_CHECKPOINT):
-            raise RuntimeError(f"{table} has rows but no read positions; a stream would count its input again")
+            raise LakeError(f"{table} has rows but no read positions; a stream would count its input again")
         trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT).trigger(**trigger)
 
