@@ -92,6 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
     restore.add_argument("--backups", help="folder of the backups (default: in the lake)")
     command(commands.accept)
     command(commands.inspect)
+    command(commands.unused_folders)
     command(commands.sql, output).add_argument("statement")
     stream = command(commands.stream)
     stream.add_argument("name", choices=commands.STREAMS)

@@ -137,6 +137,13 @@ def inspect(lake: Lake, args: Namespace) -> None:
     maintenance.table_sizes(lake.warehouse).show(len(names), truncate=False)
 
 
+def unused_folders(lake: Lake, args: Namespace) -> None:
+    """List the warehouse's folders that no table points to, for a clean-up while no job runs."""
+    for name in lake.warehouse.names():
+        for folder in lake.warehouse.unused_folders(name):
+            print(folder)
+
+
 def sql(lake: Lake, args: Namespace) -> None:
     """Run Spark SQL on the warehouse."""
     lake.warehouse.attach()

@@ -1,9 +1,17 @@
-"""Flags and ratios."""
+"""General helpers for building columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """``value`` for a new column, computed once per row.
+
+    The optimizer copies a column's expression into each later filter that uses it, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

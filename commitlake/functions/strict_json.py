@@ -4,9 +4,11 @@
 first value, and prints numbers and objects into fields declared as strings.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.functions.columns import once
+
 _STANDARD = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,17 +16,17 @@ _STANDARD = {
 }
 
 
-def parse_complete(text: Column, schema: str) -> Column:
-    """``text`` parsed as ``schema``, or null unless all of it is one well-formed value of that shape.
+def with_complete_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add ``text`` parsed as ``schema``, or null unless all of it is one well-formed value of that shape.
 
     The text is wrapped in an object that ends with the text's own hash. The parser reaches that seal only
     if the value ends exactly where the text does.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, f"value {schema}, seal BIGINT, damaged STRING", _STANDARD)
-    intact = F.filter(F.array(parsed), lambda found: found["damaged"].isNull() & (found["seal"] == seal))
-    return F.get(intact, 0)["value"]
+    wrapped = F.expr("""concat('{"value":', _text, ',"seal":', hash(_text), '}')""")
+    parsed = F.from_json(wrapped, f"value {schema}, seal INT, damaged STRING", _STANDARD)
+    value = F.expr("if(_parsed.damaged IS NULL AND _parsed.seal = hash(_text), _parsed.value, NULL)")
+    sealed = rows.withColumn("_text", once(text)).withColumn("_parsed", once(parsed))
+    return sealed.withColumn(name, value).drop("_text", "_parsed")
 
 
 def string_member(text: Column, parsed: Column, name: str) -> Column:
@@ -35,7 +37,7 @@ def string_member(text: Column, parsed: Column, name: str) -> Column:
     value = parsed[name]
     doubtful = value.rlike(r'\A(?:["\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)')
     is_string = F.schema_of_variant(F.from_json(text, f"{name} VARIANT")[name]) == "STRING"
-    return F.when(~doubtful | is_string, value)
+    return F.when(doubtful, F.when(is_string, value)).otherwise(value)
 
 
 def array_objects(text: Column, elements: Column) -> Column:

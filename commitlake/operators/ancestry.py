@@ -109,12 +109,10 @@ def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
 def _commits_brought_in(steps: DataFrame) -> DataFrame:
     """The ``size`` of each merge that brings in anything, by its place.
 
-    All merges search at once. Each pass takes every search one line further, however long that line is.
+    All merges search at once. Each pass takes every search at least one line further, however long that line
+    is. A search also adopts what the merges on its way have just found, so deep nesting takes few passes too.
     """
     trunks = _trunks(steps)
-    exits = steps.selectExpr(
-        "line AS via", "depth AS via_depth", f"depth div {_BUCKET} AS bucket", "to_line", "to_start", "to_depth"
-    )
     reached = steps.select(*_STEP).limit(0)
     frontier = steps.where("NOT is_first")
     while True:
@@ -122,18 +120,25 @@ def _commits_brought_in(steps: DataFrame) -> DataFrame:
         if not count:
             break
         reached = reached.union(fresh.select(*_STEP))
-        stretches = fresh.selectExpr(
-            *_ORIGIN,
-            *("to_line AS via", "known", "to_depth AS newest"),
-            f"explode(sequence((known + 1) div {_BUCKET}, to_depth div {_BUCKET})) AS bucket",
-        )
-        frontier = stretches.join(exits, ["via", "bucket"]).where("via_depth > known AND via_depth <= newest")
+        frontier = _onward_from(fresh, steps.select(*_STEP).union(fresh.select(*_STEP)))
 
     # An older merge may have got somewhere only in a later pass, so all is compared once more.
     gains = _beyond_known(_farthest(reached), reached.limit(0), trunks)
     return gains.groupBy(*_ORIGIN).agg(F.expr("sum(to_depth - known) AS size"))
 
 
+def _onward_from(fresh: DataFrame, steps: DataFrame) -> DataFrame:
+    """Continue each search along the ``steps`` that leave the stretch of line that it has just gained."""
+    stretches = fresh.selectExpr(
+        *(*_ORIGIN, "to_line AS via", "known", "to_depth AS newest"),
+        f"explode(sequence((known + 1) div {_BUCKET}, to_depth div {_BUCKET})) AS bucket",
+    )
+    exits = steps.selectExpr(
+        "line AS via", "depth AS via_depth", f"depth div {_BUCKET} AS bucket", "to_line", "to_start", "to_depth"
+    )
+    return stretches.join(exits, ["via", "bucket"]).where("via_depth > known AND via_depth <= newest")
+
+
 def _trunks(steps: DataFrame) -> DataFrame:
     """For each line with a merge, each ``trunk`` in its first-parent history and the depth where it is left."""
     forks = steps.where("is_first").selectExpr("line", "to_line AS trunk", "to_depth AS left_at")

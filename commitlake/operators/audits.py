@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.text import EMAIL_PATTERN, WHITE_SPACE, matches_whole, strip
+from commitlake.functions.columns import once
+from commitlake.functions.text import EMAIL_PATTERN, SHA_PATTERN, WHITE_SPACE, matches_whole, strip
 from commitlake.functions.times import whole_days_since
+from commitlake.operators.gate import is_malformed_sha
 
 # Fewer rows than this may carry a malformed email, and the last load may be this many whole days old.
 INVALID_EMAIL_LIMIT = 10
@@ -65,8 +67,8 @@ def with_violations(commits: DataFrame, blanks: str = WHITE_SPACE) -> DataFrame:
         "commit_message": filled("commit_message"),
         "comment_count": F.col("comment_count") >= 0,
     }
-    broken = [F.when(rule, None).otherwise(column) for column, rule in rules.items()]
-    return commits.withColumn("violations", F.array_compact(F.array(*broken)))
+    broken = [F.when(rule, "").otherwise(column) for column, rule in rules.items()]
+    return commits.withColumn("violations", once(F.array_remove(F.array(*broken), "")))
 
 
 def repeated_shas(commits: DataFrame) -> DataFrame:
@@ -80,6 +82,25 @@ def repeated_shas(commits: DataFrame) -> DataFrame:
     return shas.where("occurrences > 1")
 
 
+def failing_rows(rows: DataFrame, expression: str) -> DataFrame:
+    """The rows for which an SQL ``expression`` is false. Like a CHECK constraint, it lets null pass."""
+    return rows.where(~F.expr(expression))
+
+
+def malformed_shas(commits: DataFrame) -> DataFrame:
+    """Per repository and kind of defect, the rows whose SHA fails the gate, and the smallest such SHA."""
+    sha = F.col("commit_sha")
+    defect = (
+        F.when(sha.isNull(), "missing")
+        .when(strip(sha) != sha, "padded")
+        .when(F.length(sha) != 40, "wrong_length")
+        .when(matches_whole(sha, f"(?i){SHA_PATTERN}"), "upper_case")
+        .otherwise("not_hex")
+    )
+    offenders = commits.where(is_malformed_sha()).groupBy("source_repository", defect.alias("defect"))
+    return offenders.agg(F.count("*").alias("commits"), F.min(sha).alias("example"))
+
+
 def has_invalid_email() -> Column:
     """Whether the author's email, as stored, is malformed; null if there is none."""
     return ~matches_whole("author_email", EMAIL_PATTERN)

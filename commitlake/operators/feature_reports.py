@@ -2,13 +2,16 @@
 
 from itertools import combinations
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.features import LABEL, available_features
 from commitlake.operators.profiles import per_column
 from commitlake.operators.skew import magnitude_block, running_sum, top_rows
-from commitlake.scratch import materialize
+from commitlake.scratch import materialize, materialize_counting
 from commitlake.sources.tables import small_frame
 
 # The Kolmogorov-Smirnov test's critical value at the 5% level.
@@ -67,15 +70,17 @@ def drift(matrix: DataFrame, is_recent: Column) -> DataFrame:
 
 
 def correlations(matrix: DataFrame) -> DataFrame:
-    """The Pearson correlation of each pair of features, in one pass; null if either is constant."""
+    """The Pearson correlation of each pair of features; null if either is constant."""
+    names = sorted(available_features(matrix))
+    stored, count = materialize_counting(matrix.select(*names))
+    grid = np.full((len(names), len(names)), np.nan)
+    if count > 1:
+        vectors = stored.select(array_to_vector(F.array(*names)).alias("features"))
+        grid = Correlation.corr(vectors, "features").first()[0].toArray().clip(-1, 1)
     pairs = [
-        f"('{a}', '{b}', try_divide(covar_pop({a}, {b}), sqrt({_variance(a)} * {_variance(b)})))"
-        for a, b in combinations(sorted(available_features(matrix)), 2)
+        (a, b, None if np.isnan(grid[i, j]) else grid[i, j]) for (i, a), (j, b) in combinations(enumerate(names), 2)
     ]
-    long = matrix.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr(
-        "inline(pairs) AS (feature_a, feature_b, r)"
-    )
-    return long.selectExpr("feature_a", "feature_b", "if(abs(r) > 1, signum(r), r) AS correlation")
+    return small_frame(matrix.sparkSession, pairs, "feature_a STRING, feature_b STRING, correlation DOUBLE")
 
 
 def selection_scores(matrix: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.numbers import flag
+from commitlake.functions.columns import flag
 from commitlake.functions.text import email_domain, mentions_merge, word_count
 from commitlake.functions.times import utc_date, utc_hour
 from commitlake.operators.skew import join_sliced
@@ -68,11 +68,9 @@ def engineer_features(commits: DataFrame, authors: DataFrame | None = None) -> D
         return features
 
     if authors is None:
-        authors, loads = author_statistics(commits), None
-    else:
-        loads = authors.withColumnRenamed("author_rows", "load")
-    salt = [column for column in ("commit_sha", "author_date") if column in commits.columns]
-    return join_sliced(features, authors.drop("author_rows"), ["author_email"], salt, loads)
+        authors = author_statistics(commits)
+    salt = ["author_date"] if "author_date" in commits.columns else []
+    return join_sliced(features, authors, ["author_email"], "author_rows", salt).drop("author_rows")
 
 
 def available_features(rows: DataFrame) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
-from commitlake.functions.numbers import percentage
+from commitlake.functions.columns import percentage
 from commitlake.functions.text import SHA_PATTERN, matches_whole
 from commitlake.operators.cleaning import clean_documents
 

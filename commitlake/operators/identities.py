@@ -19,8 +19,8 @@ def author_identities(commits: DataFrame) -> DataFrame:
 
     # Tying the emails of a name to one of them takes as many links as emails, not as many as pairs.
     named = aliases.where(~F.col("name").isin(*ANONYMOUS_NAMES))
-    hubs = named.groupBy("name").agg(F.min("author_email").alias("hub"))
-    links = join_sliced(named, hubs, ["name"], ["author_email"]).selectExpr("author_email AS a", "hub AS b")
+    hubs = named.groupBy("name").agg(F.min("author_email").alias("b"), F.count("*").alias("emails"))
+    links = join_sliced(named, hubs, ["name"], "emails", ["author_email"]).withColumnRenamed("author_email", "a")
 
     components = connected_components(links).withColumnRenamed("node", "author_email")
     emails = aliases.groupBy("author_email").agg(F.sum("count").alias("commits"))
@@ -32,7 +32,8 @@ def author_identities(commits: DataFrame) -> DataFrame:
         F.count("*").alias("identity_emails"),
         F.sum("commits").alias("identity_commits"),
     )
-    return join_sliced(members, identities, ["component"], ["author_email"]).drop("commits", "component")
+    described = join_sliced(members, identities, ["component"], "identity_emails", salt=["author_email"])
+    return described.drop("commits", "component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.strict_json import parse_complete, string_member
+from commitlake.functions.columns import flag, once
+from commitlake.functions.strict_json import string_member, with_complete_json
 from commitlake.functions.times import parse_rfc3339, seconds_between
-from commitlake.operators.skew import running_max, time_block
+from commitlake.operators.skew import running_sum, time_block
+from commitlake.scratch import materialize
 
 # A container belongs to the platform if its name holds one of these words.
 PLATFORM_WORDS = (
@@ -29,7 +31,8 @@ STAGE_SUCCESS = "Completed Successfully"
 
 # A batch job's line begins "YYYY-MM-DD hh:mm:ss | LEVEL | ".
 _HEAD = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \| ([A-Z]+) \| "
-# One task orders this many seconds of one container's output.
+# A container with more lines than this is put in order by many tasks, each taking a few seconds of it.
+_LINES_PER_TASK = 5_000
 _BLOCK_SECONDS = 10
 
 
@@ -77,8 +80,10 @@ def parse_text_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def errors(entries: DataFrame) -> DataFrame:
-    """The stored entries whose level is "error", be it from JSON or from a bar-separated head."""
+def errors(lines: DataFrame) -> DataFrame:
+    """The entries among ``lines`` whose level is "error", be it from JSON or from a bar-separated head."""
+    # Only a line that holds the word, or could hide it in JSON escapes, is worth parsing.
+    entries = stored_entries(lines.where(F.lower("line").contains("error") | F.col("line").contains(r"\u00")))
     level = F.coalesce("level", _head_level("message"))
     message = F.when(F.isnull("level"), _after_head("message")).otherwise(F.col("message"))
     return entries.where(F.lower(level) == "error").select(
@@ -96,17 +101,20 @@ def error_counts(entries: DataFrame, window: str = "5 minutes") -> DataFrame:
 
 def multiline_records(lines: DataFrame) -> DataFrame:
     """Join each bar-separated head with the lines that follow it, such as a stack trace."""
-    delivered = lines.select("entry_id", "container_id", "arrived_at", "line").distinct()
+    delivered = lines.select("entry_id", "container_id", "arrived_at", "line")
     records = (
-        _under_opener(delivered, F.col("line").rlike(_HEAD))
-        .groupBy("container_id", "opener")
-        .agg(F.expr("sort_array(collect_list(struct(arrived_at, entry_id, line))).line AS lines"))
+        _in_sections(delivered, opens=F.col("line").rlike(_HEAD))
+        .groupBy("container_id", "section")
+        .agg(F.expr("sort_array(collect_list(struct(arrived_at, entry_id, line))) AS lines"))
     )
+    head = F.col("lines")[0]
     return records.select(
-        *("opener.entry_id", "container_id", "opener.arrived_at"),
-        _head_level(F.col("lines")[0]).alias("level"),
+        head["entry_id"].alias("entry_id"),
+        "container_id",
+        head["arrived_at"].alias("arrived_at"),
+        _head_level(head["line"]).alias("level"),
         F.size("lines").cast("long").alias("line_count"),
-        _after_head(F.array_join("lines", "\n")).alias("record_text"),
+        _after_head(F.array_join("lines.line", "\n")).alias("record_text"),
     )
 
 
@@ -119,32 +127,32 @@ def stage_runs(lines: DataFrame) -> DataFrame:
         .when(message.contains(STAGE_SUCCESS), "succeeded")
     )
     stage = F.expr(f"if(event = 'started', substring(message, {len(STAGE_START) + 1}), NULL) AS stage")
-    events = (
+    events = materialize(
         parse_text_lines(lines.where(F.col("line").rlike(_HEAD)))
-        .withColumn("event", event)
+        .withColumn("event", once(event))
         .where("event IS NOT NULL")
         .select("entry_id", "container_id", "arrived_at", "event", stage)
-        .distinct()
     )
     runs = (
-        _under_opener(events, F.col("event") == "started")
-        .groupBy("container_id", "opener")
+        _in_sections(events, opens=F.col("event") == "started")
+        .groupBy("container_id", "section")
         .agg(
-            F.max("stage").alias("stage"),
+            F.expr("min(struct(arrived_at, entry_id, stage)) AS start"),
             F.expr("min(struct(arrived_at, entry_id, event)) FILTER (WHERE event != 'started') AS ending"),
         )
     )
     return runs.select(
-        *("opener.entry_id", "container_id", "stage"),
-        F.col("opener.arrived_at").alias("started_at"),
+        *("start.entry_id", "container_id", "start.stage"),
+        F.col("start.arrived_at").alias("started_at"),
         F.col("ending.arrived_at").alias("ended_at"),
         F.expr("coalesce(ending.event, 'unfinished') AS outcome"),
-        seconds_between("opener.arrived_at", "ending.arrived_at").alias("duration_seconds"),
+        seconds_between("start.arrived_at", "ending.arrived_at").alias("duration_seconds"),
     )
 
 
 def _is_platform() -> Column:
-    return F.coalesce(F.col("container_name").rlike("|".join(PLATFORM_WORDS)), F.lit(False))
+    holds_word = " OR ".join(f"contains(container_name, '{word}')" for word in PLATFORM_WORDS)
+    return F.expr(f"coalesce({holds_word}, false)")
 
 
 def _is_too_old() -> Column:
@@ -154,17 +162,14 @@ def _is_too_old() -> Column:
 def _with_json_fields(lines: DataFrame, only: Column | bool = True) -> DataFrame:
     """Add ``ts``, ``level`` and ``message``, reading JSON on the rows where ``only`` holds."""
     line, members = F.col("line"), F.col("members")
-    parsed = parse_complete(line, "STRUCT<level: STRING, message: STRING, time: STRING>")
-    # Filters are not pushed through a generator, so they cannot cause a line to be parsed again.
-    return (
-        lines.withColumn("members", F.explode(F.array(F.when(line.rlike(r"\A\s*\{") & only, parsed))))
-        .withColumn("ts", F.explode(F.array(F.coalesce(parse_rfc3339(members["time"]), "arrived_at"))))
-        .withColumns(
-            {
-                "level": string_member(line, members, "level"),
-                "message": F.coalesce(string_member(line, members, "message"), line),
-            }
-        )
+    objects = F.when(line.rlike(r"\A\s*\{") & only, line)
+    parsed = with_complete_json(lines, "members", objects, "STRUCT<level: STRING, message: STRING, time: STRING>")
+    timed = parsed.withColumn("ts", once(F.coalesce(parse_rfc3339(members["time"]), "arrived_at")))
+    return timed.withColumns(
+        {
+            "level": string_member(line, members, "level"),
+            "message": F.coalesce(string_member(line, members, "message"), line),
+        }
     )
 
 
@@ -176,9 +181,14 @@ def _after_head(text: Column | str) -> Column:
     return F.regexp_replace(text, _HEAD, "")
 
 
-def _under_opener(lines: DataFrame, opens: Column) -> DataFrame:
-    """Give each line the position of its container's last line that ``opens``; drop those before the first."""
-    order = ["arrived_at", "entry_id"]
-    opener = {"opener": F.when(opens, F.struct(*order))}
-    block = time_block("arrived_at", _BLOCK_SECONDS)
-    return running_max(lines, opener, ["container_id"], order, block).where("opener IS NOT NULL")
+def _in_sections(lines: DataFrame, opens: Column) -> DataFrame:
+    """Each line once, with the number of its ``section``: how many of its container's lines so far ``open`` one.
+
+    Lines before a container's first section are left out. Most containers have none, and are left out before
+    anything is shuffled.
+    """
+    containers = lines.groupBy("container_id").agg(F.count("*").alias("size"), F.bool_or(opens).alias("opens"))
+    relevant = lines.join(materialize(containers.where("opens").drop("opens")), "container_id").distinct()
+    block = F.when(F.col("size") > _LINES_PER_TASK, time_block("arrived_at", _BLOCK_SECONDS)).otherwise(0)
+    numbered = running_sum(relevant, {"section": flag(opens)}, ["container_id"], ["arrived_at", "entry_id"], block)
+    return numbered.where("section > 0")

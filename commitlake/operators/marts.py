@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.operators.skew import join_sliced, top_rows
@@ -57,7 +57,7 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     Measures are attached by email. At the default grain an email used under k names therefore gives k rows
     per commit; at ``EMAIL_ALONE`` no commit is multiplied.
     """
-    measures = author_metrics(staged, grain).selectExpr(
+    measures = author_metrics(staged.where("author_email IS NOT NULL"), grain).selectExpr(
         "author_email",
         "total_commits AS author_total_commits",
         "merge_commits AS author_merge_commits",
@@ -66,14 +66,20 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
         "last_commit_date AS author_last_commit",
         "active_days AS author_active_days",
     )
-    loads = _rows_per_email(staged, grain).withColumnRenamed("mart_rows", "load")
-    return with_engagement(join_sliced(staged, measures, ["author_email"], ["commit_sha", "author_date"], loads))
+    # An email has far fewer names than mart rows, so this window is small beside the join.
+    names = Window.partitionBy("author_email")
+    load = F.sum("author_total_commits").over(names) * F.count("*").over(names)
+    joined = join_sliced(staged, measures.withColumn("load", load), EMAIL_ALONE, "load", salt=["commit_sha"])
+    return with_engagement(joined.drop("load"))
 
 
 def multiplied_emails(staged: DataFrame) -> DataFrame:
     """The emails used under several names, with the rows that each adds to the mart."""
-    several = _rows_per_email(staged, EMAIL_AND_NAME).where("author_email IS NOT NULL AND names > 1")
-    return several.selectExpr("*", "mart_rows - staged_rows AS surplus_rows")
+    authors = staged.where("author_email IS NOT NULL").groupBy(*EMAIL_AND_NAME).count()
+    emails = authors.groupBy("author_email").agg(F.count("*").alias("names"), F.sum("count").alias("staged_rows"))
+    return emails.where("names > 1").selectExpr(
+        "*", "names * staged_rows AS mart_rows", "(names - 1) * staged_rows AS surplus_rows"
+    )
 
 
 def engagement_by_category(staged: DataFrame) -> DataFrame:
@@ -99,11 +105,3 @@ def most_engaged(staged: DataFrame, limit: int = 10) -> DataFrame:
     )
     best = top_rows(scores, [F.desc("engagement_score"), "commit_sha"], limit, by=["source_repository"])
     return best.select("source_repository", "position", "commit_sha", "engagement_score")
-
-
-def _rows_per_email(staged: DataFrame, grain: Sequence[str]) -> DataFrame:
-    authors = staged.groupBy(*grain).count()
-    emails = authors.groupBy("author_email").agg(
-        F.count("*").alias("names"), F.sum("count").alias("staged_rows")
-    )
-    return emails.selectExpr("*", "names * staged_rows AS mart_rows")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.strict_json import array_objects, parse_complete
+from commitlake.functions.strict_json import array_objects, with_complete_json
 from commitlake.functions.times import utc_iso_text
 from commitlake.operators.skew import join_sliced
 from commitlake.schemas import COMMITS, FAILURES
+from commitlake.scratch import materialize
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -15,9 +16,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A request succeeds if its status is below 400 and its body is one complete JSON array.
     """
     status, body = F.col("status_code"), F.col("body")
-    elements = F.when(status < 400, parse_complete(body, "ARRAY<STRING>"))
-    # Filters are not pushed through a generator, so they cannot cause a body to be parsed again.
-    parsed = pages.withColumn("elements", F.explode(F.array(elements)))
+    parsed = with_complete_json(pages, "elements", F.when(status < 400, body), "ARRAY<STRING>")
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status >= 400, "http_error")
@@ -50,6 +49,10 @@ def landing_lines(parsed_pages: DataFrame) -> DataFrame:
 
 def failed_requests(parsed_pages: DataFrame) -> DataFrame:
     """The failed requests, and whether another request for the same repository succeeded."""
-    outcomes = parsed_pages.select("request_id", "repository", "status_code", "reason")
-    repositories = outcomes.groupBy("repository").agg(F.expr("bool_or(reason IS NULL) AS recovered"))
-    return join_sliced(outcomes.where("reason IS NOT NULL"), repositories, ["repository"], ["request_id"])
+    # Stored, because both sides of the join would otherwise parse all bodies.
+    outcomes = materialize(parsed_pages.select("request_id", "repository", "status_code", "reason"))
+    repositories = outcomes.groupBy("repository").agg(
+        F.expr("bool_or(reason IS NULL) AS recovered"), F.count("reason").alias("failures")
+    )
+    failed = outcomes.where("reason IS NOT NULL")
+    return join_sliced(failed, repositories, ["repository"], "failures", salt=["request_id"]).drop("failures")

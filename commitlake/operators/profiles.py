@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlake.functions.numbers import percentage
+from commitlake.functions.columns import percentage
 from commitlake.operators.cleaning import is_true_merge
 
 # A distinct-count sketch keeps the 2^14 smallest hashes: exact up to that many values, within about 0.8%

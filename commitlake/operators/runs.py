@@ -72,9 +72,9 @@ def compare_runs(
     best_first = -F.col("score")
     ranks = running_sum(
         ties, {"better": F.col("count")}, keys[:1], [best_first], magnitude_block(best_first), include_current=False
-    ).selectExpr(*keys, "better + 1 AS f1_rank")
+    ).selectExpr(*keys, "count", "better + 1 AS f1_rank")
     names = experiments.selectExpr("experiment_id", "name AS experiment_name")
-    ranked = join_sliced(described, ranks, keys, ["run_uuid"]).join(names, "experiment_id", "left")
+    ranked = join_sliced(described, ranks, keys, "count", salt=["run_uuid"]).join(names, "experiment_id", "left")
     return ranked.select(
         "run_uuid", "experiment_id", "experiment_name", "status", *_COMPARED_PARAMETERS, *METRICS, "f1_rank"
     )

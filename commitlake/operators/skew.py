@@ -19,38 +19,35 @@ def join_sliced(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
+    load: str,
     salt: Sequence[str],
-    loads: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Left-join ``lookup`` to ``rows``, sharing each hot key among many tasks.
 
-    Adaptive execution cannot split a skewed join whose lookup side is an aggregate on the join key, which
-    is the usual case here. So the rows of a hot key are dealt into slices, and only that key's lookup
-    rows are repeated, once per slice. A row's slice is a hash of its ``salt`` columns and its input
-    partition: that parts even exact copies, and a task that is run again deals its rows the same way.
+    Adaptive execution broadcasts a lookup that turns out small, but it cannot split a skewed join whose
+    lookup is an aggregate on the join key. So the rows of a hot key are dealt into slices, and only that
+    key's lookup rows are repeated, once per slice. A row's slice is a hash of its ``salt`` columns and its
+    input partition: that parts even exact copies, and a task that is run again deals the same way.
 
-    ``loads`` gives each key's number of joined rows as column ``load``; by default ``rows`` are counted.
-    It affects the speed alone, never the result.
+    ``load`` is the column of ``lookup`` that tells how many joined rows its key will give. It affects the
+    speed alone, never the result.
     """
-    if loads is None:
-        loads = rows.groupBy(*keys).agg(F.count("*").alias("load"))
+    slices = f"int(least(greatest(ceil({load} / {rows_per_slice}), 1), {MAX_SLICES}))"
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+
+    # Keys may be long, so the list holds their hashes. Keys with one hash get the smaller number of slices.
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heaviest = loads.where(F.col("load") > rows_per_slice).select(key_hash, "load")
-    hot = F.broadcast(
-        heaviest.orderBy(F.desc("load"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("_key_hash")
-        .agg(F.expr(f"least(ceil(max(load) / {rows_per_slice}), {MAX_SLICES})").alias("_slices"))
+    hot = lookup.groupBy(key_hash).agg(F.expr(f"min({slices}) AS _slices")).where("_slices > 1")
+    hottest = F.broadcast(hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
+    # A null key matches nothing, but its rows have to go somewhere too.
+    is_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    available = F.expr(f"if({is_null}, {MAX_SLICES}, coalesce(_slices, 1))")
+    dealt = (
+        rows.select("*", key_hash)
+        .join(hottest, "_key_hash", "left")
+        .withColumn("_slice", F.pmod(F.hash(*salt, F.spark_partition_id()), available))
     )
-
-    def with_slice(side: DataFrame, number: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot, "_key_hash", "left")
-        return marked.withColumn("_slice", number).drop("_key_hash", "_slices")
-
-    slices = F.expr("coalesce(_slices, 1)")
-    dealt = with_slice(rows, F.pmod(F.xxhash64(*salt, F.spark_partition_id()), slices))
-    repeated = with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     added = [column for column in lookup.columns if column not in keys]
     return dealt.join(repeated, [*keys, "_slice"], "left").select(*rows.columns, *added)
 

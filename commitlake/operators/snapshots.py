@@ -31,7 +31,7 @@ def snapshot_statistics(documents: DataFrame) -> DataFrame:
         F.sum("merges").alias("merge_commits"),
         F.count("*").alias("repositories"),
     )
-    described = join_sliced(repositories, with_merge_shares(totals), ["object_name"], ["repository"])
+    described = join_sliced(repositories, with_merge_shares(totals), ["object_name"], "repositories", ["repository"])
     return described.select(
         *("object_name", "repository", "commits", "total_commits", "merge_commits", "regular_commits"),
         *("merge_pct", "regular_pct", "repositories"),

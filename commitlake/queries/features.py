@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.operators import feature_reports, profiles
-from commitlake.operators.features import LABEL, feature_matrix, merge_label
+from commitlake.operators.features import LABEL, author_statistics, feature_matrix, merge_label
 from commitlake.plans import modelling
 from commitlake.plans.training import is_recent
 from commitlake.queries.inputs import AS_OF, commits, features, lake_over_commits
@@ -33,6 +33,11 @@ def ml_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(features(spark, data_dir), "commit_sha")
 
 
+def author_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the statistics per email from which the author features come, and which are saved with a model."""
+    return author_statistics(commits(spark, data_dir))
+
+
 def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the balance of the training label."""
     return profiles.class_shares(commits(spark, data_dir), merge_label().alias(LABEL))

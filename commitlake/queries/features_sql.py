@@ -27,6 +27,11 @@ WITH {features()}
 SELECT commit_sha, {", ".join(f"ifnull({name}, 0)::DOUBLE AS {name}" for name in _INPUTS)}, is_merge
 FROM features"""
 
+AUTHOR_STATISTICS = """
+SELECT author_email, count(*) AS author_rows, count(commit_sha) AS author_commit_count,
+    avg(comment_count) AS author_avg_comments
+FROM commit_rows WHERE author_email NOTNULL GROUP BY ALL"""
+
 CLASS_SHARES = f"""
 SELECT {SAYS_MERGE}::INT AS is_merge, count(*) AS row_count,
     {percent("row_count", "(SELECT count(*) FROM commit_rows)", 2)} AS percentage

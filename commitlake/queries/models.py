@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commitlake.functions.numbers import flag
+from commitlake.functions.columns import flag
 from commitlake.lake import Lake
 from commitlake.ml import ensemble, evaluation, explain, tuning
 from commitlake.ml.classifier import MergeClassifier, TrainingSet, fit_and_score, without_scores

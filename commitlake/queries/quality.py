@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import audits, gate, profiles
+from commitlake.operators import audits, gate, marts, profiles
+from commitlake.operators.staging import stage_commits
 from commitlake.plans import quality
 from commitlake.queries.inputs import AS_OF, commits, lake_over_commits
 from commitlake.sources.tables import read_table
@@ -15,6 +16,28 @@ def validate_commits(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return quality.validate(lake_over_commits(spark, data_dir).warehouse, now, report_only=True)
 
 
+def dq_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Run the gate and return the report that it filed: one timestamped row with its findings."""
+    warehouse = lake_over_commits(spark, data_dir).warehouse
+    quality.validate(warehouse, now, report_only=True)
+    return warehouse.read(quality.REPORTS).select(
+        *("checked_at", "table_name", "total_rows", "invalid_shas", "worst_null_count", "duplicate_count"),
+        *("sample_duplicates", "passed", "failed", "warnings", "success_rate", "gate_passed"),
+    )
+
+
+def dq_sha_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which repositories deliver the malformed SHAs that fail the gate, and what is wrong with them."""
+    return audits.malformed_shas(commits(spark, data_dir))
+
+
+def dq_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commits behind a failed range assertion of the mart: those with a negative score."""
+    scored = marts.with_engagement(stage_commits(commits(spark, data_dir)))
+    failing = audits.failing_rows(scored, "engagement_score >= 0")
+    return failing.select("commit_sha", "author_email", "loaded_at", "comment_count", "engagement_score")
+
+
 def dq_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the null rate of each critical column against the gate's limit."""
     return gate.null_rates(commits(spark, data_dir))

@@ -1,6 +1,15 @@
 """The exact results of ``quality`` as SQL for DuckDB."""
 
-from commitlake.queries.shared_sql import BAD_EMAIL, BAD_SHA, CLEANED, CLOCK, WHITE_SPACE, percent, stripped
+from commitlake.queries.shared_sql import (
+    BAD_EMAIL,
+    BAD_SHA,
+    CLEANED,
+    CLOCK,
+    STAGED,
+    WHITE_SPACE,
+    percent,
+    stripped,
+)
 
 _CRITICAL = """
     commit_sha author_name author_email author_date committer_name committer_email committer_date commit_message"""
@@ -46,6 +55,26 @@ SELECT count(*) AS total_rows, {_SURPLUS} AS duplicate_count,
     (SELECT ifnull(min(commit_sha, 5), []) FROM repeated) AS sample_duplicates
 FROM commit_rows"""
 
+GATE_REPORT = f"""
+SELECT TIMESTAMPTZ '2025-07-01 00:00:00Z' AS checked_at, 'raw.commits' AS table_name, total_rows,
+    max(observed) FILTER (check_name = 'schema_validation') AS invalid_shas,
+    max(observed) FILTER (check_name = 'null_validation') AS worst_null_count,
+    duplicate_count, sample_duplicates, passed, failed, warnings, success_rate, gate_passed
+FROM ({GATE_CHECKS}) JOIN ({DUPLICATES}) USING (total_rows) GROUP BY ALL"""
+
+MALFORMED_SHAS = f"""
+SELECT source_repository,
+    CASE WHEN commit_sha ISNULL THEN 'missing' WHEN {stripped("commit_sha")} != commit_sha THEN 'padded'
+        WHEN regexp_full_match(commit_sha, '[[:xdigit:]]{{40}}') THEN 'upper_case'
+        WHEN length(commit_sha) = 40 THEN 'not_hex' ELSE 'wrong_length' END AS defect,
+    count(*) AS commits, min(commit_sha) AS example
+FROM commit_rows WHERE {BAD_SHA} GROUP BY ALL"""
+
+NEGATIVE_SCORES = f"""
+WITH {STAGED}
+SELECT commit_sha, author_email, loaded_at, comment_count, engagement_score FROM staged
+WHERE engagement_score < 0"""
+
 REPEATED_SHAS = """
 SELECT commit_sha, count(*) AS occurrences, count(DISTINCT source_repository) AS repositories,
     count(DISTINCT loaded_at) AS loads

@@ -5,6 +5,7 @@ folder, and only then is the table pointed at it. The pointer is also kept besid
 session finds the warehouse with or without a metastore. Each table has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable
@@ -19,6 +20,8 @@ from commitlake.sources.files import Folder, Journal
 
 _NAME = re.compile(r"[a-z]\w*\.[a-z]\w*")
 _NAME_IN_BRACES = re.compile(rf"\{{({_NAME.pattern})\}}")
+# The comment of each catalog entry that a warehouse made begins like this; no other entry is ever changed.
+_OWNER = "commitlake state "
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,6 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, root)
         self._prefix = prefix
-        self._registered: dict[str, Relation] = {}
 
     def names(self) -> list[str]:
         """All tables and views, sorted."""
@@ -74,6 +76,16 @@ class Warehouse:
         """A path inside the folder of relation ``name``."""
         return self._root / f"{_folder_of(name)}/{child}"
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of a table's earlier, failed or still running writes.
+
+        The warehouse removes nothing, because it cannot know who is still reading them.
+        """
+        relation = self.describe(name)
+        in_use = {relation.location, *(folder.rpartition("/")[0] for folder in relation.partitions.values())}
+        written = (self._root / entry.name for entry in self._root.find(f"{_folder_of(name)}/rows-*"))
+        return [folder for folder in written if folder not in in_use]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a relation. They stay readable after it has been replaced."""
         relation = self.describe(name)
@@ -89,7 +101,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, progress: dict | None = None) -> DataFrame:
         """Give a table new rows and their schema, and return it as stored. ``rows`` may read the old ones."""
-        location = self.path(name, uuid.uuid4().hex)
+        location = self.path(name, f"rows-{uuid.uuid4().hex}")
         rows.write.parquet(location)
         self._publish(name, Relation(_columns(rows.schema), location, progress=progress or {}))
         return self.spark.table(self.catalog_name(name))
@@ -101,7 +113,7 @@ class Warehouse:
 
         Other partitions are not rewritten. ``column`` must not be null or empty.
         """
-        version = f"{_folder_of(name)}/{uuid.uuid4().hex}"
+        version = f"{_folder_of(name)}/rows-{uuid.uuid4().hex}"
         rows.write.partitionBy(column).parquet(self._root / version)
         gone = {str(value) for value in replaced}
         before = self.describe(name).partitions if self.exists(name) else {}
@@ -139,39 +151,41 @@ class Warehouse:
         self._register(name, relation)
 
     def _register(self, name: str, relation: Relation) -> None:
-        """Bring the session's catalog in line with ``relation``."""
-        target = self.catalog_name(name)
-        known = self._registered.get(name)
-        if known is None:
+        """Bring the catalog in line with ``relation``. An entry's comment tells which state it shows."""
+        for source in view_sources(relation.view or ""):
+            self._register(source, self.describe(source))
+        catalog, target = self.spark.catalog, self.catalog_name(name)
+        stamp = _OWNER + hashlib.sha1(repr(relation).encode()).hexdigest()
+        shown = (catalog.getTable(target).description or "") if catalog.tableExists(target) else None
+        if shown == stamp:
+            catalog.refreshTable(target)
+            return
+        if shown is None:
             namespace = name.partition(".")[0]
-            self.spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} "
-                f"LOCATION {_quoted(self._root / namespace)}"
-            )
+            folder = _quoted(self._root / namespace)
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} LOCATION {folder}")
+        elif not shown.startswith(_OWNER):
+            raise LakeError(f"The catalog already has a {target} that does not belong to a warehouse")
+
         if relation.view:
-            for source in view_sources(relation.view):
-                self._register(source, self.describe(source))
             sql = _NAME_IN_BRACES.sub(lambda match: self.catalog_name(match[1]), relation.view)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {sql}")
-        elif relation == known:
-            self.spark.catalog.refreshTable(target)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT '{stamp}' AS {sql}")
         else:
-            self._point_table(target, relation)
-        self._registered[name] = relation
-
-    def _point_table(self, target: str, relation: Relation) -> None:
-        location = f"LOCATION {_quoted(relation.location)}"
-        column = relation.partition_column
-        if self.spark.catalog.tableExists(target):
-            # Dropping an external table leaves its files alone; dropping any other would not.
-            if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
-                raise LakeError(f"The catalog already has a {target} that does not belong to the warehouse")
-            if not column and _columns(self.spark.table(target).schema) == relation.columns:
-                self.spark.sql(f"ALTER TABLE {target} SET {location}")
-                return
+            self._point_table(target, relation, exists=shown is not None)
+            self.spark.sql(f"COMMENT ON TABLE {target} IS '{stamp}'")
+
+    def _point_table(self, target: str, relation: Relation, exists: bool) -> None:
+        location, column = f"LOCATION {_quoted(relation.location)}", relation.partition_column
+        if exists and not column and _columns(self.spark.table(target).schema) == relation.columns:
+            self.spark.sql(f"ALTER TABLE {target} SET {location}")
+            return
+        if exists:
+            # The table is external, so this leaves its files alone.
             self.spark.sql(f"DROP TABLE {target}")
         layout = f"PARTITIONED BY ({column})" if column else ""
-        self.spark.sql(f"CREATE TABLE {target} ({relation.columns}) USING parquet {layout} {location}")
+        self.spark.sql(
+            f"CREATE TABLE {target} ({relation.columns}) USING parquet {layout} {location} COMMENT '{_OWNER}'"
+        )
         if relation.partitions:
             partitions = " ".join(
                 f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(folder)}"

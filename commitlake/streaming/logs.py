@@ -22,7 +22,7 @@ def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> list[Streamin
 
 def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append each error once, however much later it is delivered again. Only errors' numbers are remembered."""
-    return [Sink(lake.warehouse, follow).append(ERRORS, logs.errors(logs.stored_entries(lines)).dropDuplicates(["entry_id"]))]
+    return [Sink(lake.warehouse, follow).append(ERRORS, logs.errors(lines).dropDuplicates(["entry_id"]))]
 
 
 def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from commitlake.functions import numbers, strict_json, text, times
+from commitlake.functions import columns, strict_json, text, times
 from commitlake.sources.tables import small_frame
 from tests.support import NOW, column
 
@@ -65,20 +65,25 @@ def test_age_counts_whole_days_rounded_down(check):
 
 
 def test_percentages_round_ties_up(check):
-    check(numbers.percentage("x", "4000", 2), {107: 2.68, 5: 0.13, 4000: 100.0}, "BIGINT")
-    check(numbers.percentage("0", "x", 1), {0: None, 3: 0.0}, "BIGINT")
+    check(columns.percentage("x", "4000", 2), {107: 2.68, 5: 0.13, 4000: 100.0}, "BIGINT")
+    check(columns.percentage("0", "x", 1), {0: None, 3: 0.0}, "BIGINT")
 
 
-def test_json_must_be_one_complete_standard_value(check):
+def string_members(spark, texts) -> dict:
+    rows = small_frame(spark, zip(texts), "x STRING")
+    parsed = strict_json.with_complete_json(rows, "parsed", F.col("x"), "STRUCT<a: STRING>")
+    return dict(parsed.select("x", strict_json.string_member(F.col("x"), F.col("parsed"), "a")).collect())
+
+
+def test_json_must_be_one_complete_standard_value(spark):
     # The broken texts are made up for the test.
-    broken = ['{"a": "1"', '{"a": "1"} x', '{"a": "1"}}', '{"a": "1"},"seal":0}', "{'a': '1'}", '{"a": "1", "b": NaN}']
-    broken += ['{"a": "1", "b": [}', '{"a": "1",}', '[{"a": "1"}]', '{"a": "1", "b": "\\x"}', "", None]
-    complete = {' {"b": {"a": 2}, "a": "1"}\n': "1", '{"a": "0", "a": "1"}': "1"}
-    check(strict_json.parse_complete(F.col("x"), "STRUCT<a: STRING>")["a"], complete | dict.fromkeys(broken))
+    broken = ['{"a": "1"', '{"a": "1"} x', '{"a": "1"}}', '{"a": "1"},"seal":0}', "{'a': '1'}", "", None]
+    broken += ['{"a": "1", "b": [}', '{"a": "1",}', '[{"a": "1"}]', '{"a": "\\x"}', '{"a": "1", "b": NaN}']
+    cases = {' {"b": {"a": 2}, "a": "1"}\n': "1", '{"a": "0", "a": "1"}': "1", **dict.fromkeys(broken)}
+    assert string_members(spark, cases) == cases
 
 
-def test_a_member_counts_only_if_it_is_a_string(check):
-    parsed = strict_json.parse_complete(F.col("x"), "STRUCT<a: STRING>")
+def test_a_member_counts_only_if_it_is_a_string(spark):
     others = ["12", "-1.5e-7", "1e999", "true", "[1]", "{}", "null"]
     cases = {f'{{"a": {value}}}': None for value in others} | {f'{{"a": "{value}"}}': value for value in others}
-    check(strict_json.string_member(F.col("x"), parsed, "a"), cases)
+    assert string_members(spark, cases) == cases

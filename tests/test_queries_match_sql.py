@@ -50,6 +50,9 @@ STATED = {
     activity.top_engaged_commits: activity_sql.MOST_ENGAGED,
     activity.mart_fanout_audit: activity_sql.MULTIPLIED_EMAILS,
     quality.validate_commits: quality_sql.GATE_CHECKS,
+    quality.dq_report: quality_sql.GATE_REPORT,
+    quality.dq_sha_format: quality_sql.MALFORMED_SHAS,
+    quality.dq_expression: quality_sql.NEGATIVE_SCORES,
     quality.dq_null_rates: quality_sql.NULL_RATES,
     quality.dq_duplicates: quality_sql.DUPLICATES,
     quality.dq_repeated_shas: quality_sql.REPEATED_SHAS,
@@ -64,6 +67,7 @@ STATED = {
     features.ml_features: features_sql.FEATURE_TABLE,
     features.ml_features_from_mart: features_sql.FEATURES_OF_MART,
     features.ml_feature_matrix: features_sql.FEATURE_MATRIX,
+    features.author_stats: features_sql.AUTHOR_STATISTICS,
     features.class_share: features_sql.CLASS_SHARES,
     features.feature_summary: features_sql.FEATURE_SUMMARY,
     features.feature_daily_stats: features_sql.DAILY_STATISTICS,

@@ -16,25 +16,18 @@ def rows(spark):
     return spark.range(0, 3_000, numPartitions=6).selectExpr("id", key, "nullif(hash(id) % 50, 7) AS value")
 
 
-@pytest.mark.parametrize("rows_per_slice", [1, 100, skew.ROWS_PER_SLICE])
-def test_sliced_join_equals_a_left_join(spark, rows, rows_per_slice):
-    lookup = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found")
-    joined = skew.join_sliced(rows, lookup, ["key"], ["id"], rows_per_slice=rows_per_slice)
-    assert_same_rows(joined, rows.join(lookup, "key", "left").select(*rows.columns, "found"))
-
-
-def test_sliced_join_is_right_whatever_the_loads_say(spark, rows):
-    lookup = rows.groupBy("key").count()
-    loads = small_frame(spark, [(3, 10**15), (3, 50_000), (999, 10**6)], "key BIGINT, load BIGINT")
-    joined = skew.join_sliced(rows, lookup, ["key"], ["id"], loads)
-    assert_same_rows(joined, rows.join(lookup, "key", "left").select(*rows.columns, "count"))
+@pytest.mark.parametrize("load", ["NULL", "-5", "700", "id * id", "1e15"])
+def test_sliced_join_equals_a_left_join_whatever_the_loads_say(spark, rows, load):
+    lookup = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found", f"bigint({load}) AS load")
+    joined = skew.join_sliced(rows, lookup, ["key"], "load", salt=["id"], rows_per_slice=100)
+    assert_same_rows(joined, rows.join(lookup, "key", "left").select(*rows.columns, "found", "load"))
 
 
 @pytest.mark.parametrize("salt", [["id"], []], ids=["distinct rows", "exact copies"])
 def test_sliced_join_shares_a_hot_key_among_tasks(spark, rows, salt):
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, as_if_large):
-        joined = skew.join_sliced(rows, rows.groupBy("key").count(), ["key"], salt, rows_per_slice=50)
+        joined = skew.join_sliced(rows, rows.groupBy("key").count(), ["key"], "count", salt, rows_per_slice=50)
         per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
         assert max(column(per_task, "count")) <= 1_500 / 2
 
