@@ -55,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     snapshots = argparse.ArgumentParser(add_help=False)
     snapshots.add_argument("--data-dir", help="take snapshots from this folder's tables, not from the raw store")
 
-    features = argparse.ArgumentParser(add_help=False)
-    features.add_argument("--sources", nargs="+", default=[MART, RAW], help="use the first table that exists")
+    learning = argparse.ArgumentParser(add_help=False)
+    learning.add_argument("--table", default=RAW, help="the commits to learn from (default: %(default)s)")
 
     forest = argparse.ArgumentParser(add_help=False)
     forest.add_argument("--trees", type=int, default=ForestSettings.n_estimators)
@@ -79,10 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
     variant.add_argument("--incremental", action="store_true", help="merge only the loads that are new")
     variant.add_argument("--by-email", action="store_true", help="build the mart that multiplies no commit")
     command(commands.check_layers)
-    command(commands.build_features, features)
-    command(commands.train, features, forest).add_argument("--upload-to", help="folder for an extra copy")
+    features = command(commands.build_features)
+    features.add_argument("--sources", nargs="+", default=[MART, RAW], help="read the first table that exists")
+    command(commands.train, learning, forest).add_argument("--upload-to", help="folder for an extra copy")
     command(commands.predict).add_argument("--version", type=int, help="default: the one in service")
-    command(commands.retrain, features, forest)
+    command(commands.retrain, learning, forest)
     command(commands.roll_back)
     command(commands.backfill, snapshots).add_argument("--again", nargs="+", default=[], metavar="SNAPSHOT")
     command(commands.update_history, snapshots)

@@ -82,7 +82,7 @@ def build_features(lake: Lake, args: Namespace) -> None:
 
 def train(lake: Lake, args: Namespace) -> None:
     """Rebuild the features, then train, record and deploy the merge classifier."""
-    features = modelling.build_features(lake.warehouse, args.sources)
+    features = modelling.build_features(lake.warehouse, [args.table])
     training.train(lake, features, _forest(args), upload_to=args.upload_to)
 
 
@@ -93,7 +93,7 @@ def predict(lake: Lake, args: Namespace) -> None:
 
 def retrain(lake: Lake, args: Namespace) -> None:
     """Train on the last 30 days, and replace the model in service if the new one is clearly better."""
-    training.retrain(lake, modelling.build_features(lake.warehouse, args.sources), args.now, _forest(args)).show()
+    training.retrain(lake, modelling.build_features(lake.warehouse, [args.table]), args.now, _forest(args)).show()
 
 
 def roll_back(lake: Lake, args: Namespace) -> None:

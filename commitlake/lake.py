@@ -10,7 +10,8 @@ from commitlake.sources.files import Folder
 from commitlake.sources.raw_store import SnapshotFolder
 from commitlake.sources.warehouse import Warehouse
 
-# The four layers.
+# The four layers and their namespaces.
+NAMESPACES = ("raw", "staging", "analytics")
 RAW = "raw.commits"
 STAGING = "staging.stg_commits"
 MART = "analytics.commit_metrics"

@@ -32,9 +32,9 @@ def read_trees(spark: SparkSession, forest: RandomForestClassificationModel) ->
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")
         .selectExpr(
-            *("treeID", "id", "split.featureIndex AS feature"),
+            "treeID", "id", "split.featureIndex AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0d) AS threshold",
-            *("leftChild AS left", "rightChild AS right", "rawCount AS rows"),
+            "leftChild AS left", "rightChild AS right", "rawCount AS rows",
             "impurityStats[0] + impurityStats[1] AS weight",
             "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0d) AS probability",
         )

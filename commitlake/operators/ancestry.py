@@ -17,6 +17,9 @@ _STEP = [*_ORIGIN, "to_line", "to_start", "to_depth"]
 _BUCKET = 32
 # Depths per task when a line is scanned for what its older merges reach.
 _SCAN_BLOCK = 1 << 16
+# Turns at one depth of that scan. A merge hears what it told in earlier passes, but not what it tells now;
+# a line that forks off there hears both.
+_TOLD_EARLIER, _ASK, _TELL, _ASK_TRUNK = range(4)
 
 
 def missing_parents(documents: DataFrame) -> DataFrame:
@@ -112,25 +115,25 @@ def _commits_brought_in(steps: DataFrame) -> DataFrame:
     All merges search at once. Each pass takes every search at least one line further, however long that line
     is. A search also adopts what the merges on its way have just found, so deep nesting takes few passes too.
     """
-    trunks = _trunks(steps)
+    lineages = _lineages(steps)
     reached = steps.select(*_STEP).limit(0)
     frontier = steps.where("NOT is_first")
     while True:
-        fresh, count = materialize_counting(_beyond_known(_farthest(frontier), reached, trunks))
+        fresh, count = materialize_counting(_beyond_known(_farthest(frontier), reached, lineages))
         if not count:
             break
         reached = reached.union(fresh.select(*_STEP))
         frontier = _onward_from(fresh, steps.select(*_STEP).union(fresh.select(*_STEP)))
 
     # An older merge may have got somewhere only in a later pass, so all is compared once more.
-    gains = _beyond_known(_farthest(reached), reached.limit(0), trunks)
+    gains = _beyond_known(_farthest(reached), reached.limit(0), lineages)
     return gains.groupBy(*_ORIGIN).agg(F.expr("sum(to_depth - known) AS size"))
 
 
 def _onward_from(fresh: DataFrame, steps: DataFrame) -> DataFrame:
     """Continue each search along the ``steps`` that leave the stretch of line that it has just gained."""
     stretches = fresh.selectExpr(
-        *(*_ORIGIN, "to_line AS via", "known", "to_depth AS newest"),
+        *_ORIGIN, "to_line AS via", "known", "to_depth AS newest",
         f"explode(sequence((known + 1) div {_BUCKET}, to_depth div {_BUCKET})) AS bucket",
     )
     exits = steps.selectExpr(
@@ -139,38 +142,40 @@ def _onward_from(fresh: DataFrame, steps: DataFrame) -> DataFrame:
     return stretches.join(exits, ["via", "bucket"]).where("via_depth > known AND via_depth <= newest")
 
 
-def _trunks(steps: DataFrame) -> DataFrame:
-    """For each line with a merge, each ``trunk`` in its first-parent history and the depth where it is left."""
-    forks = steps.where("is_first").selectExpr("line", "to_line AS trunk", "to_depth AS left_at")
-    level = forks.join(steps.where("NOT is_first").select("line").distinct(), "line", "left_semi")
-    levels, count = [], True
+def _lineages(steps: DataFrame) -> DataFrame:
+    """For each line with a merge, where its merges ask and tell what is reached.
+
+    They ask on the line itself and on each ``trunk`` in its first-parent history, at the depth where that is
+    ``left_at``. They tell on the line itself.
+    """
+    lines = steps.where("NOT is_first").select("line").distinct()
+    levels = [lines.selectExpr("line", "line AS trunk", "NULL AS left_at", f"explode(array({_ASK}, {_TELL})) AS turn")]
+    forks = steps.where("is_first").selectExpr("line AS via", "to_line AS trunk", "to_depth AS left_at")
+    ends, count = lines.selectExpr("line", "line AS via"), 1
     while count:
-        level, count = materialize_counting(level)
-        levels.append(level)
-        level = level.selectExpr("line", "trunk AS via").join(forks.withColumnRenamed("line", "via"), "via")
-        level = level.drop("via")
-    return reduce(DataFrame.union, levels)
+        level, count = materialize_counting(ends.join(forks, "via").drop("via"))
+        levels.append(level.withColumn("turn", F.lit(_ASK_TRUNK)))
+        ends = level.selectExpr("line", "trunk AS via")
+    return materialize(reduce(DataFrame.union, levels))
 
 
 def _farthest(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*_ORIGIN, "to_line", "to_start").agg(F.max("to_depth").alias("to_depth"))
 
 
-def _beyond_known(candidates: DataFrame, earlier: DataFrame, trunks: DataFrame) -> DataFrame:
+def _beyond_known(candidates: DataFrame, earlier: DataFrame, lineages: DataFrame) -> DataFrame:
     """The candidates that get beyond ``known``, the depth up to which their target line is no news.
 
     A stretch is no news if it lies in the merge's first-parent history, if a merge in that history reaches
     it, or if the merge itself reached it ``earlier``. Reaches and questions are sorted along each line, by
     depth and then by ``turn``, so that a running maximum answers each question.
     """
-    own_line = candidates.selectExpr("*", "line AS trunk", "depth AS at", "1 AS turn", "depth - 1 AS left_at")
-    on_trunks = candidates.join(trunks, "line").selectExpr("*", "left_at AS at", "3 AS turn")
-    reaches = [
-        steps.selectExpr("line AS trunk", "to_line", "depth AS at", f"{turn} AS turn", "to_depth AS reach")
-        for steps, turn in ((earlier, 0), (candidates, 2))
-    ]
-    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [own_line, on_trunks, *reaches])
-    block = F.expr(f"at div {_SCAN_BLOCK}")
-    answered = running_max(events, {"seen": F.col("reach")}, ["trunk", "to_line"], ["at", "turn"], block)
-    known = F.expr("max(greatest(seen, if(trunk = to_line, left_at, NULL), to_start - 1)) AS known")
-    return answered.where("reach IS NULL").groupBy(*_STEP).agg(known).where("to_depth > known")
+    place = "coalesce(left_at, depth) AS at"
+    told = earlier.selectExpr("line AS trunk", "depth AS at", f"{_TOLD_EARLIER} AS turn", "to_line", "to_depth")
+    events = candidates.join(lineages, "line").selectExpr("*", place).unionByName(told, allowMissingColumns=True)
+    tells = F.col("turn").isin(_TOLD_EARLIER, _TELL)
+    reach = {"reach": F.when(tells, F.col("to_depth"))}
+    answered = running_max(events, reach, ["trunk", "to_line"], ["at", "turn"], F.expr(f"at div {_SCAN_BLOCK}"))
+    own_history = "if(trunk = to_line, coalesce(left_at, depth - 1), NULL)"
+    known = F.expr(f"max(greatest(reach, {own_history}, to_start - 1)) AS known")
+    return answered.where(~tells).groupBy(*_STEP).agg(known).where("to_depth > known")

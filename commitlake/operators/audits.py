@@ -12,6 +12,7 @@ from commitlake.functions.columns import once
 from commitlake.functions.text import EMAIL_PATTERN, SHA_PATTERN, WHITE_SPACE, matches_whole, strip
 from commitlake.functions.times import whole_days_since
 from commitlake.operators.gate import is_malformed_sha
+from commitlake.operators.skew import join_lookup
 
 # Fewer rows than this may carry a malformed email, and the last load may be this many whole days old.
 INVALID_EMAIL_LIMIT = 10
@@ -73,13 +74,20 @@ def with_violations(commits: DataFrame, blanks: str = WHITE_SPACE) -> DataFrame:
 
 def repeated_shas(commits: DataFrame) -> DataFrame:
     """Each SHA on several rows, null included, with the repositories and loads that repeat it."""
-    sightings = commits.groupBy("commit_sha", "source_repository", "loaded_at").count()
-    shas = sightings.groupBy("commit_sha").agg(
-        F.sum("count").alias("occurrences"),
-        F.count_distinct("source_repository").alias("repositories"),
-        F.count_distinct("loaded_at").alias("loads"),
+    # Few SHAs repeat, so they are found first and only their rows are examined.
+    counts = commits.where("commit_sha IS NOT NULL").groupBy("commit_sha").count().where("count > 1")
+    rows = commits.select("commit_sha", "source_repository", "loaded_at")
+    suspects = join_lookup(rows, counts, ["commit_sha"], "count", salt=["source_repository", "loaded_at"])
+    return (
+        suspects.where("count > 1 OR commit_sha IS NULL")
+        .groupBy("commit_sha")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("source_repository").alias("repositories"),
+            F.count_distinct("loaded_at").alias("loads"),
+        )
+        .where("occurrences > 1")
     )
-    return shas.where("occurrences > 1")
 
 
 def failing_rows(rows: DataFrame, expression: str) -> DataFrame:

@@ -64,7 +64,7 @@ def drift(matrix: DataFrame, is_recent: Column) -> DataFrame:
     )
     listed = small_frame(matrix.sparkSession, enumerate(names), "index INT, feature STRING")
     return listed.join(distances, "index", "left").selectExpr(
-        *("feature", f"{n}L AS baseline_rows", f"{m}L AS recent_rows", "ks_statistic"),
+        "feature", f"{n}L AS baseline_rows", f"{m}L AS recent_rows", "ks_statistic",
         f"ks_statistic > {KS_CRITICAL_VALUE}d * sqrt(try_divide({n + m}d, {n * m}d)) AS drifted",
     )
 
@@ -100,7 +100,7 @@ def selection_scores(matrix: DataFrame) -> DataFrame:
     listed = small_frame(matrix.sparkSession, zip(names), "feature STRING")
     # With two classes, the squares between them are the squared gap of the means times n0 * n1 / n.
     scores = listed.join(features, "feature", "left").selectExpr(
-        *("feature", "mean_regular", "mean_merge"),
+        "feature", "mean_regular", "mean_merge",
         "try_divide(weight * pow(mean_merge - mean_regular, 2), within) AS f_score",
     )
     return top_rows(scores, [F.desc_nulls_last("f_score"), "feature"], len(names))

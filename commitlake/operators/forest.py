@@ -7,6 +7,7 @@ covered. Any numbering gives the same result; one that keeps relatives close lea
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,73 +18,78 @@ from commitlake.scratch import materialize, materialize_counting
 
 BLOCK_SIZE = 1 << 18
 
+_HOPS = "node LONG, parent LONG, target LONG, steps LONG, arrived BOOLEAN"
+_UNDER_WAY = "count_if(NOT arrived)"
+
 
 class Forest:
-    """The graph of ``links``: one row per ``node``, a number from 0, with its ``parent`` or null."""
+    """The graph of ``links``: one row per ``node``, a number from 0, with its ``parent`` or null.
+
+    Internally, a hop leads from a node to a ``target`` that many ``steps`` up, and has ``arrived`` if the
+    target is a root. An entry is a node that is the target of a hop from another block.
+    """
 
     def __init__(self, links: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
-        # A hop leads from a node to a target that many steps up; it has arrived if the target is a root.
-        hops = self._per_block(
-            links.selectExpr("node", "coalesce(parent, -1) AS parent"),
-            _leave_block,
-            "node LONG, parent LONG, target LONG, steps LONG, arrived BOOLEAN",
-        )
-        self._hops, under_way = materialize_counting(hops, ~F.col("arrived"))
-        # Level k holds hops of 2^k blocks, for the entry nodes that had not arrived in level k - 1.
+        parents = links.selectExpr("node", "coalesce(parent, -1) AS parent")
+        self._hops, leaving = materialize_counting(self._per_block(parents, _leave_block, _HOPS), _UNDER_WAY)
+        # Level k holds hops over 2^k blocks, for the entries that had not arrived in level k - 1.
         self._levels: list[DataFrame] = []
-        targets = self._hops.where("NOT arrived").selectExpr("target AS node").distinct()
-        level = self._hops.drop("parent").join(targets, "node", "left_semi")
-        before = None
-        # If doubling brings no node to its root, the remaining ones have none.
-        while under_way and under_way != before:
-            before = under_way if self._levels else None
-            level, under_way = materialize_counting(level, ~F.col("arrived"))
-            self._levels.append(level)
-            level = _extend(level.where("NOT arrived"), self._longest_hops())
-        self.has_cycles = under_way > 0
+        self.has_cycles = leaving > 0 and self._double_hops() > 0
 
     def roots(self) -> DataFrame:
-        """Each node's ``root`` and ``depth``; both are null if its line runs into a cycle."""
-        hops = self._hops.drop("parent")
-        if self._levels:
-            hops = hops.where("arrived").union(_extend(hops.where("NOT arrived"), self._longest_hops()))
-        return hops.selectExpr("node", "if(arrived, target, NULL) AS root", "if(arrived, steps, NULL) AS depth")
+        """Each node's ``parent``, ``root`` and ``depth``; the last two are null if it runs into a cycle."""
+        return self._walks().select("node", "parent", "root", "depth")
 
     def lines(self) -> DataFrame:
         """Cut a forest without cycles into lines: each node's ``depth`` and ``line``, its deepest descendant.
 
         A line continues into the child with the longest way to go, so a main line stays in one piece.
         """
-        depths = self._hops.join(self.roots().drop("root"), "node") if self._levels else self._hops
-        depths = depths.withColumn("depth", F.col("depth" if self._levels else "steps"))
-        seeds = depths.selectExpr("node", "parent", "depth", "depth AS deepest", "node AS line")
+        walks = self._walks().selectExpr("*", "(depth AS deepest, node AS line) AS tip")
         if self._levels:
-            below = _deepest(depths.where("NOT arrived").selectExpr("target AS node", "(depth, node) AS tip"))
+            below = _deepest(walks.where("NOT arrived").selectExpr("target AS node", "tip"))
             for level in self._levels:
                 lifted = below.join(level, "node").selectExpr("target AS node", "tip")
                 below = materialize(_deepest(below.union(lifted)))
-            seeds = seeds.join(below, "node", "left").selectExpr(
-                "node", "parent", "depth", "coalesce(tip.depth, depth) AS deepest", "coalesce(tip.node, node) AS line"
-            )
+            walks = walks.join(below.toDF("node", "beyond"), "node", "left")
+            walks = walks.withColumn("tip", F.coalesce("beyond", "tip"))
+        seeds = walks.select("node", "parent", "depth", "tip.*")
         return self._per_block(seeds, _lift_deepest, "node LONG, line LONG, depth LONG")
 
     def cycle_leaders(self) -> DataFrame:
-        """The smallest ``node`` of each cycle."""
-        endless = self._hops.join(self.roots().where("root IS NULL"), "node")
-        walks, count = materialize_counting(endless.selectExpr("node", "parent AS target", "parent AS least"))
+        """The smallest ``node`` of each cycle: the one that is the smallest node ahead of itself."""
+        endless = self.roots().where("root IS NULL")
+        walks, count = materialize_counting(endless.selectExpr("node", "parent AS target", "parent AS smallest"))
         for _ in range(count.bit_length()):
-            onward = walks.selectExpr("node AS target", "target AS next_target", "least AS next_least")
-            doubled = walks.join(onward, "target")
-            walks = materialize(doubled.selectExpr("node", "next_target AS target", "least(least, next_least) AS least"))
-        return walks.where("least = node").select("node")
+            doubled = walks.toDF("node", "via", "so_far").join(walks.withColumnRenamed("node", "via"), "via")
+            walks = materialize(doubled.selectExpr("node", "target", "least(so_far, smallest) AS smallest"))
+        return walks.where("smallest = node").select("node")
+
+    def _double_hops(self) -> int:
+        """Add levels until no further entry arrives, and return the number of those that never will."""
+        entries = self._hops.where("NOT arrived").selectExpr("target AS node").distinct()
+        hops, before = self._hops.drop("parent").join(entries, "node", "left_semi"), None
+        while True:
+            level, under_way = materialize_counting(hops, _UNDER_WAY)
+            self._levels.append(level)
+            if under_way in (0, before):
+                return under_way
+            hops, before = _extend(level.where("NOT arrived"), self._longest_hops()), under_way
 
     def _longest_hops(self) -> DataFrame:
-        """The farthest known hop of each entry node."""
-        hops = self._levels[-1]
-        for level in self._levels[:-1]:
-            hops = hops.union(level.where("arrived"))
-        return hops
+        """The farthest known hop of each entry."""
+        *earlier, last = self._levels
+        return reduce(DataFrame.union, (level.where("arrived") for level in earlier), last)
+
+    def _walks(self) -> DataFrame:
+        """Each node's hop within its block, with the ``root`` and ``depth`` of its whole walk."""
+        walks = self._hops.where("arrived").selectExpr("*", "target AS root", "steps AS depth")
+        if not self._levels:
+            return walks
+        rest = self._longest_hops().where("arrived").selectExpr("node AS target", "target AS root", "steps AS depth")
+        continued = self._hops.where("NOT arrived").join(rest, "target", "left")
+        return walks.unionByName(continued.withColumn("depth", F.expr("steps + depth")))
 
     def _per_block(self, rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         blocked = rows.selectExpr("*", f"node div {self._block_size} AS block")

@@ -111,8 +111,8 @@ def snapshot_reports(listing: DataFrame, documents: DataFrame, limits: Limits =
     listed = listing.join(measures, "object_name", "left").join(surplus, "object_name", "left").fillna(0)
     return _judge(listed, limits).select(
         "object_name",
-        *("total_rows", "invalid_shas", "worst_null_count", "duplicate_count"),
-        *("passed", "failed", "warnings", "success_rate", "gate_passed"),
+        "total_rows", "invalid_shas", "worst_null_count", "duplicate_count",
+        "passed", "failed", "warnings", "success_rate", "gate_passed",
     )
 
 

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.skew import join_sliced
+from commitlake.operators.skew import join_lookup
 from commitlake.scratch import materialize, materialize_counting
 
 # Names that unrelated people share, in lower case.
@@ -20,7 +20,7 @@ def author_identities(commits: DataFrame) -> DataFrame:
     # Tying the emails of a name to one of them takes as many links as emails, not as many as pairs.
     named = aliases.where(~F.col("name").isin(*ANONYMOUS_NAMES))
     hubs = named.groupBy("name").agg(F.min("author_email").alias("b"), F.count("*").alias("emails"))
-    links = join_sliced(named, hubs, ["name"], "emails", ["author_email"]).withColumnRenamed("author_email", "a")
+    links = join_lookup(named, hubs, ["name"], "emails", ["author_email"]).withColumnRenamed("author_email", "a")
 
     components = connected_components(links).withColumnRenamed("node", "author_email")
     emails = aliases.groupBy("author_email").agg(F.sum("count").alias("commits"))
@@ -32,7 +32,7 @@ def author_identities(commits: DataFrame) -> DataFrame:
         F.count("*").alias("identity_emails"),
         F.sum("commits").alias("identity_commits"),
     )
-    described = join_sliced(members, identities, ["component"], "identity_emails", salt=["author_email"])
+    described = join_lookup(members, identities, ["component"], "identity_emails", salt=["author_email"])
     return described.drop("commits", "component")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.text import matches_whole
-from commitlake.operators.skew import top_rows
+from commitlake.operators.skew import merge_group, top_rows
 
 LABELS = ("container_name", "image", "container_id", "stream", "job", "level")
 # The log store is partitioned by this column, the UTC date of ``ts``.
@@ -105,11 +105,17 @@ def frequent_shapes(entries: DataFrame, min_share: float = 0.01) -> DataFrame:
     cut = min_share - tolerance
     # The sketch's error is at most 3.5 in as many rows as it has counters.
     counters = math.ceil(3.5 / tolerance)
-    summary = entries.selectExpr(
-        f"approx_top_k(regexp_replace(message, '[0-9]+', '#'), {math.ceil(2 / cut)}, {counters}) AS shapes",
-        "count(*) AS total_entries",
+    parts = entries.groupBy(merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(regexp_replace(message, '[0-9]+', '#'), {counters}) AS sketch"),
+        F.count("*").alias("entries"),
+    )
+    # Grouped by a constant, so that no entries give no row; sketches cannot be combined from nothing.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("entries").alias("total_entries")
+    )
+    shapes = whole.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut)})) AS (shape, entries)", "total_entries"
     )
-    shapes = summary.selectExpr("inline(shapes) AS (shape, entries)", "total_entries")
     return shapes.where(F.col("entries") >= F.col("total_entries") * cut)
 
 

@@ -46,9 +46,9 @@ def stored_entries(lines: DataFrame) -> DataFrame:
         _with_json_fields(lines.where(_is_platform()))
         .where(~_is_too_old())
         .selectExpr(
-            *("entry_id", "ts", "arrived_at"),
+            "entry_id", "ts", "arrived_at",
             "if(startswith(container_name, '/'), substring(container_name, 2), container_name) AS container_name",
-            *("image", "container_id", "stream", f"'{JOB}' AS job", "level", "message"),
+            "image", "container_id", "stream", f"'{JOB}' AS job", "level", "message",
         )
     )
 
@@ -91,12 +91,9 @@ def errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def error_counts(entries: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Stored entries and errors per container and time window. Without a level, "ERROR" in the text counts."""
-    is_error = F.expr("coalesce(lower(level) = 'error', contains(message, 'ERROR'))")
-    return entries.groupBy("container_name", F.window("ts", window).start.alias("window_start")).agg(
-        F.count("*").alias("entries"), F.count_if(is_error).alias("errors")
-    )
+def looks_like_error() -> Column:
+    """Whether a stored entry's level is "error" or, if it has none, its message holds "ERROR"."""
+    return F.expr("coalesce(lower(level) = 'error', contains(message, 'ERROR'))")
 
 
 def multiline_records(lines: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def stage_runs(lines: DataFrame) -> DataFrame:
         )
     )
     return runs.select(
-        *("start.entry_id", "container_id", "start.stage"),
+        "start.entry_id", "container_id", "start.stage",
         F.col("start.arrived_at").alias("started_at"),
         F.col("ending.arrived_at").alias("ended_at"),
         F.expr("coalesce(ending.event, 'unfinished') AS outcome"),

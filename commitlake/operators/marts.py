@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlake.operators.skew import join_sliced, top_rows
+from commitlake.operators.skew import join_lookup, top_rows
 
 EMAIL_AND_NAME = ("author_email", "author_name")
 EMAIL_ALONE = ("author_email",)
@@ -69,7 +69,7 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     # An email has far fewer names than mart rows, so this window is small beside the join.
     names = Window.partitionBy("author_email")
     load = F.sum("author_total_commits").over(names) * F.count("*").over(names)
-    joined = join_sliced(staged, measures.withColumn("load", load), EMAIL_ALONE, "load", salt=["commit_sha"])
+    joined = join_lookup(staged, measures.withColumn("load", load), EMAIL_ALONE, "load", salt=["commit_sha"])
     return with_engagement(joined.drop("load"))
 
 

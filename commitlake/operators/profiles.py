@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.columns import percentage
 from commitlake.operators.cleaning import is_true_merge
+from commitlake.operators.skew import merge_group
+from commitlake.sources.tables import small_frame
 
 # A distinct-count sketch keeps the 2^14 smallest hashes: exact up to that many values, within about 0.8%
 # beyond, and the same for any order or repetition of the rows.
 _SKETCH_BITS = 14
-# The rank of an estimated quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 1_000
 
 
 def per_column(
@@ -86,10 +86,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
             "total_rows": "count(*)",
             "null_count": f"count_if(`{column}` IS NULL)",
             "empty_count": f"count_if(`{column}` = '')" if types[column] == "string" else "0L",
-            "distinct_values": f"theta_sketch_estimate({_distinct_sketch(column)})",
+            "sketch": _distinct_sketch(column),
         }
 
-    return per_column(rows, rows.columns, measures)
+    parts = per_column(rows.withColumn("_part", merge_group()), rows.columns, measures, by=["_part"])
+    profile = parts.groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in ("total_rows", "null_count", "empty_count")),
+        _estimate("sketch").alias("distinct_values"),
+    )
+    names = small_frame(rows.sparkSession, enumerate(rows.columns), "position INT, column_name STRING")
+    return names.join(profile, "column_name", "left").fillna(0).orderBy("position").drop("position")
 
 
 def monthly_active_authors(staged: DataFrame) -> DataFrame:
@@ -99,31 +105,39 @@ def monthly_active_authors(staged: DataFrame) -> DataFrame:
     """
     sketches = (
         staged.where("author_email IS NOT NULL")
-        .groupBy("source_repository", F.trunc("commit_date", "month").alias("month_start"))
+        .groupBy("source_repository", F.trunc("commit_date", "month").alias("month_start"), merge_group())
         .agg(F.count("*").alias("commits"), F.expr(_distinct_sketch("author_email")).alias("sketch"))
     )
     keys = ["source_repository", "month_start"]
     scopes = sketches.groupingSets([keys, ["month_start"]], *keys).agg(
         F.expr("if(grouping(source_repository) = 1, 'all', 'repository') AS scope"),
         F.sum("commits").alias("commits"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("authors"),
+        _estimate("sketch").alias("authors"),
     )
     return scopes.select("scope", *keys, "commits", "authors")
 
 
-def message_length_quantiles(commits: DataFrame) -> DataFrame:
-    """The exact range and the estimated median and tail of message lengths per repository."""
-    lengths = commits.where("commit_message IS NOT NULL").selectExpr(
-        "source_repository", "bigint(length(commit_message)) AS length"
+def message_length_quantiles(commits: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """The range, median and tail of message lengths per repository.
+
+    Lengths take few distinct values, so their histogram is smaller than a quantile sketch, and exact.
+    """
+    length = F.length("commit_message").cast("long").alias("length")
+    histogram = commits.where("commit_message IS NOT NULL").groupBy("source_repository", length).count()
+    repository = Window.partitionBy("source_repository")
+    cumulative = histogram.withColumns(
+        {"so_far": F.sum("count").over(repository.orderBy("length")), "total": F.sum("count").over(repository)}
     )
-    summary = lengths.groupBy("source_repository").agg(
-        F.count("*").alias("messages"),
+    return cumulative.groupBy("source_repository").agg(
+        F.sum("count").alias("messages"),
         F.min("length").alias("min_length"),
-        F.percentile_approx("length", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
+        *(F.expr(f"min(length) FILTER (WHERE 100 * so_far >= {p} * total) AS p{p}") for p in percents),
         F.max("length").alias("max_length"),
     )
-    quantiles = ["quantiles[0] AS p50", "quantiles[1] AS p95", "quantiles[2] AS p99"]
-    return summary.selectExpr("source_repository", "messages", "min_length", *quantiles, "max_length")
+
+
+def _estimate(sketches: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
 
 
 def _distinct_sketch(column: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.times import seconds_between, utc_date
 from commitlake.operators.skew import (
-    join_sliced,
+    join_lookup,
     magnitude_block,
     running_max,
     running_sum,
@@ -74,7 +74,7 @@ def compare_runs(
         ties, {"better": F.col("count")}, keys[:1], [best_first], magnitude_block(best_first), include_current=False
     ).selectExpr(*keys, "count", "better + 1 AS f1_rank")
     names = experiments.selectExpr("experiment_id", "name AS experiment_name")
-    ranked = join_sliced(described, ranks, keys, "count", salt=["run_uuid"]).join(names, "experiment_id", "left")
+    ranked = join_lookup(described, ranks, keys, "count", salt=["run_uuid"]).join(names, "experiment_id", "left")
     return ranked.select(
         "run_uuid", "experiment_id", "experiment_name", "status", *_COMPARED_PARAMETERS, *METRICS, "f1_rank"
     )
@@ -123,7 +123,7 @@ def promotions(
             .agg(F.sort_array(F.collect_list(F.struct(*order, "test_f1"))).alias("runs"))
             .withColumn("promoted", F.aggregate(F.slice("runs", 2, page_size), F.slice("runs", 1, 1), promote))
         )
-        page, full_pages = materialize_counting(page, F.size("runs") == page_size)
+        page, full_pages = materialize_counting(page, f"count_if(size(runs) = {page_size})")
         pages.append(page.select("experiment_id", F.inline("promoted")))
         bars = page.select("experiment_id", (F.element_at("promoted", -1)["test_f1"] + margin).alias("bar"))
         pending = pending.join(bars, "experiment_id").where("test_f1 > bar").drop("bar")
@@ -133,7 +133,7 @@ def promotions(
     return reduce(DataFrame.union, pages).select(
         "experiment_id",
         F.row_number().over(versions).alias("version"),
-        *("run_uuid", "start_time", "test_f1"),
+        "run_uuid", "start_time", "test_f1",
         F.lag("run_uuid").over(versions).alias("replaced_run"),
     )
 

@@ -5,51 +5,60 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is cut into slices of about this many joined rows, up to the maximum.
+from commitlake.scratch import materialize_counting
+
+# A lookup that measures at most this is broadcast.
+BROADCAST_BYTES = 32 << 20
+# Otherwise a key is cut into slices of about this many joined rows, up to the maximum.
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 4_096
-# The list of sliced keys is broadcast, so it is limited to the heaviest. Any other key, which is joined
+# The list of sliced keys is broadcast too, so it is limited to the heaviest. Any other key, which is joined
 # whole, then holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
 
 _RANKING_SLICES = 256
 
 
-def join_sliced(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     load: str,
     salt: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Left-join ``lookup`` to ``rows``, sharing each hot key among many tasks.
+    """Left-join ``lookup`` to ``rows`` without bringing all rows of a key into one task.
 
-    Adaptive execution broadcasts a lookup that turns out small, but it cannot split a skewed join whose
-    lookup is an aggregate on the join key. So the rows of a hot key are dealt into slices, and only that
-    key's lookup rows are repeated, once per slice. A row's slice is a hash of its ``salt`` columns and its
-    input partition: that parts even exact copies, and a task that is run again deals the same way.
+    The lookup is stored and measured first. A small one is broadcast, so that ``rows`` are not shuffled.
+    Beyond that, the rows of a hot key are dealt into slices, and that key's lookup rows are repeated once
+    per slice. A row's slice is a hash of its ``salt`` columns and its input partition: that parts even exact
+    copies, and a task that is run again deals the same way.
 
     ``load`` is the column of ``lookup`` that tells how many joined rows its key will give. It affects the
     speed alone, never the result.
     """
     slices = f"int(least(greatest(ceil({load} / {rows_per_slice}), 1), {MAX_SLICES}))"
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    # Repeats count towards the size, so a key that multiplies its rows many times over is sliced as well.
+    lookup, size = materialize_counting(lookup, f"sum({slices} * ({_row_bytes(lookup)}))")
+    columns = [*rows.columns, *(column for column in lookup.columns if column not in keys)]
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), "left").select(*columns)
 
     # Keys may be long, so the list holds their hashes. Keys with one hash get the smaller number of slices.
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot = lookup.groupBy(key_hash).agg(F.expr(f"min({slices}) AS _slices")).where("_slices > 1")
-    hottest = F.broadcast(hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
-    # A null key matches nothing, but its rows have to go somewhere too.
+    sliced = lookup.groupBy(key_hash).agg(F.expr(f"min({slices}) AS _slices")).where("_slices > 1")
+    hot = F.broadcast(sliced.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
+    # A null key matches nothing, but its rows have to be spread too.
     is_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
     available = F.expr(f"if({is_null}, {MAX_SLICES}, coalesce(_slices, 1))")
     dealt = (
         rows.select("*", key_hash)
-        .join(hottest, "_key_hash", "left")
+        .join(hot, "_key_hash", "left")
         .withColumn("_slice", F.pmod(F.hash(*salt, F.spark_partition_id()), available))
     )
-    added = [column for column in lookup.columns if column not in keys]
-    return dealt.join(repeated, [*keys, "_slice"], "left").select(*rows.columns, *added)
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    return dealt.join(repeated.hint("merge"), [*keys, "_slice"], "left").select(*columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, by: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +109,14 @@ def running_sum(
     return _running(rows, values, by, order, block, include_current, F.sum, add)
 
 
+def merge_group() -> Column:
+    """An extra grouping key under which at most 1,000 tasks hand their sketches to one task for merging.
+
+    Without it, a single task would receive a sketch from every task that read the table.
+    """
+    return F.expr("spark_partition_id() div 1000")
+
+
 def time_block(column: str, seconds: int) -> Column:
     """A block for rows ordered by an instant."""
     return F.expr(f"floor(unix_seconds({column}) / {seconds})")
@@ -110,6 +127,12 @@ def magnitude_block(value: Column) -> Column:
     return F.signum(value) * F.rint(F.log1p(F.abs(value)) * 1000)
 
 
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for the size in memory of a row of flat values."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    return " + ".join([f"{16 * len(rows.columns)}L", *texts])
+
+
 def _running(
     rows: DataFrame,
     values: dict[str, Column],

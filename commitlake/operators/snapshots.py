@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.operators.cleaning import clean_documents, parent_count
 from commitlake.operators.profiles import with_merge_shares
-from commitlake.operators.skew import join_sliced, running_max
+from commitlake.operators.skew import join_lookup, running_max
 
 # What the history table takes from a commit's newest document.
 _CURRENT_COLUMNS = (
@@ -31,10 +31,10 @@ def snapshot_statistics(documents: DataFrame) -> DataFrame:
         F.sum("merges").alias("merge_commits"),
         F.count("*").alias("repositories"),
     )
-    described = join_sliced(repositories, with_merge_shares(totals), ["object_name"], "repositories", ["repository"])
+    described = join_lookup(repositories, with_merge_shares(totals), ["object_name"], "repositories", ["repository"])
     return described.select(
-        *("object_name", "repository", "commits", "total_commits", "merge_commits", "regular_commits"),
-        *("merge_pct", "regular_pct", "repositories"),
+        "object_name", "repository", "commits", "total_commits", "merge_commits", "regular_commits",
+        "merge_pct", "regular_pct", "repositories",
     )
 
 

@@ -1,5 +1,8 @@
 """Quality jobs on stored tables: the gate, the quarantine and the acceptance of a finished warehouse."""
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
 from commitlake.errors import GateFailed
-from commitlake.lake import FEATURE_TABLE, LAYERS, MART, RAW
+from commitlake.lake import FEATURE_TABLE, MART, NAMESPACES, RAW
 from commitlake.operators import audits, gate
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.tables import small_frame
@@ -60,12 +63,34 @@ def acceptance_checks(warehouse: Warehouse, now: datetime) -> DataFrame:
 
     A check whose table or column is missing fails with a null observation; the others still run.
     """
-    tables = {name: warehouse.read(name) for name in LAYERS if warehouse.exists(name)}
+    tables = {name: warehouse.read(name) for name in (RAW, MART, FEATURE_TABLE) if warehouse.exists(name)}
+
+    def run(check: _Check) -> tuple[str, int | None, bool]:
+        rows = tables.get(check.table)
+        if rows is None or (check.column and check.column not in rows.columns):
+            return check.name, None, False
+        observed = check.observe(rows)
+        return check.name, observed, observed is None or check.at_least <= observed <= check.at_most
+
+    namespaces = sum(map(warehouse.has_namespace, NAMESPACES))
+    results = [("namespaces", namespaces, namespaces == len(NAMESPACES))]
+    results += side_by_side(warehouse.spark, run, _table_checks(now))
+    return small_frame(warehouse.spark, results, "check_name STRING, observed BIGINT, passed BOOLEAN")
+
+
+@dataclass(frozen=True)
+class _Check:
+    """A number to observe on a table, which needs ``column``, and the range in which it must lie."""
+
+    name: str
+    observe: Callable[[DataFrame], int | None]
+    table: str = RAW
+    column: str | None = None
+    at_least: float = -math.inf
+    at_most: float = math.inf
 
-    def count_namespaces() -> int:
-        names = {warehouse.catalog_name(layer.partition(".")[0]) for layer in LAYERS}
-        return sum(map(warehouse.spark.catalog.databaseExists, names))
 
+def _table_checks(now: datetime) -> list[_Check]:
     def missing_columns(raw: DataFrame) -> int:
         return len(set(ESSENTIAL_COLUMNS) - set(raw.columns))
 
@@ -81,25 +106,13 @@ def acceptance_checks(warehouse: Warehouse, now: datetime) -> DataFrame:
     def invalid_emails(raw: DataFrame) -> int:
         return raw.where(audits.has_invalid_email()).count()
 
-    # Name, table, the column that the check reads, what it observes, and what it accepts.
-    checks = [
-        ("raw_populated", RAW, None, DataFrame.count, lambda rows: rows > 0),
-        ("mart_populated", MART, None, DataFrame.count, lambda rows: rows > 0),
-        ("features_populated", FEATURE_TABLE, None, DataFrame.count, lambda rows: rows > 0),
-        ("required_columns", RAW, None, missing_columns, lambda count: count == 0),
-        ("null_shas", RAW, "commit_sha", null_shas, lambda count: count == 0),
-        ("repeated_shas", RAW, "commit_sha", repeated_shas, lambda count: count == 0),
-        ("freshness", RAW, "loaded_at", age_days, lambda days: days is None or days <= audits.MAX_AGE_DAYS),
-        ("invalid_emails", RAW, "author_email", invalid_emails, lambda rows: rows < audits.INVALID_EMAIL_LIMIT),
+    return [
+        _Check("raw_populated", DataFrame.count, RAW, at_least=1),
+        _Check("mart_populated", DataFrame.count, MART, at_least=1),
+        _Check("features_populated", DataFrame.count, FEATURE_TABLE, at_least=1),
+        _Check("required_columns", missing_columns, at_most=0),
+        _Check("null_shas", null_shas, column="commit_sha", at_most=0),
+        _Check("repeated_shas", repeated_shas, column="commit_sha", at_most=0),
+        _Check("freshness", age_days, column="loaded_at", at_most=audits.MAX_AGE_DAYS),
+        _Check("invalid_emails", invalid_emails, column="author_email", at_most=audits.INVALID_EMAIL_LIMIT - 1),
     ]
-
-    def run(check: tuple) -> tuple[str, int | None, bool]:
-        name, table, column, observe, accepts = check
-        if table not in tables or column not in (None, *tables[table].columns):
-            return name, None, False
-        observed = observe(tables[table])
-        return name, observed, accepts(observed)
-
-    namespaces = count_namespaces()
-    results = [("namespaces", namespaces, namespaces == 3), *side_by_side(warehouse.spark, run, checks)]
-    return small_frame(warehouse.spark, results, "check_name STRING, observed BIGINT, passed BOOLEAN")

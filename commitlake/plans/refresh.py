@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from commitlake.errors import NoCommits
-from commitlake.lake import RAW, Lake
+from commitlake.lake import NAMESPACES, RAW, Lake
 from commitlake.ml.classifier import ForestSettings
 from commitlake.plans import loading, modelling, quality, training
 from commitlake.sources.files import Journal
@@ -42,31 +42,34 @@ class Refresh:
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
-        steps = (self._ingest, self._transform, self._validate, self._models, self._train)
+        for namespace in NAMESPACES:
+            self.lake.warehouse.create_namespace(namespace)
         journal = Journal(self.lake.root, "refresh")
-        finished = (journal.latest() or {}) if resume else {}
-        journal.record(finished)
+        if not resume:
+            journal.record({})
 
         rows, stopped = [], False
-        for number, (name, step) in enumerate(zip(STAGES, steps, strict=True), start=1):
-            if name not in stages:
-                continue
-            if stopped:
-                outcome = Outcome("skipped")
-            elif name in finished:
-                outcome = Outcome(*finished[name])
-            else:
-                outcome = step()
-                stopped = outcome.status == "failed"
-                # Whatever later stages did before rests on input that has just changed.
-                finished = {earlier: finished[earlier] for earlier in STAGES[:number] if earlier in finished}
-                if not stopped:
-                    finished[name] = astuple(outcome)
-                journal.record(finished)
-            rows.append((number, name, *astuple(outcome)))
+        for number, name in enumerate(STAGES, start=1):
+            if name in stages:
+                outcome = Outcome("skipped") if stopped else self._finish(name, journal)
+                stopped = outcome.status != "ok"
+                rows.append((number, name, *astuple(outcome)))
         columns = "stage_no INT, stage STRING, status STRING, row_count BIGINT, problems BIGINT"
         return small_frame(self.lake.spark, rows, columns)
 
+    def _finish(self, name: str, journal: Journal) -> Outcome:
+        """Run a stage, unless ``journal`` lists it as finished."""
+        finished = journal.latest() or {}
+        if name in finished:
+            return Outcome(*finished[name])
+        position = STAGES.index(name)
+        outcome = (self._ingest, self._transform, self._validate, self._models, self._train)[position]()
+        if outcome.status == "ok":
+            # What later stages did before rests on input that has just changed, so it is forgotten.
+            earlier = {stage: finished[stage] for stage in STAGES[:position] if stage in finished}
+            journal.record({**earlier, name: astuple(outcome)})
+        return outcome
+
     def _ingest(self) -> Outcome:
         try:
             landing = loading.ingest(self.lake.raw_store, self.fetch_pages(), self.now)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
@@ -133,15 +133,13 @@ def retrain(
     challenger = MergeClassifier.fit(training, settings)
     version = lake.models.save(challenger, author_statistics(features))
 
-    old, new = side_by_side(
-        lake.spark, lambda model: with_metrics(confusion(model.score(split.test))).first(), [current, challenger]
-    )
+    def test(model: MergeClassifier) -> Row:
+        scores = with_metrics(confusion(model.score(split.test)))
+        return scores.select(F.lit(model.train_size), F.lit(split.test_size), *CONFUSION, "weighted_f1").first()
+
+    old, new = side_by_side(lake.spark, test, [current, challenger])
+    log.info("The challenger's F1 is %.4f, against %.4f in service", new.weighted_f1, old.weighted_f1)
     promoted = new.weighted_f1 > old.weighted_f1 + PROMOTION_MARGIN
     if promoted:
         lake.models.promote(version)
-    log.info("F1 %.4f against %.4f; version %d is in service", new.weighted_f1, old.weighted_f1, lake.models.in_service)
-    rows = [
-        (name, model.train_size, split.test_size, *(test[cell] for cell in CONFUSION), test.weighted_f1, serves)
-        for name, model, test, serves in (("current", current, old, not promoted), ("challenger", challenger, new, promoted))
-    ]
-    return small_frame(lake.spark, rows, COMPARISON)
+    return small_frame(lake.spark, [("current", *old, not promoted), ("challenger", *new, promoted)], COMPARISON)

@@ -48,7 +48,7 @@ def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_message_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of message lengths in each repository."""
+    """Give the median and the tail of message lengths in each repository."""
     return profiles.message_length_quantiles(commits(spark, data_dir))
 
 

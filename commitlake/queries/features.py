@@ -21,10 +21,10 @@ def ml_features_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = lake_over_commits(spark, data_dir).warehouse
     modelling.build_mart(warehouse)
     return modelling.build_features(warehouse).select(
-        *("commit_sha", "author_email", "comment_count"),
-        *("message_length", "message_word_count", "has_issue_ref", "has_pr_ref", LABEL),
-        *("hour_of_day", "day_of_week", "is_weekend", "is_business_hours"),
-        *("author_domain", "is_company_email", "has_comments", "author_commit_count", "author_avg_comments"),
+        "commit_sha", "author_email", "comment_count",
+        "message_length", "message_word_count", "has_issue_ref", "has_pr_ref", LABEL,
+        "hour_of_day", "day_of_week", "is_weekend", "is_business_hours",
+        "author_domain", "is_company_email", "has_comments", "author_commit_count", "author_avg_comments",
     )
 
 

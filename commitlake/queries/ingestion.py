@@ -24,8 +24,8 @@ def ingest_commits(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
         for part in ("name", "email", "date")
     ]
     return store.read([landing.name]).selectExpr(
-        *("sha", *people, "commit.message", "commit.comment_count", "parents.sha AS parent_shas"),
-        *("source_repository", "ingestion_timestamp"),
+        "sha", *people, "commit.message", "commit.comment_count", "parents.sha AS parent_shas",
+        "source_repository", "ingestion_timestamp",
     )
 
 

@@ -21,8 +21,8 @@ def dq_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Data
     warehouse = lake_over_commits(spark, data_dir).warehouse
     quality.validate(warehouse, now, report_only=True)
     return warehouse.read(quality.REPORTS).select(
-        *("checked_at", "table_name", "total_rows", "invalid_shas", "worst_null_count", "duplicate_count"),
-        *("sample_duplicates", "passed", "failed", "warnings", "success_rate", "gate_passed"),
+        "checked_at", "table_name", "total_rows", "invalid_shas", "worst_null_count", "duplicate_count",
+        "sample_duplicates", "passed", "failed", "warnings", "success_rate", "gate_passed",
     )
 
 

@@ -40,9 +40,9 @@ def stream_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def landed(table: str, destination: str) -> DataFrame:
         return warehouse.read(table).select(
-            *("record_id", F.lit(destination).alias("destination"), "commit_sha"),
-            *("author_name", "author_email", "author_date", "committer_name", "committer_email", "committer_date"),
-            *("commit_message", "comment_count", "source_repository", "num_parents"),
+            "record_id", F.lit(destination).alias("destination"), "commit_sha",
+            "author_name", "author_email", "author_date", "committer_name", "committer_email", "committer_date",
+            "commit_message", "comment_count", "source_repository", "num_parents",
         )
 
     return landed(commits.COMMITS, "commits").union(landed(commits.QUARANTINE, "quarantine"))
@@ -63,8 +63,8 @@ def stream_author_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each author's activity measures current as commits arrive."""
     warehouse = _catch_up(spark, data_dir, "commit_rows", commits.track_authors)
     return warehouse.read(commits.AUTHOR_METRICS).select(
-        *("author_email", "total_commits", "merge_commits", "avg_message_length", "avg_comments"),
-        *("first_commit_date", "last_commit_date", "active_days"),
+        "author_email", "total_commits", "merge_commits", "avg_message_length", "avg_comments",
+        "first_commit_date", "last_commit_date", "active_days",
     )
 
 

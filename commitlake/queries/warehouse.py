@@ -35,8 +35,8 @@ def commit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_metrics_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart with author measures per email alone, so that no commit is multiplied."""
     return modelling.build_mart_by_email(lake_over_commits(spark, data_dir).warehouse).select(
-        *("commit_sha", "author_email", "author_date", *_AUTHOR_MEASURES),
-        *("time_category", "day_category", "message_category", "engagement_score"),
+        "commit_sha", "author_email", "author_date", *_AUTHOR_MEASURES,
+        "time_category", "day_category", "message_category", "engagement_score",
     )
 
 
@@ -46,8 +46,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime =
     modelling.refresh_mart(warehouse, before=now - timedelta(days=2))
     modelling.refresh_mart(warehouse, before=now - timedelta(days=1))
     return modelling.refresh_mart(warehouse).select(
-        *("commit_sha", "author_name", "author_email", "author_date", "loaded_at"),
-        *(*_AUTHOR_MEASURES, "engagement_score"),
+        "commit_sha", "author_name", "author_email", "author_date", "loaded_at",
+        *_AUTHOR_MEASURES, "engagement_score",
     )
 
 

@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``; the same pass counts the rows, or those that meet ``condition``."""
+def materialize_counting(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+    """Like ``materialize``; the same pass computes ``count``, an SQL aggregate that is 0 without rows."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return materialize(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
+    stored = materialize(rows.observe(seen, F.expr(count).alias("count")))
+    return stored, seen.get["count"] or 0
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -48,6 +48,15 @@ class Warehouse:
         self._root = Folder(spark, root)
         self._prefix = prefix
 
+    def create_namespace(self, namespace: str) -> None:
+        """Create a namespace and its folder if absent."""
+        folder = _quoted(self._root / namespace)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} LOCATION {folder}")
+
+    def has_namespace(self, namespace: str) -> bool:
+        """Whether this or an earlier session has created the namespace."""
+        return self._root.exists(namespace)
+
     def names(self) -> list[str]:
         """All tables and views, sorted."""
         journals = [entry.name.split("/") for entry in self._root.find("*/*/_journal")]
@@ -161,9 +170,7 @@ class Warehouse:
             catalog.refreshTable(target)
             return
         if shown is None:
-            namespace = name.partition(".")[0]
-            folder = _quoted(self._root / namespace)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} LOCATION {folder}")
+            self.create_namespace(name.partition(".")[0])
         elif not shown.startswith(_OWNER):
             raise LakeError(f"The catalog already has a {target} that does not belong to a warehouse")
 

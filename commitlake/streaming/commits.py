@@ -1,6 +1,6 @@
 """Streams over arriving commit documents and flat commits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from commitlake.operators.audits import with_violations
 from commitlake.operators.cleaning import clean_documents, is_true_merge
 from commitlake.operators.features import LABEL, engineer_features, feature_matrix
 from commitlake.operators.staging import stage_commits
-from commitlake.streaming.sinks import Sink
+from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
 
 COMMITS = "live.commits"
 QUARANTINE = "live.quarantine"
@@ -23,38 +23,32 @@ PREDICTIONS = "live.merge_predictions"
 def load(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Clean documents; append those that keep the record rules to one table and the rest to a quarantine."""
     checked = with_violations(clean_documents(documents, keep=["record_id", "object_name"]), BLANKS)
-    sink = Sink(lake.warehouse, follow)
     return [
-        sink.append(COMMITS, checked.where("size(violations) = 0").drop("violations")),
-        sink.append(QUARANTINE, checked.where("size(violations) > 0")),
+        append_to(lake.warehouse, COMMITS, checked.where("size(violations) = 0").drop("violations"), follow),
+        append_to(lake.warehouse, QUARANTINE, checked.where("size(violations) > 0"), follow),
     ]
 
 
 def announce(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
-    """Append each commit once per repository. A commit may return at any time, so none is ever forgotten."""
+    """Append each commit once per repository, however often and however late snapshots repeat it."""
     sightings = documents.where("sha IS NOT NULL").selectExpr(
         "source_repository", "sha AS commit_sha", "record_id", "object_name"
     )
-    return [Sink(lake.warehouse, follow).append(NEW_COMMITS, sightings.dropDuplicates(["source_repository", "commit_sha"]))]
+    return [append_first_to(lake.warehouse, NEW_COMMITS, sightings, follow, key=["source_repository", "commit_sha"])]
 
 
 def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Keep each repository's commits, merges and comments per UTC day current."""
-    keys = ["source_repository", "commit_date", "month"]
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.drop(*keys).columns))
-
-    counted_once = stage_commits(commits, "source_repository", "num_parents").select(
+    singles = stage_commits(commits, "source_repository", "num_parents").select(
         "source_repository",
         "commit_date",
-        F.expr("year(commit_date) * 100 + month(commit_date) AS month"),
+        F.trunc("commit_date", "month").alias("month"),
         F.lit(1).alias("commits"),
         is_true_merge().cast("int").alias("actual_merges"),
         F.col("is_merge_commit").cast("int").alias("keyword_merges"),
         F.col("comment_count").alias("comments"),
     )
-    return [Sink(lake.warehouse, follow).accumulate(DAILY_ACTIVITY, counted_once, combine, combine, partition_by="month")]
+    return [accumulate_in(lake.warehouse, DAILY_ACTIVITY, singles, follow, Aggregate(_add_days, _add_days, "month"))]
 
 
 def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets: int = 16) -> list[StreamingQuery]:
@@ -72,32 +66,14 @@ def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets:
             f"pmod(xxhash64(author_email), {buckets}) AS bucket",
         )
 
-    def summarize(staged: DataFrame) -> DataFrame:
-        totals = staged.groupBy("author_email").agg(
-            F.count("*").alias("total_commits"),
-            F.count_if("is_merge_commit").alias("merge_commits"),
-            F.count("message_length").alias("messages"),
-            F.sum("message_length").alias("characters"),
-            F.sum("comment_count").alias("comments"),
-            F.min("author_date").alias("first_commit_date"),
-            F.max("author_date").alias("last_commit_date"),
-            F.collect_set("commit_date").alias("dates"),
-        )
-        return with_measures(totals)
-
-    def combine(stored_and_new: DataFrame) -> DataFrame:
-        sums = ("total_commits", "merge_commits", "messages", "characters", "comments")
-        totals = stored_and_new.groupBy("author_email").agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.min("first_commit_date").alias("first_commit_date"),
-            F.max("last_commit_date").alias("last_commit_date"),
-            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        )
-        return with_measures(totals)
-
+    aggregate = Aggregate(
+        summarize=lambda batch: with_measures(_total_commits(batch)),
+        combine=lambda totals: with_measures(_add_totals(totals)),
+        partition_by="bucket",
+    )
     needed = ["author_email", "author_date", "commit_date", "is_merge_commit", "message_length", "comment_count"]
     staged = stage_commits(commits).where("author_email IS NOT NULL").select(*needed)
-    return [Sink(lake.warehouse, follow).accumulate(AUTHOR_METRICS, staged, summarize, combine, partition_by="bucket")]
+    return [accumulate_in(lake.warehouse, AUTHOR_METRICS, staged, follow, aggregate)]
 
 
 def score(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
@@ -105,10 +81,42 @@ def score(commits: DataFrame, lake: Lake, follow: bool = False) -> list[Streamin
     version = lake.models.in_service
     features = engineer_features(commits, lake.models.load_authors(version))
     scored = lake.models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
-    return [Sink(lake.warehouse, follow).append(PREDICTIONS, prediction_columns(scored))]
+    return [append_to(lake.warehouse, PREDICTIONS, prediction_columns(scored), follow)]
 
 
 def prediction_columns(scored: DataFrame) -> DataFrame:
     """What the table of live predictions keeps of a scored feature matrix."""
     count = "bigint(author_commit_count) AS author_commit_count"
     return scored.selectExpr("commit_sha", "loaded_at", count, LABEL, "probability", "prediction")
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _add_days(counts: DataFrame) -> DataFrame:
+    days = counts.groupBy("source_repository", "commit_date", "month")
+    return days.agg(*_sums("commits", "actual_merges", "keyword_merges", "comments"))
+
+
+def _total_commits(staged: DataFrame) -> DataFrame:
+    return staged.groupBy("author_email").agg(
+        F.count("*").alias("total_commits"),
+        F.count_if("is_merge_commit").alias("merge_commits"),
+        F.count("message_length").alias("messages"),
+        F.sum("message_length").alias("characters"),
+        F.sum("comment_count").alias("comments"),
+        F.min("author_date").alias("first_commit_date"),
+        F.max("author_date").alias("last_commit_date"),
+        F.collect_set("commit_date").alias("dates"),
+    )
+
+
+def _add_totals(stored_and_new: DataFrame) -> DataFrame:
+    """Add up each author's rows, of which there are at most two."""
+    return stored_and_new.groupBy("author_email").agg(
+        *_sums("total_commits", "merge_commits", "messages", "characters", "comments"),
+        F.min("first_commit_date").alias("first_commit_date"),
+        F.max("last_commit_date").alias("last_commit_date"),
+        F.array_union(F.first("dates"), F.last("dates")).alias("dates"),
+    )

@@ -8,7 +8,7 @@ from commitlake.functions.times import utc_date
 from commitlake.lake import Lake
 from commitlake.operators import logs
 from commitlake.operators.log_search import DAY
-from commitlake.streaming.sinks import Sink
+from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
 
 ENTRIES = "logs.entries"
 ERRORS = "logs.errors"
@@ -17,26 +17,30 @@ ERROR_RATES = "logs.error_rates"
 
 def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Append the platform's log entries to the log store, laid out by UTC day."""
-    return [Sink(lake.warehouse, follow).append(ENTRIES, logs.stored_entries(lines).withColumn(DAY, utc_date("ts")), partition_by=DAY)]
+    entries = logs.stored_entries(lines).withColumn(DAY, utc_date("ts"))
+    return [append_to(lake.warehouse, ENTRIES, entries, follow, partition_by=[DAY])]
 
 
 def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
-    """Append each error once, however much later it is delivered again. Only errors' numbers are remembered."""
-    return [Sink(lake.warehouse, follow).append(ERRORS, logs.errors(lines).dropDuplicates(["entry_id"]))]
+    """Append each error once. Other entries are dropped first, so only errors' numbers are remembered."""
+    return [append_first_to(lake.warehouse, ERRORS, logs.errors(lines), follow, key=["entry_id"])]
 
 
 def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
     """Keep the entries, errors and error rate of each container and five-minute window current."""
+    flagged = logs.stored_entries(lines).select("container_name", "ts", logs.looks_like_error().alias("is_error"))
+    return [accumulate_in(lake.warehouse, ERROR_RATES, flagged, follow, Aggregate(_count_errors, _add_counts, DAY))]
 
-    def with_rate(counts: DataFrame) -> DataFrame:
-        return counts.withColumns({"error_rate": F.expr("errors / entries"), DAY: utc_date("window_start")})
 
-    def summarize(entries: DataFrame) -> DataFrame:
-        return with_rate(logs.error_counts(entries))
+def _count_errors(flagged: DataFrame) -> DataFrame:
+    windows = flagged.groupBy("container_name", F.window("ts", "5 minutes").start.alias("window_start"))
+    return _with_rate(windows.agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors")))
 
-    def combine(counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("entries", "errors")]
-        return with_rate(counts.groupBy("container_name", "window_start").agg(*sums))
 
-    entries = logs.stored_entries(lines).select("container_name", "ts", "level", "message")
-    return [Sink(lake.warehouse, follow).accumulate(ERROR_RATES, entries, summarize, combine, partition_by=DAY)]
+def _add_counts(counts: DataFrame) -> DataFrame:
+    windows = counts.groupBy("container_name", "window_start")
+    return _with_rate(windows.agg(F.sum("entries").alias("entries"), F.sum("errors").alias("errors")))
+
+
+def _with_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({"error_rate": F.expr("errors / entries"), DAY: utc_date("window_start")})

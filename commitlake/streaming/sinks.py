@@ -1,6 +1,9 @@
-"""Two ways for a stream to feed a warehouse table so that a restart neither loses nor repeats a row."""
+"""Ways for a stream to feed a warehouse table so that a restart neither loses nor repeats a row.
 
-from collections.abc import Callable
+With ``follow`` a stream keeps running; without, it stops once it has caught up.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commitlake.errors import LakeError
+from commitlake.scratch import materialize
 from commitlake.sources.files import Folder
 from commitlake.sources.warehouse import Warehouse
 
@@ -15,62 +19,72 @@ from commitlake.sources.warehouse import Warehouse
 POLL_INTERVAL = "5 seconds"
 
 _CHECKPOINT = "_checkpoint"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
-class Sink:
-    """Starts streams into ``warehouse``. Unless ``follow`` is set, they stop once they have caught up."""
-
-    warehouse: Warehouse
-    follow: bool = False
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> StreamingQuery:
-        """Append each row once. Readers see only the files of batches that were committed."""
-        location = self.warehouse.path(table, "stream")
-        writer = self._writer(table, rows).partitionBy([partition_by] if partition_by else [])
-        query = writer.format("parquet").start(location)
-        if not self.warehouse.exists(table):
-            self.warehouse.link(table, location, rows.schema)
-        return query
-
-    def accumulate(
-        self,
-        table: str,
-        rows: DataFrame,
-        summarize: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame], DataFrame],
-        partition_by: str,
-    ) -> StreamingQuery:
-        """Keep a table of aggregates current: ``summarize`` each batch and ``combine`` it with what is stored.
-
-        Rows count however late they are, so no watermark could ever empty a state store. The table is the
-        state instead. Only the partitions that a batch touches are rewritten, and the batch's number is
-        recorded in the same step, so a batch that is delivered again is recognised.
-        """
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self.warehouse.progress(table).get("batch_id", -1):
-                return
-            changes = summarize(batch).persist()
-            try:
-                totals = changes
-                if self.warehouse.exists(table):
-                    touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-                    stored = self.warehouse.read(table).where(F.col(partition_by).isin(*touched))
-                    totals = combine(stored.unionByName(changes)).select(*changes.columns)
-                packed = totals.hint("rebalance", partition_by)
-                self.warehouse.replace_partitions(table, packed, partition_by, progress={"batch_id": batch_id})
-            finally:
-                changes.unpersist()
-
-        return self._writer(table, rows).foreachBatch(merge).start()
-
-    def _writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        folder = Folder(self.warehouse.spark, self.warehouse.path(table, ""))
-        if self.warehouse.exists(table) and not folder.exists(_CHECKPOINT):
-            raise LakeError(f"{table} has rows but no read positions; a stream would count its input again")
-        trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT).trigger(**trigger)
+class Aggregate:
+    """How to ``summarize`` a batch into a row per key, and to ``combine`` such rows from several batches."""
+
+    summarize: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    partition_by: str
+
+
+def append_to(
+    warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append each row once. Readers see only the files of batches that were committed."""
+    location = warehouse.path(table, "stream")
+    query = _writer(warehouse, table, rows, follow).partitionBy(*partition_by).format("parquet").start(location)
+    if not warehouse.exists(table):
+        warehouse.link(table, location, rows.schema)
+    return query
+
+
+def append_first_to(
+    warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, key: Sequence[str]
+) -> StreamingQuery:
+    """Append the first row of each ``key``, however much later it comes again.
+
+    No key may be forgotten, so the keys are kept in RocksDB, on the executors' disks instead of their heaps.
+    """
+    settings = rows.sparkSession.conf
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        # A stream copies the session's settings when it starts.
+        return append_to(warehouse, table, rows.dropDuplicates(list(key)), follow)
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)
+
+
+def accumulate_in(
+    warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, aggregate: Aggregate
+) -> StreamingQuery:
+    """Keep a table of aggregates current.
+
+    Rows count however late they are, so no watermark could ever empty a state store. The table is the state
+    instead. Only the partitions that a batch touches are rewritten, and the batch's number is recorded in the
+    same step, so a batch that is delivered again is recognised.
+    """
+    partition = F.col(aggregate.partition_by).cast("string")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= warehouse.progress(table).get("batch_id", -1):
+            return
+        totals = aggregate.summarize(batch)
+        if warehouse.exists(table):
+            changes = materialize(totals)
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            stored = warehouse.read(table).where(partition.isin(*touched))
+            totals = aggregate.combine(stored.unionByName(changes)).select(*changes.columns)
+        packed = totals.hint("rebalance", aggregate.partition_by)
+        warehouse.replace_partitions(table, packed, aggregate.partition_by, progress={"batch_id": batch_id})
+
+    return _writer(warehouse, table, rows, follow).foreachBatch(merge).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -81,3 +95,11 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _writer(warehouse: Warehouse, table: str, rows: DataFrame, follow: bool) -> DataStreamWriter:
+    folder = Folder(warehouse.spark, warehouse.path(table, ""))
+    if warehouse.exists(table) and not folder.exists(_CHECKPOINT):
+        raise LakeError(f"{table} has rows but no read positions; a stream would count its input again")
+    trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT).trigger(**trigger)

@@ -44,7 +44,8 @@ SNAPSHOTS = [
     "github-commits-multi-trial/2025-06-30/06-00-00.json",
 ]
 TEXT_LINES = [
-    *("", "Traceback:", "  ERROR in step", "[1, 2]", "null", '{"level": "error", "message": "cut', "{'level': 'error'}"),
+    *("", "Traceback:", "  ERROR in step", "[1, 2]", "null", '{"level": "error", "message": "cut'),
+    *("{'level': 'error'}", r'{"level": "\u0045rror", "message": "escaped"}', '{"level": "error", "n": 01}'),
     *('{"level": "error"} and more', '{"level": "error"}{"level": "info"}', '{"Level": "error"}', " {} "),
     *("2025-06-30 23:10:00 | INFO | Starting Load", "2025-06-31 10:00:00 | ERROR | Starting "),
     *("2025-06-30 23:10:00 | ERROR | Completed Successfully", "2025-03-09 02:30:00 | INFO | a | b\nc"),

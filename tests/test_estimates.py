@@ -43,7 +43,9 @@ def test_many_distinct_values_are_estimated_closely_whatever_the_repeats(spark):
 
 
 def test_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
-    sql = "SELECT source_repository, list(length(commit_message)) FROM commit_rows WHERE commit_message NOTNULL GROUP BY 1"
+    sql = """
+        SELECT source_repository, list(length(commit_message)) FROM commit_rows
+        WHERE commit_message NOTNULL GROUP BY ALL"""
     groups = dict(zip(*run_sql(data_dir, sql).to_pydict().values(), strict=True))
     for row in records(activity.approx_message_length_quantiles(spark, data_dir)):
         lengths = groups.pop(row["source_repository"])

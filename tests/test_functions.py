@@ -27,7 +27,7 @@ def test_blanks_are_exactly_what_python_strips():
 
 
 def test_strip_and_word_count_agree_with_python(check):
-    samples = ["", "​", text.BLANKS, *(f"{blank}é{blank}{blank}🙂 {blank}" for blank in text.BLANKS)]
+    samples = ["", "\N{ZERO WIDTH SPACE}", text.BLANKS, *(f"{blank}é{blank}{blank}🙂 {blank}" for blank in text.BLANKS)]
     check(text.strip("x"), {None: None} | {sample: sample.strip() for sample in samples})
     check(text.word_count("x"), {None: None} | {sample: len(sample.split()) for sample in samples})
 

@@ -159,8 +159,11 @@ def test_parts_of_a_forest_equal_a_walk_that_stops_early(spark, matrix, model):
 def test_a_repository_is_never_predicted_from_its_own_rows(spark):
     # Only one repository has merges, so the forest that predicts it has seen none.
     rows = spark.range(140).selectExpr(
-        "nullif(string(id % 7), '0') AS source_repository", "double(id % 7) AS message_length", "int(id % 7 = 0) AS is_merge"
+        "nullif(string(id % 7), '0') AS source_repository",
+        "double(id % 7) AS message_length",
+        "int(id % 7 = 0) AS is_merge",
     )
-    results = {row.source_repository: row for row in tuning.validate_by_repository(rows, ForestSettings(3, 2)).collect()}
+    validated = tuning.validate_by_repository(rows, ForestSettings(3, 2))
+    results = {row.source_repository: row for row in validated.collect()}
     assert len(results) == 7 and {row.fold for row in results.values()} == {1, 2, 3, 4, 5}
     assert (results[None].fn, results[None].accuracy) == (20, 0)

@@ -113,7 +113,8 @@ def test_retraining(spark, generated_dir, stored):
 
 def test_cross_validation_by_repository(spark, generated_dir, stored):
     results = models.ml_cross_validate_by_repo(spark, generated_dir).collect()
-    assert {row.source_repository: row.commits for row in results} == Counter(row["source_repository"] for row in stored)
+    sizes = Counter(row["source_repository"] for row in stored)
+    assert {row.source_repository: row.commits for row in results} == sizes
     assert sum(row.tp + row.tn for row in results) / len(stored) > MIN_ACCURACY
 
 

@@ -17,17 +17,18 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("load", ["NULL", "-5", "700", "id * id", "1e15"])
-def test_sliced_join_equals_a_left_join_whatever_the_loads_say(spark, rows, load):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_a_lookup_equals_a_left_join_whatever_the_loads_say(spark, rows, load, broadcast_bytes):
     lookup = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found", f"bigint({load}) AS load")
-    joined = skew.join_sliced(rows, lookup, ["key"], "load", salt=["id"], rows_per_slice=100)
+    joined = skew.join_lookup(rows, lookup, ["key"], "load", ["id"], broadcast_bytes, rows_per_slice=100)
     assert_same_rows(joined, rows.join(lookup, "key", "left").select(*rows.columns, "found", "load"))
 
 
 @pytest.mark.parametrize("salt", [["id"], []], ids=["distinct rows", "exact copies"])
-def test_sliced_join_shares_a_hot_key_among_tasks(spark, rows, salt):
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, as_if_large):
-        joined = skew.join_sliced(rows, rows.groupBy("key").count(), ["key"], "count", salt, rows_per_slice=50)
+def test_a_large_lookup_shares_a_hot_key_among_tasks(spark, rows, salt):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lookup = rows.groupBy("key").count()
+        joined = skew.join_lookup(rows, lookup, ["key"], "count", salt, broadcast_bytes=0, rows_per_slice=50)
         per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
         assert max(column(per_task, "count")) <= 1_500 / 2
 

@@ -16,10 +16,10 @@ from commitlake.streaming.sinks import wait_for
 from tests.support import NOW, assert_same_rows, run_sql
 
 ANNOUNCED = "SELECT DISTINCT source_repository, sha AS commit_sha FROM commit_docs WHERE sha NOTNULL"
-
-
-def routed_to(destination: str) -> str:
-    return f"SELECT * EXCLUDE (destination) FROM ({streams_sql.ROUTED_COMMITS}) WHERE destination = '{destination}'"
+ROUTED = {
+    table: f"SELECT * EXCLUDE (destination) FROM ({streams_sql.ROUTED_COMMITS}) WHERE destination = '{destination}'"
+    for table, destination in ((commits.COMMITS, "commits"), (commits.QUARANTINE, "quarantine"))
+}
 
 
 @pytest.fixture
@@ -47,7 +47,7 @@ def run_with_restart(spark, open_lake, odd_dir, tmp_path):
         ("container_logs", logs.collect, {logs.ENTRIES: streams_sql.LOG_STORE}),
         ("container_logs", logs.tail_errors, {logs.ERRORS: streams_sql.ERRORS}),
         ("container_logs", logs.track_error_rates, {logs.ERROR_RATES: streams_sql.ERROR_RATES}),
-        ("commit_docs", commits.load, {commits.COMMITS: routed_to("commits"), commits.QUARANTINE: routed_to("quarantine")}),
+        ("commit_docs", commits.load, ROUTED),
         ("commit_docs", commits.announce, {commits.NEW_COMMITS: ANNOUNCED}),
         ("commit_rows", commits.track_daily_activity, {commits.DAILY_ACTIVITY: streams_sql.DAILY_ACTIVITY}),
         ("commit_rows", commits.track_authors, {commits.AUTHOR_METRICS: streams_sql.AUTHOR_METRICS}),

@@ -20,9 +20,10 @@ SMALL = ForestSettings(n_estimators=15, max_depth=3)
 def features(spark, *periods: tuple[datetime, bool]):
     """Per period, 60 commits in which the long messages are the merges, or else the short ones."""
     rows = [
-        commit_row(n, loaded_at=loaded_at, commit_message=("merge" if n % 2 == long else "fix") + " and more" * (n % 2) * 9)
-        for loaded_at, long in periods
-        for n in range(60)
+        commit_row(n, loaded_at=loaded_at, commit_message=word + " and more" * 9 * is_long)
+        for loaded_at, merges_are_long in periods
+        for word, is_long in (("merge", merges_are_long), ("fix", not merges_are_long))
+        for n in range(30)
     ]
     return engineer_features(frame(spark, "commit_rows", rows))
 
