@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators.features import LABEL, available_features
+from commitlake.operators.skew import number_copies
 from commitlake.sources.files import Folder
 
 # A commit is predicted to be a merge above this probability.
@@ -82,14 +83,15 @@ class TrainingSet:
         """``features`` and ``label`` for an estimator, laid out for one of ``fits`` that share the cluster.
 
         MLlib samples rows by their position, so they are placed and sorted by value. A model then depends
-        neither on the input's order nor on whether a lost partition had to be rebuilt.
+        neither on the input's order nor on whether a lost partition had to be rebuilt. Copies of a row are
+        numbered first, so that they do not all fall to one task.
         """
         cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits)
         tasks = max(min(cores, self.size // _MIN_ROWS_PER_TASK), self.size // _MAX_ROWS_PER_TASK + 1)
         columns = [*self.scaler.features, self.label]
         return (
-            self.rows.select(*columns)
-            .repartition(tasks, *columns)
+            number_copies(self.rows.select(*columns), "_copy")
+            .repartition(tasks, *columns, "_copy")
             .sortWithinPartitions(*columns)
             .select(
                 array_to_vector(self.scaler.scaled()).alias("features"),

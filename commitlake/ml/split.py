@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.features import LABEL
+from commitlake.operators.skew import across_cores, number_copies
 from commitlake.scratch import materialize
 
 SEED = 42
@@ -18,8 +19,6 @@ TEST_SHARE = Fraction(1, 5)
 # Each row draws a number of this many bits. One counting pass fixes the next 12 bits of a class's cut.
 _DRAW_BITS = 60
 _BITS_PER_PASS = 12
-# One task numbers at most this many copies of a row.
-_COPIES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ def stratified_split(
         histograms = _histograms(drawn.where(" OR ".join(unsettled)), label, shift)
 
     is_test = " OR ".join(f"({label} = {value} AND _draw < {cut})" for value, cut in cuts.items()) or "false"
-    labelled = drawn.selectExpr("*", f"if({is_test}, 'test', 'train') AS split").drop("_draw")
+    labelled = across_cores(drawn).selectExpr("*", f"if({is_test}, 'test', 'train') AS split").drop("_draw")
     return Split(labelled, sum(sizes.values()) - test_size, test_size)
 
 
@@ -95,20 +94,11 @@ def allot_test_rows(class_sizes: Mapping[int, int], test_share: Fraction = TEST_
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``_draw``. Copies of a row are counted and dealt out again with a number, so each has its own."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(f"_copies <= {_COPIES_PER_TASK}").selectExpr("*", "0L AS _first")
-    many = counted.where(f"_copies > {_COPIES_PER_TASK}").selectExpr(
-        "*", f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}L)) AS _first"
-    )
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    numbered = few.union(many.repartition(tasks, *many.columns)).selectExpr(
-        "*", f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy"
-    )
+    """Add ``_draw``, of which each copy of a row has its own."""
     # The hash skips nulls, so it is told where they are.
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
     draw = F.expr(f"shiftrightunsigned(xxhash64({seed}, _copy, {values}), {64 - _DRAW_BITS})")
-    return numbered.select(*rows.columns, draw.alias("_draw"))
+    return number_copies(rows, "_copy").select(*rows.columns, draw.alias("_draw"))
 
 
 def _histograms(drawn: DataFrame, label: str, shift: int) -> dict[int, dict[int, int]]:

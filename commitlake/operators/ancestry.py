@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.forest import BLOCK_SIZE, Forest
+from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_max
 from commitlake.scratch import materialize, materialize_counting
 
@@ -15,21 +16,27 @@ _ORIGIN = ["line", "depth"]
 _STEP = [*_ORIGIN, "to_line", "to_start", "to_depth"]
 # Depths per bucket when a stretch of a line is matched with the steps that leave it.
 _BUCKET = 32
-# Depths per task when a line is scanned for what its older merges reach.
-_SCAN_BLOCK = 1 << 16
-# Turns at one depth of that scan. A merge hears what it told in earlier passes, but not what it tells now;
-# a line that forks off there hears both.
+# A line is scanned for what its older merges reach; these are the turns at one depth of that scan. A merge hears
+# what it told in earlier passes, but not what it tells now; a line that forks off there hears both.
 _TOLD_EARLIER, _ASK, _TELL, _ASK_TRUNK = range(4)
 
 
 def missing_parents(documents: DataFrame) -> DataFrame:
-    """The SHAs that are named as a parent but held by no document, with the commits that name them."""
-    commits = documents.where("sha IS NOT NULL")
-    named = commits.select("sha", F.explode("parents.sha").alias("parent_sha")).where("parent_sha IS NOT NULL")
-    parents = named.groupBy("parent_sha").agg(
-        F.count_distinct("sha").alias("children"), F.min("sha").alias("first_child")
+    """The SHAs that are named as a parent but held by no document, with the commits that name them.
+
+    Each document also names its own SHA, without a child. Aggregation then finds the held SHAs, where a join
+    would bring all children of one parent into one task.
+    """
+    named = documents.where("sha IS NOT NULL").selectExpr(
+        "sha", "posexplode(array(sha) || coalesce(parents.sha, array())) AS (position, parent_sha)"
+    )
+    links = named.where("parent_sha IS NOT NULL").selectExpr("parent_sha", "if(position = 0, NULL, sha) AS child")
+    shas = links.distinct().groupBy("parent_sha").agg(
+        F.count("child").alias("children"),
+        F.min("child").alias("first_child"),
+        F.bool_or(F.isnull("child")).alias("is_held"),
     )
-    return parents.join(commits.selectExpr("sha AS parent_sha").distinct(), "parent_sha", "left_anti")
+    return shas.where("NOT is_held").drop("is_held")
 
 
 def history_depth(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -39,11 +46,12 @@ def history_depth(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     """
     commits = _numbered_commits(documents, block_size)
     first_parents = _parent_edges(commits.withColumn("parents", F.slice("parents", 1, 1)))
-    walks = Forest(_first_parent_links(commits, first_parents), block_size).roots()
-    roots = commits.selectExpr(
+    forest = Forest(_first_parent_links(commits, first_parents), block_size)
+    roots = commits.join(forest.root_nodes(), "node").selectExpr(
         "node AS root", "commit_sha AS root_sha", "coalesce(array_size(parents) = 0, false) AS complete"
     )
-    described = commits.join(walks, "node").join(roots, "root", "left")
+    # One root may stand for a whole repository.
+    described = Lookup(roots, ["root"]).attach_to(forest.roots(), salt=["node"]).join(commits, "node")
     return described.select("source_repository", "commit_sha", "root_sha", "depth", "complete")
 
 
@@ -91,9 +99,11 @@ def _numbered_commits(documents: DataFrame, block_size: int) -> DataFrame:
 
 def _parent_edges(commits: DataFrame) -> DataFrame:
     """``node``, ``parent`` and ``is_first`` for each parent entry that names a commit of the same repository."""
-    entries = commits.selectExpr("node", "source_repository", "posexplode(parents) AS (position, named)")
-    parents = commits.selectExpr("node AS parent", "source_repository AS repository", "commit_sha")
-    found = entries.join(parents, F.expr("named = commit_sha AND source_repository <=> repository"))
+    # Null is a repository too, but would match nothing as a key.
+    repository = "coalesce('/' || source_repository, '') AS repository"
+    entries = commits.selectExpr("node", repository, "posexplode(parents) AS (position, commit_sha)")
+    parents = Lookup(commits.selectExpr("node AS parent", repository, "commit_sha"), ["repository", "commit_sha"])
+    found = parents.attach_to(entries, salt=["node"], how="inner")
     return found.selectExpr("node", "parent", "position = 0 AS is_first")
 
 
@@ -103,10 +113,11 @@ def _first_parent_links(commits: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
     """The edges in terms of places, without those that merely continue a line."""
-    starts = materialize(places.groupBy(F.col("line").alias("to_line")).agg(F.min("depth").alias("to_start")))
     targets = places.selectExpr("node AS parent", "line AS to_line", "depth AS to_depth")
-    steps = edges.join(places, "node").join(targets, "parent").where("NOT is_first OR line != to_line")
-    return steps.join(starts, "to_line").select(*_STEP, "is_first")
+    aimed = Lookup(targets, ["parent"]).attach_to(edges, salt=["node"], how="inner")
+    steps = aimed.join(places, "node").where("NOT is_first OR line != to_line")
+    starts = targets.groupBy("to_line").agg(F.min("to_depth").alias("to_start"))
+    return Lookup(starts, ["to_line"]).attach_to(materialize(steps), salt=["node"]).select(*_STEP, "is_first")
 
 
 def _commits_brought_in(steps: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def _commits_brought_in(steps: DataFrame) -> DataFrame:
     All merges search at once. Each pass takes every search at least one line further, however long that line
     is. A search also adopts what the merges on its way have just found, so deep nesting takes few passes too.
     """
-    lineages = _lineages(steps)
+    lineages = Lookup(_lineages(steps), ["line"])
     reached = steps.select(*_STEP).limit(0)
     frontier = steps.where("NOT is_first")
     while True:
@@ -151,19 +162,20 @@ def _lineages(steps: DataFrame) -> DataFrame:
     lines = steps.where("NOT is_first").select("line").distinct()
     levels = [lines.selectExpr("line", "line AS trunk", "NULL AS left_at", f"explode(array({_ASK}, {_TELL})) AS turn")]
     forks = steps.where("is_first").selectExpr("line AS via", "to_line AS trunk", "to_depth AS left_at")
+    trunks = Lookup(forks, ["via"])
     ends, count = lines.selectExpr("line", "line AS via"), 1
     while count:
-        level, count = materialize_counting(ends.join(forks, "via").drop("via"))
+        level, count = materialize_counting(trunks.attach_to(ends, salt=["line"], how="inner").drop("via"))
         levels.append(level.withColumn("turn", F.lit(_ASK_TRUNK)))
         ends = level.selectExpr("line", "trunk AS via")
-    return materialize(reduce(DataFrame.union, levels))
+    return reduce(DataFrame.union, levels)
 
 
 def _farthest(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*_ORIGIN, "to_line", "to_start").agg(F.max("to_depth").alias("to_depth"))
 
 
-def _beyond_known(candidates: DataFrame, earlier: DataFrame, lineages: DataFrame) -> DataFrame:
+def _beyond_known(candidates: DataFrame, earlier: DataFrame, lineages: Lookup) -> DataFrame:
     """The candidates that get beyond ``known``, the depth up to which their target line is no news.
 
     A stretch is no news if it lies in the merge's first-parent history, if a merge in that history reaches
@@ -172,10 +184,11 @@ def _beyond_known(candidates: DataFrame, earlier: DataFrame, lineages: DataFrame
     """
     place = "coalesce(left_at, depth) AS at"
     told = earlier.selectExpr("line AS trunk", "depth AS at", f"{_TOLD_EARLIER} AS turn", "to_line", "to_depth")
-    events = candidates.join(lineages, "line").selectExpr("*", place).unionByName(told, allowMissingColumns=True)
+    placed = lineages.attach_to(candidates, salt=["depth"], how="inner").selectExpr("*", place)
+    events = placed.unionByName(told, allowMissingColumns=True)
     tells = F.col("turn").isin(_TOLD_EARLIER, _TELL)
     reach = {"reach": F.when(tells, F.col("to_depth"))}
-    answered = running_max(events, reach, ["trunk", "to_line"], ["at", "turn"], F.expr(f"at div {_SCAN_BLOCK}"))
+    answered = running_max(events, reach, ["trunk", "to_line"], ["at", "turn", *_ORIGIN])
     own_history = "if(trunk = to_line, coalesce(left_at, depth - 1), NULL)"
     known = F.expr(f"max(greatest(reach, {own_history}, to_start - 1)) AS known")
     return answered.where(~tells).groupBy(*_STEP).agg(known).where("to_depth > known")

@@ -12,7 +12,7 @@ from commitlake.functions.columns import once
 from commitlake.functions.text import EMAIL_PATTERN, SHA_PATTERN, WHITE_SPACE, matches_whole, strip
 from commitlake.functions.times import whole_days_since
 from commitlake.operators.gate import is_malformed_sha
-from commitlake.operators.skew import join_lookup
+from commitlake.operators.lookup import Lookup
 
 # Fewer rows than this may carry a malformed email, and the last load may be this many whole days old.
 INVALID_EMAIL_LIMIT = 10
@@ -77,7 +77,7 @@ def repeated_shas(commits: DataFrame) -> DataFrame:
     # Few SHAs repeat, so they are found first and only their rows are examined.
     counts = commits.where("commit_sha IS NOT NULL").groupBy("commit_sha").count().where("count > 1")
     rows = commits.select("commit_sha", "source_repository", "loaded_at")
-    suspects = join_lookup(rows, counts, ["commit_sha"], "count", salt=["source_repository", "loaded_at"])
+    suspects = Lookup(counts, ["commit_sha"], load="count").attach_to(rows, salt=["source_repository", "loaded_at"])
     return (
         suspects.where("count > 1 OR commit_sha IS NULL")
         .groupBy("commit_sha")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commitlake.operators.features import LABEL, available_features
 from commitlake.operators.profiles import per_column
-from commitlake.operators.skew import magnitude_block, running_sum, top_rows
+from commitlake.operators.skew import running_sum, top_rows
 from commitlake.scratch import materialize, materialize_counting
 from commitlake.sources.tables import small_frame
 
@@ -58,7 +58,7 @@ def drift(matrix: DataFrame, is_recent: Column) -> DataFrame:
     )
     n, m = counts.where("index = 0").agg(F.sum("baseline"), F.sum("recent")).fillna(0).first()
     so_far = {"baseline_so_far": F.col("baseline"), "recent_so_far": F.col("recent")}
-    cumulative = running_sum(counts, so_far, ["index"], ["value"], magnitude_block(F.col("value")))
+    cumulative = running_sum(counts, so_far, ["index"], ["value"])
     distances = cumulative.groupBy("index").agg(
         F.expr(f"max(abs(try_divide(baseline_so_far, {n}) - try_divide(recent_so_far, {m}))) AS ks_statistic")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.functions.columns import flag
 from commitlake.functions.text import email_domain, mentions_merge, word_count
 from commitlake.functions.times import utc_date, utc_hour
-from commitlake.operators.skew import join_lookup
+from commitlake.operators.lookup import Lookup
 
 LABEL = "is_merge"
 
@@ -70,7 +70,7 @@ def engineer_features(commits: DataFrame, authors: DataFrame | None = None) -> D
     if authors is None:
         authors = author_statistics(commits)
     salt = ["author_date"] if "author_date" in commits.columns else []
-    return join_lookup(features, authors, ["author_email"], "author_rows", salt).drop("author_rows")
+    return Lookup(authors, ["author_email"], load="author_rows").attach_to(features, salt).drop("author_rows")
 
 
 def available_features(rows: DataFrame) -> list[str]:

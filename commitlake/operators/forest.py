@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.operators.lookup import Lookup
 from commitlake.scratch import materialize, materialize_counting
 
-BLOCK_SIZE = 1 << 18
+BLOCK_SIZE = 1 << 15
 
 _HOPS = "node LONG, parent LONG, target LONG, steps LONG, arrived BOOLEAN"
 _UNDER_WAY = "count_if(NOT arrived)"
@@ -37,6 +38,10 @@ class Forest:
         self._levels: list[DataFrame] = []
         self.has_cycles = leaving > 0 and self._double_hops() > 0
 
+    def root_nodes(self) -> DataFrame:
+        """Each ``node`` without a parent."""
+        return self._hops.where("parent < 0").select("node")
+
     def roots(self) -> DataFrame:
         """Each node's ``parent``, ``root`` and ``depth``; the last two are null if it runs into a cycle."""
         return self._walks().select("node", "parent", "root", "depth")
@@ -62,7 +67,7 @@ class Forest:
         endless = self.roots().where("root IS NULL")
         walks, count = materialize_counting(endless.selectExpr("node", "parent AS target", "parent AS smallest"))
         for _ in range(count.bit_length()):
-            doubled = walks.toDF("node", "via", "so_far").join(walks.withColumnRenamed("node", "via"), "via")
+            doubled = _continue(walks.toDF("node", "via", "so_far"), walks)
             walks = materialize(doubled.selectExpr("node", "target", "least(so_far, smallest) AS smallest"))
         return walks.where("smallest = node").select("node")
 
@@ -88,7 +93,7 @@ class Forest:
         if not self._levels:
             return walks
         rest = self._longest_hops().where("arrived").selectExpr("node AS target", "target AS root", "steps AS depth")
-        continued = self._hops.where("NOT arrived").join(rest, "target", "left")
+        continued = Lookup(rest, ["target"]).attach_to(self._hops.where("NOT arrived"), salt=["node"])
         return walks.unionByName(continued.withColumn("depth", F.expr("steps + depth")))
 
     def _per_block(self, rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -97,11 +102,15 @@ class Forest:
 
 
 def _extend(hops: DataFrame, onward: DataFrame) -> DataFrame:
-    first = hops.selectExpr("node", "target AS via", "steps AS first_steps")
-    both = first.join(onward.withColumnRenamed("node", "via"), "via")
+    both = _continue(hops.selectExpr("node", "target AS via", "steps AS first_steps"), onward)
     return both.selectExpr("node", "target", "first_steps + steps AS steps", "arrived")
 
 
+def _continue(hops: DataFrame, onward: DataFrame) -> DataFrame:
+    """Pair each hop with the one that starts where it ends, at ``via``. Many hops may end at one node."""
+    return Lookup(onward.withColumnRenamed("node", "via"), ["via"]).attach_to(hops, salt=["node"], how="inner")
+
+
 def _deepest(tips: DataFrame) -> DataFrame:
     return tips.groupBy("node").agg(F.max("tip").alias("tip"))
 

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.skew import join_lookup
+from commitlake.operators.lookup import Lookup
 from commitlake.scratch import materialize, materialize_counting
 
 # Names that unrelated people share, in lower case.
@@ -20,7 +20,7 @@ def author_identities(commits: DataFrame) -> DataFrame:
     # Tying the emails of a name to one of them takes as many links as emails, not as many as pairs.
     named = aliases.where(~F.col("name").isin(*ANONYMOUS_NAMES))
     hubs = named.groupBy("name").agg(F.min("author_email").alias("b"), F.count("*").alias("emails"))
-    links = join_lookup(named, hubs, ["name"], "emails", ["author_email"]).withColumnRenamed("author_email", "a")
+    links = Lookup(hubs, ["name"], load="emails").attach_to(named.withColumnRenamed("author_email", "a"), salt=["a"])
 
     components = connected_components(links).withColumnRenamed("node", "author_email")
     emails = aliases.groupBy("author_email").agg(F.sum("count").alias("commits"))
@@ -32,7 +32,7 @@ def author_identities(commits: DataFrame) -> DataFrame:
         F.count("*").alias("identity_emails"),
         F.sum("commits").alias("identity_commits"),
     )
-    described = join_lookup(members, identities, ["component"], "identity_emails", salt=["author_email"])
+    described = Lookup(identities, ["component"], load="identity_emails").attach_to(members, salt=["author_email"])
     return described.drop("commits", "component")
 
 
@@ -43,27 +43,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass every node merges into the neighbour, itself included, that comes first in a fresh pseudo-random
     order. The graph shrinks by a constant factor per pass, so even a long chain needs few passes.
     """
-    edges, remaining = materialize_counting(edges.where("a != b").select("a", "b"))
-    merges = []
+    edges = materialize(edges.where("a != b").select("a", "b"))
+    passes = []
     for seed in itertools.count():
-        ends = edges.selectExpr(
-            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS first", "explode(array(a, b)) AS node"
-        )
-        merged = materialize(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS component")))
-        merges.append(merged)
-        edges, remaining = materialize_counting(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
+        merged = _first_neighbours(edges, seed)
+        passes.append(merged.rows.select("node", "component"))
+        edges, remaining = materialize_counting(_contract(edges, merged))
         if not remaining:
             break
 
     # Composed from the last and smallest table backwards, so that the large ones are joined only once.
-    final = merges.pop()
-    for merged in reversed(merges):
-        onward = merged.join(final.toDF("component", "final"), "component", "left")
+    final = passes.pop()
+    for earlier in reversed(passes):
+        onward = Lookup(final.toDF("component", "final"), ["component"]).attach_to(earlier, salt=["node"])
         final = onward.selectExpr("node", "coalesce(final, component) AS component")
     return final
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> Lookup:
+    """For each node, as its ``component``, the neighbour or the node itself that hashes lowest under ``seed``."""
+    ends = edges.selectExpr(
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS first", "explode(array(a, b)) AS node"
+    )
+    firsts = ends.groupBy("node").agg(
+        F.expr(f"min_by(first, xxhash64({seed}, first)) AS component"), F.count("*").alias("degree")
+    )
+    return Lookup(firsts, ["node"], load="degree")
+
+
+def _contract(edges: DataFrame, merged: Lookup) -> DataFrame:
+    """The distinct edges that remain between the components of their ends."""
+    half = merged.attach_to(edges.toDF("node", "b"), salt=["b"]).selectExpr("component AS a", "b AS node")
+    both = merged.attach_to(half, salt=["a"]).where("a != component")
+    return both.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from commitlake.functions.columns import flag, once
 from commitlake.functions.strict_json import string_member, with_complete_json
 from commitlake.functions.times import parse_rfc3339, seconds_between
-from commitlake.operators.skew import running_sum, time_block
-from commitlake.scratch import materialize
+from commitlake.operators.lookup import Lookup
+from commitlake.operators.skew import running_sum
 
 # A container belongs to the platform if its name holds one of these words.
 PLATFORM_WORDS = (
@@ -31,9 +31,6 @@ STAGE_SUCCESS = "Completed Successfully"
 
 # A batch job's line begins "YYYY-MM-DD hh:mm:ss | LEVEL | ".
 _HEAD = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \| ([A-Z]+) \| "
-# A container with more lines than this is put in order by many tasks, each taking a few seconds of it.
-_LINES_PER_TASK = 5_000
-_BLOCK_SECONDS = 10
 
 
 def stored_entries(lines: DataFrame) -> DataFrame:
@@ -97,10 +94,18 @@ def looks_like_error() -> Column:
 
 
 def multiline_records(lines: DataFrame) -> DataFrame:
-    """Join each bar-separated head with the lines that follow it, such as a stack trace."""
+    """Join each bar-separated head with the lines that follow it, such as a stack trace.
+
+    Only the lines of one record ever meet, as they make up one value of the result.
+    """
+    is_head = F.col("line").rlike(_HEAD)
     delivered = lines.select("entry_id", "container_id", "arrived_at", "line")
+    # Most containers never write a head, and their lines need not be put in order.
+    containers = delivered.groupBy("container_id").agg(F.count("*").alias("size"), F.bool_or(is_head).alias("headed"))
+    headed = Lookup(containers.where("headed"), ["container_id"], load="size")
+    relevant = headed.attach_to(delivered, salt=["entry_id"]).where("headed").select(*delivered.columns)
     records = (
-        _in_sections(delivered, opens=F.col("line").rlike(_HEAD))
+        _in_sections(relevant, opens=is_head)
         .groupBy("container_id", "section")
         .agg(F.expr("sort_array(collect_list(struct(arrived_at, entry_id, line))) AS lines"))
     )
@@ -124,7 +129,7 @@ def stage_runs(lines: DataFrame) -> DataFrame:
         .when(message.contains(STAGE_SUCCESS), "succeeded")
     )
     stage = F.expr(f"if(event = 'started', substring(message, {len(STAGE_START) + 1}), NULL) AS stage")
-    events = materialize(
+    events = (
         parse_text_lines(lines.where(F.col("line").rlike(_HEAD)))
         .withColumn("event", once(event))
         .where("event IS NOT NULL")
@@ -181,11 +186,7 @@ def _after_head(text: Column | str) -> Column:
 def _in_sections(lines: DataFrame, opens: Column) -> DataFrame:
     """Each line once, with the number of its ``section``: how many of its container's lines so far ``open`` one.
 
-    Lines before a container's first section are left out. Most containers have none, and are left out before
-    anything is shuffled.
+    Lines before a container's first section are left out.
     """
-    containers = lines.groupBy("container_id").agg(F.count("*").alias("size"), F.bool_or(opens).alias("opens"))
-    relevant = lines.join(materialize(containers.where("opens").drop("opens")), "container_id").distinct()
-    block = F.when(F.col("size") > _LINES_PER_TASK, time_block("arrived_at", _BLOCK_SECONDS)).otherwise(0)
-    numbered = running_sum(relevant, {"section": flag(opens)}, ["container_id"], ["arrived_at", "entry_id"], block)
+    numbered = running_sum(lines.distinct(), {"section": flag(opens)}, ["container_id"], ["arrived_at", "entry_id"])
     return numbered.where("section > 0")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.skew import join_lookup, top_rows
+from commitlake.operators.lookup import Lookup
+from commitlake.operators.skew import top_rows
 
 EMAIL_AND_NAME = ("author_email", "author_name")
 EMAIL_ALONE = ("author_email",)
@@ -67,10 +68,9 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
         "active_days AS author_active_days",
     )
     # An email has far fewer names than mart rows, so this window is small beside the join.
-    names = Window.partitionBy("author_email")
-    load = F.sum("author_total_commits").over(names) * F.count("*").over(names)
-    joined = join_lookup(staged, measures.withColumn("load", load), EMAIL_ALONE, "load", salt=["commit_sha"])
-    return with_engagement(joined.drop("load"))
+    names = "OVER (PARTITION BY author_email)"
+    authors = Lookup(measures, EMAIL_ALONE, load=f"sum(author_total_commits) {names}", repeats=f"count(*) {names}")
+    return with_engagement(authors.attach_to(staged, salt=["commit_sha"]))
 
 
 def multiplied_emails(staged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.strict_json import array_objects, with_complete_json
 from commitlake.functions.times import utc_iso_text
-from commitlake.operators.skew import join_lookup
+from commitlake.operators.lookup import Lookup
 from commitlake.schemas import COMMITS, FAILURES
 from commitlake.scratch import materialize
 
@@ -55,4 +55,4 @@ def failed_requests(parsed_pages: DataFrame) -> DataFrame:
         F.expr("bool_or(reason IS NULL) AS recovered"), F.count("reason").alias("failures")
     )
     failed = outcomes.where("reason IS NOT NULL")
-    return join_lookup(failed, repositories, ["repository"], "failures", salt=["request_id"]).drop("failures")
+    return Lookup(repositories, ["repository"], load="failures").attach_to(failed, ["request_id"]).drop("failures")

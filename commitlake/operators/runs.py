@@ -7,14 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.times import seconds_between, utc_date
-from commitlake.operators.skew import (
-    join_lookup,
-    magnitude_block,
-    running_max,
-    running_sum,
-    time_block,
-    top_rows,
-)
+from commitlake.operators.lookup import Lookup
+from commitlake.operators.skew import running_max, running_sum, top_rows
 from commitlake.scratch import materialize, materialize_counting
 
 METRICS = ("train_accuracy", "test_accuracy", "test_precision", "test_recall", "test_f1")
@@ -69,13 +63,10 @@ def compare_runs(
     )
     keys = ["experiment_id", "score"]
     ties = described.where("score IS NOT NULL").groupBy(*keys).count()
-    best_first = -F.col("score")
-    ranks = running_sum(
-        ties, {"better": F.col("count")}, keys[:1], [best_first], magnitude_block(best_first), include_current=False
-    ).selectExpr(*keys, "count", "better + 1 AS f1_rank")
-    names = experiments.selectExpr("experiment_id", "name AS experiment_name")
-    ranked = join_lookup(described, ranks, keys, "count", salt=["run_uuid"]).join(names, "experiment_id", "left")
-    return ranked.select(
+    better = running_sum(ties, {"better": F.col("count")}, ["experiment_id"], [F.desc("score")], include_current=False)
+    ranks = Lookup(better.selectExpr(*keys, "count", "better + 1 AS f1_rank"), keys, load="count")
+    names = Lookup(experiments.selectExpr("experiment_id", "name AS experiment_name"), ["experiment_id"])
+    return names.attach_to(ranks.attach_to(described, salt=["run_uuid"]), salt=["run_uuid"]).select(
         "run_uuid", "experiment_id", "experiment_name", "status", *_COMPARED_PARAMETERS, *METRICS, "f1_rank"
     )
 
@@ -105,18 +96,15 @@ def promotions(
     order = ["start_time", "run_uuid"]
     scored = runs.join(final_metrics(metrics, ["test_f1"]), "run_uuid").where(_RANKED)
     candidates = scored.select("experiment_id", *order, "test_f1")
-    best = {"best_before": F.col("test_f1")}
-    hour = time_block("start_time", 3_600)
-    pending = running_max(candidates, best, ["experiment_id"], order, hour, include_current=False).where(
-        "best_before IS NULL OR test_f1 > best_before"
-    )
+    best = running_max(candidates, {"best_before": F.col("test_f1")}, ["experiment_id"], order, include_current=False)
+    pending = best.where("best_before IS NULL OR test_f1 > best_before")
 
     def promote(chosen: Column, run: Column) -> Column:
         clears_bar = run["test_f1"] > F.element_at(chosen, -1)["test_f1"] + margin
         return F.when(clears_bar, F.array_append(chosen, run)).otherwise(chosen)
 
-    pages, full_pages = [], True
-    while full_pages:
+    pages = []
+    while True:
         page = (
             top_rows(pending, order, page_size, by=["experiment_id"])
             .groupBy("experiment_id")
@@ -125,8 +113,10 @@ def promotions(
         )
         page, full_pages = materialize_counting(page, f"count_if(size(runs) = {page_size})")
         pages.append(page.select("experiment_id", F.inline("promoted")))
+        if not full_pages:
+            break
         bars = page.select("experiment_id", (F.element_at("promoted", -1)["test_f1"] + margin).alias("bar"))
-        pending = pending.join(bars, "experiment_id").where("test_f1 > bar").drop("bar")
+        pending = Lookup(bars, ["experiment_id"]).attach_to(pending, ["run_uuid"]).where("test_f1 > bar").drop("bar")
 
     # F1 lies between 0 and 1, so an experiment has at most 1 / margin + 1 promotions.
     versions = Window.partitionBy("experiment_id").orderBy(*order)

@@ -1,4 +1,4 @@
-"""Joins, rankings and running totals that stay exact and parallel when one key holds most of the rows."""
+"""Rankings, running totals and row numbers that stay exact and parallel when one group holds most of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,73 +7,26 @@ from pyspark.sql import functions as F
 
 from commitlake.scratch import materialize_counting
 
-# A lookup that measures at most this is broadcast.
-BROADCAST_BYTES = 32 << 20
-# Otherwise a key is cut into slices of about this many joined rows, up to the maximum.
-ROWS_PER_SLICE = 20_000
-MAX_SLICES = 4_096
-# The list of sliced keys is broadcast too, so it is limited to the heaviest. Any other key, which is joined
-# whole, then holds less than one in this many rows.
-MAX_HOT_KEYS = 10_000
-
-_RANKING_SLICES = 256
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    load: str,
-    salt: Sequence[str],
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Left-join ``lookup`` to ``rows`` without bringing all rows of a key into one task.
-
-    The lookup is stored and measured first. A small one is broadcast, so that ``rows`` are not shuffled.
-    Beyond that, the rows of a hot key are dealt into slices, and that key's lookup rows are repeated once
-    per slice. A row's slice is a hash of its ``salt`` columns and its input partition: that parts even exact
-    copies, and a task that is run again deals the same way.
-
-    ``load`` is the column of ``lookup`` that tells how many joined rows its key will give. It affects the
-    speed alone, never the result.
-    """
-    slices = f"int(least(greatest(ceil({load} / {rows_per_slice}), 1), {MAX_SLICES}))"
-    # Repeats count towards the size, so a key that multiplies its rows many times over is sliced as well.
-    lookup, size = materialize_counting(lookup, f"sum({slices} * ({_row_bytes(lookup)}))")
-    columns = [*rows.columns, *(column for column in lookup.columns if column not in keys)]
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), "left").select(*columns)
-
-    # Keys may be long, so the list holds their hashes. Keys with one hash get the smaller number of slices.
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sliced = lookup.groupBy(key_hash).agg(F.expr(f"min({slices}) AS _slices")).where("_slices > 1")
-    hot = F.broadcast(sliced.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
-    # A null key matches nothing, but its rows have to be spread too.
-    is_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    available = F.expr(f"if({is_null}, {MAX_SLICES}, coalesce(_slices, 1))")
-    dealt = (
-        rows.select("*", key_hash)
-        .join(hot, "_key_hash", "left")
-        .withColumn("_slice", F.pmod(F.hash(*salt, F.spark_partition_id()), available))
-    )
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
-    return dealt.join(repeated.hint("merge"), [*keys, "_slice"], "left").select(*columns)
+# One task numbers at most this many copies of a row.
+_COPIES_PER_TASK = 5_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows in ``order``, overall or per group, numbered from 1 as ``position``.
 
-    A group is first ranked in slices, so its last task sees at most ``limit`` rows of each slice.
+    Each task keeps its own best rows of a group, and those are narrowed down in two more steps.
     """
 
-    def first(candidates: DataFrame, partition: Sequence[Column | str]) -> DataFrame:
+    def first(candidates: DataFrame, partition: Sequence[str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn("position", position).where(f"position <= {limit}")
 
     if not by:
         return first(rows.orderBy(*order).limit(limit), [])
-    return first(first(rows, [*by, F.pmod(F.xxhash64("*"), F.lit(_RANKING_SLICES))]), by)
+    # Only up to this limit does Spark prune a ranking before its shuffle. Beyond it, each task's rows stay apart.
+    pruned_early = limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    parts = rows.withColumn("_part", merge_group() if pruned_early else F.spark_partition_id())
+    return first(first(parts, [*by, "_part"]), by).drop("_part")
 
 
 def running_max(
@@ -81,16 +34,15 @@ def running_max(
     values: dict[str, Column],
     by: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     include_current: bool = True,
 ) -> DataFrame:
     """Add the greatest of each of ``values`` so far in its group, null if there is none yet.
 
-    ``block`` cuts a group into consecutive pieces: it must not fall as ``order`` rises. Each piece is
-    scanned by its own task, and only one summary row per piece is scanned group-wide. Neither ``by`` nor
-    ``block`` may be null.
+    A plain window would scan each group in one task. Here the sorted rows are cut into blocks of about equal
+    size, wherever the groups end. Each block is scanned alone and then told what came before it. Rows that tie
+    in ``order`` share a block, so ``order`` should tell most rows apart.
     """
-    return _running(rows, values, by, order, block, include_current, F.max, F.greatest)
+    return _running(rows, values, by, order, include_current, F.max, F.greatest)
 
 
 def running_sum(
@@ -98,39 +50,48 @@ def running_sum(
     values: dict[str, Column],
     by: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     include_current: bool = True,
 ) -> DataFrame:
     """Add the total of each of ``values`` so far in its group, starting at 0. See ``running_max``."""
 
-    def add(left: Column | str, right: Column) -> Column:
-        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    def add(left: Column, right: Column) -> Column:
+        return F.zeroifnull(left) + F.zeroifnull(right)
 
-    return _running(rows, values, by, order, block, include_current, F.sum, add)
+    return _running(rows, values, by, order, include_current, F.sum, add)
 
 
-def merge_group() -> Column:
-    """An extra grouping key under which at most 1,000 tasks hand their sketches to one task for merging.
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which counts the exact copies of each row from 0.
 
-    Without it, a single task would receive a sketch from every task that read the table.
+    The copies are counted before they are shuffled and then dealt out again, a large number by several tasks.
     """
-    return F.expr("spark_partition_id() div 1000")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    few = counted.where(f"_copies <= {_COPIES_PER_TASK}").selectExpr("*", "0L AS _first")
+    many = counted.where(f"_copies > {_COPIES_PER_TASK}").selectExpr(
+        "*", f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}L)) AS _first"
+    )
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    number = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1))")
+    return few.union(many.repartition(tasks, *many.columns)).select(*rows.columns, number.alias(name))
 
 
-def time_block(column: str, seconds: int) -> Column:
-    """A block for rows ordered by an instant."""
-    return F.expr(f"floor(unix_seconds({column}) / {seconds})")
+def merge_group() -> Column:
+    """An extra grouping key under which at most 1,000 tasks hand their partial results to one task for merging.
 
+    Without it, a single task would receive a partial result from every task that read the table.
+    """
+    return F.expr("spark_partition_id() div 1000")
 
-def magnitude_block(value: Column) -> Column:
-    """A block for rows ordered by a number of any size; neighbouring blocks are 0.1% apart."""
-    return F.signum(value) * F.rint(F.log1p(F.abs(value)) * 1000)
 
+def across_cores(stored: DataFrame) -> DataFrame:
+    """Stored rows, dealt out to all cores if their files would leave half of them idle.
 
-def _row_bytes(rows: DataFrame) -> str:
-    """SQL for the size in memory of a row of flat values."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return " + ".join([f"{16 * len(rows.columns)}L", *texts])
+    For steps that are costly per row. Spark splits large input far enough, so only small input is ever shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.isStreaming or 2 * stored.rdd.getNumPartitions() > cores:
+        return stored
+    return stored.repartition(cores)
 
 
 def _running(
@@ -138,18 +99,27 @@ def _running(
     values: dict[str, Column],
     by: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     include_current: bool,
     aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column | str, Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    piece = [*by, "_block"]
-    blocked = rows.withColumns({"_block": block, **values})
-    earlier_pieces = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy(*piece).agg(
-        *(aggregate(aggregate(name)).over(earlier_pieces).alias(f"_before_{name}") for name in values)
-    )
+    # The bounds of the ranges come from a sample, so the blocks are stored before they are read twice.
+    ranges = rows.withColumns(values).repartitionByRange(*by, *order)
+    blocked, last_block = materialize_counting(ranges.withColumn("_block", F.spark_partition_id()), "max(_block)")
+
     end = Window.currentRow if include_current else -1
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    totals = [combine(f"_before_{name}", aggregate(name).over(so_far)).alias(name) for name in values]
-    return blocked.join(carried, piece).select(*rows.columns, *totals)
+    in_block = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    scanned = blocked.withColumns({name: aggregate(name).over(in_block) for name in values})
+    before = dict.fromkeys(values, F.lit(None))
+    if last_block:
+        piece = F.struct("_block", *by).alias("_piece")
+        earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        totals = F.struct(*(aggregate(aggregate(name)).over(earlier).alias(name) for name in values))
+        carried = blocked.groupBy("_block", *by).agg(
+            totals.alias("_before"), F.count("_block").over(earlier).alias("_earlier_blocks")
+        )
+        # Only a block's first group can have begun earlier, so this leaves at most one row per block.
+        continued = F.broadcast(carried.where("_earlier_blocks > 0").select(piece, "_before"))
+        scanned = scanned.select("*", piece).join(continued, "_piece", "left")
+        before = {name: F.col("_before")[name] for name in values}
+    return scanned.select(*rows.columns, *(combine(before[name], F.col(name)).alias(name) for name in values))

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.cleaning import clean_documents, parent_count
+from commitlake.operators.lookup import Lookup
 from commitlake.operators.profiles import with_merge_shares
-from commitlake.operators.skew import join_lookup, running_max
+from commitlake.operators.skew import running_max
+from commitlake.scratch import materialize
 
 # What the history table takes from a commit's newest document.
 _CURRENT_COLUMNS = (
@@ -23,16 +25,16 @@ HISTORY_COLUMNS = ("commit_sha", *_CURRENT_COLUMNS, "first_snapshot", "last_snap
 
 def snapshot_statistics(documents: DataFrame) -> DataFrame:
     """Commits per snapshot and repository, beside the totals and merge shares of the whole snapshot."""
-    repositories = documents.groupBy(
-        "object_name", F.expr("coalesce(source_repository, 'unknown') AS repository")
-    ).agg(F.count("*").alias("commits"), F.count_if(parent_count() > 1).alias("merges"))
+    groups = documents.groupBy("object_name", F.expr("coalesce(source_repository, 'unknown') AS repository"))
+    counts = [F.count("*").alias("commits"), F.count_if(parent_count() > 1).alias("merges")]
+    repositories = materialize(groups.agg(*counts))
     totals = repositories.groupBy("object_name").agg(
         F.sum("commits").alias("total_commits"),
         F.sum("merges").alias("merge_commits"),
         F.count("*").alias("repositories"),
     )
-    described = join_lookup(repositories, with_merge_shares(totals), ["object_name"], "repositories", ["repository"])
-    return described.select(
+    snapshots = Lookup(with_merge_shares(totals), ["object_name"], load="repositories")
+    return snapshots.attach_to(repositories, salt=["repository"]).select(
         "object_name", "repository", "commits", "total_commits", "merge_commits", "regular_commits",
         "merge_pct", "regular_pct", "repositories",
     )
@@ -45,8 +47,7 @@ def snapshot_changes(listing: DataFrame, documents: DataFrame) -> DataFrame:
     compares all neighbours.
     """
     name = F.col("object_name")
-    day = F.regexp_extract(name, "^[^/]*/?.{0,10}", 0)
-    pairs = running_max(listing.select(name), {"previous_object": name}, [], [name], day, include_current=False)
+    pairs = running_max(listing.select(name), {"previous_object": name}, [], [name], include_current=False)
     sides = pairs.selectExpr(
         "object_name AS compared",
         "stack(2, object_name, true, previous_object, false) AS (object_name, is_current)",
@@ -55,7 +56,8 @@ def snapshot_changes(listing: DataFrame, documents: DataFrame) -> DataFrame:
         "object_name", "sha", "coalesce(commit.comment_count, 0) AS comments"
     )
     commits = (
-        seen.join(sides, "object_name")
+        Lookup(sides, ["object_name"])
+        .attach_to(seen, salt=["sha"], how="inner")
         .groupBy("compared", "sha")
         .agg(
             F.expr("max(comments) FILTER (WHERE is_current) AS now"),
@@ -71,27 +73,23 @@ def snapshot_changes(listing: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(changes, "object_name", "left").fillna(0)
 
 
-def commit_sightings(documents: DataFrame) -> DataFrame:
-    """One history row per commit and snapshot, from the commit's last document there."""
-    commits = clean_documents(documents.where("sha IS NOT NULL"), keep=["record_id", "object_name"])
-    latest = commits.groupBy("commit_sha", "object_name").agg(
-        F.max_by(F.struct(*_CURRENT_COLUMNS), "record_id").alias("latest")
-    )
-    return latest.selectExpr(
-        "commit_sha", "latest.*", "object_name AS first_snapshot", "object_name AS last_snapshot", "1L AS snapshots"
-    )
-
+def merge_history(documents: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """One history row per commit, from ``documents`` of a few snapshots and the ``history`` of other ones.
 
-def merge_history(rows: DataFrame) -> DataFrame:
-    """Fold history rows from disjoint sets of snapshots into one row per commit.
-
-    The fold is associative, so the snapshots may be applied in any grouping and order.
+    A commit takes its values from its last document in the last snapshot that holds it. That needs one shuffle,
+    and the snapshots may be applied in any grouping and order.
     """
-    newest = F.struct(*_CURRENT_COLUMNS, "last_snapshot")
-    merged = rows.groupBy("commit_sha").agg(
-        F.max_by(newest, snapshot_order("last_snapshot")).alias("newest"),
+    sightings = clean_documents(documents.where("sha IS NOT NULL"), keep=["record_id", "object_name"]).selectExpr(
+        "commit_sha", *_CURRENT_COLUMNS, "object_name",
+        "object_name AS first_snapshot", "object_name AS last_snapshot", "0L AS snapshots",
+    )
+    if history is not None:
+        sightings = sightings.unionByName(history, allowMissingColumns=True)
+    delivery = F.struct(snapshot_order("last_snapshot"), "record_id")
+    merged = sightings.groupBy("commit_sha").agg(
+        F.max_by(F.struct(*_CURRENT_COLUMNS, "last_snapshot"), delivery).alias("newest"),
         F.min_by("first_snapshot", snapshot_order("first_snapshot")).alias("first_snapshot"),
-        F.sum("snapshots").alias("snapshots"),
+        (F.sum("snapshots") + F.size(F.collect_set("object_name"))).alias("snapshots"),
     )
     return merged.select("*", "newest.*").select(*HISTORY_COLUMNS)
 

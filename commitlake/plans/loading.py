@@ -11,7 +11,7 @@ from commitlake.lake import RAW
 from commitlake.operators.cleaning import clean_documents, with_load_metadata
 from commitlake.operators.pages import landing_lines, parse_pages
 from commitlake.operators.profiles import merge_distribution
-from commitlake.operators.snapshots import commit_sightings, merge_history, snapshot_order
+from commitlake.operators.snapshots import merge_history, snapshot_order
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.raw_store import (
     Landing,
@@ -86,17 +86,22 @@ def update_history(
     stored = _modification_times(store)
     pending = [name for name in stored if name not in applied][:at_most]
     for names in _steps(pending, step_size, at_least_one=not warehouse.exists(HISTORY)):
-        rows, touched = commit_sightings(store.read(names)), []
+        documents, touched, known = store.read(names), [], None
         if warehouse.exists(HISTORY):
             history = warehouse.read(HISTORY)
-            seen_again = history.join(rows, "commit_sha", "left_semi").select("first_snapshot").distinct()
-            touched = [row.first_snapshot for row in seen_again.collect()]
-            rows = rows.unionByName(history.where(F.col("first_snapshot").isin(*touched)))
+            touched = _partitions_holding(history, documents)
+            known = history.where(F.col("first_snapshot").isin(*touched))
         applied |= {name: stored[name] for name in names}
-        warehouse.replace_partitions(HISTORY, merge_history(rows), "first_snapshot", touched, progress=applied)
+        warehouse.replace_partitions(HISTORY, merge_history(documents, known), "first_snapshot", touched, applied)
         log.info("Applied %d snapshots, rewriting %d earlier partitions", len(names), len(touched))
 
 
+def _partitions_holding(history: DataFrame, documents: DataFrame) -> list[str]:
+    """The partitions of the history, at most one per snapshot, that have a commit of these documents."""
+    seen_again = history.join(documents.selectExpr("sha AS commit_sha").distinct(), "commit_sha", "left_semi")
+    return [row.first_snapshot for row in seen_again.select("first_snapshot").distinct().collect()]
+
+
 def _modification_times(store: SnapshotStore) -> dict[str, int]:
     """One entry per loadable snapshot, oldest first."""
     listing = loadable_snapshots(store).select(snapshot_order("object_name"), F.unix_micros("last_modified"))

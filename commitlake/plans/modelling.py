@@ -20,6 +20,10 @@ from commitlake.sources.warehouse import Warehouse
 
 MART_BY_EMAIL = "analytics.commit_metrics_by_email"
 
+# A refresh hashes the emails into this many groups and redoes those with new commits. Whatever the size of the
+# loads, the list of these groups is thus small enough to broadcast, and the stored mart is never shuffled.
+_AUTHOR_GROUPS = 1 << 21
+
 # What must hold in each layer.
 ASSERTIONS = {
     ("raw", RAW): Assertions(
@@ -77,14 +81,13 @@ def refresh_mart(warehouse: Warehouse, before: datetime | None = None) -> DataFr
     if rows == old_rows:
         log.info("The mart is up to date")
         return warehouse.read(MART)
-    increment = staged.where(~is_old)
-    authors = materialize(increment.select("author_email").dropna().distinct())
-    # A commit without an email has no measures, so it is only ever added.
-    affected = staged.join(authors, "author_email", "left_semi").unionByName(increment.where("author_email IS NULL"))
-    stored = warehouse.read(MART)
-    merged = stored.join(authors, "author_email", "left_anti").unionByName(marts.commit_metrics(affected))
     log.info("Merging %d new commits into the mart", rows - old_rows)
-    return warehouse.replace(MART, merged.select(*stored.columns), progress)
+    group = F.pmod(F.hash("author_email"), F.lit(_AUTHOR_GROUPS))
+    changed = F.broadcast(materialize(staged.where(~is_old).select(group.alias("changed_group")).distinct()))
+    is_changed = group == F.col("changed_group")
+    redone = marts.commit_metrics(staged.join(changed, is_changed, "left_semi"))
+    carried_over = warehouse.read(MART).join(changed, is_changed, "left_anti")
+    return warehouse.replace(MART, carried_over.unionByName(redone), progress)
 
 
 def check_layers(warehouse: Warehouse) -> DataFrame:

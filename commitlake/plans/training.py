@@ -17,6 +17,7 @@ from commitlake.ml.split import stratified_split
 from commitlake.ml.tracking import Run, tracked_run
 from commitlake.operators.features import LABEL, author_statistics, feature_matrix
 from commitlake.operators.runs import PROMOTION_MARGIN
+from commitlake.operators.skew import across_cores
 from commitlake.plans.stage_log import log, stage
 from commitlake.scratch import materialize
 from commitlake.sources.tables import small_frame
@@ -108,8 +109,8 @@ def deploy(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSet
 
 @stage("Batch Scoring")
 def predict(lake: Lake, features: DataFrame, version: int | None = None) -> DataFrame:
-    """Score a feature table with a saved model, by default the one in service, and store the predictions."""
-    scored = lake.models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
+    """Score a stored feature table with a saved model, by default the one in service, and store the predictions."""
+    scored = lake.models.load(version).score(feature_matrix(across_cores(features), "commit_sha", "loaded_at"))
     return lake.warehouse.replace(
         PREDICTIONS, scored.select("commit_sha", "loaded_at", LABEL, "probability", "prediction")
     )

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Also the limit up to which a ``Lookup``, such as the mart's author measures, is broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for each Column more than doubles the time it takes to build a plan.

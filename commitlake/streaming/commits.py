@@ -12,6 +12,7 @@ from commitlake.operators.features import LABEL, engineer_features, feature_matr
 from commitlake.operators.staging import stage_commits
 from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
 
+CHECKED = "live.checked_commits"
 COMMITS = "live.commits"
 QUARANTINE = "live.quarantine"
 NEW_COMMITS = "live.new_commits"
@@ -21,12 +22,18 @@ PREDICTIONS = "live.merge_predictions"
 
 
 def load(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
-    """Clean documents; append those that keep the record rules to one table and the rest to a quarantine."""
+    """Clean documents; append those that keep the record rules to the commits and the rest to the quarantine.
+
+    The two are partitions of one sink, each published under its own name. So a document is read and cleaned
+    once, and a batch appears in both or in neither.
+    """
     checked = with_violations(clean_documents(documents, keep=["record_id", "object_name"]), BLANKS)
-    return [
-        append_to(lake.warehouse, COMMITS, checked.where("size(violations) = 0").drop("violations"), follow),
-        append_to(lake.warehouse, QUARANTINE, checked.where("size(violations) > 0"), follow),
-    ]
+    routed = checked.selectExpr("*", "if(size(violations) = 0, 'commits', 'quarantine') AS destination")
+    query = append_to(lake.warehouse, CHECKED, routed, follow, partition_by=["destination"])
+    of_destination = f"FROM {{{CHECKED}}} WHERE destination ="
+    lake.warehouse.create_view(COMMITS, f"SELECT * EXCEPT (violations, destination) {of_destination} 'commits'")
+    lake.warehouse.create_view(QUARANTINE, f"SELECT * EXCEPT (destination) {of_destination} 'quarantine'")
+    return [query]
 
 
 def announce(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:

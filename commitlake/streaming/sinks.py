@@ -3,15 +3,16 @@
 With ``follow`` a stream keeps running; without, it stops once it has caught up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commitlake.errors import LakeError
-from commitlake.scratch import materialize
 from commitlake.sources.files import Folder
 from commitlake.sources.warehouse import Warehouse
 
@@ -50,12 +51,13 @@ def append_first_to(
 
     No key may be forgotten, so the keys are kept in RocksDB, on the executors' disks instead of their heaps.
     """
+    firsts = _without_nearby_repeats(rows, key).dropDuplicates(list(key))
     settings = rows.sparkSession.conf
     chosen = settings.get(_STATE_STORE, None)
     settings.set(_STATE_STORE, chosen or _ROCKSDB)
     try:
         # A stream copies the session's settings when it starts.
-        return append_to(warehouse, table, rows.dropDuplicates(list(key)), follow)
+        return append_to(warehouse, table, firsts, follow)
     finally:
         if not chosen:
             settings.unset(_STATE_STORE)
@@ -72,17 +74,24 @@ def accumulate_in(
     """
     partition = F.col(aggregate.partition_by).cast("string")
 
+    def store(totals: DataFrame, batch_id: int) -> None:
+        packed = totals.hint("rebalance", aggregate.partition_by)
+        warehouse.replace_partitions(table, packed, aggregate.partition_by, progress={"batch_id": batch_id})
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.progress(table).get("batch_id", -1):
             return
-        totals = aggregate.summarize(batch)
-        if warehouse.exists(table):
-            changes = materialize(totals)
+        if not warehouse.exists(table):
+            store(aggregate.summarize(batch), batch_id)
+            return
+        # Cached rather than written, so that a stream leaves no scratch files behind with each batch.
+        changes = aggregate.summarize(batch).persist()
+        try:
             touched = [value for (value,) in changes.select(partition).distinct().collect()]
             stored = warehouse.read(table).where(partition.isin(*touched))
-            totals = aggregate.combine(stored.unionByName(changes)).select(*changes.columns)
-        packed = totals.hint("rebalance", aggregate.partition_by)
-        warehouse.replace_partitions(table, packed, aggregate.partition_by, progress={"batch_id": batch_id})
+            store(aggregate.combine(stored.unionByName(changes)).select(*changes.columns), batch_id)
+        finally:
+            changes.unpersist()
 
     return _writer(warehouse, table, rows, follow).foreachBatch(merge).start()
 
@@ -97,6 +106,21 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _without_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` of each Arrow batch, without a shuffle.
+
+    Unlike a batch query, a stream shuffles every row before it drops duplicates, so a flood of copies would
+    otherwise arrive at a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, follow: bool) -> DataStreamWriter:
     folder = Folder(warehouse.spark, warehouse.path(table, ""))
     if warehouse.exists(table) and not folder.exists(_CHECKPOINT):

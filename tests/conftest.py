@@ -60,3 +60,21 @@ def open_lake(spark, tmp_path):
 @pytest.fixture
 def lake(open_lake) -> Lake:
     return open_lake()
+
+
+@pytest.fixture
+def skewed_rows(spark):
+    """Half of the rows have key 0 and a tenth have none."""
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 != 1 THEN id % 37 END AS key"
+    return spark.range(0, 3_000, numPartitions=6).selectExpr("id", key, "nullif(hash(id) % 50, 7) AS value")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

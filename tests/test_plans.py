@@ -14,15 +14,6 @@ from commitlake.streaming.sinks import wait_for
 from tests.support import NOW
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "query",
     [

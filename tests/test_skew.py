@@ -1,57 +1,48 @@
-"""The skew-proof operators equal their plain counterparts, and really do spread a hot key."""
+"""The skew-proof rankings and running totals equal their plain counterparts."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from commitlake.operators import skew
-from commitlake.sources.tables import small_frame
-from tests.support import assert_same_rows, column, session_settings
+from commitlake.scratch import materialize
+from tests.support import assert_same_rows, session_settings
 
 
-@pytest.fixture
-def rows(spark):
-    """Half of the rows have key 0 and a tenth have none."""
-    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 != 1 THEN id % 37 END AS key"
-    return spark.range(0, 3_000, numPartitions=6).selectExpr("id", key, "nullif(hash(id) % 50, 7) AS value")
-
-
-@pytest.mark.parametrize("load", ["NULL", "-5", "700", "id * id", "1e15"])
-@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
-def test_a_lookup_equals_a_left_join_whatever_the_loads_say(spark, rows, load, broadcast_bytes):
-    lookup = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found", f"bigint({load}) AS load")
-    joined = skew.join_lookup(rows, lookup, ["key"], "load", ["id"], broadcast_bytes, rows_per_slice=100)
-    assert_same_rows(joined, rows.join(lookup, "key", "left").select(*rows.columns, "found", "load"))
+@pytest.mark.parametrize("limit", [7, 1_200])
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_top_rows_equal_a_ranking_window(skewed_rows, by, limit):
+    copies, order = skewed_rows.union(skewed_rows), [F.desc("value"), "id"]
+    ranked = copies.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    assert_same_rows(skew.top_rows(copies, order, limit, by), ranked.where(f"position <= {limit}"))
 
 
-@pytest.mark.parametrize("salt", [["id"], []], ids=["distinct rows", "exact copies"])
-def test_a_large_lookup_shares_a_hot_key_among_tasks(spark, rows, salt):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lookup = rows.groupBy("key").count()
-        joined = skew.join_lookup(rows, lookup, ["key"], "count", salt, broadcast_bytes=0, rows_per_slice=50)
-        per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
-        assert max(column(per_task, "count")) <= 1_500 / 2
+def test_top_rows_are_pruned_before_they_are_shuffled(skewed_rows, plan_of):
+    plan = plan_of(skew.top_rows(skewed_rows, ["id"], 7, ["key"]))
+    assert plan.index("row_number(), 7, Partial") < plan.index("hashpartitioning")
 
 
+@pytest.mark.parametrize("merge_blocks", ["true", "false"], ids=["one block", "many blocks"])
 @pytest.mark.parametrize("by", [[], ["key"]])
-def test_top_rows_equal_a_ranking_window(rows, by):
-    copies, order = rows.union(rows), [F.desc("value"), "id"]
-    ranked = copies.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    assert_same_rows(skew.top_rows(copies, order, 7, by), ranked.where("position <= 7"))
-
-
 @pytest.mark.parametrize("include_current", [True, False])
-def test_running_totals_equal_a_window_over_the_whole_group(rows, include_current):
-    keyed = rows.where("key IS NOT NULL")
-    so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, include_current - 1)
-    arguments = (keyed, {"total": F.col("value")}, ["key"], ["id"], F.expr("id div 100"), include_current)
-    assert_same_rows(skew.running_max(*arguments), keyed.withColumn("total", F.max("value").over(so_far)))
-    summed = keyed.withColumn("total", F.sum("value").over(so_far)).fillna(0, "total")
-    assert_same_rows(skew.running_sum(*arguments), summed)
-
-
-def test_magnitude_blocks_keep_the_order_of_any_numbers(spark):
-    values = [float("-inf"), -1e300, -2.0, -1e-9, 0.0, 1e-9, 0.5, 0.51, 1e18, float("inf")]
-    blocks = small_frame(spark, zip(values), "x DOUBLE").withColumn("block", skew.magnitude_block(F.col("x")))
-    found = column(blocks, "block")
-    assert found == sorted(found) and len(set(found)) == 8
+def test_running_totals_equal_a_window_over_the_whole_group(spark, skewed_rows, include_current, by, merge_blocks):
+    order = [F.desc("id")]
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, include_current - 1)
+    arguments = (skewed_rows, {"total": F.col("value")}, by, order, include_current)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_blocks}):
+        greatest, summed = skew.running_max(*arguments), skew.running_sum(*arguments)
+    assert_same_rows(greatest, skewed_rows.withColumn("total", F.max("value").over(so_far)))
+    assert_same_rows(summed, skewed_rows.withColumn("total", F.sum("value").over(so_far)).fillna(0, "total"))
+
+
+def test_copies_are_numbered_without_gaps_however_many_they_are(spark):
+    rows = spark.range(30_000).selectExpr("nullif(least(id div 3, 2000), 5) AS key")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    assert_same_rows(skew.number_copies(rows, "copy"), rows.withColumn("copy", number))
+
+
+def test_only_input_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (materialize(spark.range(0, 1_000, numPartitions=files)) for files in (1, cores))
+    assert skew.across_cores(narrow).rdd.getNumPartitions() == cores
+    assert skew.across_cores(wide) is wide
