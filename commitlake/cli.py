@@ -13,7 +13,9 @@ from commitlake.lake import MART, RAW, Lake
 from commitlake.ml.classifier import ForestSettings
 from commitlake.operators.log_search import DEFAULT_LIMIT
 from commitlake.plans.refresh import STAGES
+from commitlake.plans.reports import REPORTS
 from commitlake.plans.stage_log import log
+from commitlake.scratch import temporary_scratch
 from commitlake.session import build_session
 from commitlake.sources.commit_api import PAGE_URL
 
@@ -24,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log_to_stdout()
     lake = Lake(build_session(args.master), args.lake, args.catalog_prefix)
     try:
-        return 1 if args.run(lake, args) is False else 0
+        with temporary_scratch(lake.spark):
+            return 1 if args.run(lake, args) is False else 0
     except LakeError as error:
         print(f"commitlake: {error}", file=sys.stderr)
         return 1
@@ -83,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     features.add_argument("--sources", nargs="+", default=[MART, RAW], help="read the first table that exists")
     command(commands.train, learning, forest).add_argument("--upload-to", help="folder for an extra copy")
     command(commands.predict).add_argument("--version", type=int, help="default: the one in service")
+    command(commands.monitor)
     command(commands.retrain, learning, forest)
     command(commands.roll_back)
     command(commands.backfill, snapshots).add_argument("--again", nargs="+", default=[], metavar="SNAPSHOT")
@@ -95,9 +99,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.inspect)
     command(commands.unused_folders)
     command(commands.sql, output).add_argument("statement")
+    command(commands.report, output).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     stream = command(commands.stream)
     stream.add_argument("name", choices=commands.STREAMS)
-    stream.add_argument("--data-dir", required=True, help="folder of the table in which files arrive")
+    stream.add_argument("--data-dir", help="folder of the table in which files arrive (default: the raw store)")
     stream.add_argument("--follow", action="store_true", help="keep running after catching up")
     logs = command(commands.logs)
     logs.add_argument("--label", type=_pair, action="append", default=[], metavar="LABEL=VALUE")

@@ -10,7 +10,7 @@ from commitlake.errors import LakeError
 from commitlake.lake import FEATURE_TABLE, Lake
 from commitlake.ml.classifier import ForestSettings
 from commitlake.operators import log_search, profiles
-from commitlake.plans import loading, maintenance, modelling, quality, training
+from commitlake.plans import loading, maintenance, modelling, quality, reports, training
 from commitlake.plans.refresh import Refresh
 from commitlake.queries.catalog import QUERIES
 from commitlake.sources.commit_api import fetch_pages
@@ -91,6 +91,13 @@ def predict(lake: Lake, args: Namespace) -> None:
     training.predict(lake, lake.warehouse.read(FEATURE_TABLE), args.version)
 
 
+def monitor(lake: Lake, args: Namespace) -> bool:
+    """Check the model in service for missed targets and drift; fails if it should be retrained."""
+    triggers = training.monitor(lake, lake.warehouse.read(FEATURE_TABLE), args.now)
+    triggers.show()
+    return triggers.where("fired").isEmpty()
+
+
 def retrain(lake: Lake, args: Namespace) -> None:
     """Train on the last 30 days, and replace the model in service if the new one is clearly better."""
     training.retrain(lake, modelling.build_features(lake.warehouse, [args.table]), args.now, _forest(args)).show()
@@ -150,10 +157,21 @@ def sql(lake: Lake, args: Namespace) -> None:
     _deliver(lake.spark.sql(args.statement), args)
 
 
+def report(lake: Lake, args: Namespace) -> None:
+    """Run one of the standard reports on what the lake holds."""
+    _deliver(reports.report(lake, args.name, args.now), args)
+
+
 def stream(lake: Lake, args: Namespace) -> None:
     """Run a stream, such as the log collector, from where it last stopped."""
     table, job = STREAMS[args.name]
-    wait_for(*job(stream_table(lake.spark, args.data_dir, table), lake, args.follow))
+    if args.data_dir:
+        arriving = stream_table(lake.spark, args.data_dir, table)
+    elif table == "commit_docs":
+        arriving = lake.raw_store.stream()
+    else:
+        raise LakeError(f"The stream {args.name} needs --data-dir")
+    wait_for(job(arriving, lake, args.follow))
 
 
 def logs(lake: Lake, args: Namespace) -> None:

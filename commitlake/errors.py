@@ -5,6 +5,10 @@ class LakeError(Exception):
     """The lake or the input is not in the state that a job needs."""
 
 
+class BadSearch(LakeError, ValueError):
+    """A log search names an unknown label or asks for too many entries."""
+
+
 class NoCommits(LakeError):
     """An ingestion run received no commit at all."""
 

@@ -1,5 +1,6 @@
 """Statistics of the model's inputs: coverage, drift, redundancy and power to separate the classes."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -44,18 +45,34 @@ def daily_statistics(features: DataFrame) -> DataFrame:
     return per_column(dated, available_features(features), measures, "feature", by=["load_date"])
 
 
-def drift(matrix: DataFrame, is_recent: Column) -> DataFrame:
-    """The exact two-sample Kolmogorov-Smirnov distance between recent rows and the others, per feature.
+def out_of_range(features: DataFrame, is_recent: Column) -> DataFrame:
+    """Each feature's range in the earlier rows, and the recent rows that lie outside it or lack a value.
 
-    The rows are reduced to counts per distinct value before anything is sorted.
+    A forest cannot extrapolate: it treats any value beyond that range like the last one inside.
     """
-    names = available_features(matrix)
-    values = matrix.select(is_recent.alias("is_recent"), F.posexplode(F.array(*names)).alias("index", "value"))
-    counts = materialize(
-        values.groupBy("index", "value").agg(
-            F.expr("count_if(NOT is_recent) AS baseline"), F.expr("count_if(is_recent) AS recent")
-        )
+    names = available_features(features)
+    counts = _value_counts(features, names, is_recent)
+    ranges = counts.where("baseline > 0").groupBy("index").agg(
+        F.min("value").alias("minimum"), F.max("value").alias("maximum")
+    )
+    # There is one range per feature.
+    findings = counts.join(F.broadcast(ranges), "index", "left").groupBy("index", "minimum", "maximum").agg(
+        F.sum("recent").alias("recent_rows"),
+        F.expr("sum(if(value IS NULL, recent, 0)) AS missing"),
+        F.expr("sum(if(value < minimum, recent, 0)) AS below"),
+        F.expr("sum(if(value > maximum, recent, 0)) AS above"),
     )
+    return findings.select(F.lit(names)[F.col("index")].alias("feature"), "*").drop("index")
+
+
+def drift(matrix: DataFrame, is_recent: Column, columns: Sequence[str] = ()) -> DataFrame:
+    """The exact two-sample Kolmogorov-Smirnov distance between recent rows and the others.
+
+    It is taken for each of ``columns``, by default the features. The rows are reduced to counts per distinct
+    value before anything is sorted.
+    """
+    names = columns or available_features(matrix)
+    counts = _value_counts(matrix, names, is_recent)
     n, m = counts.where("index = 0").agg(F.sum("baseline"), F.sum("recent")).fillna(0).first()
     so_far = {"baseline_so_far": F.col("baseline"), "recent_so_far": F.col("recent")}
     cumulative = running_sum(counts, so_far, ["index"], ["value"])
@@ -106,6 +123,14 @@ def selection_scores(matrix: DataFrame) -> DataFrame:
     return top_rows(scores, [F.desc_nulls_last("f_score"), "feature"], len(names))
 
 
+def _value_counts(rows: DataFrame, names: Sequence[str], is_recent: Column) -> DataFrame:
+    """Per ``index`` into ``names`` and ``value``, the stored number of ``baseline`` and of ``recent`` rows."""
+    cells = F.posexplode(F.array(*names).cast("array<double>")).alias("index", "value")
+    values = rows.select(is_recent.alias("is_recent"), cells).groupBy("index", "value")
+    counts = [F.expr("count_if(NOT is_recent) AS baseline"), F.expr("count_if(is_recent) AS recent")]
+    return materialize(values.agg(*counts))
+
+
 def _variance(name: str) -> str:
     """SQL for the population variance that is exactly 0, free of rounding, if all values are equal."""
     return f"if(min({name}) = max({name}), 0d, var_pop({name}))"

@@ -10,6 +10,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.errors import BadSearch
 from commitlake.functions.text import matches_whole
 from commitlake.operators.skew import merge_group, top_rows
 
@@ -32,7 +33,7 @@ class Search:
     def __post_init__(self):
         unknown = sorted({*self.equals, *self.matches} - set(LABELS))
         if unknown:
-            raise ValueError(f"Unknown labels {unknown}; choose from {LABELS}")
+            raise BadSearch(f"Unknown labels {unknown}; choose from {LABELS}")
 
     def condition(self) -> Column:
         """The search as a case-sensitive filter. A missing label counts as empty."""
@@ -127,5 +128,5 @@ def _between(entries: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 def _newest(entries: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
     if not 0 < limit <= MAX_LIMIT:
-        raise ValueError(f"The limit must be between 1 and {MAX_LIMIT}, got {limit}")
+        raise BadSearch(f"The limit must be between 1 and {MAX_LIMIT}, got {limit}")
     return top_rows(entries, [F.desc("ts"), F.desc("entry_id")], limit, by)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.columns import flag, once
 from commitlake.functions.strict_json import string_member, with_complete_json
-from commitlake.functions.times import parse_rfc3339, seconds_between
+from commitlake.functions.times import parse_rfc3339, seconds_between, utc_date
 from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_sum
 
@@ -152,6 +152,17 @@ def stage_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def stage_durations(runs: DataFrame) -> DataFrame:
+    """The outcomes of ``stage_runs`` per stage and UTC day, and how long those took that succeeded."""
+    duration = F.when(F.col("outcome") == "succeeded", F.col("duration_seconds"))
+    return runs.groupBy("stage", utc_date("started_at").alias("run_date")).agg(
+        F.count("*").alias("runs"),
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("succeeded", "failed", "unfinished")),
+        F.avg(duration).alias("avg_seconds"),
+        F.max(duration).alias("max_seconds"),
+    )
+
+
 def _is_platform() -> Column:
     holds_word = " OR ".join(f"contains(container_name, '{word}')" for word in PLATFORM_WORDS)
     return F.expr(f"coalesce({holds_word}, false)")

@@ -1,4 +1,4 @@
-"""The life of the merge classifier: training, batch scoring and retraining."""
+"""The life of the merge classifier: training, batch scoring, monitoring and retraining."""
 
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
@@ -13,6 +13,7 @@ from commitlake.functions.times import wall_clock
 from commitlake.lake import Lake
 from commitlake.ml.classifier import ForestSettings, MergeClassifier, TrainingSet
 from commitlake.ml.evaluation import CONFUSION, confusion, with_metrics
+from commitlake.ml.monitoring import retraining_triggers
 from commitlake.ml.split import stratified_split
 from commitlake.ml.tracking import Run, tracked_run
 from commitlake.operators.features import LABEL, author_statistics, feature_matrix
@@ -116,6 +117,13 @@ def predict(lake: Lake, features: DataFrame, version: int | None = None) -> Data
     )
 
 
+@stage("Model Monitoring")
+def monitor(lake: Lake, features: DataFrame, now: datetime) -> DataFrame:
+    """Score a stored feature table with the model in service, and say which reasons to retrain it apply."""
+    scored = lake.models.load().score(feature_matrix(across_cores(features), "loaded_at"))
+    return retraining_triggers(materialize(scored), is_recent(now))
+
+
 @stage("Model Retraining")
 def retrain(
     lake: Lake, features: DataFrame, now: datetime, settings: ForestSettings = ForestSettings()

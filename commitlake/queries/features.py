@@ -58,6 +58,11 @@ def feature_drift(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return feature_reports.drift(feature_matrix(features(spark, data_dir), "loaded_at"), is_recent(now))
 
 
+def feature_out_of_range(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Count the commits of the last 30 days whose features are missing or lie outside all earlier values."""
+    return feature_reports.out_of_range(features(spark, data_dir), is_recent(now))
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of features, to find redundant inputs."""
     return feature_reports.correlations(feature_matrix(features(spark, data_dir)))

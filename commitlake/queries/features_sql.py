@@ -60,6 +60,17 @@ SELECT feature, n AS baseline_rows, m AS recent_rows, max(gap) AS ks_statistic,
     ks_statistic > 1.358 * sqrt((n + m) / nullif(n * m, 0)) AS drifted
 FROM shares GROUP BY feature, n, m"""
 
+OUT_OF_RANGE = f"""
+WITH {_VALUES},
+compared AS (
+    SELECT *, loaded_at >= '2025-06-01' AS new,
+        min(value) FILTER (NOT new) OVER whole AS minimum, max(value) FILTER (NOT new) OVER whole AS maximum
+    FROM cells WINDOW whole AS (PARTITION BY feature))
+SELECT feature, minimum, maximum, count(*) FILTER (new) AS recent_rows,
+    count(*) FILTER (new AND value ISNULL) AS missing, count(*) FILTER (new AND value < minimum) AS below,
+    count(*) FILTER (new AND value > maximum) AS above
+FROM compared GROUP BY ALL"""
+
 CORRELATIONS = f"""
 WITH {_VALUES},
 measured AS (

@@ -31,6 +31,11 @@ def log_stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.stage_runs(_lines(spark, data_dir))
 
 
+def log_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how often each batch stage runs and fails, and how long it takes, day by day."""
+    return logs.stage_durations(log_stage_runs(spark, data_dir))
+
+
 def log_dashboard_panels(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Fill the dashboard's six service panels with the newest entries of the last hour."""
     return log_search.dashboard(_entries(spark, data_dir), now - _LAST_HOUR, now)

@@ -1,6 +1,6 @@
 """The exact results of ``logs`` as SQL for DuckDB."""
 
-from commitlake.queries.shared_sql import HEAD, LOG_ENTRIES, instant
+from commitlake.queries.shared_sql import HEAD, LOG_ENTRIES, instant, utc
 
 _LAST_HOUR = "ts >= TIMESTAMPTZ '2025-06-30 23:00:00Z' AND ts < TIMESTAMPTZ '2025-07-01 00:00:00Z'"
 
@@ -47,6 +47,14 @@ SELECT entry_id, container_id, message[10:] AS stage, arrived_at AS started_at,
     (epoch_us(ended_at) - epoch_us(arrived_at)) / 1e6 AS duration_seconds
 FROM numbered LEFT JOIN endings USING (container_id, run) WHERE is_start"""
 
+STAGE_DURATIONS = f"""
+SELECT stage, {utc("started_at")}::DATE AS run_date, count(*) AS runs,
+    count(*) FILTER (outcome = 'succeeded') AS succeeded, count(*) FILTER (outcome = 'failed') AS failed,
+    count(*) FILTER (ended_at ISNULL) AS unfinished,
+    avg(duration_seconds) FILTER (outcome = 'succeeded') AS avg_seconds,
+    max(duration_seconds) FILTER (outcome = 'succeeded') AS max_seconds
+FROM ({STAGE_RUNS}) GROUP BY ALL"""
+
 DASHBOARD_PANELS = f"""
 WITH {LOG_ENTRIES}
 SELECT container_name,

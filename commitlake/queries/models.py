@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from commitlake.functions.columns import flag
 from commitlake.lake import Lake
-from commitlake.ml import ensemble, evaluation, explain, tuning
+from commitlake.ml import ensemble, evaluation, explain, monitoring, tuning
 from commitlake.ml.classifier import MergeClassifier, TrainingSet, fit_and_score, without_scores
 from commitlake.ml.split import Split, stratified_split
 from commitlake.operators.cleaning import is_true_merge
@@ -96,6 +96,24 @@ def ml_grid_search(spark: SparkSession, data_dir: str, grid: tuning.Grid = tunin
     return tuning.grid_search(feature_matrix(features(spark, data_dir), "commit_sha"), grid)
 
 
+def ml_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace training and test quality over growing shares of the training rows, to tell bias from variance."""
+    return tuning.learning_curve(_split(spark, data_dir))
+
+
+def ml_errors_by_commit_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the forest's errors on the test rows down by merge, squash, rebase and direct commit, and by bots."""
+    segments = {"style": monitoring.commit_style(), "is_bot": monitoring.is_bot()}
+    split = stratified_split(feature_matrix(features(spark, data_dir).withColumns(segments), *segments))
+    return monitoring.errors_by(fit_and_score(TrainingSet.of(split.train), split.test), *segments)
+
+
+def ml_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the forest's confidence is distributed over the test rows, and how often it is borne out."""
+    split = _split(spark, data_dir)
+    return monitoring.calibration(fit_and_score(TrainingSet.of(split.train), split.test))
+
+
 def ml_explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the forest's probability for every commit by the Shapley contribution of each feature."""
     split = _split(spark, data_dir, "commit_sha")
@@ -110,6 +128,19 @@ def ml_batch_predict(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return scored.select("commit_sha", "loaded_at", is_new, LABEL, "probability", "prediction")
 
 
+def ml_daily_performance(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Follow, load by load, how a forest fitted on older commits does on those of the last 30 days."""
+    return monitoring.daily_performance(ml_batch_predict(spark, data_dir, now).where("is_new"))
+
+
+def ml_retraining_triggers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Decide whether the last 30 days call for retraining: by missed targets, or by drift in inputs or outputs."""
+    lake, table = _lake_with_model(spark, data_dir, now)
+    if not lake.models.in_service:
+        return small_frame(spark, [], monitoring.TRIGGERS)
+    return training.monitor(lake, table, now)
+
+
 def ml_retrain_and_promote(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Challenge a forest fitted on older commits with one fitted on the last 30 days, and keep the better."""
     lake, table = _lake_with_model(spark, data_dir, now)

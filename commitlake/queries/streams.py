@@ -74,13 +74,13 @@ def stream_score_commits(spark: SparkSession, data_dir: str, now: datetime = inp
     history = engineer_features(inputs.commits(spark, data_dir).where(~training.is_recent(now)))
     if training.deploy(lake, history) is None:
         return commits.prediction_columns(without_scores(history))
-    wait_for(*commits.score(stream_table(spark, data_dir, "commit_rows"), lake))
+    wait_for(commits.score(stream_table(spark, data_dir, "commit_rows"), lake))
     return lake.warehouse.read(commits.PREDICTIONS)
 
 
 def _catch_up(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Lake], list[StreamingQuery]]
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Lake], StreamingQuery]
 ) -> Warehouse:
     lake = Lake.scratch(spark)
-    wait_for(*job(stream_table(spark, data_dir, table), lake))
+    wait_for(job(stream_table(spark, data_dir, table), lake))
     return lake.warehouse

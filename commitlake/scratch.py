@@ -5,14 +5,40 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from commitlake.sources.files import Folder
+
+# The session setting in which ``temporary_scratch`` names its folder.
+_RUN_FOLDER = "spark.commitlake.runFolder"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER, None) or _shared_folder(spark)
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's intermediate results in a new subfolder, which is removed when the block ends.
+
+    DataFrames made inside the block may read that folder, so they must be used up in it. An inner block
+    shares the folder of the outer one.
+    """
+    if spark.conf.get(_RUN_FOLDER, None):
+        yield
+        return
+    with Folder(spark, _shared_folder(spark)).temporary_child() as folder:
+        spark.conf.set(_RUN_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

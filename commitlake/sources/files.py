@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -17,7 +19,7 @@ class Entry(NamedTuple):
 
 
 class Folder:
-    """A folder that need not exist yet. Nothing in it is ever overwritten or removed."""
+    """A folder that need not exist yet. Nothing that it holds is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -49,6 +51,16 @@ class Folder:
         if self.exists(target) or not self._system.rename(self._hadoop_path(self / source), destination):
             raise FileExistsError(f"Cannot move {self / source} to {self / target}")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder under a new name, and remove it when the block ends."""
+        child = self._hadoop_path(self / f"run-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
     def read_json(self, name: str) -> Any:
         """The value in a small JSON file."""
         stream = self._system.open(self._hadoop_path(self / name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from commitlake import schemas
 from commitlake.errors import NoSnapshot
 from commitlake.sources.files import Folder
-from commitlake.sources.tables import read_table, small_frame
+from commitlake.sources.tables import BYTES_PER_BATCH, read_table, small_frame
 
 # Prefixes of the snapshots that may be loaded, the preferred one first.
 CURRENT_PREFIX = "github-commits-multi/"
@@ -24,6 +24,7 @@ LEGACY_PREFIX = "github-commits/"
 
 # A folder is a snapshot only once it holds this file.
 _MARKER = "_LANDED"
+_COMMITS = f"kind={schemas.COMMITS}"
 # Parents are typed after reading: the JSON reader would lose the rest of a document over one odd entry.
 _STORED_DOCUMENT = f"""
     sha STRING, commit {schemas.COMMIT}, parents VARIANT, source_repository STRING, ingestion_timestamp STRING"""
@@ -96,10 +97,22 @@ class SnapshotFolder:
         return small_frame(self.spark, arrays + folders, schemas.TABLES["snapshot_objects"])
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        arrays = self._read_json([name for name in names if name.endswith(".json")], multi_line=True)
-        folders = [f"{name}/kind={schemas.COMMITS}" for name in names if not name.endswith(".json")]
-        documents = arrays.union(self._read_json(folders, multi_line=False))
-        return documents.select(F.monotonically_increasing_id().alias("record_id"), "*")
+        def documents(paths: list[str], multi_line: bool) -> DataFrame:
+            return _with_snapshot_name(self.spark.read.json(paths, _STORED_DOCUMENT, multiLine=multi_line))
+
+        arrays = [self._root / name for name in names if name.endswith(".json")]
+        folders = [self._root / f"{name}/{_COMMITS}" for name in names if not name.endswith(".json")]
+        both = documents(arrays, multi_line=True).union(documents(folders, multi_line=False))
+        return both.select(F.monotonically_increasing_id().alias("record_id"), "*")
+
+    def stream(self) -> DataFrame:
+        """The documents that ingestion runs have landed and will land, as a stream.
+
+        A run's files appear only when its write completes. A stream cannot number rows, so ``record_id`` is null.
+        """
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        landed = reader.json(self._root / f"{CURRENT_PREFIX}*/*/{_COMMITS}", _STORED_DOCUMENT)
+        return _with_snapshot_name(landed).selectExpr("bigint(NULL) AS record_id", "*")
 
     def land(self, lines: DataFrame, now: datetime) -> Landing:
         """Write an ingestion run's JSON lines, by ``kind``, into a new folder named after ``now``.
@@ -124,14 +137,15 @@ class SnapshotFolder:
         candidates = itertools.chain([wanted], (f"{wanted}_{attempt:03d}" for attempt in itertools.count(2)))
         return next(name for name in candidates if not self._root.exists(name))
 
-    def _read_json(self, paths: Sequence[str], multi_line: bool) -> DataFrame:
-        reader = self.spark.read.schema(_STORED_DOCUMENT).option("multiLine", multi_line)
-        name_in_path = "([^/]+/[^/]+/[^/]+)" + ("$" if multi_line else "/kind=[^/]+/[^/]+$")
-        return reader.json([self._root / path for path in paths]).select(
-            F.regexp_extract("_metadata.file_path", name_in_path, 1).alias("object_name"),
-            "sha",
-            "commit",
-            F.try_variant_get("parents", "$", schemas.PARENTS).alias("parents"),
-            "source_repository",
-            "ingestion_timestamp",
-        )
+
+def _with_snapshot_name(stored: DataFrame) -> DataFrame:
+    """Documents as read from JSON files, with typed parents and the ``object_name`` that their file's path holds."""
+    snapshot_path = F.regexp_replace("_metadata.file_path", f"/{_COMMITS}/[^/]+$", "")
+    return stored.select(
+        F.substring_index(snapshot_path, "/", -3).alias("object_name"),
+        "sha",
+        "commit",
+        F.try_variant_get("parents", "$", schemas.PARENTS).alias("parents"),
+        "source_repository",
+        "ingestion_timestamp",
+    )

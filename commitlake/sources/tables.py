@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from commitlake.schemas import TABLES
 
+# A stream works a backlog off in batches of about this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -20,13 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = 256 << 30
-) -> DataFrame:
-    """An input table as a stream of its files, present and future.
-
-    A backlog is worked off in batches of about ``bytes_per_batch``, so a stop loses little work.
-    """
+def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """An input table as a stream of its files, present and future."""
     # Written as a glob because a stream refuses a plain path that is a single file.
     pattern = table_path(data_dir, f"{{{table}}}")
     return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

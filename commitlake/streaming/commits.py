@@ -21,7 +21,7 @@ AUTHOR_METRICS = "live.author_metrics"
 PREDICTIONS = "live.merge_predictions"
 
 
-def load(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def load(documents: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Clean documents; append those that keep the record rules to the commits and the rest to the quarantine.
 
     The two are partitions of one sink, each published under its own name. So a document is read and cleaned
@@ -33,18 +33,18 @@ def load(documents: DataFrame, lake: Lake, follow: bool = False) -> list[Streami
     of_destination = f"FROM {{{CHECKED}}} WHERE destination ="
     lake.warehouse.create_view(COMMITS, f"SELECT * EXCEPT (violations, destination) {of_destination} 'commits'")
     lake.warehouse.create_view(QUARANTINE, f"SELECT * EXCEPT (destination) {of_destination} 'quarantine'")
-    return [query]
+    return query
 
 
-def announce(documents: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def announce(documents: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Append each commit once per repository, however often and however late snapshots repeat it."""
     sightings = documents.where("sha IS NOT NULL").selectExpr(
         "source_repository", "sha AS commit_sha", "record_id", "object_name"
     )
-    return [append_first_to(lake.warehouse, NEW_COMMITS, sightings, follow, key=["source_repository", "commit_sha"])]
+    return append_first_to(lake.warehouse, NEW_COMMITS, sightings, follow, key=["source_repository", "commit_sha"])
 
 
-def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Keep each repository's commits, merges and comments per UTC day current."""
     singles = stage_commits(commits, "source_repository", "num_parents").select(
         "source_repository",
@@ -55,10 +55,10 @@ def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -
         F.col("is_merge_commit").cast("int").alias("keyword_merges"),
         F.col("comment_count").alias("comments"),
     )
-    return [accumulate_in(lake.warehouse, DAILY_ACTIVITY, singles, follow, Aggregate(_add_days, _add_days, "month"))]
+    return accumulate_in(lake.warehouse, DAILY_ACTIVITY, singles, follow, Aggregate(_add_days, _add_days, "month"))
 
 
-def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets: int = 16) -> list[StreamingQuery]:
+def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets: int = 16) -> StreamingQuery:
     """Keep each email's activity measures current, in ``buckets`` partitions, a number that must not change.
 
     A row also keeps the sums behind its means and its set of active dates, which the calendar bounds.
@@ -80,15 +80,15 @@ def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets:
     )
     needed = ["author_email", "author_date", "commit_date", "is_merge_commit", "message_length", "comment_count"]
     staged = stage_commits(commits).where("author_email IS NOT NULL").select(*needed)
-    return [accumulate_in(lake.warehouse, AUTHOR_METRICS, staged, follow, aggregate)]
+    return accumulate_in(lake.warehouse, AUTHOR_METRICS, staged, follow, aggregate)
 
 
-def score(commits: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def score(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Append a prediction for each commit, from the model in service and the author statistics saved with it."""
     version = lake.models.in_service
     features = engineer_features(commits, lake.models.load_authors(version))
     scored = lake.models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
-    return [append_to(lake.warehouse, PREDICTIONS, prediction_columns(scored), follow)]
+    return append_to(lake.warehouse, PREDICTIONS, prediction_columns(scored), follow)
 
 
 def prediction_columns(scored: DataFrame) -> DataFrame:

@@ -15,21 +15,21 @@ ERRORS = "logs.errors"
 ERROR_RATES = "logs.error_rates"
 
 
-def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Append the platform's log entries to the log store, laid out by UTC day."""
     entries = logs.stored_entries(lines).withColumn(DAY, utc_date("ts"))
-    return [append_to(lake.warehouse, ENTRIES, entries, follow, partition_by=[DAY])]
+    return append_to(lake.warehouse, ENTRIES, entries, follow, partition_by=[DAY])
 
 
-def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Append each error once. Other entries are dropped first, so only errors' numbers are remembered."""
-    return [append_first_to(lake.warehouse, ERRORS, logs.errors(lines), follow, key=["entry_id"])]
+    return append_first_to(lake.warehouse, ERRORS, logs.errors(lines), follow, key=["entry_id"])
 
 
-def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> list[StreamingQuery]:
+def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Keep the entries, errors and error rate of each container and five-minute window current."""
     flagged = logs.stored_entries(lines).select("container_name", "ts", logs.looks_like_error().alias("is_error"))
-    return [accumulate_in(lake.warehouse, ERROR_RATES, flagged, follow, Aggregate(_count_errors, _add_counts, DAY))]
+    return accumulate_in(lake.warehouse, ERROR_RATES, flagged, follow, Aggregate(_count_errors, _add_counts, DAY))
 
 
 def _count_errors(flagged: DataFrame) -> DataFrame:

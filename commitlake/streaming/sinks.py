@@ -96,14 +96,12 @@ def accumulate_in(
     return _writer(warehouse, table, rows, follow).foreachBatch(merge).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a stream has ended, raising its error if it failed. An interrupt stops the stream."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _without_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -41,6 +41,10 @@ def test_stage_by_stage_to_an_accepted_warehouse(run, data_dir):
     assert "No model" in run("predict", status=1)
     run("train", "--trees", "3")
     run("predict")
+    # Three trees fitted on nine rows miss the targets. A year on, no row is recent, so nothing can fire.
+    assert "prediction_drift" in run("monitor", status=1)
+    run("monitor", now="2026-07-01")
+    assert "org/app" in run("report", "merge-rates")
     assert "challenger" in run("retrain", "--trees", "3")
     run("accept")
     run("accept", now="2025-07-03", status=1)
@@ -69,10 +73,20 @@ def test_repositories_are_fetched_and_the_warehouse_answers_sql(run, tmp_path):
     assert "From a recorded page" in run("--catalog-prefix", "shell_", "sql", "SELECT * FROM shell_raw.commits")
 
 
+def test_document_streams_follow_the_raw_store(run, data_dir):
+    count = ["--catalog-prefix", "landed_", "sql", "SELECT count(*) || ' rows' FROM landed_live.commits"]
+    for day, rows in (("2025-07-01", "12 rows"), ("2025-07-02", "24 rows")):
+        run("ingest", "--data-dir", data_dir, now=day)
+        run("stream", "load-commits")
+        assert rows in run(*count)
+    assert "needs --data-dir" in run("stream", "collect-logs", status=1)
+
+
 def test_collected_logs_can_be_searched(run, data_dir):
     run("stream", "collect-logs", "--data-dir", data_dir)
     found = run("logs", "--match", "container_name=.*pipeline", "--contains", "ERROR")
     assert "an ERROR" in found and "all fine" not in found
+    assert "between 1 and 5000" in run("logs", "--limit", "5001", status=1)
 
 
 def test_a_query_is_printed_or_written(spark, run, odd_dir, tmp_path):

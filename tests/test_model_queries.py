@@ -132,6 +132,39 @@ def test_grid_search_prefers_trees_to_stumps(spark, generated_dir):
     assert results[0].mean_f1 > 0.77 and results[-1].mean_f1 == 0
 
 
+def test_the_learning_curve_closes_the_gap_between_training_and_test(spark, generated_dir, stored):
+    curve = models.ml_learning_curve(spark, generated_dir).collect()
+    first, *_, last = curve
+    assert (last.train_size, last.test_size) == (len(stored) - fifth(len(stored)), fifth(len(stored)))
+    assert [100 * point.train_size / last.train_size for point in curve] == pytest.approx([5, 10, 25, 50, 100], abs=2)
+    assert last.test_accuracy > MIN_ACCURACY and first.train_f1 - first.test_f1 > last.train_f1 - last.test_f1 > 0
+
+
+def test_errors_by_style_cover_all_test_rows(spark, generated_dir, stored):
+    segments = models.ml_errors_by_commit_style(spark, generated_dir).collect()
+    assert {row.style for row in segments} == {"merge", "squash", "rebase", "direct"}
+    assert sum(row.commits for row in segments) == fifth(len(stored))
+    assert sum(row.error_rate * row.commits for row in segments) < (1 - MIN_ACCURACY) * fifth(len(stored))
+
+
+def test_confident_predictions_are_mostly_borne_out(spark, generated_dir, stored):
+    tenths = models.ml_calibration(spark, generated_dir).collect()
+    assert sum(row.commits for row in tenths) == fifth(len(stored))
+    assert tenths[0].merge_rate < 0.1 and tenths[-1].merge_rate > 0.8
+
+
+def test_daily_performance_covers_all_new_commits(spark, generated_dir, stored):
+    days = models.ml_daily_performance(spark, generated_dir).collect()
+    loads = Counter(row["loaded_at"].date() for row in stored if is_new(row))
+    assert {day.load_date: day.tn + day.fp + day.fn + day.tp for day in days} == loads
+    assert sum(day.tn + day.tp for day in days) / loads.total() > MIN_ACCURACY
+
+
+def test_a_model_fitted_on_older_commits_still_meets_its_targets(spark, generated_dir):
+    triggers = {row.trigger: row for row in models.ml_retraining_triggers(spark, generated_dir).collect()}
+    assert len(triggers) == 6 and triggers["accuracy"].observed > MIN_ACCURACY and not triggers["accuracy"].fired
+
+
 @pytest.mark.parametrize("rows", [0, 12], ids=["no rows", "one class"])
 @pytest.mark.parametrize(
     "query",
@@ -145,6 +178,11 @@ def test_grid_search_prefers_trees_to_stumps(spark, generated_dir):
         models.ml_retrain_and_promote,
         models.ml_explain_predictions,
         models.ml_grid_search,
+        models.ml_learning_curve,
+        models.ml_errors_by_commit_style,
+        models.ml_calibration,
+        models.ml_daily_performance,
+        models.ml_retraining_triggers,
         streams.stream_score_commits,
     ],
 )

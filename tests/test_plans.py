@@ -61,7 +61,7 @@ def test_a_log_line_is_read_and_parsed_once(spark, small_dir, plan_of, query):
 
 
 def test_a_search_of_the_log_store_prunes_days_and_pushes_its_label_down(spark, lake, small_dir, plan_of):
-    wait_for(*log_streams.collect(stream_table(spark, small_dir, "container_logs"), lake))
+    wait_for(log_streams.collect(stream_table(spark, small_dir, "container_logs"), lake))
     search = log_search.Search(equals={"stream": "stderr"})
     found = log_search.tail(lake.warehouse.read(log_streams.ENTRIES), search, NOW - timedelta(hours=1), NOW)
     plan = plan_of(found)

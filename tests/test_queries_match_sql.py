@@ -72,6 +72,7 @@ STATED = {
     features.feature_summary: features_sql.FEATURE_SUMMARY,
     features.feature_daily_stats: features_sql.DAILY_STATISTICS,
     features.feature_drift: features_sql.DRIFT,
+    features.feature_out_of_range: features_sql.OUT_OF_RANGE,
     features.feature_correlations: features_sql.CORRELATIONS,
     features.feature_selection_scores: features_sql.SELECTION_SCORES,
     models.ml_evaluate_keyword_rule: models_sql.KEYWORD_RULE_METRICS,
@@ -86,6 +87,7 @@ STATED = {
     logs.log_drop_report: logs_sql.DROP_REPORT,
     logs.log_multiline_records: logs_sql.MULTILINE_RECORDS,
     logs.log_stage_runs: logs_sql.STAGE_RUNS,
+    logs.log_stage_durations: logs_sql.STAGE_DURATIONS,
     logs.log_dashboard_panels: logs_sql.DASHBOARD_PANELS,
     logs.log_range_tail: logs_sql.RANGE_TAIL,
     logs.log_saved_searches: logs_sql.SAVED_SEARCHES,

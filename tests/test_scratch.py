@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from commitlake.scratch import materialize_counting, scratch_folder
+from commitlake.scratch import materialize, materialize_counting, scratch_folder, temporary_scratch
 
 
 def session_without_folder(master: str) -> Mock:
@@ -20,6 +20,19 @@ def test_rows_are_stored_in_the_shared_folder_and_counted(spark, size):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_temporary_scratch_takes_only_its_own_results_away(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(InterruptedError), temporary_scratch(spark):
+        with temporary_scratch(spark):
+            inner = materialize(spark.range(5))
+        assert inner.count() == 5
+        raise InterruptedError
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_only_a_single_machine_may_do_without_the_setting():
     assert Path(scratch_folder(session_without_folder("local[8]"), "step")).parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -36,7 +36,7 @@ def run_with_restart(spark, open_lake, odd_dir, tmp_path):
                 pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
             for note in (tmp_path / "lake").glob("warehouse/*/*/_checkpoint/commits/*1*"):
                 note.unlink()
-            wait_for(*job(stream_table(spark, str(inbox.parent), table, bytes_per_batch=1), open_lake()))
+            wait_for(job(stream_table(spark, str(inbox.parent), table, bytes_per_batch=1), open_lake()))
 
     return run
 
@@ -78,7 +78,7 @@ def test_an_announcement_comes_from_one_real_document(spark, odd_dir):
 
 
 def test_the_log_store_is_laid_out_by_day(spark, lake, odd_dir):
-    wait_for(*logs.collect(stream_table(spark, odd_dir, "container_logs"), lake))
+    wait_for(logs.collect(stream_table(spark, odd_dir, "container_logs"), lake))
     days = {Path(file).parent.name for file in lake.warehouse.read(logs.ENTRIES).inputFiles()}
     assert {"day=2025-06-23", "day=2025-06-30", "day=2037-01-01"} <= days
 

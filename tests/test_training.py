@@ -74,6 +74,14 @@ def test_a_clearly_better_challenger_is_promoted_and_can_be_rolled_back(spark, l
         models.roll_back()
 
 
+@pytest.mark.parametrize("habit_changed", [False, True])
+def test_monitoring_notices_when_the_model_in_service_goes_wrong(spark, lake, habit_changed):
+    table = features(spark, (datetime(2025, 5, 31), True), (datetime(2025, 6, 1), not habit_changed))
+    training.deploy(lake, table.where(~training.is_recent(NOW)), SMALL)
+    fired = set(column(training.monitor(lake, table, NOW).where("fired"), "trigger"))
+    assert fired >= {"accuracy", "weighted_f1", "feature_drift"} if habit_changed else not fired
+
+
 @pytest.mark.parametrize("page_size", [1, 3])
 def test_promotions_do_not_depend_on_the_page_size(spark, generated_dir, page_size):
     tables = [read_table(spark, generated_dir, table) for table in ("training_runs", "run_metrics")]
