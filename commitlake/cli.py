@@ -15,6 +15,7 @@ from commitlake.operators.log_search import DEFAULT_LIMIT
 from commitlake.plans.refresh import STAGES
 from commitlake.plans.reports import REPORTS
 from commitlake.plans.stage_log import log
+from commitlake.queries.catalog import QUERIES
 from commitlake.scratch import temporary_scratch
 from commitlake.session import build_session
 from commitlake.sources.commit_api import PAGE_URL
@@ -111,7 +112,9 @@ def build_parser() -> argparse.ArgumentParser:
     logs.add_argument("--hours", type=float, default=1, help="how far to look back (default: %(default)s)")
     logs.add_argument("--limit", type=int, default=DEFAULT_LIMIT)
     query = command(commands.query, output)
-    query.add_argument("name", choices=commands.QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     return parser
 

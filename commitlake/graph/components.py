@@ -1,4 +1,4 @@
-"""Author identities: emails that are connected through shared names belong to one person."""
+"""Connected components of a graph of any size, depth and degree."""
 
 import itertools
 
@@ -8,33 +8,6 @@ from pyspark.sql import functions as F
 from commitlake.operators.lookup import Lookup
 from commitlake.scratch import materialize, materialize_counting
 
-# Names that unrelated people share, in lower case.
-ANONYMOUS_NAMES = ("", "root", "unknown")
-
-
-def author_identities(commits: DataFrame) -> DataFrame:
-    """Each email with its identity: the smallest of its emails, how many they are and their commits."""
-    people = commits.selectExpr("lower(trim(author_email)) AS author_email", "lower(trim(author_name)) AS name")
-    aliases = materialize(people.where("author_email != ''").groupBy("author_email", "name").count())
-
-    # Tying the emails of a name to one of them takes as many links as emails, not as many as pairs.
-    named = aliases.where(~F.col("name").isin(*ANONYMOUS_NAMES))
-    hubs = named.groupBy("name").agg(F.min("author_email").alias("b"), F.count("*").alias("emails"))
-    links = Lookup(hubs, ["name"], load="emails").attach_to(named.withColumnRenamed("author_email", "a"), salt=["a"])
-
-    components = connected_components(links).withColumnRenamed("node", "author_email")
-    emails = aliases.groupBy("author_email").agg(F.sum("count").alias("commits"))
-    members = materialize(
-        emails.join(components, "author_email", "left").withColumn("component", F.coalesce("component", "author_email"))
-    )
-    identities = members.groupBy("component").agg(
-        F.min("author_email").alias("identity_email"),
-        F.count("*").alias("identity_emails"),
-        F.sum("commits").alias("identity_commits"),
-    )
-    described = Lookup(identities, ["component"], load="identity_emails").attach_to(members, salt=["author_email"])
-    return described.drop("commits", "component")
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge from ``a`` to ``b`` ties to another, with one node of its ``component``.

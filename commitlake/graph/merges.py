@@ -1,11 +1,26 @@
-"""The commit graph in the raw store: missing parents, lines of history and the size of merges."""
+r"""How many commits each merge brings into its line of history.
+
+Listing the ancestors of every merge would be quadratic. Instead the history is cut into lines along first parents.
+Whoever reaches a commit reaches all older ones on its line, so one depth per line describes a merge's reach:
+
+    depth     0   1   2   3   4   5
+    main      A - B - C - M - D - N
+                \       /       /
+    branch        x - y - z - w
+
+M reaches the branch up to depth 2, and the branch starts at depth 1, so M brings in two commits. N reaches it up to
+depth 4, but has M in its own first-parent history, so only depths 3 and 4 are new. A search goes on through the
+merges on each stretch that it gains, and stops wherever an older merge of its own history has been. The work thus
+grows with the number of lines that merges bring in, not with the number of commits that they reach.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.forest import BLOCK_SIZE, Forest
+from commitlake.graph.commit_graph import first_parent_links, numbered_commits, parent_edges
+from commitlake.graph.parent_walks import BLOCK_SIZE, ParentWalks
 from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_max
 from commitlake.scratch import materialize, materialize_counting
@@ -21,96 +36,28 @@ _BUCKET = 32
 _TOLD_EARLIER, _ASK, _TELL, _ASK_TRUNK = range(4)
 
 
-def missing_parents(documents: DataFrame) -> DataFrame:
-    """The SHAs that are named as a parent but held by no document, with the commits that name them.
-
-    Each document also names its own SHA, without a child. Aggregation then finds the held SHAs, where a join
-    would bring all children of one parent into one task.
-    """
-    named = documents.where("sha IS NOT NULL").selectExpr(
-        "sha", "posexplode(array(sha) || coalesce(parents.sha, array())) AS (position, parent_sha)"
-    )
-    links = named.where("parent_sha IS NOT NULL").selectExpr("parent_sha", "if(position = 0, NULL, sha) AS child")
-    shas = links.distinct().groupBy("parent_sha").agg(
-        F.count("child").alias("children"),
-        F.min("child").alias("first_child"),
-        F.bool_or(F.isnull("child")).alias("is_held"),
-    )
-    return shas.where("NOT is_held").drop("is_held")
-
-
-def history_depth(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Follow each commit's first parents within its repository to the oldest known ancestor.
-
-    ``complete`` says whether that ancestor truly has no parent. All results are null on an endless walk.
-    """
-    commits = _numbered_commits(documents, block_size)
-    first_parents = _parent_edges(commits.withColumn("parents", F.slice("parents", 1, 1)))
-    forest = Forest(_first_parent_links(commits, first_parents), block_size)
-    roots = commits.join(forest.root_nodes(), "node").selectExpr(
-        "node AS root", "commit_sha AS root_sha", "coalesce(array_size(parents) = 0, false) AS complete"
-    )
-    # One root may stand for a whole repository.
-    described = Lookup(roots, ["root"]).attach_to(forest.roots(), salt=["node"]).join(commits, "node")
-    return described.select("source_repository", "commit_sha", "root_sha", "depth", "complete")
-
-
 def merge_sizes(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each merge, the commits that its later parents reach and its first parent does not.
-
-    Listing all ancestors of every merge would be quadratic. Instead the history is cut into first-parent
-    lines. Whoever reaches a commit reaches all older ones on its line, so one depth per line describes a
-    merge's reach, and a search stops wherever an older merge in its own first-parent history has been.
-    """
-    commits = _numbered_commits(documents, block_size)
-    edges = materialize(_parent_edges(commits))
-    forest = Forest(_first_parent_links(commits, edges), block_size)
+    """For each merge, the number of commits that its later parents reach and its first parent does not."""
+    commits = numbered_commits(documents, block_size)
+    edges = materialize(parent_edges(commits))
+    walks = ParentWalks(first_parent_links(commits, edges), block_size)
     merges = commits.selectExpr("*", "bigint(array_size(parents)) AS num_parents").where("num_parents > 1")
     measured = F.lit(True)
-    if forest.has_cycles:
+    if walks.has_cycles:
         # Open each cycle at one commit, whose first parent then counts as a later one. Its descendants
         # reach what they did before; it brings in nothing itself, as its first parent leads back to it.
-        opened = materialize(forest.cycle_leaders().withColumn("opened", F.lit(True)))
+        opened = materialize(walks.cycle_leaders().withColumn("opened", F.lit(True)))
         edges = edges.join(opened, "node", "left").withColumn("is_first", F.expr("is_first AND opened IS NULL"))
-        forest = Forest(_first_parent_links(commits, edges), block_size)
+        walks = ParentWalks(first_parent_links(commits, edges), block_size)
         merges, measured = merges.join(opened, "node", "left"), F.isnull("opened")
 
-    places = materialize(forest.lines())
+    places = materialize(walks.lines())
     sizes = _commits_brought_in(materialize(_steps_between_lines(edges, places)))
     size = F.coalesce(F.when(measured, F.col("size")), F.lit(0)).alias("commits_brought_in")
     sized = merges.join(places, "node").join(sizes, _ORIGIN, "left")
     return sized.select("source_repository", "commit_sha", "num_parents", size)
 
 
-def _numbered_commits(documents: DataFrame, block_size: int) -> DataFrame:
-    """Each repository's commits with the parents from their last document, numbered as ``node``.
-
-    Relatives are delivered together, so numbering in the order of delivery keeps them close.
-    """
-    latest = (
-        documents.where("sha IS NOT NULL")
-        .groupBy("source_repository", F.col("sha").alias("commit_sha"))
-        .agg(F.max("record_id").alias("record_id"), F.max_by("parents.sha", "record_id").alias("parents"))
-    )
-    stretch = F.expr(f"record_id div {block_size}")
-    ordered = latest.repartition("source_repository", stretch).sortWithinPartitions("source_repository", "record_id")
-    return materialize(ordered.withColumn("node", F.monotonically_increasing_id()).drop("record_id"))
-
-
-def _parent_edges(commits: DataFrame) -> DataFrame:
-    """``node``, ``parent`` and ``is_first`` for each parent entry that names a commit of the same repository."""
-    # Null is a repository too, but would match nothing as a key.
-    repository = "coalesce('/' || source_repository, '') AS repository"
-    entries = commits.selectExpr("node", repository, "posexplode(parents) AS (position, commit_sha)")
-    parents = Lookup(commits.selectExpr("node AS parent", repository, "commit_sha"), ["repository", "commit_sha"])
-    found = parents.attach_to(entries, salt=["node"], how="inner")
-    return found.selectExpr("node", "parent", "position = 0 AS is_first")
-
-
-def _first_parent_links(commits: DataFrame, edges: DataFrame) -> DataFrame:
-    return commits.join(edges.where("is_first"), "node", "left").select("node", "parent")
-
-
 def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
     """The edges in terms of places, without those that merely continue a line."""
     targets = places.selectExpr("node AS parent", "line AS to_line", "depth AS to_depth")

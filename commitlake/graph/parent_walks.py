@@ -23,8 +23,8 @@ _HOPS = "node LONG, parent LONG, target LONG, steps LONG, arrived BOOLEAN"
 _UNDER_WAY = "count_if(NOT arrived)"
 
 
-class Forest:
-    """The graph of ``links``: one row per ``node``, a number from 0, with its ``parent`` or null.
+class ParentWalks:
+    """The walks up ``links``: one row per ``node``, a number from 0, with its ``parent`` or null.
 
     Internally, a hop leads from a node to a ``target`` that many ``steps`` up, and has ``arrived`` if the
     target is a root. An entry is a node that is the target of a hop from another block.
@@ -47,7 +47,7 @@ class Forest:
         return self._walks().select("node", "parent", "root", "depth")
 
     def lines(self) -> DataFrame:
-        """Cut a forest without cycles into lines: each node's ``depth`` and ``line``, its deepest descendant.
+        """Cut a graph without cycles into lines: each node's ``depth`` and ``line``, its deepest descendant.
 
         A line continues into the child with the longest way to go, so a main line stays in one piece.
         """

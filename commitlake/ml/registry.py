@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.errors import NoModel
 from commitlake.ml.classifier import MergeClassifier
 from commitlake.sources.files import Folder, Journal
+from commitlake.sources.tables import small_frame
 
 
 class ModelRegistry:
@@ -23,13 +24,23 @@ class ModelRegistry:
         promoted = self._state()["promoted"]
         return promoted[-1] if promoted else None
 
-    def save(self, model: MergeClassifier, authors: DataFrame) -> int:
+    def versions(self) -> DataFrame:
+        """Each saved version with its recorded run, its training rows, and whether it is in service."""
+        serving = self.in_service
+        rows = [
+            (number, saved["run_uuid"], saved["train_size"], number == serving)
+            for number, saved in enumerate(self._state()["versions"], start=1)
+        ]
+        return small_frame(self.spark, rows, "version INT, run_uuid STRING, train_size BIGINT, in_service BOOLEAN")
+
+    def save(self, model: MergeClassifier, authors: DataFrame, run_uuid: str | None = None) -> int:
         """Store a model with the author statistics of its time as a new version, not yet in service."""
         folder = uuid.uuid4().hex
         model.save(self.spark, self._root / folder)
         authors.write.parquet(self._root / f"{folder}/authors")
         state = self._state()
-        self._journal.record({**state, "versions": [*state["versions"], folder]})
+        saved = {"folder": folder, "run_uuid": run_uuid, "train_size": model.train_size}
+        self._journal.record({**state, "versions": [*state["versions"], saved]})
         return len(state["versions"]) + 1
 
     def promote(self, version: int) -> None:
@@ -60,7 +71,7 @@ class ModelRegistry:
     def _folder(self, version: int | None) -> str:
         if version is None and (version := self.in_service) is None:
             raise NoModel(f"No model is in service under {self._root.path}")
-        folders = self._state()["versions"]
-        if not 1 <= version <= len(folders):
+        saved = self._state()["versions"]
+        if not 1 <= version <= len(saved):
             raise NoModel(f"No model version {version} under {self._root.path}")
-        return self._root / folders[version - 1]
+        return self._root / saved[version - 1]["folder"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.functions.strict_json import array_objects, with_complete_json
 from commitlake.functions.times import utc_iso_text
 from commitlake.operators.lookup import Lookup
-from commitlake.schemas import COMMITS, FAILURES
+from commitlake.schemas import COMMITS, DOCUMENT, FAILURES
 from commitlake.scratch import materialize
 
 
@@ -29,8 +29,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def landing_lines(parsed_pages: DataFrame) -> DataFrame:
     """One ``line`` of JSON per delivered commit or failed request, told apart by ``kind``.
 
-    A commit keeps all of its fields and gains where and when it was fetched. Both kinds are in one result
-    so that a single pass over the pages can store them.
+    A commit keeps all of its fields and gains where and when it was fetched; ``document`` has the declared ones,
+    typed. Both kinds are in one result so that a single pass over the pages can store them.
     """
     provenance = F.struct(
         F.col("repository").alias("source_repository"),
@@ -42,8 +42,10 @@ def landing_lines(parsed_pages: DataFrame) -> DataFrame:
         F.to_json(provenance).alias("provenance"),
     )
     both = "left(object, length(object) - 1) || ',' || substring(provenance, 2)"
-    return labelled.select("kind", "provenance", F.explode("objects").alias("object")).selectExpr(
-        "kind", f"if(object = '{{}}', provenance, {both}) AS line"
+    return labelled.select("kind", "provenance", F.explode("objects").alias("object")).select(
+        "kind",
+        F.expr(f"if(object = '{{}}', provenance, {both}) AS line"),
+        F.from_json("object", DOCUMENT).alias("document"),
     )
 
 

@@ -10,7 +10,6 @@ from commitlake.errors import NoCommits, NoSnapshot
 from commitlake.lake import RAW
 from commitlake.operators.cleaning import clean_documents, with_load_metadata
 from commitlake.operators.pages import landing_lines, parse_pages
-from commitlake.operators.profiles import merge_distribution
 from commitlake.operators.snapshots import merge_history, snapshot_order
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.raw_store import (
@@ -41,7 +40,7 @@ def ingest(store: SnapshotFolder, pages: DataFrame, now: datetime) -> Landing:
             log.warning("Skipped request %s for %s (status %s): %s", *failure)
     if not landing.commits:
         raise NoCommits(landing.failures)
-    log.info("Landed %d commits as %s", landing.commits, landing.name)
+    log.info("Landed %d commits, %d of them merges, as %s", landing.commits, landing.merges, landing.name)
     return landing
 
 
@@ -52,10 +51,9 @@ def load_snapshot(store: SnapshotStore, warehouse: Warehouse, now: datetime, nam
         name = latest_snapshot(store)
     elif store.listing().where(F.col("object_name") == name).isEmpty():
         raise NoSnapshot(f"The raw store has no complete snapshot {name}")
-    loaded = warehouse.replace(RAW, with_load_metadata(clean_documents(store.read([name])), now))
-    counts = merge_distribution(loaded).first()
-    log.info("Loaded %d commits from %s, %d of them merges", counts.total_commits, name, counts.merge_commits)
-    return counts.total_commits
+    loaded = warehouse.replace(RAW, with_load_metadata(clean_documents(store.read([name])), now)).count()
+    log.info("Loaded %d commits from %s", loaded, name)
+    return loaded
 
 
 @stage("Snapshot Backfill")

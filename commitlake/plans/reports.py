@@ -5,9 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from commitlake.graph import ancestry, identities, merges
 from commitlake.lake import FEATURE_TABLE, RAW, STAGING, Lake
 from commitlake.ml import monitoring, tracking
-from commitlake.operators import ancestry, audits, feature_reports, gate, identities, marts, profiles, runs, snapshots
+from commitlake.operators import audits, feature_reports, gate, marts, profiles, runs, snapshots
 from commitlake.operators.features import LABEL, feature_matrix
 from commitlake.operators.log_search import frequent_shapes, run_searches
 from commitlake.operators.staging import stage_commits
@@ -22,6 +23,7 @@ class Inputs:
     def __init__(self, lake: Lake, now: datetime):
         self._store = lake.raw_store
         self.table = lake.warehouse.read
+        self.models = lake.models
         self.now = now
 
     def listing(self) -> DataFrame:
@@ -48,7 +50,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "snapshot-quality": lambda on: gate.snapshot_reports(on.listing(), on.documents()),
     "missing-parents": lambda on: ancestry.missing_parents(on.documents()),
     "history-depth": lambda on: ancestry.history_depth(on.documents()),
-    "merge-sizes": lambda on: ancestry.merge_sizes(on.documents()),
+    "merge-sizes": lambda on: merges.merge_sizes(on.documents()),
     # The raw table
     "merge-distribution": lambda on: profiles.merge_distribution(on.table(RAW)),
     "merge-rates": lambda on: profiles.merge_rates(on.table(RAW)),
@@ -74,6 +76,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "daily-performance": lambda on: monitoring.daily_performance(on.table(PREDICTIONS)),
     "calibration": lambda on: monitoring.calibration(on.table(PREDICTIONS)),
     # Training runs
+    "model-versions": lambda on: on.models.versions(),
     "recent-runs": lambda on: runs.recent_runs(*on.tracked("training_runs")),
     "training-trend": lambda on: runs.daily_trend(*on.tracked("training_runs", "run_metrics")),
     "run-comparison": lambda on: runs.compare_runs(

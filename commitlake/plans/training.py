@@ -83,7 +83,7 @@ def train(
             "test_recall": test.weighted_recall,
             "test_f1": test.weighted_f1,
         }
-        version = lake.models.save(model, author_statistics(features))
+        version = lake.models.save(model, author_statistics(features), run.run_uuid)
         lake.models.promote(version)
 
     results = [*run.metrics.items(), *((f"importance of {name}", share) for name, share in model.importances())]

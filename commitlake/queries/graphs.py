@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import ancestry, identities
+from commitlake.graph import ancestry, identities, merges
 from commitlake.queries.inputs import commits
 from commitlake.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def commit_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_commit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the commits that each true merge brings into its line of history."""
-    return ancestry.merge_sizes(read_table(spark, data_dir, "commit_docs"))
+    return merges.merge_sizes(read_table(spark, data_dir, "commit_docs"))
 
 
 def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:

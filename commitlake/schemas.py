@@ -4,6 +4,8 @@ _PERSON = "STRUCT<name: STRING, email: STRING, date: STRING>"
 
 COMMIT = f"STRUCT<author: {_PERSON}, committer: {_PERSON}, message: STRING, comment_count: BIGINT>"
 PARENTS = "ARRAY<STRUCT<sha: STRING>>"
+# The fields of a commit document that the jobs use. The API sends more, and those are landed too.
+DOCUMENT = f"sha STRING, commit {COMMIT}, parents {PARENTS}"
 
 # The two kinds of JSON line that an ingestion run lands, and the fields of a failed request.
 COMMITS, FAILURES = "commits", "failures"
@@ -13,8 +15,7 @@ TABLES = {
     "commit_pages": "request_id BIGINT, repository STRING, fetched_at TIMESTAMP, status_code INT, body STRING",
     "snapshot_objects": "object_name STRING, last_modified TIMESTAMP",
     "commit_docs": f"""
-        record_id BIGINT, object_name STRING, sha STRING, commit {COMMIT}, parents {PARENTS},
-        source_repository STRING, ingestion_timestamp STRING""",
+        record_id BIGINT, object_name STRING, {DOCUMENT}, source_repository STRING, ingestion_timestamp STRING""",
     "commit_rows": """
         commit_sha STRING, author_name STRING, author_email STRING, author_date TIMESTAMP,
         committer_name STRING, committer_email STRING, committer_date TIMESTAMP, commit_message STRING,

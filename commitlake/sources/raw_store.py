@@ -32,10 +32,11 @@ _STORED_DOCUMENT = f"""
 
 @dataclass(frozen=True)
 class Landing:
-    """What one ingestion run wrote: the snapshot's name, its commits, and the requests that failed."""
+    """What one ingestion run wrote: the snapshot's name, its commits and true merges, and the failed requests."""
 
     name: str
     commits: int
+    merges: int
     failures: int
 
 
@@ -122,7 +123,8 @@ class SnapshotFolder:
         seen = Observation()
         name = self._free_name(CURRENT_PREFIX + now.astimezone(UTC).strftime("%Y-%m-%d/%H-%M-%S"))
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in (schemas.COMMITS, schemas.FAILURES)]
-        lines.observe(seen, *counts).write.partitionBy("kind").text(self._root / name)
+        merges = F.expr("count_if(array_size(document.parents) > 1) AS merges")
+        lines.observe(seen, *counts, merges).select("kind", "line").write.partitionBy("kind").text(self._root / name)
         landing = Landing(name, **seen.get)
         if landing.commits:
             self._root.create_json(f"{name}/{_MARKER}", asdict(landing))

@@ -39,7 +39,8 @@ def append_to(
     """Append each row once. Readers see only the files of batches that were committed."""
     location = warehouse.path(table, "stream")
     query = _writer(warehouse, table, rows, follow).partitionBy(*partition_by).format("parquet").start(location)
-    if not warehouse.exists(table):
+    # A restore points the table at a copy. The stream's own folder has all rows of that copy, and the later ones.
+    if not warehouse.exists(table) or warehouse.describe(table).location != location:
         warehouse.link(table, location, rows.schema)
     return query
 
@@ -79,8 +80,11 @@ def accumulate_in(
         warehouse.replace_partitions(table, packed, aggregate.partition_by, progress={"batch_id": batch_id})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.progress(table).get("batch_id", -1):
+        due = warehouse.progress(table).get("batch_id", -1) + 1
+        if batch_id < due:
             return
+        if batch_id > due:
+            raise LakeError(f"{table} lacks batches {due} to {batch_id - 1}, as after a restore; its counts are short")
         if not warehouse.exists(table):
             store(aggregate.summarize(batch), batch_id)
             return

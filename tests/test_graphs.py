@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from commitlake.operators import ancestry, identities
+from commitlake.graph import ancestry, identities, merges
+from commitlake.graph.parent_walks import BLOCK_SIZE
 from tests.support import commit_row, frame, records
 
 Graph = dict[str, list[str | None] | None]
@@ -93,13 +94,13 @@ def by_commit(rows) -> dict:
     return {tuple(row.values())[:2]: tuple(row.values())[2:] for row in records(rows)}
 
 
-@pytest.mark.parametrize("block_size", [16, ancestry.BLOCK_SIZE])
+@pytest.mark.parametrize("block_size", [16, BLOCK_SIZE])
 def test_depths_equal_a_walk_along_first_parents(spark, block_size):
     expected = {(repository, name): walk(graph, name) for repository, graph in GRAPHS.items() for name in graph}
     assert by_commit(ancestry.history_depth(documents(spark), block_size)) == expected
 
 
-@pytest.mark.parametrize("block_size", [16, ancestry.BLOCK_SIZE])
+@pytest.mark.parametrize("block_size", [16, BLOCK_SIZE])
 def test_merge_sizes_equal_the_difference_of_ancestor_sets(spark, block_size):
     expected = {
         (repository, name): (len(parents), len(reach(graph, parents[1:]) - reach(graph, parents[:1])))
@@ -107,7 +108,7 @@ def test_merge_sizes_equal_the_difference_of_ancestor_sets(spark, block_size):
         for name, parents in graph.items()
         if len(parents or []) > 1
     }
-    assert by_commit(ancestry.merge_sizes(documents(spark), block_size)) == expected
+    assert by_commit(merges.merge_sizes(documents(spark), block_size)) == expected
 
 
 def test_identities_follow_long_chains_and_crowded_names(spark):

@@ -14,8 +14,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from commitlake.graph import ancestry, merges
 from commitlake.ml.classifier import TrainingSet
-from commitlake.operators import ancestry
 from commitlake.queries import activity, features, graphs, ingestion, logs, models, quality, runs, streams, warehouse
 from commitlake.scratch import materialize
 from commitlake.session import build_session
@@ -33,7 +33,7 @@ def history_depth(spark, data_dir):
 
 
 def merge_sizes(spark, data_dir):
-    return ancestry.merge_sizes(read_table(spark, data_dir, "commit_docs"), BLOCK_SIZE)
+    return merges.merge_sizes(read_table(spark, data_dir, "commit_docs"), BLOCK_SIZE)
 
 
 def training_rows(spark, data_dir):
@@ -129,9 +129,9 @@ def test_a_long_line_and_a_crowded_parent_have_one_root(result_of):
     depths, sizes = result_of(history_depth).to_pydict(), result_of(merge_sizes).to_pydict()
     # Every tenth commit of the line is a merge, whose first parent skips two commits.
     line = hot_tables.ROWS // 3
-    merges = line // 10 - 1
-    assert len(set(depths["root_sha"])) == 1 and max(depths["depth"]) == line - 1 - 2 * merges
-    assert sorted(sizes["commits_brought_in"]) == [0] + [2] * merges
+    skipping = line // 10 - 1
+    assert len(set(depths["root_sha"])) == 1 and max(depths["depth"]) == line - 1 - 2 * skipping
+    assert sorted(sizes["commits_brought_in"]) == [0] + [2] * skipping
 
 
 def test_a_crowded_name_is_one_identity(result_of):

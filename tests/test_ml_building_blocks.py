@@ -167,3 +167,10 @@ def test_a_repository_is_never_predicted_from_its_own_rows(spark):
     results = {row.source_repository: row for row in validated.collect()}
     assert len(results) == 7 and {row.fold for row in results.values()} == {1, 2, 3, 4, 5}
     assert (results[None].fn, results[None].accuracy) == (20, 0)
+
+
+def test_a_grid_fitted_in_batches_of_trees_scores_every_setting(matrix, monkeypatch):
+    monkeypatch.setattr(tuning, "_TREE_ROWS_PER_FIT", 1)
+    monkeypatch.setattr(tuning, "_MIN_TREES_PER_FIT", 8)
+    results = tuning.grid_search(matrix, tuning.Grid((1, 20), (4,), (2,), ("balanced",))).collect()
+    assert [(row.n_estimators, row.folds) for row in results] == [(20, 5), (1, 5)] and results[0].mean_f1 > 0.85

@@ -4,16 +4,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from commitlake.errors import LakeError
 from commitlake.ml.classifier import ForestSettings
 from commitlake.operators.features import author_statistics, engineer_features, feature_matrix
-from commitlake.plans import training
+from commitlake.plans import maintenance, training
 from commitlake.queries import streams, streams_sql
 from commitlake.sources.tables import read_table, stream_table
 from commitlake.streaming import commits, logs
 from commitlake.streaming.sinks import wait_for
-from tests.support import NOW, assert_same_rows, run_sql
+from tests.support import NOW, arrow_table, assert_same_rows, column, log_line, run_sql
 
 ANNOUNCED = "SELECT DISTINCT source_repository, sha AS commit_sha FROM commit_docs WHERE sha NOTNULL"
 ROUTED = {
@@ -87,3 +88,33 @@ def test_a_stream_refuses_a_table_whose_read_positions_are_gone(spark, lake, odd
     lake.warehouse.replace(logs.ERRORS, spark.range(1))
     with pytest.raises(LakeError, match="read positions"):
         logs.tail_errors(stream_table(spark, odd_dir, "container_logs"), lake)
+
+
+@pytest.fixture
+def run_after_restore(spark, lake, tmp_path):
+    """Runs a stream on lines 1 and 2, restores a backup taken between them, and runs it on line 3."""
+    inbox = tmp_path / "container_logs.parquet"
+    inbox.mkdir()
+
+    def deliver(job, number: int) -> None:
+        pq.write_table(arrow_table("container_logs", [log_line(number, "text")]), inbox / f"{number}.parquet")
+        wait_for(job(stream_table(spark, str(tmp_path), "container_logs"), lake))
+
+    def run(job) -> None:
+        deliver(job, 1)
+        name = maintenance.backup(lake.warehouse, lake.backups, NOW)
+        deliver(job, 2)
+        maintenance.restore(lake.warehouse, lake.backups, name)
+        deliver(job, 3)
+
+    return run
+
+
+def test_an_appending_stream_is_whole_again_after_a_restore(run_after_restore, lake):
+    run_after_restore(logs.collect)
+    assert sorted(column(lake.warehouse.read(logs.ENTRIES), "entry_id")) == [1, 2, 3]
+
+
+def test_an_aggregate_does_not_count_on_from_an_outdated_restore(run_after_restore):
+    with pytest.raises(StreamingQueryException, match="lacks batches 1 to 1"):
+        run_after_restore(logs.track_error_rates)

@@ -47,7 +47,7 @@ def test_runs_are_recorded_under_one_experiment_also_when_they_fail(spark, lake,
         ("FAILED", 1, "15", None),
         ("FINISHED", 1, "15", 1.0),
     ]
-    assert lake.models.in_service == trained.version
+    assert lake.models.versions().collect() == [(trained.version, trained.run.run_uuid, 48, True)]
 
 
 def test_training_is_skipped_without_a_label_or_a_second_class(spark, lake):
