@@ -46,12 +46,17 @@ def array_objects(text: Column, elements: Column) -> Column:
     An element of any other type becomes ``{}``. Parsing drops the quotes of a string element, so the types
     are looked up in the rare texts in which some string starts with a brace.
     """
-    doubtful = text.contains('"{') | text.contains(r'"\u007')
+    doubtful = text.contains('"{') | text.contains(r"\u007")
     typed = F.when(doubtful, F.try_variant_get(F.try_parse_json(text), "$", "ARRAY<VARIANT>"))
 
     def as_object(element: Column, variant: Column) -> Column:
         is_object = element.startswith("{") & ~F.schema_of_variant(variant).eqNullSafe("STRING")
-        one_line = F.replace(F.replace(element, F.lit("\n")), F.lit("\r"))
-        return F.when(is_object, one_line).otherwise("{}")
+        return F.when(is_object, _on_one_line(element)).otherwise("{}")
 
     return F.zip_with(elements, F.coalesce(typed, F.array().cast("ARRAY<VARIANT>")), as_object)
+
+
+def _on_one_line(value: Column) -> Column:
+    """JSON without its line breaks, which can only stand between tokens. Searching is far cheaper than replacing."""
+    joined = F.replace(F.replace(value, F.lit("\n")), F.lit("\r"))
+    return F.when(value.contains("\n") | value.contains("\r"), joined).otherwise(value)

@@ -135,7 +135,7 @@ def _beyond_known(candidates: DataFrame, earlier: DataFrame, lineages: Lookup) -
     events = placed.unionByName(told, allowMissingColumns=True)
     tells = F.col("turn").isin(_TOLD_EARLIER, _TELL)
     reach = {"reach": F.when(tells, F.col("to_depth"))}
-    answered = running_max(events, reach, ["trunk", "to_line"], ["at", "turn", *_ORIGIN])
+    answered = running_max(events, reach, ["trunk", "to_line"], ["at", "turn"])
     own_history = "if(trunk = to_line, coalesce(left_at, depth - 1), NULL)"
     known = F.expr(f"max(greatest(reach, {own_history}, to_start - 1)) AS known")
     return answered.where(~tells).groupBy(*_STEP).agg(known).where("to_depth > known")

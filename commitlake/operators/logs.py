@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import flag, once
+from commitlake.functions.columns import once
 from commitlake.functions.strict_json import string_member, with_complete_json
 from commitlake.functions.times import parse_rfc3339, seconds_between, utc_date
 from commitlake.operators.lookup import Lookup
-from commitlake.operators.skew import running_sum
+from commitlake.operators.skew import running_max
 
 # A container belongs to the platform if its name holds one of these words.
 PLATFORM_WORDS = (
@@ -107,7 +107,7 @@ def multiline_records(lines: DataFrame) -> DataFrame:
     records = (
         _in_sections(relevant, opens=is_head)
         .groupBy("container_id", "section")
-        .agg(F.expr("sort_array(collect_list(struct(arrived_at, entry_id, line))) AS lines"))
+        .agg(F.expr("sort_array(collect_set(struct(arrived_at, entry_id, line))) AS lines"))
     )
     head = F.col("lines")[0]
     return records.select(
@@ -134,6 +134,7 @@ def stage_runs(lines: DataFrame) -> DataFrame:
         .withColumn("event", once(event))
         .where("event IS NOT NULL")
         .select("entry_id", "container_id", "arrived_at", "event", stage)
+        .distinct()
     )
     runs = (
         _in_sections(events, opens=F.col("event") == "started")
@@ -195,9 +196,10 @@ def _after_head(text: Column | str) -> Column:
 
 
 def _in_sections(lines: DataFrame, opens: Column) -> DataFrame:
-    """Each line once, with the number of its ``section``: how many of its container's lines so far ``open`` one.
+    """Add ``section``: the arrival and number of the container's latest line so far that ``opens`` one.
 
     Lines before a container's first section are left out.
     """
-    numbered = running_sum(lines.distinct(), {"section": flag(opens)}, ["container_id"], ["arrived_at", "entry_id"])
-    return numbered.where("section > 0")
+    order = ["arrived_at", "entry_id"]
+    sections = {"section": F.when(opens, F.struct(*order))}
+    return running_max(lines, sections, ["container_id"], order).where("section IS NOT NULL")

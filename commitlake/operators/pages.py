@@ -41,7 +41,8 @@ def landing_lines(parsed_pages: DataFrame) -> DataFrame:
         F.expr("coalesce(documents, array(to_json(struct(request_id, status_code, reason)))) AS objects"),
         F.to_json(provenance).alias("provenance"),
     )
-    both = "left(object, length(object) - 1) || ',' || substring(provenance, 2)"
+    # The closing brace is cut off as a byte, which saves counting the document's characters twice.
+    both = "string(substring(binary(object), 1, octet_length(object) - 1)) || ',' || substring(provenance, 2)"
     return labelled.select("kind", "provenance", F.explode("objects").alias("object")).select(
         "kind",
         F.expr(f"if(object = '{{}}', provenance, {both}) AS line"),

@@ -40,7 +40,7 @@ def running_max(
 
     A plain window would scan each group in one task. Here the sorted rows are cut into blocks of about equal
     size, wherever the groups end. Each block is scanned alone and then told what came before it. Rows that tie
-    in ``order`` share a block, so ``order`` should tell most rows apart.
+    in ``order`` follow one another in no particular order.
     """
     return _running(rows, values, by, order, include_current, F.max, F.greatest)
 
@@ -94,6 +94,16 @@ def across_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores)
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with a ``_block`` that rises with ``order``, and the number of the last block.
+
+    The input partition breaks ties, so that even copies of a row can fill several blocks. Spark draws the
+    bounds anew each time, so the blocks are stored.
+    """
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    return materialize_counting(ranges.withColumn("_block", F.spark_partition_id()), "max(_block)")
+
+
 def _running(
     rows: DataFrame,
     values: dict[str, Column],
@@ -103,10 +113,7 @@ def _running(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # The bounds of the ranges come from a sample, so the blocks are stored before they are read twice.
-    ranges = rows.withColumns(values).repartitionByRange(*by, *order)
-    blocked, last_block = materialize_counting(ranges.withColumn("_block", F.spark_partition_id()), "max(_block)")
-
+    blocked, last_block = _in_blocks(rows.withColumns(values), [*by, *order])
     end = Window.currentRow if include_current else -1
     in_block = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     scanned = blocked.withColumns({name: aggregate(name).over(in_block) for name in values})
