@@ -77,7 +77,7 @@ def repeated_shas(commits: DataFrame) -> DataFrame:
     # Few SHAs repeat, so they are found first and only their rows are examined.
     counts = commits.where("commit_sha IS NOT NULL").groupBy("commit_sha").count().where("count > 1")
     rows = commits.select("commit_sha", "source_repository", "loaded_at")
-    suspects = Lookup(counts, ["commit_sha"], load="count").attach_to(rows, salt=["source_repository", "loaded_at"])
+    suspects = Lookup(counts, ["commit_sha"], load="count").attach_to(rows)
     return (
         suspects.where("count > 1 OR commit_sha IS NULL")
         .groupBy("commit_sha")

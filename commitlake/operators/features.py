@@ -69,7 +69,8 @@ def engineer_features(commits: DataFrame, authors: DataFrame | None = None) -> D
 
     if authors is None:
         authors = author_statistics(commits)
-    salt = ["author_date"] if "author_date" in commits.columns else []
+    # The features read these columns anyway, so salting by them keeps no other column from being pruned.
+    salt = [column for column in ("author_email", "author_date") if column in commits.columns]
     return Lookup(authors, ["author_email"], load="author_rows").attach_to(features, salt).drop("author_rows")
 
 

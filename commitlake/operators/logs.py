@@ -103,7 +103,7 @@ def multiline_records(lines: DataFrame) -> DataFrame:
     # Most containers never write a head, and their lines need not be put in order.
     containers = delivered.groupBy("container_id").agg(F.count("*").alias("size"), F.bool_or(is_head).alias("headed"))
     headed = Lookup(containers.where("headed"), ["container_id"], load="size")
-    relevant = headed.attach_to(delivered, salt=["entry_id"]).where("headed").select(*delivered.columns)
+    relevant = headed.attach_to(delivered, how="inner").select(*delivered.columns)
     records = (
         _in_sections(relevant, opens=is_head)
         .groupBy("container_id", "section")

@@ -41,8 +41,7 @@ class Lookup:
     def attach_to(self, rows: DataFrame, salt: Sequence[str] = (), how: str = "left") -> DataFrame:
         """Join the lookup to ``rows``, whose columns come first. ``how`` is "left" or "inner".
 
-        A row's slice follows from its ``salt`` columns and its input partition. So even exact copies stay as far
-        apart as they were, and a task that is run again deals the same way.
+        ``salt`` may name columns that tell most rows of a key apart, which saves a sort when they are dealt.
         """
         columns = [*rows.columns, *(column for column in self.rows.columns if column not in self._keys)]
         if not self._needs_shuffle:
@@ -56,9 +55,7 @@ class Lookup:
 
         # A null key matches nothing, but its rows have to be spread too.
         is_null = " OR ".join(f"`{key}` IS NULL" for key in self._keys)
-        available = F.expr(f"if({is_null}, {MAX_SLICES}, _slices)")
-        turn = F.hash(*self._keys, *salt).cast("long") + F.spark_partition_id()
-        dealt = with_slices(rows).withColumn("_slice", F.pmod(turn, available).cast("int"))
+        dealt = _deal(with_slices(rows).withColumn("_slices", F.expr(f"if({is_null}, {MAX_SLICES}, _slices)")), salt)
         repeated = with_slices(self.rows).withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))"))
         # Without the hint, Spark could still broadcast the lookup, judging by the size of its compressed files.
         return dealt.join(repeated.hint("merge"), [*self._keys, "_slice"], how).select(*columns)
@@ -75,6 +72,21 @@ class Lookup:
         return materialize(sliced.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
 
 
+def _deal(rows: DataFrame, salt: Sequence[str]) -> DataFrame:
+    """Give each row one of its ``_slices`` as ``_slice``, in a way that a task repeats when it is run again.
+
+    Exact copies differ only in their position. A task may get its rows in another order the next time, so they
+    are sorted before positions are taken. With a ``salt``, copies stay only as far apart as they were read.
+    """
+    if salt:
+        turn = F.hash(*salt, F.spark_partition_id())
+    else:
+        digest = F.when(F.col("_slices") > 1, F.xxhash64(*rows.columns))
+        rows = rows.withColumn("_digest", digest).sortWithinPartitions("_digest")
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return rows.withColumn("_slice", F.pmod(turn, F.col("_slices")).cast("int"))
+
+
 def _row_bytes(rows: DataFrame) -> str:
     """SQL for the size in memory of a row of flat values."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]

@@ -70,7 +70,7 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     # An email has far fewer names than mart rows, so this window is small beside the join.
     names = "OVER (PARTITION BY author_email)"
     authors = Lookup(measures, EMAIL_ALONE, load=f"sum(author_total_commits) {names}", repeats=f"count(*) {names}")
-    return with_engagement(authors.attach_to(staged, salt=["commit_sha"]))
+    return with_engagement(authors.attach_to(staged))
 
 
 def multiplied_emails(staged: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def snapshot_changes(listing: DataFrame, documents: DataFrame) -> DataFrame:
     )
     commits = (
         Lookup(sides, ["object_name"])
-        .attach_to(seen, salt=["sha"], how="inner")
+        .attach_to(seen, how="inner")
         .groupBy("compared", "sha")
         .agg(
             F.expr("max(comments) FILTER (WHERE is_current) AS now"),

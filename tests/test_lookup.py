@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.operators import lookup
 from commitlake.operators.lookup import Lookup
+from commitlake.scratch import materialize
 from tests.support import assert_same_rows, column, session_settings
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -21,9 +22,9 @@ def test_a_lookup_equals_a_join_whatever_the_loads_say(spark, skewed_rows, load,
     found = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found")
     with session_settings(spark, {LIMIT: limit}):
         measured = Lookup(found, ["key"], load)
-    for how in ("left", "inner"):
+    for salt, how in ((["id"], "left"), (["id"], "inner"), ([], "left")):
         expected = skewed_rows.join(found, "key", how).select(*skewed_rows.columns, "found")
-        assert_same_rows(measured.attach_to(skewed_rows, ["id"], how), expected)
+        assert_same_rows(measured.attach_to(skewed_rows, salt, how), expected)
 
 
 @pytest.mark.parametrize("load", [None, "count"], ids=["counted", "told"])
@@ -35,6 +36,16 @@ def test_a_large_lookup_shares_a_hot_key_among_tasks(spark, skewed_rows, salt, l
         assert max(column(per_task, "count")) <= 1_500 / 2
 
 
+def test_rows_go_to_the_same_tasks_in_whatever_order_they_arrive(spark, skewed_rows):
+    def placement(order):
+        arriving = materialize(skewed_rows.coalesce(1).sortWithinPartitions(order).drop("id"))
+        joined = Lookup(skewed_rows.groupBy("key").count(), ["key"], "count").attach_to(arriving)
+        return joined.withColumn("task", F.spark_partition_id()).toArrow()
+
+    with session_settings(spark, {LIMIT: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(placement(F.asc("id")), placement(F.desc("id")))
+
+
 @pytest.mark.parametrize(
     ("text_length", "repeats", "is_shuffled"),
     [(1, "1", False), (5_000, "1", True), (1, "100", True)],
