@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,3 +19,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         # Wrapped anew for each item, so that no two threads share one set of local properties.
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of different jobs that run side by side, in order."""
+    return side_by_side(spark, lambda job: job(), jobs)

@@ -8,13 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from commitlake.concurrency import side_by_side
+from commitlake.concurrency import side_by_side, together
 from commitlake.functions.times import wall_clock
 from commitlake.lake import Lake
 from commitlake.ml.classifier import ForestSettings, MergeClassifier, TrainingSet
 from commitlake.ml.evaluation import CONFUSION, confusion, with_metrics
 from commitlake.ml.monitoring import retraining_triggers
-from commitlake.ml.split import stratified_split
+from commitlake.ml.split import Split, stratified_split
 from commitlake.ml.tracking import Run, tracked_run
 from commitlake.operators.features import LABEL, author_statistics, feature_matrix
 from commitlake.operators.runs import PROMOTION_MARGIN
@@ -74,16 +74,11 @@ def train(
         inputs = len(training.scaler.features)
         run.parameters = {"model_type": "RandomForestClassifier", **asdict(settings), "n_features": inputs, **sizes}
         model = MergeClassifier.fit(training, settings)
-        sides = {row.split: row for row in with_metrics(confusion(model.score(split.rows), by=["split"])).collect()}
-        test = sides["test"]
-        run.metrics = {
-            "train_accuracy": sides["train"].accuracy,
-            "test_accuracy": test.accuracy,
-            "test_precision": test.weighted_precision,
-            "test_recall": test.weighted_recall,
-            "test_f1": test.weighted_f1,
-        }
-        version = lake.models.save(model, author_statistics(features), run.run_uuid)
+        (run.metrics, counts), version = together(
+            lake.spark,
+            lambda: _evaluate(model, split),
+            lambda: lake.models.save(model, author_statistics(features), run.run_uuid),
+        )
         lake.models.promote(version)
 
     results = [*run.metrics.items(), *((f"importance of {name}", share) for name, share in model.importances())]
@@ -93,7 +88,7 @@ def train(
             model.save(lake.spark, f"{upload_to}/{run.run_uuid}")
         except (OSError, Py4JJavaError, PySparkException) as error:
             log.warning("The model is in service, but its upload to %s failed: %s", upload_to, error)
-    return Training(run, {name: test[name] for name in CONFUSION}, version)
+    return Training(run, counts, version)
 
 
 @stage("Model Deployment")
@@ -152,3 +147,17 @@ def retrain(
     if promoted:
         lake.models.promote(version)
     return small_frame(lake.spark, [("current", *old, not promoted), ("challenger", *new, promoted)], COMPARISON)
+
+
+def _evaluate(model: MergeClassifier, split: Split) -> tuple[dict[str, float], dict[str, int]]:
+    """The metrics that a run records and the confusion counts of its test rows, from one pass over the split."""
+    sides = {row.split: row for row in with_metrics(confusion(model.score(split.rows), by=["split"])).collect()}
+    test = sides["test"]
+    metrics = {
+        "train_accuracy": sides["train"].accuracy,
+        "test_accuracy": test.accuracy,
+        "test_precision": test.weighted_precision,
+        "test_recall": test.weighted_recall,
+        "test_f1": test.weighted_f1,
+    }
+    return metrics, {name: test[name] for name in CONFUSION}

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.concurrency import side_by_side
+from commitlake.concurrency import together
 from commitlake.lake import LAYERS, RAW, Lake
 from commitlake.operators import profiles
 from commitlake.plans import maintenance, modelling, quality
@@ -108,6 +108,9 @@ def _finished_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _build_layers(lake: Lake) -> Lake:
-    builders = [modelling.build_mart, lambda warehouse: modelling.build_features(warehouse, sources=[RAW])]
-    side_by_side(lake.spark, lambda build: build(lake.warehouse), builders)
+    together(
+        lake.spark,
+        lambda: modelling.build_mart(lake.warehouse),
+        lambda: modelling.build_features(lake.warehouse, sources=[RAW]),
+    )
     return lake

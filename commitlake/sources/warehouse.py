@@ -1,4 +1,4 @@
-"""Parquet tables and views in the Spark catalog, replaced without ever being unreadable.
+"""Parquet tables and views in the Spark catalog, which keep their rows if a job that replaces them fails.
 
 ``INSERT OVERWRITE`` deletes a Parquet table before it writes the new rows. Here new rows go to a new
 folder, and only then is the table pointed at it. The pointer is also kept beside the data, so a new
@@ -187,7 +187,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {target} SET {location}")
             return
         if exists:
-            # The table is external, so this leaves its files alone.
+            # The table is external, so this leaves its files alone. Other sessions miss its name for a moment.
             self.spark.sql(f"DROP TABLE {target}")
         layout = f"PARTITIONED BY ({column})" if column else ""
         self.spark.sql(

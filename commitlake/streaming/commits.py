@@ -9,6 +9,7 @@ from commitlake.lake import Lake
 from commitlake.operators.audits import with_violations
 from commitlake.operators.cleaning import clean_documents, is_true_merge
 from commitlake.operators.features import LABEL, engineer_features, feature_matrix
+from commitlake.operators.skew import across_cores
 from commitlake.operators.staging import stage_commits
 from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
 
@@ -87,7 +88,7 @@ def score(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuer
     """Append a prediction for each commit, from the model in service and the author statistics saved with it."""
     version = lake.models.in_service
     features = engineer_features(commits, lake.models.load_authors(version))
-    scored = lake.models.load(version).score(feature_matrix(features, "commit_sha", "loaded_at"))
+    scored = lake.models.load(version).score(across_cores(feature_matrix(features, "commit_sha", "loaded_at")))
     return append_to(lake.warehouse, PREDICTIONS, prediction_columns(scored), follow)
 
 
