@@ -8,9 +8,28 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.text import mentions_merge, strip
 from commitlake.functions.times import parse_rfc3339, utc_date, utc_hour, wall_clock
+from commitlake.operators.reshaping import flatten, select_renamed
 
 SOURCE = "github_api"
 
+# The paths of a commit document that the warehouse keeps, and their columns.
+_FIELDS = {
+    "sha": "commit_sha",
+    "commit.author.name": "author_name",
+    "commit.author.email": "author_email",
+    "commit.author.date": "author_date",
+    "commit.committer.name": "committer_name",
+    "commit.committer.email": "committer_email",
+    "commit.committer.date": "committer_date",
+    "commit.message": "commit_message",
+    "commit.comment_count": "comment_count",
+    "source_repository": "source_repository",
+    "ingestion_timestamp": "ingestion_timestamp",
+    "parents": "parents",
+}
+_TEXTS = ("author_name", "author_email", "committer_name", "committer_email", "commit_message")
+_DATES = ("author_date", "committer_date")
+
 
 def parent_count() -> Column:
     """The number of a document's parents; 0 if it has no list of them."""
@@ -22,34 +41,24 @@ def is_true_merge() -> Column:
     return F.expr("coalesce(num_parents > 1, false)")
 
 
+def document_fields(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, then each document's fields as flat columns with their values unchanged."""
+    return select_renamed(flatten(documents), {column: column for column in keep} | _FIELDS)
+
+
 def clean_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flatten and clean each document, after the columns in ``keep``. No row is dropped or shuffled.
 
     Missing text becomes empty and is stripped, unreadable dates become null, and a missing comment count
     becomes 0. Weekdays count from Monday as 0.
     """
-
-    def text(path: str) -> Column:
-        return strip(F.expr(f"coalesce(commit.{path}, '')"))
-
-    def person(role: str) -> list[Column]:
-        return [
-            text(f"{role}.name").alias(f"{role}_name"),
-            text(f"{role}.email").alias(f"{role}_email"),
-            parse_rfc3339(F.col(f"commit.{role}.date")).alias(f"{role}_date"),
-        ]
-
-    flat = documents.select(
-        *keep,
-        F.col("sha").alias("commit_sha"),
-        *person("author"),
-        *person("committer"),
-        text("message").alias("commit_message"),
-        F.expr("coalesce(commit.comment_count, 0) AS comment_count"),
-        "source_repository",
-        "ingestion_timestamp",
-        parent_count().alias("num_parents"),
-    )
+    cleaned = {
+        **{name: strip(F.coalesce(name, F.lit(""))) for name in _TEXTS},
+        **{name: parse_rfc3339(F.col(name)) for name in _DATES},
+        "comment_count": F.coalesce("comment_count", F.lit(0)),
+        "num_parents": parent_count(),
+    }
+    flat = document_fields(documents, keep).withColumns(cleaned).drop("parents")
     return flat.withColumns(
         {
             "is_actual_merge": is_true_merge(),

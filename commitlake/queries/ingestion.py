@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.lake import RAW, Lake
 from commitlake.operators import pages, snapshots
+from commitlake.operators.cleaning import document_fields
 from commitlake.plans import loading
 from commitlake.plans.refresh import Refresh
 from commitlake.queries.inputs import AS_OF
@@ -18,14 +19,10 @@ def ingest_commits(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """Land the recorded API answers as one snapshot, and read its documents back with their values unchanged."""
     store = Lake.scratch(spark).raw_store
     landing = loading.ingest(store, read_table(spark, data_dir, "commit_pages"), now)
-    people = [
-        f"commit.{role}.{part} AS {role}_{part}"
-        for role in ("author", "committer")
-        for part in ("name", "email", "date")
-    ]
-    return store.read([landing.name]).selectExpr(
-        "sha", *people, "commit.message", "commit.comment_count", "parents.sha AS parent_shas",
-        "source_repository", "ingestion_timestamp",
+    return document_fields(store.read([landing.name])).selectExpr(
+        "commit_sha AS sha", "author_name", "author_email", "author_date",
+        "committer_name", "committer_email", "committer_date", "commit_message AS message", "comment_count",
+        "parents.sha AS parent_shas", "source_repository", "ingestion_timestamp",
     )
 
 
