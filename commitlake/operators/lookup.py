@@ -33,7 +33,7 @@ class Lookup:
         self._keys = list(keys)
         self._knows_load = load is not None
         weighed = rows.selectExpr("*", f"double({load or 1}) AS _load", f"{repeats} AS _repeats")
-        too_large = f"sum({_row_bytes(rows)}) > {_broadcast_limit(rows.sparkSession)}"
+        too_large = f"sum({_row_bytes(rows)}) > {broadcast_limit(rows.sparkSession)}"
         grows = f"sum(_load) > {MAX_GROWTH} * sum(_load / _repeats)"
         self._weighed, self._needs_shuffle = materialize_counting(weighed, f"int({too_large} OR {grows})")
         self.rows = self._weighed.drop("_load", "_repeats")
@@ -93,7 +93,7 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join([f"{16 * len(rows.columns)}L", *texts])
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit in bytes, from a setting such as ``10MB``; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.match(r"(-?\d+)([kmgt]?)", setting).groups()

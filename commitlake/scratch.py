@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +42,18 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_RUN_FOLDER)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table that outlives any executor.
 
     Besides cutting the lineage, this tells the planner the true size of the rows, so it broadcasts them
-    when they are small, and lets later steps read single columns.
+    when they are small, and lets later steps read single columns. ``compression`` overrides the session's codec.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, Any]:
     """Like ``materialize``; the same pass computes ``count``, an SQL aggregate that is 0 without rows."""
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(count).alias("count")))
