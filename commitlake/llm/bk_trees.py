@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from commitlake.llm.arrays import expand_ranges, offsets_of, runs
 from commitlake.operators.lookup import Lookup, broadcast_limit
 from commitlake.scratch import materialize, materialize_counting
-from commitlake.sources.tables import small_frame
 
 TREE_SIZE = 1_024
 TREES_PER_SHARD = 8
@@ -105,9 +104,9 @@ def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     rows, masks = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0]
     while masks:
         # There are few masks, since each cut fixes a share of the 64 bits.
-        cuts = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius + 1)]
-        cut = rows.join(F.broadcast(small_frame(rows.sparkSession, cuts, "mask BIGINT, finer BIGINT")), "mask")
-        placed = cut.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bits")
+        cuts = F.map_from_arrays(F.lit(masks), F.lit([_finer_masks(mask, radius + 1) for mask in masks]))
+        finer = F.explode(cuts.cast("MAP<BIGINT, ARRAY<BIGINT>>")[F.col("mask")])
+        placed = rows.select("fingerprint", finer.alias("mask")).selectExpr("*", "fingerprint & mask AS bits")
         crowded = placed.groupBy(shard).count().where(f"count > {shard_size}")
         crowded, masks = materialize_counting(crowded, "collect_set(mask)")
         if masks:
