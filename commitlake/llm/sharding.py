@@ -72,7 +72,7 @@ def write_shards(
     """
     placed = shuffle_into_shards(documents, shards, seed, bucket_bytes)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
-    return documents.sparkSession.read.schema(placed.schema).parquet(path).to(placed.schema)
+    return documents.sparkSession.read.schema(placed.schema).parquet(path).to(placed.schema.toNullable())
 
 
 def fisher_yates(size: Column, random: Callable[[Column], Column]) -> Column:
