@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from commitlake.llm.role_repair import ASSISTANT, ROLE_NAMES, START, SYSTEM, UNKNOWN, USER, RepairCosts, RoleRepair, chain
+from commitlake.llm.role_repair import (
+    ASSISTANT,
+    ROLE_NAMES,
+    START,
+    SYSTEM,
+    UNKNOWN,
+    USER,
+    RepairCosts,
+    RoleRepair,
+    chain,
+)
 from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_sum
 from commitlake.scratch import materialize, materialize_counting

@@ -32,6 +32,8 @@ MIN_WEIGHT = 0.1
 
 # A word is looked up whole and by its beginnings of these lengths, which catches inflected forms.
 _STEM_LENGTHS = range(3, 8)
+# A text uses a beginning once for each different word that has it, up to this many times.
+_FORMS_PER_TEXT = 8
 # A known insult starts out as if this many toxic texts had used it, so enough clean ones can still clear it.
 _PRIOR_USES = 30
 # Standard deviations of doubt. There are many terms, so some look toxic by chance.
@@ -78,7 +80,7 @@ class Lexicon:
 
 
 def learn_lexicon(sample: LabelledSample, insults: Sequence[str] = INSULTS) -> Lexicon:
-    """Count the toxic and clean texts that use each term, and keep the ``MAX_TERMS`` heaviest for broadcasting."""
+    """Count each term's uses in toxic and in clean texts, and keep the ``MAX_TERMS`` heaviest for broadcasting."""
     schema = ", ".join(["term STRING", *(f"{cell} BIGINT" for cell in _CELLS)])
     counted = sample.rows.select("text", "label", fold_number().alias("fold")).mapInArrow(_count_terms, schema)
     known = [(f"{word.lower()} ", _PRIOR_USES) for word in insults]
@@ -107,15 +109,17 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each fold and label use each term."""
+    """How often the texts of each fold and label use each term."""
     for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
         words, vocabulary, _, numbers = plain_words(rows["text"])
         if not len(vocabulary):
             continue
         terms = _terms(vocabulary).cast(pa.string()).dictionary_encode()
-        used = terms.indices.to_numpy().astype(np.int64).reshape(-1, len(vocabulary))[:, numbers]
-        uses = np.sort(used * len(rows) + words.owners, axis=None)
-        term, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(rows))
+        word, owners = np.divmod(np.unique(numbers * len(rows) + words.owners), len(rows))
+        used = terms.indices.to_numpy().astype(np.int64).reshape(-1, len(vocabulary))[:, word]
+        uses = np.sort(used * len(rows) + owners, axis=None)
+        counted = uses != np.concatenate([np.full(_FORMS_PER_TEXT, -1), uses])[: len(uses)]
+        term, text = np.divmod(uses[counted], len(rows))
         cell = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy().astype(np.int64)
         size = len(terms.dictionary)
         counts = np.bincount(cell[text] * size + term, minlength=len(_CELLS) * size).reshape(-1, size)

@@ -52,10 +52,11 @@ class SumIndex:
             # A choice that used this length so many times made up the rest of its sum from the other lengths.
             for size in (1, 2, 3):
                 for times in range(1, size + 1):
-                    self._ways[size][times * length :] -= comb(size, times) * self._ways[size - times][: -times * length]
+                    rests = self._ways[size - times][: -times * length]
+                    self._ways[size][times * length :] -= comb(size, times) * rests
 
     def _combinations(self, total: int, size: int) -> Iterator[tuple[int, ...]]:
-        """Choices of ``size`` lengths with this total. Even ones come first, which saves short pieces for small gaps."""
+        """Choices of ``size`` lengths with this total. Even ones come first, to save short pieces for small gaps."""
         if not self._ways[size][total]:
             return
         if size == 0:

@@ -31,8 +31,11 @@ SECOND_PERSON = tuple(
 NEARBY_WORDS = 5
 # The lexicon is read at three levels of trust: the least weight of each.
 TIERS = {"suspect": MIN_WEIGHT, "likely": 0.35, "certain": 0.65}
+# A damped density counts this many more words, so that one hit cannot condemn a very short text. Plain counts are
+# no features, as any long text collects some by chance.
+DAMPING_WORDS = 100
 FEATURES = (
-    *(f"{tier}_{measure}" for tier in TIERS for measure in ("hits", "density")),
+    *(f"{tier}_{measure}" for tier in TIERS for measure in ("density", "damped_density")),
     "weighted_density",
     "second_person_density",
     "aimed_density",
@@ -52,6 +55,7 @@ def toxicity_features(text: Column, lexicon: Lexicon, fold: Column | None = None
         words, vocabulary, disguised, numbers = plain_words(texts)
         weights = lexicon.weigh(vocabulary)[numbers, folds.to_numpy()[words.owners]]
         addresses = (positions_in(vocabulary, pa.array(SECOND_PERSON, vocabulary.type)) >= 0)[numbers]
+        hits = {tier: words.per_text(weights >= least) for tier, least in TIERS.items()}
         kinds = character_counts(texts)
         visible = sum(kinds.values()) - kinds["space"]
 
@@ -59,8 +63,8 @@ def toxicity_features(text: Column, lexicon: Lexicon, fold: Column | None = None
             return share(words.per_text(values), words.counts)
 
         measured = {
-            **{f"{tier}_hits": words.per_text(weights >= least) for tier, least in TIERS.items()},
-            **{f"{tier}_density": density(weights >= least) for tier, least in TIERS.items()},
+            **{f"{tier}_density": share(hits[tier], words.counts) for tier in TIERS},
+            **{f"{tier}_damped_density": hits[tier] / (words.counts + DAMPING_WORDS) for tier in TIERS},
             "weighted_density": density(weights**2),
             "second_person_density": density(addresses),
             "aimed_density": density(weights * _near(words, addresses)),

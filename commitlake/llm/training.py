@@ -30,7 +30,8 @@ class LabelledSample(NamedTuple):
         chosen = known.dropna().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label").limit(max_labels)
         texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(chosen), "doc_id")
         drawn = texts.select("text", "label", F.xxhash64(F.lit(seed), "text", "label").alias("draw"))
-        rows, counts = materialize_counting(first_of_each(drawn, "draw", "text"), "array(count(*), count_if(label = 1))")
+        distinct = first_of_each(drawn, "draw", "text")
+        rows, counts = materialize_counting(distinct, "array(count(*), count_if(label = 1))")
         return cls(rows, *counts)
 
     @property
