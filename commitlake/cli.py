@@ -14,11 +14,12 @@ from commitlake.ml.classifier import ForestSettings
 from commitlake.operators.log_search import DEFAULT_LIMIT
 from commitlake.plans.refresh import STAGES
 from commitlake.plans.reports import REPORTS
+from commitlake.plans.rollout import CANARY_SHARE
 from commitlake.plans.stage_log import log
 from commitlake.queries.catalog import QUERIES
 from commitlake.scratch import temporary_scratch
 from commitlake.session import build_session
-from commitlake.sources.commit_api import PAGE_URL
+from commitlake.sources.commit_api import PAGE_URL, Retries
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,6 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--repository-list", metavar="PATH", help="ask for those in a text file, one per line")
     source.add_argument("--data-dir", help="use the recorded answers in this folder's commit_pages instead")
     pages.add_argument("--url", default=PAGE_URL, help="address of a page, with {repository} to fill in")
+    pages.add_argument("--attempts", type=int, default=Retries.attempts, help="per repository (default: %(default)s)")
+    pages.add_argument("--wait", type=float, default=Retries.wait_seconds, help="seconds before the second attempt")
 
     snapshots = argparse.ArgumentParser(add_help=False)
     snapshots.add_argument("--data-dir", help="take snapshots from this folder's tables, not from the raw store")
@@ -80,15 +83,22 @@ def build_parser() -> argparse.ArgumentParser:
     validate.add_argument("--report-only", action="store_true", help="succeed even if a check fails")
     command(commands.quarantine).add_argument("--table", default=RAW)
     variant = command(commands.build_mart).add_mutually_exclusive_group()
-    variant.add_argument("--incremental", action="store_true", help="merge only the loads that are new")
+    variant.add_argument("--incremental", action="store_true", help="write only the loads that are new or changed")
     variant.add_argument("--by-email", action="store_true", help="build the mart that multiplies no commit")
     command(commands.check_layers)
     features = command(commands.build_features)
     features.add_argument("--sources", nargs="+", default=[MART, RAW], help="read the first table that exists")
+    command(commands.update_author_features)
+    command(commands.import_runs).add_argument("--data-dir", required=True, help="folder of the four tables of runs")
     command(commands.train, learning, forest).add_argument("--upload-to", help="folder for an extra copy")
     command(commands.predict).add_argument("--version", type=int, help="default: the one in service")
     command(commands.monitor)
     command(commands.retrain, learning, forest)
+    canary = command(commands.canary)
+    canary.add_argument("version", type=int, help="the challenger")
+    canary.add_argument("--share", type=float, default=CANARY_SHARE, help="of the commits (default: %(default)s)")
+    canary.add_argument("--hours", type=float, default=24, help="how far to look back (default: %(default)s)")
+    command(commands.release, forest)
     command(commands.roll_back)
     command(commands.backfill, snapshots).add_argument("--again", nargs="+", default=[], metavar="SNAPSHOT")
     command(commands.update_history, snapshots)

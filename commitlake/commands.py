@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from commitlake.errors import LakeError
 from commitlake.lake import FEATURE_TABLE, Lake
+from commitlake.ml import tracking
 from commitlake.ml.classifier import ForestSettings
 from commitlake.operators import log_search, profiles
-from commitlake.plans import loading, maintenance, modelling, quality, reports, training
+from commitlake.plans import feature_store, loading, maintenance, modelling, quality, reports, rollout, training
+from commitlake.plans.mart_refresh import refresh_mart
 from commitlake.plans.refresh import Refresh
 from commitlake.queries.catalog import QUERIES
-from commitlake.sources.commit_api import fetch_pages
+from commitlake.sources.commit_api import Retries, fetch_pages
 from commitlake.sources.raw_store import SnapshotStore, SnapshotTables
 from commitlake.sources.tables import read_table, small_frame, stream_table
 from commitlake.streaming import commits as commit_streams
@@ -63,7 +65,7 @@ def quarantine(lake: Lake, args: Namespace) -> None:
 def build_mart(lake: Lake, args: Namespace) -> None:
     """Publish the staging view and build the mart from it."""
     if args.incremental:
-        modelling.refresh_mart(lake.warehouse)
+        refresh_mart(lake.warehouse)
     elif args.by_email:
         modelling.build_mart_by_email(lake.warehouse)
     else:
@@ -80,10 +82,20 @@ def build_features(lake: Lake, args: Namespace) -> None:
     modelling.build_features(lake.warehouse, args.sources)
 
 
+def update_author_features(lake: Lake, args: Namespace) -> None:
+    """Add the new loads to the history of the author features."""
+    feature_store.add_loads(lake.warehouse)
+
+
+def import_runs(lake: Lake, args: Namespace) -> None:
+    """Start the lake's tracking store from experiments and runs that were recorded elsewhere."""
+    tracking.import_runs(lake.warehouse, args.data_dir)
+
+
 def train(lake: Lake, args: Namespace) -> None:
     """Rebuild the features, then train, record and deploy the merge classifier."""
-    features = modelling.build_features(lake.warehouse, [args.table])
-    training.train(lake, features, _forest(args), upload_to=args.upload_to)
+    features, authors = training.features_and_authors(lake, args.table)
+    training.train(lake, features, _forest(args), upload_to=args.upload_to, authors=authors)
 
 
 def predict(lake: Lake, args: Namespace) -> None:
@@ -103,6 +115,19 @@ def retrain(lake: Lake, args: Namespace) -> None:
     training.retrain(lake, modelling.build_features(lake.warehouse, [args.table]), args.now, _forest(args)).show()
 
 
+def canary(lake: Lake, args: Namespace) -> None:
+    """Score a share of the latest commits with a saved version, and compare it with the one in service."""
+    start = args.now - timedelta(hours=args.hours)
+    rollout.run_canary(lake, lake.warehouse.read(FEATURE_TABLE), args.version, start, args.now, args.share).show()
+
+
+def release(lake: Lake, args: Namespace) -> bool:
+    """Gate the last 30 days, retrain, compare, stage, run a day's canary, and only then promote."""
+    cycle = rollout.release_cycle(lake, *training.features_and_authors(lake), args.now, _forest(args))
+    print(cycle)
+    return cycle.gate_passed
+
+
 def roll_back(lake: Lake, args: Namespace) -> None:
     """Put the previous model back into service."""
     print(f"Version {lake.models.roll_back()} is in service")
@@ -193,11 +218,12 @@ def _pages(lake: Lake, args: Namespace) -> DataFrame:
     if args.data_dir:
         return read_table(lake.spark, args.data_dir, "commit_pages")
     if args.repositories:
-        return fetch_pages(small_frame(lake.spark, zip(args.repositories), "repository STRING"), args.url)
-    if args.repository_list:
+        names = small_frame(lake.spark, zip(args.repositories), "repository STRING")
+    elif args.repository_list:
         names = lake.spark.read.text(args.repository_list).selectExpr("nullif(trim(value), '') AS repository")
-        return fetch_pages(names, args.url)
-    raise LakeError("Ingestion needs --repositories, --repository-list or --data-dir")
+    else:
+        raise LakeError("Ingestion needs --repositories, --repository-list or --data-dir")
+    return fetch_pages(names, args.url, retries=Retries(args.attempts, args.wait))
 
 
 def _snapshots(lake: Lake, args: Namespace) -> SnapshotStore:

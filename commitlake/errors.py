@@ -21,6 +21,10 @@ class NoSnapshot(LakeError):
     """The raw store has nothing to load."""
 
 
+class DamagedSnapshot(LakeError):
+    """A snapshot's file is not one complete JSON array."""
+
+
 class MissingRelation(LakeError):
     """The warehouse has no table or view of the name asked for."""
 

@@ -1,5 +1,7 @@
 """General helpers for building columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def row_digest(columns: Iterable[str]) -> Column:
+    """A 64-bit digest of a row. The hash skips nulls, so it is told where they are."""
+    return F.expr("xxhash64(" + ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns) + ")")
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

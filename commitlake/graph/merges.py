@@ -12,6 +12,11 @@ M reaches the branch up to depth 2, and the branch starts at depth 1, so M bring
 depth 4, but has M in its own first-parent history, so only depths 3 and 4 are new. A search goes on through the
 merges on each stretch that it gains, and stops wherever an older merge of its own history has been. The work thus
 grows with the number of lines that merges bring in, not with the number of commits that they reach.
+
+A branch that merges the main line would bring in every line that the main line has merged since they parted. Such a
+merge is turned: its second parent is taken as the first, so that only the branch is searched. In a history without
+cycles, a commit's ancestors are the commits and gains along any choice of first parents, so their number is a running
+sum. A turned merge brings in as many commits as it has ancestors beyond its true first parent and those of that.
 """
 
 from functools import reduce
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from commitlake.graph.commit_graph import first_parent_links, numbered_commits, parent_edges
 from commitlake.graph.parent_walks import BLOCK_SIZE, ParentWalks
 from commitlake.operators.lookup import Lookup
-from commitlake.operators.skew import running_max
+from commitlake.operators.skew import running_max, running_sum
 from commitlake.scratch import materialize, materialize_counting
 
 # A commit's place is its line and its depth. A step leads from the place of a merge, or of a line's oldest
@@ -40,22 +45,75 @@ def merge_sizes(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     """For each merge, the number of commits that its later parents reach and its first parent does not."""
     commits = numbered_commits(documents, block_size)
     edges = materialize(parent_edges(commits))
-    walks = ParentWalks(first_parent_links(commits, edges), block_size)
+    straight = _Search(commits, edges, block_size)
+    turns, any_turn = materialize_counting(straight.turns())
+    sizes = _sizes_after_turning(commits, edges, turns, block_size) if any_turn else straight.gains()
     merges = commits.selectExpr("*", "bigint(array_size(parents)) AS num_parents").where("num_parents > 1")
-    measured = F.lit(True)
-    if walks.has_cycles:
-        # Open each cycle at one commit, whose first parent then counts as a later one. Its descendants
-        # reach what they did before; it brings in nothing itself, as its first parent leads back to it.
-        opened = materialize(walks.cycle_leaders().withColumn("opened", F.lit(True)))
-        edges = edges.join(opened, "node", "left").withColumn("is_first", F.expr("is_first AND opened IS NULL"))
-        walks = ParentWalks(first_parent_links(commits, edges), block_size)
-        merges, measured = merges.join(opened, "node", "left"), F.isnull("opened")
+    return merges.join(sizes, "node", "left").selectExpr(
+        "source_repository", "commit_sha", "num_parents", "coalesce(size, 0) AS commits_brought_in"
+    )
 
-    places = materialize(walks.lines())
-    sizes = _commits_brought_in(materialize(_steps_between_lines(edges, places)))
-    size = F.coalesce(F.when(measured, F.col("size")), F.lit(0)).alias("commits_brought_in")
-    sized = merges.join(places, "node").join(sizes, _ORIGIN, "left")
-    return sized.select("source_repository", "commit_sha", "num_parents", size)
+
+class _Search:
+    """A history cut into lines along the ``edges`` that are marked ``is_first``."""
+
+    def __init__(self, commits: DataFrame, edges: DataFrame, block_size: int):
+        walks = ParentWalks(first_parent_links(commits, edges), block_size)
+        self._opened = commits.select("node").limit(0)
+        if walks.has_cycles:
+            # Open each cycle at one commit, whose first parent then counts as a later one. Its descendants
+            # reach what they did before; it brings in nothing itself, as its first parent leads back to it.
+            self._opened = materialize(walks.cycle_leaders())
+            marked = edges.join(self._opened.withColumn("opened", F.lit(True)), "node", "left")
+            edges = marked.withColumn("is_first", F.expr("is_first AND opened IS NULL"))
+            walks = ParentWalks(first_parent_links(commits, edges), block_size)
+        self._places = materialize(walks.lines())
+        self._steps = materialize(_steps_between_lines(edges, self._places))
+
+    def turns(self) -> DataFrame:
+        """Each merge ``node`` that is cheaper to measure with its later parent ``base`` taken as the first.
+
+        Searching that parent costs up to a row for each commit by which it is ahead of all that the merge's line has
+        seen. Searching the line instead costs a row for each of its earlier merges.
+        """
+        later = self._steps.where("NOT is_first")
+        counted = running_sum(later, {"merges": F.lit(1)}, ["line"], ["depth"], include_current=False)
+        compared = running_max(counted, {"seen": F.col("to_depth")}, ["line"], ["depth"], include_current=False)
+        cheaper = compared.where("to_depth - greatest(seen, depth - 1) >= merges")
+        return cheaper.groupBy("node").agg(F.max_by("parent", F.struct("to_depth", "parent")).alias("base"))
+
+    def gains(self) -> DataFrame:
+        """The ``size`` of each ``node`` that brings in anything, and whether it is known to lie on a cycle.
+
+        Every history with a cycle has such a ``cyclic`` node.
+        """
+        gained = _commits_brought_in(self._steps).join(self._places, _ORIGIN)
+        opened = self._opened.withColumn("opened", F.lit(True))
+        return gained.join(opened, "node", "left").selectExpr("node", "if(opened, 0, size) AS size", "cyclic")
+
+
+def _sizes_after_turning(commits: DataFrame, edges: DataFrame, turns: DataFrame, block_size: int) -> DataFrame:
+    """The ``size`` of each merge ``node``, from a search in which the ``turns`` have their base as the first parent."""
+    marked = edges.join(turns, "node", "left").selectExpr("node", "parent", "ifnull(parent = base, is_first) is_first")
+    turned = materialize(marked.distinct())
+    gains, cycles = materialize_counting(_Search(commits, turned, block_size).gains(), "count_if(cyclic)")
+
+    weighed = first_parent_links(commits, turned).join(gains, "node", "left")
+    totals = ParentWalks(weighed, block_size, weight="1 + coalesce(size, 0)").roots()
+    reach = materialize(totals.selectExpr("node", "depth AS reach"))
+    own = turns.join(edges.where("is_first"), "node", "left").join(reach, "node")
+    both = Lookup(reach.toDF("parent", "inherited"), ["parent"]).attach_to(own, salt=["node"])
+    sizes = gains.join(turns, "node", "anti").select("node", "size")
+    sizes = sizes.union(both.selectExpr("node", "reach - 1 - coalesce(inherited, 0)"))
+    if not cycles:
+        return sizes
+
+    # Sums do not count ancestors in a cycle. Git cannot make one, so only damaged repositories are searched again.
+    named = commits.selectExpr("node", "coalesce('/' || source_repository, '') AS repository")
+    damaged = Lookup(named.join(gains.where("cyclic"), "node").select("repository").distinct(), ["repository"])
+    nodes = materialize(damaged.attach_to(named, salt=["node"], how="inner").select("node"))
+    again = _Search(nodes, materialize(edges.join(nodes, "node")), block_size).gains()
+    return sizes.join(nodes, "node", "anti").union(again.select("node", "size"))
 
 
 def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
@@ -63,12 +121,12 @@ def _steps_between_lines(edges: DataFrame, places: DataFrame) -> DataFrame:
     targets = places.selectExpr("node AS parent", "line AS to_line", "depth AS to_depth")
     aimed = Lookup(targets, ["parent"]).attach_to(edges, salt=["node"], how="inner")
     steps = aimed.join(places, "node").where("NOT is_first OR line != to_line")
-    starts = targets.groupBy("to_line").agg(F.min("to_depth").alias("to_start"))
-    return Lookup(starts, ["to_line"]).attach_to(materialize(steps), salt=["node"]).select(*_STEP, "is_first")
+    starts = Lookup(targets.groupBy("to_line").agg(F.min("to_depth").alias("to_start")), ["to_line"])
+    return starts.attach_to(materialize(steps), salt=["node"]).select(*_STEP, "is_first", "node", "parent")
 
 
 def _commits_brought_in(steps: DataFrame) -> DataFrame:
-    """The ``size`` of each merge that brings in anything, by its place.
+    """The ``size`` of each merge that brings in anything, by its place; ``cyclic`` if it brings in itself.
 
     All merges search at once. Each pass takes every search at least one line further, however long that line
     is. A search also adopts what the merges on its way have just found, so deep nesting takes few passes too.
@@ -85,7 +143,9 @@ def _commits_brought_in(steps: DataFrame) -> DataFrame:
 
     # An older merge may have got somewhere only in a later pass, so all is compared once more.
     gains = _beyond_known(_farthest(reached), reached.limit(0), lineages)
-    return gains.groupBy(*_ORIGIN).agg(F.expr("sum(to_depth - known) AS size"))
+    return gains.groupBy(*_ORIGIN).agg(
+        F.expr("sum(to_depth - known) AS size"), F.expr("bool_or(to_line = line AND to_depth >= depth) AS cyclic")
+    )
 
 
 def _onward_from(fresh: DataFrame, steps: DataFrame) -> DataFrame:
@@ -97,7 +157,9 @@ def _onward_from(fresh: DataFrame, steps: DataFrame) -> DataFrame:
     exits = steps.selectExpr(
         "line AS via", "depth AS via_depth", f"depth div {_BUCKET} AS bucket", "to_line", "to_start", "to_depth"
     )
-    return stretches.join(exits, ["via", "bucket"]).where("via_depth > known AND via_depth <= newest")
+    # Many searches can gain the same stretch of a main line.
+    leaving = Lookup(exits, ["via", "bucket"]).attach_to(stretches, salt=_ORIGIN, how="inner")
+    return leaving.where("via_depth > known AND via_depth <= newest")
 
 
 def _lineages(steps: DataFrame) -> DataFrame:
@@ -107,15 +169,18 @@ def _lineages(steps: DataFrame) -> DataFrame:
     ``left_at``. They tell on the line itself.
     """
     lines = steps.where("NOT is_first").select("line").distinct()
-    levels = [lines.selectExpr("line", "line AS trunk", "NULL AS left_at", f"explode(array({_ASK}, {_TELL})) AS turn")]
-    forks = steps.where("is_first").selectExpr("line AS via", "to_line AS trunk", "to_depth AS left_at")
-    trunks = Lookup(forks, ["via"])
-    ends, count = lines.selectExpr("line", "line AS via"), 1
+    own = lines.selectExpr("line", "line AS trunk", "NULL AS left_at", f"explode(array({_ASK}, {_TELL})) AS turn")
+    forks = steps.where("is_first").selectExpr("line", "to_line AS trunk", "to_depth AS left_at", "1 AS hops")
+    # Each pass doubles how far the known trunks lie: the farthest one's trunks are added to a line's own.
+    known, hops, count = forks, 1, 1
     while count:
-        level, count = materialize_counting(trunks.attach_to(ends, salt=["line"], how="inner").drop("via"))
-        levels.append(level.withColumn("turn", F.lit(_ASK_TRUNK)))
-        ends = level.selectExpr("line", "trunk AS via")
-    return reduce(DataFrame.union, levels)
+        farthest = known.where(f"hops = {hops}").selectExpr("line", "trunk AS via")
+        onward = Lookup(known.withColumnRenamed("line", "via"), ["via"]).attach_to(farthest, ["line"], how="inner")
+        added = onward.selectExpr("line", "trunk", "left_at", f"hops + {hops} AS hops")
+        hops *= 2
+        added, count = materialize_counting(added, f"count_if(hops = {hops})")
+        known = known.union(added)
+    return own.union(known.join(lines, "line", "semi").selectExpr("line", "trunk", "left_at", f"{_ASK_TRUNK} AS turn"))
 
 
 def _farthest(steps: DataFrame) -> DataFrame:

@@ -26,13 +26,16 @@ _UNDER_WAY = "count_if(NOT arrived)"
 class ParentWalks:
     """The walks up ``links``: one row per ``node``, a number from 0, with its ``parent`` or null.
 
+    A node's depth is the sum of the SQL expression ``weight`` over itself and its ancestors; by default, the number
+    of links to its root.
+
     Internally, a hop leads from a node to a ``target`` that many ``steps`` up, and has ``arrived`` if the
     target is a root. An entry is a node that is the target of a hop from another block.
     """
 
-    def __init__(self, links: DataFrame, block_size: int = BLOCK_SIZE):
+    def __init__(self, links: DataFrame, block_size: int = BLOCK_SIZE, weight: str = "parent IS NOT NULL"):
         self._block_size = block_size
-        parents = links.selectExpr("node", "coalesce(parent, -1) AS parent")
+        parents = links.selectExpr("node", "coalesce(parent, -1) AS parent", f"bigint({weight}) AS weight")
         self._hops, leaving = materialize_counting(self._per_block(parents, _leave_block, _HOPS), _UNDER_WAY)
         # Level k holds hops over 2^k blocks, for the entries that had not arrived in level k - 1.
         self._levels: list[DataFrame] = []
@@ -127,13 +130,14 @@ def _leave_block(block: pa.Table) -> pa.Table:
     """Follow each node's line to its root or to its first node outside the block."""
     block = block.sort_by("node")
     last, inside = _parent_rows(block)
-    steps = inside.astype(np.int64)
+    weights = block["weight"].to_numpy()
+    steps = inside * weights
     for _ in range(len(last).bit_length()):
         steps, last = steps + steps[last], last[last]
     beyond = block["parent"].to_numpy()[last]
     arrived = beyond < 0
     target = np.where(arrived, block["node"].to_numpy()[last], beyond)
-    hop = {"target": target, "steps": steps + ~arrived, "arrived": arrived}
+    hop = {"target": target, "steps": steps + weights[last], "arrived": arrived}
     return pa.table({"node": block["node"], "parent": block["parent"], **hop})
 
 

@@ -1,6 +1,5 @@
 """The merge classifier: a standard scaler and a random forest over a feature matrix."""
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -13,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitlake.ml.split import DRAW
 from commitlake.operators.features import LABEL, available_features
 from commitlake.operators.skew import number_copies
 from commitlake.sources.files import Folder
@@ -21,7 +21,8 @@ from commitlake.sources.files import Folder
 DECISION_THRESHOLD = 0.5
 
 # Training tasks keep their rows and a weight per tree in memory, and exchange one histogram per tree node.
-# So they should be neither huge nor tiny.
+# So the wanted number of partitions gives way where they would be huge or tiny.
+PARTITIONS = 8
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
 # Tells MLlib that there are two classes, which saves it a pass over the labels.
@@ -79,34 +80,36 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.size
 
-    def vectors(self, fits: int = 1) -> DataFrame:
-        """``features`` and ``label`` for an estimator, laid out for one of ``fits`` that share the cluster.
+    def partition_count(self, wanted: int) -> int:
+        """The partitions of a fit. They follow from the rows and the setting alone, never from the cluster."""
+        return max(min(wanted, self.size // _MIN_ROWS_PER_TASK), self.size // _MAX_ROWS_PER_TASK + 1)
+
+    def vectors(self, partitions: int = PARTITIONS) -> DataFrame:
+        """``features`` and ``label`` for an estimator.
 
         MLlib samples rows by their position, so they are placed and sorted by value. A model then depends
-        neither on the input's order nor on whether a lost partition had to be rebuilt. Copies of a row are
-        numbered first, so that they do not all fall to one task.
+        neither on the input's order nor on whether a lost partition had to be rebuilt. Copies of a row are told
+        apart by the draw of a split, or else numbered, so that they do not all fall to one task.
         """
-        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits)
-        tasks = max(min(cores, self.size // _MIN_ROWS_PER_TASK), self.size // _MAX_ROWS_PER_TASK + 1)
-        columns = [*self.scaler.features, self.label]
-        return (
-            number_copies(self.rows.select(*columns), "_copy")
-            .repartition(tasks, *columns, "_copy")
-            .sortWithinPartitions(*columns)
-            .select(
-                array_to_vector(self.scaler.scaled()).alias("features"),
-                F.col(self.label).cast("double").alias("label", metadata=_TWO_CLASSES),
-            )
+        rows, key = self.rows, [DRAW]
+        if DRAW not in rows.columns:
+            rows = number_copies(rows.select(*self.scaler.features, self.label), "_copy")
+            key = rows.columns
+        placed = rows.repartition(self.partition_count(partitions), *key).sortWithinPartitions(*key)
+        return placed.select(
+            array_to_vector(self.scaler.scaled()).alias("features"),
+            F.col(self.label).cast("double").alias("label", metadata=_TWO_CLASSES),
         )
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size and seed of a random forest."""
+    """The size and seed of a random forest, and the ``partitions`` of its fit, on which MLlib's sampling depends."""
 
     n_estimators: int = 100
     max_depth: int = 10
     random_state: int = 42
+    partitions: int = PARTITIONS
 
     def estimator(self) -> RandomForestClassifier:
         """A forest that splits by Gini impurity, trying the square root of the features at each node."""
@@ -121,18 +124,20 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class MergeClassifier:
-    """A fitted forest with the scaler and the number of its training rows."""
+    """A fitted forest with the scaler, the number of its training rows and the partitions that they were in."""
 
     scaler: Scaler
     forest: RandomForestClassificationModel
     train_size: int
+    partitions: int | None
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings(), fits: int = 1) -> Self:
-        """Fit a forest on a training set that has both classes, as one of ``fits`` that run at once."""
+    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Self:
+        """Fit a forest on a training set that has both classes."""
         if not training.has_both_classes:
             raise ValueError("A classifier needs training rows of both classes")
-        return cls(training.scaler, settings.estimator().fit(training.vectors(fits)), training.size)
+        forest = settings.estimator().fit(training.vectors(settings.partitions))
+        return cls(training.scaler, forest, training.size, training.partition_count(settings.partitions))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -140,13 +145,14 @@ class MergeClassifier:
         folder = Folder(spark, path)
         forest = RandomForestClassificationModel.read().session(spark).load(folder / "forest")
         training = folder.read_json("training.json")
-        return cls(Scaler(**training["scaler"]), forest, training["size"])
+        return cls(Scaler(**training["scaler"]), forest, training["size"], training.get("partitions"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write forest and scaler into a folder that holds no model yet."""
         folder = Folder(spark, path)
         self.forest.write().session(spark).save(folder / "forest")
-        folder.create_json("training.json", {"scaler": asdict(self.scaler), "size": self.train_size})
+        training = {"scaler": asdict(self.scaler), "size": self.train_size, "partitions": self.partitions}
+        folder.create_json("training.json", training)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add the ``probability`` of a merge and the ``prediction`` to a feature matrix or a stream of one."""

@@ -18,7 +18,7 @@ def soft_vote(training: TrainingSet, matrix: DataFrame, settings: ForestSettings
             LogisticRegression(regParam=1 / training.size, tol=1e-4),
             GBTClassifier(seed=settings.random_state),
         ]
-        vectors = training.vectors()
+        vectors = training.vectors(settings.partitions)
         forest, logistic, boosted = side_by_side(matrix.sparkSession, lambda member: member.fit(vectors), members)
         matrix = with_probability(matrix, training.scaler, forest, "p_forest")
         matrix = matrix.withColumn("p_logistic", _logistic_probability(training.scaler, logistic))

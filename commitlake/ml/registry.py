@@ -1,6 +1,7 @@
 """Saved versions of the merge classifier, and which of them is in service."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,21 +26,32 @@ class ModelRegistry:
         return promoted[-1] if promoted else None
 
     def versions(self) -> DataFrame:
-        """Each saved version with its recorded run, its training rows, and whether it is in service."""
+        """Each saved version with its run, its training rows and their period, and whether it is in service."""
         serving = self.in_service
         rows = [
-            (number, saved["run_uuid"], saved["train_size"], number == serving)
+            (number, saved["run_uuid"], saved["train_size"], saved.get("window"), number == serving)
             for number, saved in enumerate(self._state()["versions"], start=1)
         ]
-        return small_frame(self.spark, rows, "version INT, run_uuid STRING, train_size BIGINT, in_service BOOLEAN")
+        schema = "version INT, run_uuid STRING, train_size BIGINT, data_window STRING, in_service BOOLEAN"
+        return small_frame(self.spark, rows, schema)
 
-    def save(self, model: MergeClassifier, authors: DataFrame, run_uuid: str | None = None) -> int:
-        """Store a model with the author statistics of its time as a new version, not yet in service."""
+    def save(
+        self,
+        model: MergeClassifier,
+        authors: DataFrame,
+        run_uuid: str | None = None,
+        window: tuple[datetime, datetime] | None = None,
+    ) -> int:
+        """Store a model with the author statistics of its time as a new version, not yet in service.
+
+        It can be tagged with its recorded run, and with the ``window`` in which its training rows were loaded.
+        """
         folder = uuid.uuid4().hex
         model.save(self.spark, self._root / folder)
         authors.write.parquet(self._root / f"{folder}/authors")
         state = self._state()
-        saved = {"folder": folder, "run_uuid": run_uuid, "train_size": model.train_size}
+        period = window and "/".join(moment.isoformat() for moment in window)
+        saved = {"folder": folder, "run_uuid": run_uuid, "train_size": model.train_size, "window": period}
         self._journal.record({**state, "versions": [*state["versions"], saved]})
         return len(state["versions"]) + 1
 
@@ -61,9 +73,9 @@ class ModelRegistry:
         """A saved model; by default the one in service."""
         return MergeClassifier.load(self.spark, self._folder(version))
 
-    def load_authors(self, version: int | None = None) -> DataFrame:
-        """The author statistics saved with a model; by default with the one in service."""
-        return self.spark.read.parquet(f"{self._folder(version)}/authors")
+    def load_authors(self, version: int | None = None, session: SparkSession | None = None) -> DataFrame:
+        """The author statistics saved with a model, by default the one in service. A stream names its ``session``."""
+        return (session or self.spark).read.parquet(f"{self._folder(version)}/authors")
 
     def _state(self) -> dict:
         return self._journal.latest() or {"versions": [], "promoted": []}

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from commitlake.scratch import materialize
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
+# The column of the pseudo-random number that tells a row from all others, its copies included.
+DRAW = "_draw"
 # Each row draws a number of this many bits. One counting pass fixes the next 12 bits of a class's cut.
 _DRAW_BITS = 60
 _BITS_PER_PASS = 12
@@ -23,15 +26,21 @@ _BITS_PER_PASS = 12
 
 @dataclass(frozen=True)
 class Split:
-    """Stored rows with a column ``split`` of 'train' or 'test', and the size of both sides."""
+    """Stored rows with their ``DRAW`` and a column ``split`` of 'train' or 'test', and the size of both sides."""
 
-    rows: DataFrame
+    drawn: DataFrame
     train_size: int
     test_size: int
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows, laid out for scoring."""
+        return across_cores(self.drawn.drop(DRAW))
+
     @property
     def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'")
+        """The training rows. They keep their draw, by which a fit places them."""
+        return self.drawn.where("split = 'train'")
 
     @property
     def test(self) -> DataFrame:
@@ -46,7 +55,7 @@ def stratified_split(
     Each row draws a pseudo-random number from its values alone, so row order and partitioning play no part.
     The test rows of a class are those with the lowest draws.
     """
-    drawn = materialize(_with_draws(rows, seed))
+    drawn = materialize(with_draws(rows, seed))
     shift = _DRAW_BITS - _BITS_PER_PASS
     histograms = _histograms(drawn, label, shift)
     sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
@@ -64,7 +73,7 @@ def stratified_split(
                     break
                 wanted[value] -= histogram[bucket]
         unsettled = [
-            f"({label} = {value} AND _draw >= {cut} AND _draw < {cut + (1 << shift)})"
+            f"({label} = {value} AND {DRAW} >= {cut} AND {DRAW} < {cut + (1 << shift)})"
             for value, cut in cuts.items()
             if wanted[value]
         ]
@@ -76,8 +85,8 @@ def stratified_split(
         shift -= _BITS_PER_PASS
         histograms = _histograms(drawn.where(" OR ".join(unsettled)), label, shift)
 
-    is_test = " OR ".join(f"({label} = {value} AND _draw < {cut})" for value, cut in cuts.items()) or "false"
-    labelled = across_cores(drawn).selectExpr("*", f"if({is_test}, 'test', 'train') AS split").drop("_draw")
+    is_test = " OR ".join(f"({label} = {value} AND {DRAW} < {cut})" for value, cut in cuts.items()) or "false"
+    labelled = drawn.selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
     return Split(labelled, sum(sizes.values()) - test_size, test_size)
 
 
@@ -93,17 +102,17 @@ def allot_test_rows(class_sizes: Mapping[int, int], test_share: Fraction = TEST_
     return allotted
 
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``_draw``, of which each copy of a row has its own."""
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the ``DRAW``, of which each copy of a row has its own."""
     # The hash skips nulls, so it is told where they are.
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
     draw = F.expr(f"shiftrightunsigned(xxhash64({seed}, _copy, {values}), {64 - _DRAW_BITS})")
-    return number_copies(rows, "_copy").select(*rows.columns, draw.alias("_draw"))
+    return number_copies(rows, "_copy").select(*rows.columns, draw.alias(DRAW))
 
 
 def _histograms(drawn: DataFrame, label: str, shift: int) -> dict[int, dict[int, int]]:
     """Per class, the rows in each bucket of draws: at most 2^12 buckets, whatever the number of rows."""
     histograms: dict[int, dict[int, int]] = defaultdict(dict)
-    for value, bucket, count in drawn.groupBy(label, F.shiftright("_draw", shift)).count().collect():
+    for value, bucket, count in drawn.groupBy(label, F.shiftright(DRAW, shift)).count().collect():
         histograms[value][bucket] = count
     return histograms

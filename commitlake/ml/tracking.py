@@ -6,30 +6,52 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.concurrency import side_by_side, together
+from commitlake.errors import LakeError
 from commitlake.schemas import TABLES
-from commitlake.sources.tables import small_frame
+from commitlake.sources.tables import read_table, small_frame
 from commitlake.sources.warehouse import Warehouse
 
 NAMESPACE = "tracking"
+TABLE_NAMES = ("experiments", "training_runs", "run_metrics", "run_params")
+
+# Rows are only ever appended: one when a run starts and one when it ends. The view of the runs shows the later.
+_RUNS, _RUN_STATES = f"{NAMESPACE}.training_runs", f"{NAMESPACE}.run_states"
+_LATEST_STATES = f"""
+    WITH ended AS (SELECT * FROM {{{_RUN_STATES}}} WHERE status != 'RUNNING')
+    SELECT * FROM ended
+    UNION ALL SELECT * FROM {{{_RUN_STATES}}} ANTI JOIN ended USING (run_uuid) WHERE status = 'RUNNING'"""
 
 
 @dataclass
 class Run:
-    """A run under way. What is put into ``parameters`` and ``metrics`` is recorded when it ends."""
+    """A run under way. What is put into ``metrics`` is recorded when it ends."""
 
+    parameters: dict[str, object]
     run_uuid: str = field(default_factory=lambda: uuid.uuid4().hex)
-    parameters: dict[str, object] = field(default_factory=dict)
     metrics: dict[str, float] = field(default_factory=dict)
     status: str = "RUNNING"
 
 
 @contextmanager
-def tracked_run(warehouse: Warehouse, experiment: str) -> Iterator[Run]:
-    """Record the enclosed work as a run of ``experiment``: FINISHED, or FAILED if it breaks off."""
-    experiment_id = _experiment_id(warehouse, experiment)
-    run, started = Run(), datetime.now(UTC)
+def tracked_run(warehouse: Warehouse, experiment: str, parameters: dict[str, object]) -> Iterator[Run]:
+    """Record the enclosed work as a run of ``experiment``: FINISHED, or FAILED if it breaks off.
+
+    Until then, and for good if its process is killed, readers see it as RUNNING. Each state is stored after its
+    values, so that reports never find a run without them.
+    """
+    run, started = Run(parameters), datetime.now(UTC)
+    settings = [(run.run_uuid, key, str(value)) for key, value in parameters.items()]
+    experiment_id, *_ = together(
+        warehouse.spark,
+        lambda: _experiment_id(warehouse, experiment),
+        lambda: _append(warehouse, "run_params", settings),
+        lambda: warehouse.exists(f"{NAMESPACE}.run_metrics") or _append(warehouse, "run_metrics", []),
+    )
+    _append(warehouse, "training_runs", [(run.run_uuid, experiment_id, run.status, started, None)])
     try:
         yield run
         run.status = "FINISHED"
@@ -38,12 +60,18 @@ def tracked_run(warehouse: Warehouse, experiment: str) -> Iterator[Run]:
         raise
     finally:
         ended = datetime.now(UTC)
-        _append(warehouse, "run_params", ((run.run_uuid, key, str(value)) for key, value in run.parameters.items()))
         _append(warehouse, "run_metrics", ((run.run_uuid, key, value, ended) for key, value in run.metrics.items()))
-        # The run itself comes last, so that reports never find it without its values.
         _append(warehouse, "training_runs", [(run.run_uuid, experiment_id, run.status, started, ended)])
 
 
+def import_runs(warehouse: Warehouse, data_dir: str) -> None:
+    """Start the lake's tracking store from the four tables of another one. A store in use is refused."""
+    if any(warehouse.exists(f"{NAMESPACE}.{table}") for table in TABLE_NAMES):
+        raise LakeError("The lake already has recorded runs, whose experiment numbers could clash")
+    spark = warehouse.spark
+    side_by_side(spark, lambda table: _store(warehouse, table, read_table(spark, data_dir, table)), TABLE_NAMES)
+
+
 def _experiment_id(warehouse: Warehouse, name: str) -> int:
     """The number of the experiment, which is created if absent."""
     known = highest = None
@@ -58,4 +86,15 @@ def _experiment_id(warehouse: Warehouse, name: str) -> int:
 
 
 def _append(warehouse: Warehouse, table: str, rows: Iterable[Sequence]) -> None:
-    warehouse.append(f"{NAMESPACE}.{table}", small_frame(warehouse.spark, rows, TABLES[table]).coalesce(1))
+    _store(warehouse, table, small_frame(warehouse.spark, rows, TABLES[table]).coalesce(1))
+
+
+def _store(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    if f"{NAMESPACE}.{table}" != _RUNS:
+        warehouse.append(f"{NAMESPACE}.{table}", rows)
+    elif warehouse.exists(_RUNS) and warehouse.describe(_RUNS).view:
+        warehouse.append(_RUN_STATES, rows)
+    else:
+        # A lake may hold its earlier runs as a plain table.
+        warehouse.replace(_RUN_STATES, warehouse.read(_RUNS).union(rows) if warehouse.exists(_RUNS) else rows)
+        warehouse.create_view(_RUNS, _LATEST_STATES)

@@ -89,13 +89,16 @@ def drift(matrix: DataFrame, is_recent: Column, columns: Sequence[str] = ()) ->
 def correlations(matrix: DataFrame) -> DataFrame:
     """The Pearson correlation of each pair of features; null if either is constant."""
     names = sorted(available_features(matrix))
-    stored, count = materialize_counting(matrix.select(*names))
-    grid = np.full((len(names), len(names)), np.nan)
-    if count > 1:
+    varying = ", ".join(f"coalesce(min({name}) < max({name}), false)" for name in names)
+    stored, varies = materialize_counting(matrix.select(*names), f"array({varying})")
+    grid = np.zeros((len(names), len(names)))
+    if any(varies):
         vectors = stored.select(array_to_vector(F.array(*names)).alias("features"))
         grid = Correlation.corr(vectors, "features").first()[0].toArray().clip(-1, 1)
+    # Rounding can leave a constant feature with a tiny variance, so MLlib's own NaN cannot be relied on.
     pairs = [
-        (a, b, None if np.isnan(grid[i, j]) else grid[i, j]) for (i, a), (j, b) in combinations(enumerate(names), 2)
+        (a, b, grid[i, j] if varies[i] and varies[j] and not np.isnan(grid[i, j]) else None)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
     ]
     return small_frame(matrix.sparkSession, pairs, "feature_a STRING, feature_b STRING, correlation DOUBLE")
 

@@ -47,11 +47,15 @@ def author_statistics(commits: DataFrame) -> DataFrame:
     return authors.agg(F.count("*").alias("author_rows"), *available)
 
 
-def engineer_features(commits: DataFrame, authors: DataFrame | None = None) -> DataFrame:
+def author_lookup(statistics: DataFrame) -> Lookup:
+    """``author_statistics``, stored and ready to be attached to commits."""
+    return Lookup(statistics, ["author_email"], load="author_rows")
+
+
+def engineer_features(commits: DataFrame, authors: Lookup | None = None) -> DataFrame:
     """Add the label and the features to each commit; a group whose input column is absent is left out.
 
-    ``authors`` are stored ``author_statistics`` to use instead of those of ``commits``. With them,
-    ``commits`` may be a stream.
+    ``authors`` is an ``author_lookup`` to use instead of one made from ``commits``.
     """
     groups = {
         "commit_message": _message_features,
@@ -67,11 +71,10 @@ def engineer_features(commits: DataFrame, authors: DataFrame | None = None) -> D
     if "author_email" not in commits.columns:
         return features
 
-    if authors is None:
-        authors = author_statistics(commits)
+    authors = authors or author_lookup(author_statistics(commits))
     # The features read these columns anyway, so salting by them keeps no other column from being pruned.
     salt = [column for column in ("author_email", "author_date") if column in commits.columns]
-    return Lookup(authors, ["author_email"], load="author_rows").attach_to(features, salt).drop("author_rows")
+    return authors.attach_to(features, salt).drop("author_rows")
 
 
 def available_features(rows: DataFrame) -> list[str]:

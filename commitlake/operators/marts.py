@@ -21,6 +21,22 @@ _CATEGORIES = {
 }
 # A comment is worth 2 points, a merge 1 and a character 0.01. Summing whole hundredths keeps ties exact.
 _ENGAGEMENT = "(200d * comment_count + if(is_merge_commit, 100, 0) + message_length) / 100"
+ENGAGEMENT_COLUMNS = (*(f"{rule} AS {name}" for name, rule in _CATEGORIES.items()), f"{_ENGAGEMENT} engagement_score")
+
+# The columns of ``author_metrics``, as aggregates over any number of ``author_totals``.
+METRICS_OF_TOTALS = """
+    sum(commits) AS total_commits, sum(merges) AS merge_commits,
+    try_divide(sum(characters), sum(messages)) AS avg_message_length, sum(comments) / sum(commits) AS avg_comments,
+    min(earliest) AS first_commit_date, max(latest) AS last_commit_date, count(DISTINCT commit_date) AS active_days"""
+# The author's measures that the mart shows, and their names there.
+MART_MEASURES = {
+    "total_commits": "author_total_commits",
+    "merge_commits": "author_merge_commits",
+    "avg_message_length": "author_avg_message_length",
+    "first_commit_date": "author_first_commit",
+    "last_commit_date": "author_last_commit",
+    "active_days": "author_active_days",
+}
 
 
 def author_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) -> DataFrame:
@@ -36,6 +52,19 @@ def author_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     )
 
 
+def author_totals(staged: DataFrame, *keys: str) -> DataFrame:
+    """What ``author_metrics`` are made of, per ``keys`` and commit date, in a form that can be added up later."""
+    return staged.where("author_email IS NOT NULL").groupBy(*keys, "commit_date").agg(
+        F.count("*").alias("commits"),
+        F.count_if("is_merge_commit").alias("merges"),
+        F.count("message_length").alias("messages"),
+        F.sum("message_length").alias("characters"),
+        F.sum("comment_count").alias("comments"),
+        F.min("author_date").alias("earliest"),
+        F.max("author_date").alias("latest"),
+    )
+
+
 def temporal_metrics(staged: DataFrame) -> DataFrame:
     """Activity per UTC date and hour."""
     return staged.groupBy("commit_date", "commit_hour", "day_of_week").agg(
@@ -48,8 +77,7 @@ def temporal_metrics(staged: DataFrame) -> DataFrame:
 
 def with_engagement(staged: DataFrame) -> DataFrame:
     """Add the time, day and message categories and the engagement score."""
-    rules = {**_CATEGORIES, "engagement_score": _ENGAGEMENT}
-    return staged.selectExpr("*", *(f"{rule} AS {name}" for name, rule in rules.items()))
+    return staged.selectExpr("*", *ENGAGEMENT_COLUMNS)
 
 
 def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) -> DataFrame:
@@ -59,13 +87,7 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     per commit; at ``EMAIL_ALONE`` no commit is multiplied.
     """
     measures = author_metrics(staged.where("author_email IS NOT NULL"), grain).selectExpr(
-        "author_email",
-        "total_commits AS author_total_commits",
-        "merge_commits AS author_merge_commits",
-        "avg_message_length AS author_avg_message_length",
-        "first_commit_date AS author_first_commit",
-        "last_commit_date AS author_last_commit",
-        "active_days AS author_active_days",
+        "author_email", *(f"{measure} AS {name}" for measure, name in MART_MEASURES.items())
     )
     # An email has far fewer names than mart rows, so this window is small beside the join.
     names = "OVER (PARTITION BY author_email)"

@@ -59,3 +59,12 @@ def failed_requests(parsed_pages: DataFrame) -> DataFrame:
     )
     failed = outcomes.where("reason IS NOT NULL")
     return Lookup(repositories, ["repository"], load="failures").attach_to(failed, ["request_id"]).drop("failures")
+
+
+def sweep_report(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """For each repository of ``fetch_pages``, how its requests ended, and its documents and merges in ``landed``."""
+    outcomes = parse_pages(pages).selectExpr("repository", "attempts", "status_code", "ifnull(reason, 'ok') AS outcome")
+    counts = landed.groupBy(F.col("source_repository").alias("repository")).agg(
+        F.count("*").alias("documents"), F.expr("count_if(array_size(parents) > 1) AS merges")
+    )
+    return outcomes.join(counts, "repository", "left").fillna(0, ["documents", "merges"])

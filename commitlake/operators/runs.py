@@ -42,6 +42,18 @@ def experiment_summary(experiments: DataFrame, runs: DataFrame) -> DataFrame:
     return summary.withColumn("total_runs", counts.agg(F.sum("runs")).scalar()).fillna(0, ["runs", "total_runs"])
 
 
+def status_counts(experiments: DataFrame, runs: DataFrame, metrics: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Per experiment name and status: the runs, those that have not ended, and the values that they logged."""
+    logged = parameters.selectExpr("run_uuid", "true AS is_parameter").union(metrics.selectExpr("run_uuid", "false"))
+    values = logged.groupBy("run_uuid").agg(
+        F.expr("count_if(is_parameter) AS params"), F.expr("count_if(NOT is_parameter) AS metrics")
+    )
+    singles = runs.join(values, "run_uuid", "left").selectExpr("*", "1 AS runs", "int(end_time IS NULL) AS open_runs")
+    sums = [F.zeroifnull(F.sum(count)).alias(count) for count in ("runs", "open_runs", "params", "metrics")]
+    named = singles.groupBy("experiment_id", "status").agg(*sums).join(experiments, "experiment_id", "left")
+    return named.groupBy(F.col("name").alias("experiment_name"), "status").agg(*sums)
+
+
 def final_metrics(metrics: DataFrame, keys: Sequence[str] = METRICS) -> DataFrame:
     """One column per metric with each run's last value other than NaN; of simultaneous ones, the greatest."""
     usable = metrics.where(F.col("key").isin(*keys) & ~F.isnan("value"))

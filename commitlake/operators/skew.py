@@ -40,7 +40,7 @@ def running_max(
 
     A plain window would scan each group in one task. Here the sorted rows are cut into blocks of about equal
     size, wherever the groups end. Each block is scanned alone and then told what came before it. Rows that tie
-    in ``order`` follow one another in no particular order.
+    in ``order`` follow one another in no particular order. A value replaces a column of its name.
     """
     return _running(rows, values, by, order, include_current, F.max, F.greatest)
 
@@ -130,4 +130,5 @@ def _running(
         continued = F.broadcast(carried.where("_earlier_blocks > 0").select(piece, "_before"))
         scanned = scanned.select("*", piece).join(continued, "_piece", "left")
         before = {name: F.col("_before")[name] for name in values}
-    return scanned.select(*rows.columns, *(combine(before[name], F.col(name)).alias(name) for name in values))
+    kept = [name for name in rows.columns if name not in values]
+    return scanned.select(*kept, *(combine(before[name], F.col(name)).alias(name) for name in values))

@@ -65,7 +65,7 @@ def backfill(
     stored = _modification_times(store)
     pending = [name for name, modified in stored.items() if archived.get(name) != modified or name in again]
     for names in _steps(pending, step_size, at_least_one=not warehouse.exists(ARCHIVE)):
-        commits = clean_documents(store.read(names), keep=["record_id", "object_name"])
+        commits = clean_documents(store.read_numbered(names), keep=["record_id", "object_name"])
         archived |= {name: stored[name] for name in names}
         warehouse.replace_partitions(ARCHIVE, commits, "object_name", names, progress=archived)
         log.info("Archived %d snapshots", len(names))
@@ -84,7 +84,7 @@ def update_history(
     stored = _modification_times(store)
     pending = [name for name in stored if name not in applied][:at_most]
     for names in _steps(pending, step_size, at_least_one=not warehouse.exists(HISTORY)):
-        documents, touched, known = store.read(names), [], None
+        documents, touched, known = store.read_numbered(names), [], None
         if warehouse.exists(HISTORY):
             history = warehouse.read(HISTORY)
             touched = _partitions_holding(history, documents)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
 from commitlake.errors import LakeError, NoBackup
+from commitlake.functions.columns import row_digest
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.files import Folder
 from commitlake.sources.tables import small_frame
@@ -67,8 +68,8 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     if left.dtypes != right.dtypes:
         raise ValueError(f"Cannot compare columns {left.dtypes} with {right.dtypes}")
-    digest = "xxhash64(" + ", ".join(f"`{column}`, `{column}` IS NULL" for column in left.columns) + ") AS digest"
-    signed = left.selectExpr(digest, "1 AS sign").union(right.selectExpr(digest, "-1 AS sign"))
+    digest = row_digest(left.columns).alias("digest")
+    signed = left.select(digest, F.lit(1).alias("sign")).union(right.select(digest, F.lit(-1)))
     balances = signed.groupBy("digest").agg(F.sum("sign").alias("balance"))
     return balances.selectExpr("coalesce(sum(abs(balance)), 0) AS differing_rows")
 

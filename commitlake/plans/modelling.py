@@ -1,29 +1,22 @@
 """The modelled layers over the raw table: the staging view, the marts, their tests and the feature table."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from commitlake.functions.times import wall_clock
 from commitlake.lake import FEATURE_TABLE, MART, RAW, STAGING
 from commitlake.operators import marts
 from commitlake.operators.audits import Assertions, run_assertions
 from commitlake.operators.features import engineer_features
+from commitlake.operators.lookup import Lookup
 from commitlake.operators.staging import staging_sql
 from commitlake.plans.stage_log import log, stage
-from commitlake.scratch import materialize
 from commitlake.sources.warehouse import Warehouse
 
 MART_BY_EMAIL = "analytics.commit_metrics_by_email"
 
-# A refresh hashes the emails into this many groups and redoes those with new commits. Whatever the size of the
-# loads, the list of these groups is thus small enough to broadcast, and the stored mart is never shuffled.
-_AUTHOR_GROUPS = 1 << 21
-
 # What must hold in each layer.
 ASSERTIONS = {
     ("raw", RAW): Assertions(
@@ -59,37 +52,6 @@ def build_mart_by_email(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(MART_BY_EMAIL, marts.commit_metrics(publish_staging(warehouse), marts.EMAIL_ALONE))
 
 
-@stage("Mart Refresh")
-def refresh_mart(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
-    """Merge the loads that the mart has not seen yet, or those of them ``before`` a time, into it.
-
-    Only the authors in these loads are aggregated and joined again; the other rows are carried over. This
-    presumes a raw table that only grows by later loads. If the rows behind the stored mart have changed in
-    number, as after a full reload, the mart is built anew instead.
-    """
-    staged = publish_staging(warehouse)
-    applied = warehouse.progress(MART)
-    loaded_at = F.col("loaded_at")
-    is_old = loaded_at <= wall_clock(datetime.fromisoformat(applied["last_load"])) if applied else F.lit(False)
-    if before:
-        staged = staged.where(is_old | (loaded_at < wall_clock(before)))
-    rows, old_rows, last_load = staged.agg(F.count("*"), F.count_if(is_old), F.max(loaded_at)).first()
-    progress = {"last_load": last_load.isoformat(), "staged_rows": rows} if rows else {}
-
-    if old_rows != applied.get("staged_rows"):
-        return warehouse.replace(MART, marts.commit_metrics(staged), progress)
-    if rows == old_rows:
-        log.info("The mart is up to date")
-        return warehouse.read(MART)
-    log.info("Merging %d new commits into the mart", rows - old_rows)
-    group = F.pmod(F.hash("author_email"), F.lit(_AUTHOR_GROUPS))
-    changed = F.broadcast(materialize(staged.where(~is_old).select(group.alias("changed_group")).distinct()))
-    is_changed = group == F.col("changed_group")
-    redone = marts.commit_metrics(staged.join(changed, is_changed, "left_semi"))
-    carried_over = warehouse.read(MART).join(changed, is_changed, "left_anti")
-    return warehouse.replace(MART, carried_over.unionByName(redone), progress)
-
-
 def check_layers(warehouse: Warehouse) -> DataFrame:
     """The outcome of every declared assertion on the stored raw, staging and mart layers."""
     return run_assertions({layer: (warehouse.read(table), rules) for (layer, table), rules in ASSERTIONS.items()})
@@ -105,14 +67,17 @@ def failed_assertions(warehouse: Warehouse) -> list[Row]:
 
 
 @stage("Feature Engineering")
-def build_features(warehouse: Warehouse, sources: Sequence[str] = (MART, RAW)) -> DataFrame:
+def build_features(
+    warehouse: Warehouse, sources: Sequence[str] = (MART, RAW), authors: Lookup | None = None
+) -> DataFrame:
     """Engineer features from the first of ``sources`` that exists, and replace the feature table with them.
 
-    Training can do without the stored copy, so a failed write is only reported.
+    ``authors`` may be the source's ``author_lookup``, if the caller has it. Training can do without the stored copy,
+    so a failed write is only reported.
     """
     source = next(filter(warehouse.exists, sources), sources[-1])
     log.info("Reading commits from %s", source)
-    features = engineer_features(warehouse.read(source))
+    features = engineer_features(warehouse.read(source), authors)
     try:
         return warehouse.replace(FEATURE_TABLE, features)
     except (OSError, Py4JJavaError, PySparkException) as error:

@@ -1,15 +1,17 @@
 """Quality jobs on stored tables: the gate, the quarantine and the acceptance of a finished warehouse."""
 
 import math
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side
 from commitlake.errors import GateFailed
+from commitlake.functions.times import whole_days_since
 from commitlake.lake import FEATURE_TABLE, MART, NAMESPACES, RAW
 from commitlake.operators import audits, gate
 from commitlake.plans.stage_log import log, stage
@@ -64,26 +66,29 @@ def acceptance_checks(warehouse: Warehouse, now: datetime) -> DataFrame:
     A check whose table or column is missing fails with a null observation; the others still run.
     """
     tables = {name: warehouse.read(name) for name in (RAW, MART, FEATURE_TABLE) if warehouse.exists(name)}
+    checks = _table_checks(now)
 
-    def run(check: _Check) -> tuple[str, int | None, bool]:
-        rows = tables.get(check.table)
-        if rows is None or (check.column and check.column not in rows.columns):
-            return check.name, None, False
-        observed = check.observe(rows)
-        return check.name, observed, observed is None or check.at_least <= observed <= check.at_most
+    def observe(table: str) -> dict[str, int | None]:
+        rows = tables[table]
+        possible = [check for check in checks if check.table == table and check.column in (None, *rows.columns)]
+        return rows.agg(*(check.measure(rows).alias(check.name) for check in possible)).first().asDict()
 
+    observed = ChainMap(*side_by_side(warehouse.spark, observe, tables))
     namespaces = sum(map(warehouse.has_namespace, NAMESPACES))
     results = [("namespaces", namespaces, namespaces == len(NAMESPACES))]
-    results += side_by_side(warehouse.spark, run, _table_checks(now))
+    for check in checks:
+        value = observed.get(check.name)
+        passed = check.name in observed and (value is None or check.at_least <= value <= check.at_most)
+        results.append((check.name, value, passed))
     return small_frame(warehouse.spark, results, "check_name STRING, observed BIGINT, passed BOOLEAN")
 
 
 @dataclass(frozen=True)
 class _Check:
-    """A number to observe on a table, which needs ``column``, and the range in which it must lie."""
+    """An aggregate over a table, which needs ``column``, and the range in which it must lie."""
 
     name: str
-    observe: Callable[[DataFrame], int | None]
+    measure: Callable[[DataFrame], Column]
     table: str = RAW
     column: str | None = None
     at_least: float = -math.inf
@@ -91,25 +96,28 @@ class _Check:
 
 
 def _table_checks(now: datetime) -> list[_Check]:
-    def missing_columns(raw: DataFrame) -> int:
-        return len(set(ESSENTIAL_COLUMNS) - set(raw.columns))
+    def rows(_: DataFrame) -> Column:
+        return F.count("*")
 
-    def null_shas(raw: DataFrame) -> int:
-        return raw.where("commit_sha IS NULL").count()
+    def missing_columns(raw: DataFrame) -> Column:
+        return F.lit(len(set(ESSENTIAL_COLUMNS) - set(raw.columns)))
 
-    def repeated_shas(raw: DataFrame) -> int:
-        return raw.groupBy("commit_sha").count().where("count > 1").count()
+    def null_shas(_: DataFrame) -> Column:
+        return F.count_if(F.isnull("commit_sha"))
 
-    def age_days(raw: DataFrame) -> int | None:
-        return audits.freshness(raw, now, by=()).first().age_days
+    def repeated_shas(raw: DataFrame) -> Column:
+        return raw.groupBy("commit_sha").count().selectExpr("count_if(count > 1)").scalar()
 
-    def invalid_emails(raw: DataFrame) -> int:
-        return raw.where(audits.has_invalid_email()).count()
+    def age_days(_: DataFrame) -> Column:
+        return whole_days_since(F.max("loaded_at"), now)
+
+    def invalid_emails(_: DataFrame) -> Column:
+        return F.count_if(audits.has_invalid_email())
 
     return [
-        _Check("raw_populated", DataFrame.count, RAW, at_least=1),
-        _Check("mart_populated", DataFrame.count, MART, at_least=1),
-        _Check("features_populated", DataFrame.count, FEATURE_TABLE, at_least=1),
+        _Check("raw_populated", rows, RAW, at_least=1),
+        _Check("mart_populated", rows, MART, at_least=1),
+        _Check("features_populated", rows, FEATURE_TABLE, at_least=1),
         _Check("required_columns", missing_columns, at_most=0),
         _Check("null_shas", null_shas, column="commit_sha", at_most=0),
         _Check("repeated_shas", repeated_shas, column="commit_sha", at_most=0),

@@ -90,6 +90,6 @@ class Refresh:
 
     def _train(self) -> Outcome:
         # The mart repeats the commits of authors with several names, so the classifier learns from raw.
-        features = modelling.build_features(self.lake.warehouse, sources=[RAW])
-        trained = training.train(self.lake, features, self.settings)
+        features, authors = training.features_and_authors(self.lake, RAW)
+        trained = training.train(self.lake, features, self.settings, authors=authors)
         return Outcome("ok", features.count(), int(trained is None))

@@ -1,19 +1,21 @@
 """The standard reports on a lake in use. They read what the jobs have stored and change nothing."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from commitlake.graph import ancestry, identities, merges
 from commitlake.lake import FEATURE_TABLE, RAW, STAGING, Lake
 from commitlake.ml import monitoring, tracking
 from commitlake.operators import audits, feature_reports, gate, marts, profiles, runs, snapshots
 from commitlake.operators.features import LABEL, feature_matrix
-from commitlake.operators.log_search import frequent_shapes, run_searches
+from commitlake.operators.log_search import dashboard, frequent_shapes, run_searches
 from commitlake.operators.staging import stage_commits
+from commitlake.plans.feature_store import VERSIONS, training_set
 from commitlake.plans.training import PREDICTIONS, is_recent
-from commitlake.sources.raw_store import loadable_snapshots
+from commitlake.sources.raw_store import CURRENT_PREFIX, loadable_snapshots
 from commitlake.streaming.logs import ENTRIES
 
 
@@ -26,13 +28,14 @@ class Inputs:
         self.models = lake.models
         self.now = now
 
-    def listing(self) -> DataFrame:
-        """The loadable snapshots."""
-        return loadable_snapshots(self._store)
+    def listing(self, prefix: str = "") -> DataFrame:
+        """The loadable snapshots whose names start with ``prefix``."""
+        return loadable_snapshots(self._store).where(F.col("object_name").startswith(prefix))
 
-    def documents(self) -> DataFrame:
-        """The documents of all loadable snapshots."""
-        return self._store.read([snapshot.object_name for snapshot in self.listing().collect()])
+    def documents(self, prefix: str = "", numbered: bool = False) -> DataFrame:
+        """The documents of those snapshots; with a ``record_id`` that tells the newest, if ``numbered``."""
+        names = [snapshot.object_name for snapshot in self.listing(prefix).collect()]
+        return self._store.read_numbered(names) if numbered else self._store.read(names)
 
     def matrix(self) -> DataFrame:
         """The feature matrix, with each row's time of loading."""
@@ -46,11 +49,11 @@ class Inputs:
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     # The raw store
     "snapshot-statistics": lambda on: snapshots.snapshot_statistics(on.documents()),
-    "snapshot-changes": lambda on: snapshots.snapshot_changes(on.listing(), on.documents()),
+    "snapshot-changes": lambda on: snapshots.snapshot_changes(on.listing(CURRENT_PREFIX), on.documents(CURRENT_PREFIX)),
     "snapshot-quality": lambda on: gate.snapshot_reports(on.listing(), on.documents()),
-    "missing-parents": lambda on: ancestry.missing_parents(on.documents()),
-    "history-depth": lambda on: ancestry.history_depth(on.documents()),
-    "merge-sizes": lambda on: merges.merge_sizes(on.documents()),
+    "missing-parents": lambda on: ancestry.missing_parents(on.documents(numbered=True)),
+    "history-depth": lambda on: ancestry.history_depth(on.documents(numbered=True)),
+    "merge-sizes": lambda on: merges.merge_sizes(on.documents(numbered=True)),
     # The raw table
     "merge-distribution": lambda on: profiles.merge_distribution(on.table(RAW)),
     "merge-rates": lambda on: profiles.merge_rates(on.table(RAW)),
@@ -73,16 +76,20 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "feature-drift": lambda on: feature_reports.drift(on.matrix(), is_recent(on.now)),
     "feature-correlations": lambda on: feature_reports.correlations(on.matrix()),
     "feature-scores": lambda on: feature_reports.selection_scores(on.matrix()),
+    "point-in-time-features": lambda on: training_set(on.table(RAW), on.table(VERSIONS)),
     "daily-performance": lambda on: monitoring.daily_performance(on.table(PREDICTIONS)),
     "calibration": lambda on: monitoring.calibration(on.table(PREDICTIONS)),
     # Training runs
     "model-versions": lambda on: on.models.versions(),
     "recent-runs": lambda on: runs.recent_runs(*on.tracked("training_runs")),
+    "recent-metrics": lambda on: runs.recent_metrics(*on.tracked("training_runs", "run_metrics")),
+    "recent-parameters": lambda on: runs.recent_parameters(*on.tracked("training_runs", "run_params")),
+    "experiments": lambda on: runs.experiment_summary(*on.tracked("experiments", "training_runs")),
+    "run-statuses": lambda on: runs.status_counts(*on.tracked(*tracking.TABLE_NAMES)),
     "training-trend": lambda on: runs.daily_trend(*on.tracked("training_runs", "run_metrics")),
-    "run-comparison": lambda on: runs.compare_runs(
-        *on.tracked("experiments", "training_runs", "run_metrics", "run_params")
-    ),
+    "run-comparison": lambda on: runs.compare_runs(*on.tracked(*tracking.TABLE_NAMES)),
     # The log store
+    "log-panels": lambda on: dashboard(on.table(ENTRIES), on.now - timedelta(hours=1), on.now),
     "saved-searches": lambda on: run_searches(on.table(ENTRIES)),
     "frequent-messages": lambda on: frequent_shapes(on.table(ENTRIES)),
 }

@@ -1,6 +1,7 @@
 """The life of the merge classifier: training, batch scoring, monitoring and retraining."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 
 from commitlake.concurrency import side_by_side, together
 from commitlake.functions.times import wall_clock
-from commitlake.lake import Lake
+from commitlake.lake import RAW, Lake
 from commitlake.ml.classifier import ForestSettings, MergeClassifier, TrainingSet
 from commitlake.ml.evaluation import CONFUSION, confusion, with_metrics
 from commitlake.ml.monitoring import retraining_triggers
 from commitlake.ml.split import Split, stratified_split
 from commitlake.ml.tracking import Run, tracked_run
-from commitlake.operators.features import LABEL, author_statistics, feature_matrix
+from commitlake.operators.features import LABEL, author_lookup, author_statistics, feature_matrix
 from commitlake.operators.runs import PROMOTION_MARGIN
 from commitlake.operators.skew import across_cores
+from commitlake.plans.modelling import build_features
 from commitlake.plans.stage_log import log, stage
 from commitlake.scratch import materialize
 from commitlake.sources.tables import small_frame
@@ -47,6 +49,12 @@ def is_recent(now: datetime) -> Column:
     return F.col("loaded_at") >= wall_clock(now - RECENT)
 
 
+def features_and_authors(lake: Lake, table: str = RAW) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the feature table from ``table``. Also returns its author statistics, which are stored on the way."""
+    authors = author_lookup(author_statistics(lake.warehouse.read(table)))
+    return build_features(lake.warehouse, [table], authors), authors.rows
+
+
 @stage("Model Training")
 def train(
     lake: Lake,
@@ -54,11 +62,15 @@ def train(
     settings: ForestSettings = ForestSettings(),
     experiment: str = EXPERIMENT,
     upload_to: str | None = None,
+    authors: DataFrame | None = None,
+    on_start: Callable[[Run], None] | None = None,
 ) -> Training | None:
     """Fit a forest on 80% of a feature table, test it on the rest, record the run and put it into service.
 
     Returns None if the label is absent or has one class. ``upload_to`` names a folder for an extra copy of
-    the model. Author features describe the whole table, so test rows have a slight influence on them.
+    the model. Author features describe the whole table, so test rows have a slight influence on them; their
+    statistics are saved with the model, and aggregated anew unless given as ``authors``. ``on_start`` is called
+    once the run is recorded, before anything is fitted.
     """
     if LABEL not in features.columns:
         log.warning("Training skipped: the features have no label %s", LABEL)
@@ -69,15 +81,24 @@ def train(
         log.warning("Training skipped: the rows have only one class")
         return None
 
-    with tracked_run(lake.warehouse, experiment) as run:
-        sizes = {"train_size": split.train_size, "test_size": split.test_size}
-        inputs = len(training.scaler.features)
-        run.parameters = {"model_type": "RandomForestClassifier", **asdict(settings), "n_features": inputs, **sizes}
+    parameters = {
+        "model_type": "RandomForestClassifier",
+        "n_estimators": settings.n_estimators,
+        "max_depth": settings.max_depth,
+        "random_state": settings.random_state,
+        "n_features": len(training.scaler.features),
+        "train_size": split.train_size,
+        "test_size": split.test_size,
+    }
+    authors = author_statistics(features) if authors is None else authors
+    with tracked_run(lake.warehouse, experiment, parameters) as run:
+        if on_start:
+            on_start(run)
         model = MergeClassifier.fit(training, settings)
         (run.metrics, counts), version = together(
             lake.spark,
             lambda: _evaluate(model, split),
-            lambda: lake.models.save(model, author_statistics(features), run.run_uuid),
+            lambda: lake.models.save(model, authors, run.run_uuid),
         )
         lake.models.promote(version)
 
@@ -91,15 +112,21 @@ def train(
     return Training(run, counts, version)
 
 
-@stage("Model Deployment")
-def deploy(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> int | None:
-    """Fit a forest on all of a feature table and put it into service. None if the rows lack a class."""
+def fit_version(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> int | None:
+    """Fit a forest on all of a feature table and save it as a version that is not in service. None without a class."""
     training = TrainingSet.of(materialize(feature_matrix(features)))
     if not training.has_both_classes:
-        log.warning("Deployment skipped: the rows have only one class")
+        log.warning("Nothing fitted: the rows have only one class")
         return None
-    version = lake.models.save(MergeClassifier.fit(training, settings), author_statistics(features))
-    lake.models.promote(version)
+    return lake.models.save(MergeClassifier.fit(training, settings), author_statistics(features))
+
+
+@stage("Model Deployment")
+def deploy(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> int | None:
+    """Like ``fit_version``, but the version goes into service."""
+    version = fit_version(lake, features, settings)
+    if version:
+        lake.models.promote(version)
     return version
 
 

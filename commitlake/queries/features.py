@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.operators import feature_reports, profiles
 from commitlake.operators.features import LABEL, author_statistics, feature_matrix, merge_label
-from commitlake.plans import modelling
-from commitlake.plans.training import is_recent
+from commitlake.plans import feature_store, modelling
+from commitlake.plans.training import RECENT, is_recent
 from commitlake.queries.inputs import AS_OF, commits, features, lake_over_commits
 
 
@@ -38,6 +38,14 @@ def author_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_statistics(commits(spark, data_dir))
 
 
+def author_feature_store(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Store the author features load by load, in two runs, and give each commit those known before it arrived."""
+    warehouse = lake_over_commits(spark, data_dir).warehouse
+    feature_store.add_loads(warehouse, before=now - RECENT)
+    feature_store.add_loads(warehouse)
+    return feature_store.training_set(commits(spark, data_dir), warehouse.read(feature_store.VERSIONS))
+
+
 def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the balance of the training label."""
     return profiles.class_shares(commits(spark, data_dir), merge_label().alias(LABEL))

@@ -27,6 +27,16 @@ WITH {features()}
 SELECT commit_sha, {", ".join(f"ifnull({name}, 0)::DOUBLE AS {name}" for name in _INPUTS)}, is_merge
 FROM features"""
 
+POINT_IN_TIME_FEATURES = f"""
+WITH versions AS (
+    SELECT author_email, loaded_at AS known_at, (sum(count(commit_sha)) OVER so_far)::BIGINT AS author_commit_count,
+        sum(sum(comment_count)) OVER so_far / nullif(sum(count(comment_count)) OVER so_far, 0) AS author_avg_comments
+    FROM commit_rows GROUP BY author_email, loaded_at
+    WINDOW so_far AS (PARTITION BY author_email ORDER BY loaded_at))
+SELECT commit_sha, commit_rows.author_email, loaded_at, ({SAYS_MERGE})::INT AS is_merge,
+    known_at, author_commit_count, author_avg_comments
+FROM commit_rows ASOF LEFT JOIN versions ON commit_rows.author_email = versions.author_email AND loaded_at > known_at"""
+
 AUTHOR_STATISTICS = """
 SELECT author_email, count(*) AS author_rows, count(commit_sha) AS author_commit_count,
     avg(comment_count) AS author_avg_comments

@@ -1,32 +1,39 @@
 """Queries that train, apply and examine the merge classifier. Without both classes, training gives no rows."""
 
-from datetime import datetime
+from dataclasses import astuple
+from datetime import UTC, datetime, time
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitlake.functions.columns import flag
 from commitlake.lake import Lake
-from commitlake.ml import ensemble, evaluation, explain, monitoring, tuning
+from commitlake.ml import ensemble, evaluation, explain, monitoring, tracking, tuning
 from commitlake.ml.classifier import MergeClassifier, TrainingSet, fit_and_score, without_scores
 from commitlake.ml.split import Split, stratified_split
 from commitlake.operators.cleaning import is_true_merge
 from commitlake.operators.features import LABEL, feature_matrix, merge_label
-from commitlake.plans import modelling, training
+from commitlake.plans import modelling, reports, rollout, training
 from commitlake.queries.inputs import AS_OF, commits, features, lake_over_commits
+from commitlake.scratch import materialize
 from commitlake.sources.tables import small_frame
 
 _RECORDED_RUN = """
     run_uuid STRING, experiment STRING, status STRING, n_estimators INT, max_depth INT, random_state INT,
     n_features INT, train_size BIGINT, test_size BIGINT, tn BIGINT, fp BIGINT, fn BIGINT, tp BIGINT,
     train_accuracy DOUBLE, test_accuracy DOUBLE, test_precision DOUBLE, test_recall DOUBLE, test_f1 DOUBLE"""
+_CANARY = """
+    commit_sha STRING, loaded_at TIMESTAMP_NTZ, model STRING, is_merge INT, probability DOUBLE, prediction INT,
+    model_rows BIGINT, model_accuracy DOUBLE, model_f1 DOUBLE"""
 
 
 def train_merge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features; train, test, record and save the forest; and return the recorded run."""
     lake = lake_over_commits(spark, data_dir)
-    trained = training.train(lake, modelling.build_features(lake.warehouse))
+    table, authors = training.features_and_authors(lake)
+    trained = training.train(lake, table, authors=authors)
     schema = StructType.fromDDL(_RECORDED_RUN)
     if trained is None:
         return small_frame(spark, [], schema)
@@ -149,6 +156,48 @@ def ml_retrain_and_promote(spark: SparkSession, data_dir: str, now: datetime = A
     return training.retrain(lake, table, now)
 
 
+def ml_canary_comparison(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Route a tenth of the last day's commits to a forest of the 30 days before, and compare it with an older one."""
+    lake, schema = lake_over_commits(spark, data_dir), StructType.fromDDL(_CANARY)
+    table, start = modelling.build_features(lake.warehouse), now - rollout.CANARY_PERIOD
+    recent = start - rollout.TRAINING_WINDOW
+    current = training.deploy(lake, table.where(rollout.loaded_between(None, recent)))
+    challenger = current and training.fit_version(lake, table.where(rollout.loaded_between(recent, start)))
+    if not challenger:
+        return small_frame(spark, [], schema)
+    # There is one result per model.
+    results = F.broadcast(rollout.run_canary(lake, table, challenger, start, end=None))
+    return lake.warehouse.read(rollout.CANARY_PREDICTIONS).join(results, "model").select(*schema.names)
+
+
+def ml_gated_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a release cycle at the end of each month of loads: gate, retrain, compare, stage, canary, promote."""
+    lake = lake_over_commits(spark, data_dir)
+    table, authors = training.features_and_authors(lake)
+    ends = sorted(table.selectExpr("last_day(date(loaded_at)) + 1").distinct().collect())
+    cycles = [rollout.release_cycle(lake, table, authors, datetime.combine(end, time(), UTC)) for (end,) in ends]
+    promoted = F.max(F.when(F.col("outcome") == "promoted", F.col("month"))).over(Window.orderBy("month"))
+    listed = small_frame(spark, map(astuple, cycles), rollout.CYCLE).drop("challenger_version", "serving_version")
+    return listed.withColumn("in_service", promoted)
+
+
+def ml_live_run_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train in a lake that already holds runs, and count the runs that a reader sees before, during and after."""
+    lake, seen = lake_over_commits(spark, data_dir), []
+
+    def look(moment: str) -> None:
+        counts = reports.report(lake, "run-statuses", AS_OF)
+        seen.append(materialize(counts.select(F.lit(moment).alias("moment"), "*")))
+
+    tracking.import_runs(lake.warehouse, data_dir)
+    look("before")
+    table, authors = training.features_and_authors(lake)
+    if training.train(lake, table, authors=authors, on_start=lambda _: look("during")) is None:
+        look("during")
+    look("after")
+    return reduce(DataFrame.union, seen)
+
+
 def _split(spark: SparkSession, data_dir: str, *keep: str) -> Split:
     return stratified_split(feature_matrix(features(spark, data_dir), *keep))
 

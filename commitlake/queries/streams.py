@@ -31,7 +31,7 @@ def stream_error_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count entries and errors per container in five-minute windows."""
-    return _catch_up(spark, data_dir, "container_logs", logs.track_error_rates).read(logs.ERROR_RATES).drop(DAY)
+    return _catch_up(spark, data_dir, "container_logs", logs.track_error_rates).read(logs.ERROR_RATES)
 
 
 def stream_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +55,12 @@ def stream_new_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each repository's daily commits, merges and comments current, late commits included."""
-    warehouse = _catch_up(spark, data_dir, "commit_rows", commits.track_daily_activity)
-    return warehouse.read(commits.DAILY_ACTIVITY).drop("month")
+    return _catch_up(spark, data_dir, "commit_rows", commits.track_daily_activity).read(commits.DAILY_ACTIVITY)
 
 
 def stream_author_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each author's activity measures current as commits arrive."""
-    warehouse = _catch_up(spark, data_dir, "commit_rows", commits.track_authors)
-    return warehouse.read(commits.AUTHOR_METRICS).select(
-        "author_email", "total_commits", "merge_commits", "avg_message_length", "avg_comments",
-        "first_commit_date", "last_commit_date", "active_days",
-    )
+    return _catch_up(spark, data_dir, "commit_rows", commits.track_authors).read(commits.AUTHOR_METRICS)
 
 
 def stream_score_commits(spark: SparkSession, data_dir: str, now: datetime = inputs.AS_OF) -> DataFrame:

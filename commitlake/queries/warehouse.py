@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from commitlake.concurrency import together
 from commitlake.lake import LAYERS, RAW, Lake
 from commitlake.operators import profiles
+from commitlake.operators.marts import MART_MEASURES
 from commitlake.plans import maintenance, modelling, quality
+from commitlake.plans.mart_refresh import refresh_mart
 from commitlake.queries.inputs import AS_OF, commits, lake_over_commits
 
-_AUTHOR_MEASURES = (
-    "author_total_commits",
-    "author_merge_commits",
-    "author_avg_message_length",
-    "author_first_commit",
-    "author_last_commit",
-    "author_active_days",
-)
+_AUTHOR_MEASURES = tuple(MART_MEASURES.values())
 
 
 def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +38,9 @@ def commit_metrics_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Build the mart as it stood two days ago, then merge the next day's loads, then all later ones."""
     warehouse = lake_over_commits(spark, data_dir).warehouse
-    modelling.refresh_mart(warehouse, before=now - timedelta(days=2))
-    modelling.refresh_mart(warehouse, before=now - timedelta(days=1))
-    return modelling.refresh_mart(warehouse).select(
+    refresh_mart(warehouse, before=now - timedelta(days=2))
+    refresh_mart(warehouse, before=now - timedelta(days=1))
+    return refresh_mart(warehouse).select(
         "commit_sha", "author_name", "author_email", "author_date", "loaded_at",
         *_AUTHOR_MEASURES, "engagement_score",
     )

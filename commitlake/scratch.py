@@ -25,13 +25,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+def temporary_scratch(spark: SparkSession, apart: bool = False) -> Iterator[None]:
     """Keep the session's intermediate results in a new subfolder, which is removed when the block ends.
 
     DataFrames made inside the block may read that folder, so they must be used up in it. An inner block
-    shares the folder of the outer one.
+    shares the folder of the outer one, unless it is set ``apart``.
     """
-    if spark.conf.get(_RUN_FOLDER, None):
+    outer = spark.conf.get(_RUN_FOLDER, None)
+    if outer and not apart:
         yield
         return
     with Folder(spark, _shared_folder(spark)).temporary_child() as folder:
@@ -39,7 +40,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         try:
             yield
         finally:
-            spark.conf.unset(_RUN_FOLDER)
+            spark.conf.set(_RUN_FOLDER, outer or "")
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:

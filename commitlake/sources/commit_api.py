@@ -1,11 +1,14 @@
 """The commit API as a source: executors request the newest page of each repository."""
 
 import http.client
+import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -22,10 +25,19 @@ TIMEOUT_SECONDS = 30
 
 # Answers are handed to Spark in batches of this many, so a task never holds more of them.
 _PAGES_PER_BATCH = 64
+_ANSWER = ["repository", "fetched_at", "status_code", "body", "attempts"]
 
 Transport = Callable[[str], tuple[int | None, str | None]]
 
 
+@dataclass(frozen=True)
+class Retries:
+    """The most ``attempts`` for one repository, and the wait before the second, which doubles for each later one."""
+
+    attempts: int = 3
+    wait_seconds: float = 1.0
+
+
 def http_get(url: str) -> tuple[int | None, str | None]:
     """The status and body of one request; both None after a timeout or a broken connection."""
     request = urllib.request.Request(url, headers={"Accept": MEDIA_TYPE})
@@ -39,18 +51,38 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
+def is_transient(status: int | None, body: str | None) -> bool:
+    """Whether asking again may help: after no answer, a rate limit, a server error, or a body that is no array."""
+    if status is None or status >= 400:
+        return status is None or status == 429 or status >= 500
+    try:
+        # ``int`` refuses NaN and Infinity, which are not JSON.
+        return not isinstance(json.loads(body or "", parse_constant=int), list)
+    except (ValueError, RecursionError):
+        return True
+
+
 def fetch_pages(
-    repositories: DataFrame, url: str = PAGE_URL, transport: Transport = http_get, connections: int = 4
+    repositories: DataFrame,
+    url: str = PAGE_URL,
+    transport: Transport = http_get,
+    connections: int = 4,
+    retries: Retries = Retries(),
 ) -> DataFrame:
-    """Ask once for each distinct ``repository`` and return the answers in the shape of ``commit_pages``.
+    """The last answer for each distinct ``repository`` in the shape of ``commit_pages``, and its ``attempts``.
 
-    Each task keeps ``connections`` requests in flight. A failed request becomes a row, not an error. The
-    answers are stored at once, so that reading them twice does not call the API twice.
+    Each task keeps ``connections`` requests in flight, and repeats one that ``is_transient``. A request that is
+    given up becomes a row, not an error. The answers are stored at once, so that reading them twice does not call
+    the API twice.
     """
 
     def ask(repository: str) -> tuple:
-        status, body = transport(url.format(repository=urllib.parse.quote(repository)))
-        return repository, datetime.now(UTC), status, body
+        address = url.format(repository=urllib.parse.quote(repository))
+        answer, attempts = transport(address), 1
+        while attempts < retries.attempts and is_transient(*answer):
+            time.sleep(retries.wait_seconds * 2 ** (attempts - 1))
+            answer, attempts = transport(address), attempts + 1
+        return repository, datetime.now(UTC), *answer, attempts
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(connections) as pool:
@@ -58,10 +90,10 @@ def fetch_pages(
                 for start in range(0, len(batch), _PAGES_PER_BATCH):
                     chunk = batch.iloc[start : start + _PAGES_PER_BATCH]
                     answers = list(pool.map(ask, chunk["repository"]))
-                    pages = pd.DataFrame(answers, columns=["repository", "fetched_at", "status_code", "body"])
+                    pages = pd.DataFrame(answers, columns=_ANSWER)
                     yield pages.assign(request_id=chunk["request_id"].to_numpy())
 
     tasks = repositories.sparkSession.sparkContext.defaultParallelism
     wanted = repositories.select("repository").dropna().distinct().repartition(tasks, "repository")
     requests = wanted.withColumn("request_id", F.monotonically_increasing_id())
-    return materialize(requests.mapInPandas(ask_all, TABLES["commit_pages"]))
+    return materialize(requests.mapInPandas(ask_all, TABLES["commit_pages"] + ", attempts INT"))

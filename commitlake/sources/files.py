@@ -1,5 +1,7 @@
 """Small metadata operations on any Hadoop file system (local, HDFS or an object store)."""
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Iterator
@@ -37,12 +39,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[Entry]:
         """The entries that match a glob pattern, sorted by name."""
-        return [self._entry(status) for status in self._glob(pattern)]
-
-    def find_last(self, pattern: str) -> Entry | None:
-        """The last entry of ``find``, without fetching the others."""
-        found = self._glob(pattern)
-        return self._entry(found[len(found) - 1]) if found else None
+        return [self._entry(status) for status in self._system.globStatus(self._hadoop_path(self / pattern)) or []]
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a name that is still free."""
@@ -79,9 +76,6 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._hadoop_path(self / pattern)) or []
-
     def _entry(self, status) -> Entry:
         name = status.getPath().toString().removeprefix(self / "")
         return Entry(name, status.isFile(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
@@ -96,11 +90,21 @@ class Journal:
 
     def latest(self) -> Any:
         """The state recorded last, or None."""
-        last = self._folder.find_last(f"{self._name}/*.json")
-        return self._folder.read_json(last.name) if last else None
+        length = self._length()
+        return self._folder.read_json(self._file(length)) if length else None
 
     def record(self, state: Any) -> None:
         """Make ``state`` the current one, in a single step."""
-        last = self._folder.find_last(f"{self._name}/*.json")
-        number = int(last.name.rpartition("/")[2].removesuffix(".json")) + 1 if last else 1
-        self._folder.create_json(f"{self._name}/{number:010d}.json", state)
+        self._folder.create_json(self._file(self._length() + 1), state)
+
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number:010d}.json"
+
+    def _length(self) -> int:
+        """The last number in use. It is found by bisection, so a long journal is never listed."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(self._file(number))
+
+        beyond = next(filter(is_free, (1 << power for power in itertools.count())))
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1

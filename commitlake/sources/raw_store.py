@@ -5,16 +5,22 @@ tables; the jobs take both through ``SnapshotStore``.
 """
 
 import itertools
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
-from commitlake.errors import NoSnapshot
+from commitlake.errors import DamagedSnapshot, NoSnapshot
+from commitlake.functions.columns import once
+from commitlake.functions.strict_json import array_objects, with_complete_json
+from commitlake.operators.lookup import Lookup
+from commitlake.operators.skew import running_sum
+from commitlake.scratch import materialize
 from commitlake.sources.files import Folder
 from commitlake.sources.tables import BYTES_PER_BATCH, read_table, small_frame
 
@@ -28,6 +34,11 @@ _COMMITS = f"kind={schemas.COMMITS}"
 # Parents are typed after reading: the JSON reader would lose the rest of a document over one odd entry.
 _STORED_DOCUMENT = f"""
     sha STRING, commit {schemas.COMMIT}, parents VARIANT, source_repository STRING, ingestion_timestamp STRING"""
+_TIME_IN_NAME = "%Y-%m-%d/%H-%M-%S"
+# The record ids of files count from this moment. Each second has ranges for eight snapshots, and a snapshot that is
+# alone in its second can use all ids up to those of the next one.
+_ID_EPOCH = datetime(2000, 1, 1)
+IDS_PER_RANGE, _RANGES_PER_SECOND = 1 << 29, 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,10 @@ class SnapshotStore(Protocol):
         """``object_name`` and ``last_modified`` of every complete snapshot."""
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        """The documents of these snapshots alone, with ``record_id`` and ``object_name``."""
+        """The documents of these snapshots alone, with their ``object_name``."""
+
+    def read_numbered(self, names: Sequence[str]) -> DataFrame:
+        """Like ``read``, with a ``record_id`` that is unique over all snapshots and the same at every reading."""
 
 
 def loadable_snapshots(store: SnapshotStore) -> DataFrame:
@@ -79,6 +93,9 @@ class SnapshotTables:
     def read(self, names: Sequence[str]) -> DataFrame:
         return read_table(self.spark, self.data_dir, "commit_docs").where(F.col("object_name").isin(*names))
 
+    def read_numbered(self, names: Sequence[str]) -> DataFrame:
+        return self.read(names)
+
 
 class SnapshotFolder:
     """A raw store of JSON files.
@@ -98,13 +115,19 @@ class SnapshotFolder:
         return small_frame(self.spark, arrays + folders, schemas.TABLES["snapshot_objects"])
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        def documents(paths: list[str], multi_line: bool) -> DataFrame:
-            return _with_snapshot_name(self.spark.read.json(paths, _STORED_DOCUMENT, multiLine=multi_line))
-
-        arrays = [self._root / name for name in names if name.endswith(".json")]
-        folders = [self._root / f"{name}/{_COMMITS}" for name in names if not name.endswith(".json")]
-        both = documents(arrays, multi_line=True).union(documents(folders, multi_line=False))
-        return both.select(F.monotonically_increasing_id().alias("record_id"), "*")
+        """Raises ``DamagedSnapshot`` for a file that is not one complete array. An odd element has null fields."""
+        return _parsed(self._texts(names)).drop("split", "place")
+
+    def read_numbered(self, names: Sequence[str]) -> DataFrame:
+        """Ids rise with the time in a snapshot's name, and within it with the order of its files and documents."""
+        stored, key = materialize(_parsed(self._texts(names))), ["object_name", "split"]
+        splits = stored.groupBy(key).agg(F.min("place").alias("first_place"), F.count("*").alias("documents"))
+        placed = running_sum(splits, {"earlier": F.col("documents")}, ["object_name"], ["split"], include_current=False)
+        firsts = [(name, _first_id(name)) for name in names]
+        ranges = small_frame(self.spark, firsts, "object_name STRING, first BIGINT")
+        shifts = placed.join(ranges, "object_name").selectExpr(*key, "documents", "first + earlier - first_place shift")
+        shifted = Lookup(shifts, key, load="documents").attach_to(stored, salt=["place"])
+        return shifted.selectExpr("place + shift AS record_id", *stored.drop("split", "place").columns)
 
     def stream(self) -> DataFrame:
         """The documents that ingestion runs have landed and will land, as a stream.
@@ -112,8 +135,8 @@ class SnapshotFolder:
         A run's files appear only when its write completes. A stream cannot number rows, so ``record_id`` is null.
         """
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        landed = reader.json(self._root / f"{CURRENT_PREFIX}*/*/{_COMMITS}", _STORED_DOCUMENT)
-        return _with_snapshot_name(landed).selectExpr("bigint(NULL) AS record_id", "*")
+        landed = reader.text(self._root / f"{CURRENT_PREFIX}*/*/{_COMMITS}").select(_snapshot_name(), "value")
+        return _parsed(landed).selectExpr("bigint(NULL) AS record_id", "*")
 
     def land(self, lines: DataFrame, now: datetime) -> Landing:
         """Write an ingestion run's JSON lines, by ``kind``, into a new folder named after ``now``.
@@ -121,7 +144,7 @@ class SnapshotFolder:
         The folder becomes a snapshot only if the write completes and holds a commit.
         """
         seen = Observation()
-        name = self._free_name(CURRENT_PREFIX + now.astimezone(UTC).strftime("%Y-%m-%d/%H-%M-%S"))
+        name = self._free_name(CURRENT_PREFIX + now.astimezone(UTC).strftime(_TIME_IN_NAME))
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in (schemas.COMMITS, schemas.FAILURES)]
         merges = F.expr("count_if(array_size(document.parents) > 1) AS merges")
         lines.observe(seen, *counts, merges).select("kind", "line").write.partitionBy("kind").text(self._root / name)
@@ -139,15 +162,49 @@ class SnapshotFolder:
         candidates = itertools.chain([wanted], (f"{wanted}_{attempt:03d}" for attempt in itertools.count(2)))
         return next(name for name in candidates if not self._root.exists(name))
 
-
-def _with_snapshot_name(stored: DataFrame) -> DataFrame:
-    """Documents as read from JSON files, with typed parents and the ``object_name`` that their file's path holds."""
-    snapshot_path = F.regexp_replace("_metadata.file_path", f"/{_COMMITS}/[^/]+$", "")
-    return stored.select(
-        F.substring_index(snapshot_path, "/", -3).alias("object_name"),
-        "sha",
-        "commit",
-        F.try_variant_get("parents", "$", schemas.PARENTS).alias("parents"),
-        "source_repository",
-        "ingestion_timestamp",
-    )
+    def _texts(self, names: Sequence[str]) -> DataFrame:
+        """Each document's JSON as ``value``, with the ``split`` of a file that holds it and its ``place`` there."""
+        split = F.expr("format_string('%s %020d', _metadata.file_name, _metadata.file_block_start) AS split")
+        folders = [self._root / f"{name}/{_COMMITS}" for name in names if not name.endswith(".json")]
+        place = F.monotonically_increasing_id().alias("place")
+        lines = self.spark.read.text(folders).select(_snapshot_name(), split, place, "value")
+
+        files = [name for name in names if name.endswith(".json")]
+        if not files:
+            return lines
+        whole = self.spark.read.text([self._root / name for name in files], wholetext=True)
+        texts = whole.select(_snapshot_name(), split, F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text"))
+        arrays = with_complete_json(texts, "elements", F.col("text"), "ARRAY<STRING>")
+        intact = {name for (name,) in arrays.where("elements IS NOT NULL").select("object_name").collect()}
+        if damaged := sorted(set(files) - intact):
+            raise DamagedSnapshot(f"Not one complete JSON array: {', '.join(damaged)}")
+        elements = F.posexplode(array_objects(F.col("text"), F.col("elements")))
+        return lines.union(arrays.select("object_name", "split", elements))
+
+
+def _snapshot_name() -> Column:
+    """The ``object_name`` in the path of the file that a row was read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(F.regexp_replace(path, f"/{_COMMITS}/[^/]+$", ""), "/", -3).alias("object_name")
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Replace the JSON in ``value`` by the fields of its document."""
+    documents = texts.withColumn("document", once(F.from_json("value", _STORED_DOCUMENT)))
+    # A variant cannot hold an object that repeats a key, so such parents are read one by one.
+    entries = F.from_json("value", "parents ARRAY<STRING>")["parents"]
+    one_by_one = F.transform(entries, lambda entry: F.from_json(entry, "sha STRING"))
+    parents = F.coalesce(F.try_variant_get("parents", "$", schemas.PARENTS), one_by_one)
+    return documents.select("*", "document.*").withColumn("parents", parents).drop("value", "document")
+
+
+def _first_id(name: str) -> int:
+    """Where a snapshot's ids begin. One without a time in its name gets a range below zero, by a hash."""
+    taken, _, attempt = name.partition("/")[2].removesuffix(".json").partition("_")
+    try:
+        second = (datetime.strptime(taken, _TIME_IN_NAME) - _ID_EPOCH) // timedelta(seconds=1)
+        # In the order of their names: a folder, a file under either prefix, and the folders of further attempts.
+        turn = int(attempt) + 1 if attempt else name.endswith(".json") + name.startswith(LEGACY_PREFIX)
+    except ValueError:
+        second, turn = -1 - zlib.crc32(name.encode()) // 4, 0
+    return (second * _RANGES_PER_SECOND + turn) * IDS_PER_RANGE

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from commitlake.errors import LakeError, MissingRelation
@@ -36,6 +37,11 @@ class Relation:
     # What an incremental job has applied so far. It changes in the same step as the rows.
     progress: dict = field(default_factory=dict)
 
+    @property
+    def stamp(self) -> str:
+        """The comment of a catalog entry that shows this state."""
+        return _OWNER + hashlib.sha1(repr(self).encode()).hexdigest()
+
 
 class Warehouse:
     """Relations named ``namespace.name`` under ``root``.
@@ -148,57 +154,72 @@ class Warehouse:
 
     def create_view(self, name: str, sql: str) -> DataFrame:
         """Create or replace a view. ``sql`` names other relations in braces, as in ``{raw.commits}``."""
-        self._register(name, Relation(view=sql))
-        self._journal(name).record(asdict(Relation(view=sql)))
+        view = Relation(view=sql)
+        self._register(name, view)
+        if self._journal(name).latest() != asdict(view):
+            self._journal(name).record(asdict(view))
         return self.spark.table(self.catalog_name(name))
 
     def _journal(self, name: str) -> Journal:
         return Journal(self._root, f"{_folder_of(name)}/_journal")
 
     def _publish(self, name: str, relation: Relation) -> None:
+        before = self._journal(name).latest() if relation.partition_column else None
         self._journal(name).record(asdict(relation))
-        self._register(name, relation)
+        self._register(name, relation, before and Relation(**before))
 
-    def _register(self, name: str, relation: Relation) -> None:
+    def _register(self, name: str, relation: Relation, before: Relation | None = None) -> None:
         """Bring the catalog in line with ``relation``. An entry's comment tells which state it shows."""
         for source in view_sources(relation.view or ""):
             self._register(source, self.describe(source))
         catalog, target = self.spark.catalog, self.catalog_name(name)
-        stamp = _OWNER + hashlib.sha1(repr(relation).encode()).hexdigest()
-        shown = (catalog.getTable(target).description or "") if catalog.tableExists(target) else None
-        if shown == stamp:
+        entry = catalog.getTable(target) if catalog.tableExists(target) else None
+        if entry is None:
+            self.create_namespace(name.partition(".")[0])
+        elif entry.description == relation.stamp:
             catalog.refreshTable(target)
             return
-        if shown is None:
-            self.create_namespace(name.partition(".")[0])
-        elif not shown.startswith(_OWNER):
+        elif not (entry.description or "").startswith(_OWNER):
             raise LakeError(f"The catalog already has a {target} that does not belong to a warehouse")
+        elif not self._can_alter(entry, target, relation, before):
+            # A table is external, so this leaves its files alone. Other sessions miss its name for a moment.
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {target}")
+            entry = None
 
         if relation.view:
             sql = _NAME_IN_BRACES.sub(lambda match: self.catalog_name(match[1]), relation.view)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT '{stamp}' AS {sql}")
-        else:
-            self._point_table(target, relation, exists=shown is not None)
-            self.spark.sql(f"COMMENT ON TABLE {target} IS '{stamp}'")
-
-    def _point_table(self, target: str, relation: Relation, exists: bool) -> None:
-        location, column = f"LOCATION {_quoted(relation.location)}", relation.partition_column
-        if exists and not column and _columns(self.spark.table(target).schema) == relation.columns:
-            self.spark.sql(f"ALTER TABLE {target} SET {location}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT '{relation.stamp}' AS {sql}")
             return
-        if exists:
-            # The table is external, so this leaves its files alone. Other sessions miss its name for a moment.
-            self.spark.sql(f"DROP TABLE {target}")
-        layout = f"PARTITIONED BY ({column})" if column else ""
-        self.spark.sql(
-            f"CREATE TABLE {target} ({relation.columns}) USING parquet {layout} {location} COMMENT '{_OWNER}'"
-        )
-        if relation.partitions:
-            partitions = " ".join(
-                f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(folder)}"
-                for value, folder in relation.partitions.items()
+        location, column = f"LOCATION {_quoted(relation.location)}", relation.partition_column
+        if entry is None:
+            layout = f"PARTITIONED BY ({column})" if column else ""
+            self.spark.sql(
+                f"CREATE TABLE {target} ({relation.columns}) USING parquet {layout} {location} COMMENT '{_OWNER}'"
             )
-            self.spark.sql(f"ALTER TABLE {target} ADD {partitions}")
+        elif not column:
+            self.spark.sql(f"ALTER TABLE {target} SET {location}")
+        self._alter_partitions(target, relation, shown=before.partitions if entry and column else {})
+        self.spark.sql(f"COMMENT ON TABLE {target} IS '{relation.stamp}'")
+
+    def _can_alter(self, entry: Table, target: str, relation: Relation, before: Relation | None) -> bool:
+        """Whether a catalog entry has the shape of ``relation``, and shows known partitions if it has any."""
+        if relation.view or entry.tableType == "VIEW":
+            return bool(relation.view) and entry.tableType == "VIEW"
+        if relation.partition_column:
+            shape = relation.columns, relation.partition_column, entry.description
+            return before is not None and shape == (before.columns, before.partition_column, before.stamp)
+        return _columns(self.spark.table(target).schema) == relation.columns
+
+    def _alter_partitions(self, target: str, relation: Relation, shown: dict[str, str]) -> None:
+        """Add, repoint and drop only the partitions in which ``relation`` differs from those ``shown``."""
+        wanted = relation.partitions
+        named = {value: f"PARTITION ({relation.partition_column} = {_quoted(value)})" for value in shown | wanted}
+        if added := [f"{named[value]} LOCATION {_quoted(wanted[value])}" for value in wanted.keys() - shown]:
+            self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(added)}")
+        for value in (value for value in wanted.keys() & shown if wanted[value] != shown[value]):
+            self.spark.sql(f"ALTER TABLE {target} {named[value]} SET LOCATION {_quoted(wanted[value])}")
+        if dropped := [named[value] for value in shown.keys() - wanted]:
+            self.spark.sql(f"ALTER TABLE {target} DROP {', '.join(dropped)}")
 
 
 def view_sources(sql: str) -> list[str]:

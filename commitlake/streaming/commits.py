@@ -8,10 +8,11 @@ from commitlake.functions.text import BLANKS
 from commitlake.lake import Lake
 from commitlake.operators.audits import with_violations
 from commitlake.operators.cleaning import clean_documents, is_true_merge
-from commitlake.operators.features import LABEL, engineer_features, feature_matrix
+from commitlake.operators.features import LABEL, author_lookup, engineer_features, feature_matrix
+from commitlake.operators.marts import METRICS_OF_TOTALS, author_totals
 from commitlake.operators.skew import across_cores
 from commitlake.operators.staging import stage_commits
-from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
+from commitlake.streaming.sinks import Accumulation, accumulate_in, append_first_to, append_to
 
 CHECKED = "live.checked_commits"
 COMMITS = "live.commits"
@@ -21,6 +22,10 @@ DAILY_ACTIVITY = "live.repo_daily_activity"
 AUTHOR_METRICS = "live.author_metrics"
 PREDICTIONS = "live.merge_predictions"
 
+_DAILY_COUNTS = ("commits", "actual_merges", "keyword_merges", "comments")
+# A batch's emails are hashed into at most this many groups, so their list is always small enough to broadcast.
+_EMAIL_GROUPS = 1 << 21
+
 
 def load(documents: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Clean documents; append those that keep the record rules to the commits and the rest to the quarantine.
@@ -50,46 +55,45 @@ def track_daily_activity(commits: DataFrame, lake: Lake, follow: bool = False) -
     singles = stage_commits(commits, "source_repository", "num_parents").select(
         "source_repository",
         "commit_date",
-        F.trunc("commit_date", "month").alias("month"),
         F.lit(1).alias("commits"),
         is_true_merge().cast("int").alias("actual_merges"),
         F.col("is_merge_commit").cast("int").alias("keyword_merges"),
         F.col("comment_count").alias("comments"),
     )
-    return accumulate_in(lake.warehouse, DAILY_ACTIVITY, singles, follow, Aggregate(_add_days, _add_days, "month"))
-
+    sums = ", ".join(f"sum({count}) AS {count}" for count in _DAILY_COUNTS)
+    view = f"SELECT source_repository, commit_date, {sums} FROM {{parts}} GROUP BY ALL"
+    return accumulate_in(lake.warehouse, DAILY_ACTIVITY, singles, follow, Accumulation(_add_days, _add_days, view))
 
-def track_authors(commits: DataFrame, lake: Lake, follow: bool = False, buckets: int = 16) -> StreamingQuery:
-    """Keep each email's activity measures current, in ``buckets`` partitions, a number that must not change.
 
-    A row also keeps the sums behind its means and its set of active dates, which the calendar bounds.
-    """
-
-    def with_measures(totals: DataFrame) -> DataFrame:
-        return totals.selectExpr(
-            "*",
-            "try_divide(characters, messages) AS avg_message_length",
-            "comments / total_commits AS avg_comments",
-            "bigint(size(dates)) AS active_days",
-            f"pmod(xxhash64(author_email), {buckets}) AS bucket",
-        )
-
-    aggregate = Aggregate(
-        summarize=lambda batch: with_measures(_total_commits(batch)),
-        combine=lambda totals: with_measures(_add_totals(totals)),
-        partition_by="bucket",
+def track_authors(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
+    """Keep each email's activity measures current."""
+    accumulation = Accumulation(
+        summarize=lambda batch: author_totals(batch, "author_email"),
+        combine=_add_totals,
+        view=f"SELECT author_email, {METRICS_OF_TOTALS} FROM {{parts}} GROUP BY author_email",
     )
     needed = ["author_email", "author_date", "commit_date", "is_merge_commit", "message_length", "comment_count"]
-    staged = stage_commits(commits).where("author_email IS NOT NULL").select(*needed)
-    return accumulate_in(lake.warehouse, AUTHOR_METRICS, staged, follow, aggregate)
+    return accumulate_in(lake.warehouse, AUTHOR_METRICS, stage_commits(commits).select(*needed), follow, accumulation)
 
 
 def score(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
-    """Append a prediction for each commit, from the model in service and the author statistics saved with it."""
+    """Append a prediction for each commit, from the model in service and the author statistics saved with it.
+
+    The authors are narrowed to a batch's emails while they are read, so a small batch shuffles none of the others.
+    """
     version = lake.models.in_service
-    features = engineer_features(commits, lake.models.load_authors(version))
-    scored = lake.models.load(version).score(across_cores(feature_matrix(features, "commit_sha", "loaded_at")))
-    return append_to(lake.warehouse, PREDICTIONS, prediction_columns(scored), follow)
+    model, group = lake.models.load(version), F.pmod(F.hash("author_email"), F.lit(_EMAIL_GROUPS))
+
+    def predict(batch: DataFrame) -> DataFrame:
+        wanted = F.broadcast(batch.select(group.alias("wanted")).distinct())
+        authors = lake.models.load_authors(version, batch.sparkSession).join(wanted, group == F.col("wanted"), "semi")
+        features = engineer_features(batch, author_lookup(authors))
+        return prediction_columns(model.score(across_cores(feature_matrix(features, "commit_sha", "loaded_at"))))
+
+    # Folding only packs the many small files of the batches into larger ones.
+    appended = Accumulation(predict, lambda rows: rows.hint("rebalance"), "SELECT * EXCEPT (first_batch) FROM {parts}")
+    needed = ["commit_sha", "loaded_at", "author_email", "author_date", "commit_message", "comment_count"]
+    return accumulate_in(lake.warehouse, PREDICTIONS, commits.select(*needed), follow, appended)
 
 
 def prediction_columns(scored: DataFrame) -> DataFrame:
@@ -103,28 +107,12 @@ def _sums(*columns: str) -> list[Column]:
 
 
 def _add_days(counts: DataFrame) -> DataFrame:
-    days = counts.groupBy("source_repository", "commit_date", "month")
-    return days.agg(*_sums("commits", "actual_merges", "keyword_merges", "comments"))
-
-
-def _total_commits(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("author_email").agg(
-        F.count("*").alias("total_commits"),
-        F.count_if("is_merge_commit").alias("merge_commits"),
-        F.count("message_length").alias("messages"),
-        F.sum("message_length").alias("characters"),
-        F.sum("comment_count").alias("comments"),
-        F.min("author_date").alias("first_commit_date"),
-        F.max("author_date").alias("last_commit_date"),
-        F.collect_set("commit_date").alias("dates"),
-    )
+    return counts.groupBy("source_repository", "commit_date").agg(*_sums(*_DAILY_COUNTS))
 
 
-def _add_totals(stored_and_new: DataFrame) -> DataFrame:
-    """Add up each author's rows, of which there are at most two."""
-    return stored_and_new.groupBy("author_email").agg(
-        *_sums("total_commits", "merge_commits", "messages", "characters", "comments"),
-        F.min("first_commit_date").alias("first_commit_date"),
-        F.max("last_commit_date").alias("last_commit_date"),
-        F.array_union(F.first("dates"), F.last("dates")).alias("dates"),
+def _add_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("author_email", "commit_date").agg(
+        *_sums("commits", "merges", "messages", "characters", "comments"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
     )

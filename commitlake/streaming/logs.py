@@ -4,20 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from commitlake.functions.columns import flag
 from commitlake.functions.times import utc_date
 from commitlake.lake import Lake
 from commitlake.operators import logs
 from commitlake.operators.log_search import DAY
-from commitlake.streaming.sinks import Aggregate, accumulate_in, append_first_to, append_to
+from commitlake.streaming.sinks import Accumulation, accumulate_in, append_first_to, append_to
 
 ENTRIES = "logs.entries"
 ERRORS = "logs.errors"
 ERROR_RATES = "logs.error_rates"
 
+_RATES = """
+    SELECT container_name, window_start, sum(entries) AS entries, sum(errors) AS errors,
+        sum(errors) / sum(entries) AS error_rate
+    FROM {parts} GROUP BY ALL"""
+
 
 def collect(lines: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
-    """Append the platform's log entries to the log store, laid out by UTC day."""
-    entries = logs.stored_entries(lines).withColumn(DAY, utc_date("ts"))
+    """Append the platform's log entries to the log store, laid out by UTC day.
+
+    Each batch is rebalanced by day. A busy day is split among tasks, and the few late lines of another make one
+    file, unless they happen to share a shuffle partition with a busy day.
+    """
+    entries = logs.stored_entries(lines).withColumn(DAY, utc_date("ts")).hint("rebalance", DAY)
     return append_to(lake.warehouse, ENTRIES, entries, follow, partition_by=[DAY])
 
 
@@ -28,19 +38,15 @@ def tail_errors(lines: DataFrame, lake: Lake, follow: bool = False) -> Streaming
 
 def track_error_rates(lines: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuery:
     """Keep the entries, errors and error rate of each container and five-minute window current."""
-    flagged = logs.stored_entries(lines).select("container_name", "ts", logs.looks_like_error().alias("is_error"))
-    return accumulate_in(lake.warehouse, ERROR_RATES, flagged, follow, Aggregate(_count_errors, _add_counts, DAY))
-
-
-def _count_errors(flagged: DataFrame) -> DataFrame:
-    windows = flagged.groupBy("container_name", F.window("ts", "5 minutes").start.alias("window_start"))
-    return _with_rate(windows.agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors")))
+    singles = logs.stored_entries(lines).select(
+        "container_name",
+        F.window("ts", "5 minutes").start.alias("window_start"),
+        F.lit(1).alias("entries"),
+        flag(logs.looks_like_error()).alias("errors"),
+    )
+    return accumulate_in(lake.warehouse, ERROR_RATES, singles, follow, Accumulation(_add_counts, _add_counts, _RATES))
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
     windows = counts.groupBy("container_name", "window_start")
-    return _with_rate(windows.agg(F.sum("entries").alias("entries"), F.sum("errors").alias("errors")))
-
-
-def _with_rate(counts: DataFrame) -> DataFrame:
-    return counts.withColumns({"error_rate": F.expr("errors / entries"), DAY: utc_date("window_start")})
+    return windows.agg(F.sum("entries").alias("entries"), F.sum("errors").alias("errors"))

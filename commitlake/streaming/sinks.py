@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commitlake.errors import LakeError
+from commitlake.scratch import temporary_scratch
 from commitlake.sources.files import Folder
 from commitlake.sources.warehouse import Warehouse
 
 # How often a stream that keeps running looks for new files.
 POLL_INTERVAL = "5 seconds"
 
+# This many parts of an accumulated table that cover equally many batches are folded into one.
+PARTS_PER_FOLD = 16
+
 _CHECKPOINT = "_checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
-class Aggregate:
-    """How to ``summarize`` a batch into a row per key, and to ``combine`` such rows from several batches."""
+class Accumulation:
+    """How to ``summarize`` a batch, to ``combine`` several summaries into one like them, and to show them all.
+
+    ``view`` is SQL in which ``{parts}`` stands for the stored summaries.
+    """
 
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    partition_by: str
+    view: str
 
 
 def append_to(
@@ -65,39 +72,28 @@ def append_first_to(
 
 
 def accumulate_in(
-    warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, aggregate: Aggregate
+    warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, accumulation: Accumulation
 ) -> StreamingQuery:
-    """Keep a table of aggregates current.
+    """Keep the view ``table`` current, at a cost that follows the size of the batches and not that of the table.
 
-    Rows count however late they are, so no watermark could ever empty a state store. The table is the state
-    instead. Only the partitions that a batch touches are rewritten, and the batch's number is recorded in the
-    same step, so a batch that is delivered again is recognised.
+    Rows count however late they are, so no watermark could ever empty a state store. Instead each batch's summary
+    becomes a new part of ``<table>_parts``, and the view adds the parts up. They are folded as a counter carries
+    its digits, so both their number and how often a row is rewritten grow with the logarithm of the batches. A
+    batch's number is recorded in the same step as its part, so a batch that is delivered again is recognised.
     """
-    partition = F.col(aggregate.partition_by).cast("string")
+    parts = f"{table}_parts"
 
-    def store(totals: DataFrame, batch_id: int) -> None:
-        packed = totals.hint("rebalance", aggregate.partition_by)
-        warehouse.replace_partitions(table, packed, aggregate.partition_by, progress={"batch_id": batch_id})
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        due = warehouse.progress(table).get("batch_id", -1) + 1
-        if batch_id < due:
-            return
+    def add(batch: DataFrame, batch_id: int) -> None:
+        due = warehouse.progress(parts).get("batch_id", -1) + 1
         if batch_id > due:
             raise LakeError(f"{table} lacks batches {due} to {batch_id - 1}, as after a restore; its counts are short")
+        if batch_id == due:
+            with temporary_scratch(batch.sparkSession, apart=True):
+                _add_part(warehouse, parts, accumulation.summarize(batch), batch_id, accumulation.combine)
         if not warehouse.exists(table):
-            store(aggregate.summarize(batch), batch_id)
-            return
-        # Cached rather than written, so that a stream leaves no scratch files behind with each batch.
-        changes = aggregate.summarize(batch).persist()
-        try:
-            touched = [value for (value,) in changes.select(partition).distinct().collect()]
-            stored = warehouse.read(table).where(partition.isin(*touched))
-            store(aggregate.combine(stored.unionByName(changes)).select(*changes.columns), batch_id)
-        finally:
-            changes.unpersist()
+            warehouse.create_view(table, accumulation.view.format(parts=f"{{{parts}}}"))
 
-    return _writer(warehouse, table, rows, follow).foreachBatch(merge).start()
+    return _writer(warehouse, table, rows, follow).foreachBatch(add).start()
 
 
 def wait_for(query: StreamingQuery) -> None:
@@ -108,6 +104,22 @@ def wait_for(query: StreamingQuery) -> None:
         query.stop()
 
 
+def _add_part(
+    warehouse: Warehouse, parts: str, summary: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store a batch's summary, together with the parts that it completes, under the ``first_batch`` that they cover."""
+    span = 1
+    while (batch_id + 1) % (span * PARTS_PER_FOLD) == 0:
+        span *= PARTS_PER_FOLD
+    first, folded = batch_id + 1 - span, []
+    if span > 1:
+        folded = [part for part in warehouse.describe(parts).partitions if int(part) >= first]
+        earlier = warehouse.read(parts).where(f"first_batch >= {first}").drop("first_batch")
+        summary = combine(summary.unionByName(earlier)).select(*summary.columns)
+    labelled = summary.withColumn("first_batch", F.lit(first).cast("long"))
+    warehouse.replace_partitions(parts, labelled, "first_batch", folded, progress={"batch_id": batch_id})
+
+
 def _without_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row per ``key`` of each Arrow batch, without a shuffle.
 

@@ -149,6 +149,20 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives a dictionary that is filled with the rows which the block's jobs have ``written`` and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), {"written": 0, "shuffled": 0}
+    next_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(next_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work["written"] += stage.outputRecords()
+            work["shuffled"] += stage.shuffleWriteRecords()
+
+
 def column(rows: DataFrame, name: str) -> list:
     return rows.select(name).toArrow()[0].to_pylist()
 

@@ -39,13 +39,16 @@ def test_stage_by_stage_to_an_accepted_warehouse(run, data_dir):
     run("accept", status=1)
     run("build-features")
     assert "No model" in run("predict", status=1)
-    run("train", "--trees", "3")
+    run("train", "--trees", "3", "--depth", "0")
     run("predict")
-    # Three trees fitted on nine rows miss the targets. A year on, no row is recent, so nothing can fire.
+    # Trees that may not split miss the targets. A year on, no row is recent, so nothing can fire.
     assert "prediction_drift" in run("monitor", status=1)
     run("monitor", now="2026-07-01")
     assert "org/app" in run("report", "merge-rates")
     assert "challenger" in run("retrain", "--trees", "3")
+    assert "challenger" in run("canary", "2", "--share", "0.5", now="2025-07-02")
+    assert "checked_rows=12" in run("release", "--trees", "3", now="2025-07-03")
+    run("update-author-features")
     run("accept")
     run("accept", now="2025-07-03", status=1)
     assert "analytics.merge_predictions" in run("inspect")

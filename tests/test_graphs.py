@@ -6,7 +6,7 @@ import pytest
 
 from commitlake.graph import ancestry, identities, merges
 from commitlake.graph.parent_walks import BLOCK_SIZE
-from tests.support import commit_row, frame, records
+from tests.support import commit_row, frame, measured_work, records
 
 Graph = dict[str, list[str | None] | None]
 
@@ -27,6 +27,28 @@ def long_lived_branch() -> Graph:
     return graph
 
 
+def branches_that_merge_main(size: int) -> Graph:
+    """The main line merges many requests. Then as many old branches merge it, and one fork has done so all along."""
+    graph = {"m0": [], "fork0": ["m0"]}
+    for n in range(1, size + 1):
+        graph |= {f"request{n}": [f"m{n - 1}"], f"m{n}": [f"m{n - 1}", f"request{n}"]}
+        graph |= {f"old{n}": ["m0"], f"update{n}": [f"old{n}", f"m{size}"]}
+        if n % 2 == 0:
+            graph[f"fork{n}"] = [f"fork{n - 2}", f"m{n}"]
+    return graph
+
+
+def nested_branches() -> Graph:
+    """Each branch starts on the one before and is shorter, and merges the start of the outermost."""
+    graph = {"b0-0": []}
+    for level in range(7):
+        names = [f"b{level}-{n}" for n in range(1, 24 - 3 * level)]
+        fork = f"b{level - 1}-1" if level else "b0-0"
+        graph |= {name: [parent] for name, parent in zip(names, [fork, *names], strict=False)}
+        graph[f"tip{level}"] = [names[-1], f"b{level // 2}-{level + 2}"]
+    return graph
+
+
 def cycles() -> Graph:
     ring = {f"r{n}": [f"r{(n + 1) % 21}", "self"] for n in range(21)}
     return ring | {
@@ -50,14 +72,16 @@ def tangle(seed: int, reach_forward: int) -> Graph:
 GRAPHS = {
     None: long_line(),
     "branches": long_lived_branch(),
+    "updates": branches_that_merge_main(12),
+    "nested": nested_branches(),
     "cycles": cycles(),
     **{f"acyclic {seed}": tangle(seed, 0) for seed in range(4)},
     **{f"cyclic {seed}": tangle(seed, 3) for seed in range(4)},
 }
 
 
-def documents(spark):
-    commits = [(repository, *commit) for repository, graph in GRAPHS.items() for commit in graph.items()]
+def documents(spark, graphs: dict = GRAPHS):
+    commits = [(repository, *commit) for repository, graph in graphs.items() for commit in graph.items()]
     random.Random(1).shuffle(commits)
     # Each commit also has an older document, whose parents must not count.
     outdated = [(repository, name, ["start", "t0"]) for repository, name, _ in commits]
@@ -111,6 +135,16 @@ def test_merge_sizes_equal_the_difference_of_ancestor_sets(spark, block_size):
     assert by_commit(merges.merge_sizes(documents(spark), block_size)) == expected
 
 
+def test_twice_as_many_branches_that_merge_main_store_about_twice_the_rows(spark):
+    stored = []
+    for size in (200, 400):
+        with measured_work(spark) as work:
+            sizes = by_commit(merges.merge_sizes(documents(spark, {"big": branches_that_merge_main(size)})))
+        assert [sizes["big", name][1] for name in ("update1", f"fork{size}", f"m{size}")] == [2 * size, 4, 1]
+        stored.append(work["written"])
+    assert 1.8 * stored[0] < stored[1] < 2.2 * stored[0]
+
+
 def test_identities_follow_long_chains_and_crowded_names(spark):
     chain = [(f"chain{n + step:03}@x", f"Link {n}") for n in range(300) for step in (0, 1)]
     crowd = [(f" CROWD{n:03}@x", "SAME name ") for n in range(400)]

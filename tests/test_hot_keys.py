@@ -50,6 +50,7 @@ COMPARED = [
     quality.dq_repeated_shas,
     graphs.dq_missing_parents,
     features.feature_drift,
+    features.author_feature_store,
     runs.run_comparison,
     logs.log_multiline_records,
     logs.log_dashboard_panels,

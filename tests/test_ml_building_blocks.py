@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -169,8 +170,24 @@ def test_a_repository_is_never_predicted_from_its_own_rows(spark):
     assert (results[None].fn, results[None].accuracy) == (20, 0)
 
 
-def test_a_grid_fitted_in_batches_of_trees_scores_every_setting(matrix, monkeypatch):
-    monkeypatch.setattr(tuning, "_TREE_ROWS_PER_FIT", 1)
-    monkeypatch.setattr(tuning, "_MIN_TREES_PER_FIT", 8)
-    results = tuning.grid_search(matrix, tuning.Grid((1, 20), (4,), (2,), ("balanced",))).collect()
+def test_a_grid_fitted_in_batches_of_trees_scores_every_setting(matrix):
+    results = tuning.grid_search(matrix, tuning.Grid((1, 20), (4,), (2,), ("balanced",), trees_per_fit=8)).collect()
     assert [(row.n_estimators, row.folds) for row in results] == [(20, 5), (1, 5)] and results[0].mean_f1 > 0.85
+
+
+def test_the_grid_has_72_settings_and_a_bound_on_its_training_rows(matrix):
+    grid = tuning.Grid(n_estimators=(1, 2, 3), max_training_rows=100)
+    with patch.object(tuning, "_largest_forest", wraps=tuning._largest_forest) as fitted:
+        results = tuning.grid_search(matrix, grid).collect()
+    assert len(results) == 72 and len(tuning.Grid().n_estimators) == 3 and max(grid.max_depth) == 30
+    assert all(70 < call.args[0].size < 130 for call in fitted.mock_calls)
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
+    rows = spark.range(9_000).selectExpr("double(pmod(hash(id), 99)) AS message_length", "int(id % 3 = 0) AS is_merge")
+    forests = []
+    for cores in (2, 64):
+        with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            model = MergeClassifier.fit(TrainingSet.of(stratified_split(rows).train), ForestSettings(3, 3))
+        forests.append((model.partitions, model.forest.toDebugString.partition("\n")[2]))
+    assert forests[0] == forests[1] and forests[0][0] == 7

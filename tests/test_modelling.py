@@ -10,9 +10,11 @@ from commitlake.operators import marts
 from commitlake.operators.cleaning import clean_documents, with_load_metadata
 from commitlake.operators.features import engineer_features, feature_matrix
 from commitlake.operators.staging import stage_commits
-from commitlake.plans import modelling
+from commitlake.plans import feature_store, modelling
+from commitlake.plans.mart_refresh import refresh_mart
 from commitlake.sources.files import Journal
-from tests.support import NOW, assert_same_rows, commit_row, frame
+from commitlake.sources.warehouse import Warehouse
+from tests.support import NOW, assert_same_rows, commit_row, frame, measured_work
 
 
 @pytest.fixture
@@ -109,7 +111,7 @@ def test_a_failed_write_of_the_features_is_only_reported(lake, raw, tmp_path, ca
 def test_the_incremental_mart_always_equals_a_rebuild(spark, lake):
     def refreshed_with(rows: list[dict]) -> None:
         staged = stage_commits(lake.warehouse.replace(RAW, frame(spark, "commit_rows", rows)))
-        assert_same_rows(modelling.refresh_mart(lake.warehouse), marts.commit_metrics(staged))
+        assert_same_rows(refresh_mart(lake.warehouse), marts.commit_metrics(staged))
 
     def load(day: int, *changes: dict) -> list[dict]:
         return [commit_row(day, loaded_at=datetime(2025, 6, day), **change) for change in changes]
@@ -120,12 +122,57 @@ def test_the_incremental_mart_always_equals_a_rebuild(spark, lake):
 
     lake.warehouse.replace(RAW, frame(spark, "commit_rows", first + second))
     with patch.object(Journal, "record", side_effect=InterruptedError), pytest.raises(InterruptedError):
-        modelling.refresh_mart(lake.warehouse)
+        refresh_mart(lake.warehouse)
     assert lake.warehouse.read(MART).count() == 3
 
     refreshed_with(first + second)
-    current = lake.warehouse.describe(MART)
-    modelling.refresh_mart(lake.warehouse)
-    assert lake.warehouse.describe(MART) == current
+    current = list(map(lake.warehouse.describe, lake.warehouse.names()))
+    refresh_mart(lake.warehouse)
+    refresh_mart(lake.warehouse, before=datetime(2025, 6, 2))
+    assert list(map(lake.warehouse.describe, lake.warehouse.names())) == current
     # A full reload takes the earlier loads away.
     refreshed_with(load(3, {}))
+
+    # A correction keeps the time and the size of its load. Stopped before its last step, it does not show at all.
+    corrected = load(3, {"commit_message": "Corrected"})
+    shown = lake.warehouse.read(MART).toArrow()
+    lake.warehouse.replace(RAW, frame(spark, "commit_rows", corrected))
+    with patch.object(Warehouse, "replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        refresh_mart(lake.warehouse)
+    assert_same_rows(lake.warehouse.read(MART), shown)
+    refreshed_with(corrected)
+    assert modelling.build_mart(lake.warehouse).count() == 1
+    refreshed_with(first)
+
+
+def test_a_small_load_costs_a_large_mart_little(spark, lake):
+    old = [commit_row(n, author_email=f"{n % 1_000}@example.com", loaded_at=datetime(2025, 6, 1)) for n in range(5_000)]
+    new = [commit_row(-n, author_email=f"{n}@example.com") for n in range(10)]
+    for rows in (old, old + new):
+        lake.warehouse.replace(RAW, frame(spark, "commit_rows", rows))
+        with measured_work(spark) as work:
+            mart = refresh_mart(lake.warehouse)
+    assert work["written"] == 22 and work["shuffled"] < 100
+    assert mart.where("author_total_commits = 6").count() == 60
+
+
+def test_author_features_come_only_from_earlier_loads_and_never_change(spark, lake):
+    days = [datetime(2025, 6, day) for day in (1, 2, 3)]
+    changes = [(0, {"comment_count": None}), (1, {"comment_count": 4}), (1, {"commit_sha": None, "comment_count": -1})]
+    changes += [(2, {"comment_count": 99}), (2, {"author_email": None})]
+    rows = [commit_row(loaded_at=days[day], **change) for day, change in changes]
+    commits = lake.warehouse.replace(RAW, frame(spark, "commit_rows", rows))
+    states = []
+    for before in (days[1], None, None):
+        feature_store.add_loads(lake.warehouse, before)
+        states.append(lake.warehouse.describe(feature_store.VERSIONS))
+    assert states[0].partitions.items() < states[1].partitions.items() and states[1] == states[2]
+
+    known = feature_store.training_set(commits, lake.warehouse.read(feature_store.VERSIONS))
+    assert [tuple(row)[4:] for row in known.orderBy("loaded_at", "author_email").collect()] == [
+        (None, None, None),
+        (days[0], 1, None),
+        (days[0], 1, None),
+        (None, None, None),
+        (days[1], 2, 1.5),
+    ]

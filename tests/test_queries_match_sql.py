@@ -68,6 +68,7 @@ STATED = {
     features.ml_features_from_mart: features_sql.FEATURES_OF_MART,
     features.ml_feature_matrix: features_sql.FEATURE_MATRIX,
     features.author_stats: features_sql.AUTHOR_STATISTICS,
+    features.author_feature_store: features_sql.POINT_IN_TIME_FEATURES,
     features.class_share: features_sql.CLASS_SHARES,
     features.feature_summary: features_sql.FEATURE_SUMMARY,
     features.feature_daily_stats: features_sql.DAILY_STATISTICS,

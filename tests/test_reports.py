@@ -5,13 +5,15 @@ import pytest
 from commitlake.errors import MissingRelation
 from commitlake.lake import FEATURE_TABLE, RAW, Lake
 from commitlake.ml.classifier import ForestSettings
-from commitlake.plans import training
+from commitlake.plans import feature_store, modelling, training
 from commitlake.plans.refresh import Refresh
 from commitlake.plans.reports import REPORTS, report
+from commitlake.queries import activity_sql, features_sql, logs_sql, quality_sql
+from commitlake.queries.inputs import lake_over_commits
 from commitlake.sources.tables import read_table, stream_table
 from commitlake.streaming import logs
 from commitlake.streaming.sinks import wait_for
-from tests.support import NOW, column
+from tests.support import NOW, assert_same_rows, column, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +21,7 @@ def filled(spark, small_dir) -> Lake:
     lake = Lake.scratch(spark)
     Refresh(lake, lambda: read_table(spark, small_dir, "commit_pages"), NOW, ForestSettings(3, 3)).run()
     training.predict(lake, lake.warehouse.read(FEATURE_TABLE))
+    feature_store.add_loads(lake.warehouse)
     wait_for(logs.collect(stream_table(spark, small_dir, "container_logs"), lake))
     return lake
 
@@ -36,6 +39,35 @@ def test_reports_on_different_layers_count_the_same_commits(filled):
     assert totals == {filled.warehouse.read(RAW).count()}
 
 
+@pytest.fixture(scope="module")
+def over_inputs(spark, small_dir) -> Lake:
+    """A lake that holds just what the input tables do, so that SQL on those states its reports."""
+    lake = lake_over_commits(spark, small_dir)
+    modelling.publish_staging(lake.warehouse)
+    modelling.build_features(lake.warehouse)
+    wait_for(logs.collect(stream_table(spark, small_dir, "container_logs"), lake))
+    return lake
+
+
+STATED = {
+    "merge-rates": activity_sql.MERGE_RATES,
+    "repeated-shas": quality_sql.REPEATED_SHAS,
+    "freshness": quality_sql.REPOSITORY_FRESHNESS,
+    "most-engaged": activity_sql.MOST_ENGAGED,
+    "author-metrics": activity_sql.AUTHOR_METRICS,
+    "engagement": activity_sql.ENGAGEMENT_BY_CATEGORY,
+    "class-shares": features_sql.CLASS_SHARES,
+    "feature-drift": features_sql.DRIFT,
+    "log-panels": logs_sql.DASHBOARD_PANELS,
+    "saved-searches": logs_sql.SAVED_SEARCHES,
+}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_a_report_has_the_rows_that_sql_states(over_inputs, small_dir, name):
+    assert_same_rows(report(over_inputs, name, NOW), run_sql(small_dir, STATED[name]))
+
+
 def test_a_report_names_the_table_that_it_lacks(lake):
     with pytest.raises(MissingRelation, match=RAW):
         report(lake, "merge-rates", NOW)

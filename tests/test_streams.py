@@ -1,6 +1,9 @@
 """Streams equal their batch results across batch boundaries, restarts and replayed batches."""
 
+import json
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +11,24 @@ from pyspark.errors import StreamingQueryException
 
 from commitlake.errors import LakeError
 from commitlake.ml.classifier import ForestSettings
-from commitlake.operators.features import author_statistics, engineer_features, feature_matrix
+from commitlake.operators.features import author_lookup, author_statistics, engineer_features, feature_matrix
 from commitlake.plans import maintenance, training
 from commitlake.queries import streams, streams_sql
 from commitlake.sources.tables import read_table, stream_table
-from commitlake.streaming import commits, logs
+from commitlake.streaming import commits, logs, sinks
 from commitlake.streaming.sinks import wait_for
-from tests.support import NOW, arrow_table, assert_same_rows, column, log_line, run_sql
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_same_rows,
+    column,
+    commit_row,
+    frame,
+    log_line,
+    measured_work,
+    run_sql,
+    session_settings,
+)
 
 ANNOUNCED = "SELECT DISTINCT source_repository, sha AS commit_sha FROM commit_docs WHERE sha NOTNULL"
 ROUTED = {
@@ -66,7 +80,8 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, run_with_res
     history = everything.where(~training.is_recent(NOW))
     training.deploy(lake, engineer_features(history), ForestSettings(5, 4))
     run_with_restart("commit_rows", commits.score)
-    matrix = feature_matrix(engineer_features(everything, author_statistics(history)), "commit_sha", "loaded_at")
+    authors = author_lookup(author_statistics(history))
+    matrix = feature_matrix(engineer_features(everything, authors), "commit_sha", "loaded_at")
     in_batch = commits.prediction_columns(lake.models.load().score(matrix))
     assert_same_rows(lake.warehouse.read(commits.PREDICTIONS), in_batch)
 
@@ -118,3 +133,67 @@ def test_an_appending_stream_is_whole_again_after_a_restore(run_after_restore, l
 def test_an_aggregate_does_not_count_on_from_an_outdated_restore(run_after_restore):
     with pytest.raises(StreamingQueryException, match="lacks batches 1 to 1"):
         run_after_restore(logs.track_error_rates)
+
+
+@pytest.fixture
+def deliver(spark, lake, tmp_path):
+    """Adds files to an input table, and lets a stream catch up."""
+
+    def run(table: str, job, *files: list[dict], **options) -> None:
+        inbox = tmp_path / f"{table}.parquet"
+        inbox.mkdir(exist_ok=True)
+        for number, rows in enumerate(files, start=len(list(inbox.iterdir()))):
+            pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
+        wait_for(job(stream_table(spark, str(tmp_path), table, **options), lake))
+
+    return run
+
+
+def distinct_commit(number: int) -> dict:
+    keys = {"author_email": f"{number}@example.com", "source_repository": f"org/{number}"}
+    return commit_row(number, commit_message="merge it" if number % 2 else "fix", **keys)
+
+
+def distinct_line(number: int) -> dict:
+    return log_line(number, "text", container_name=f"/analytics-{number}")
+
+
+@pytest.mark.parametrize(
+    ("table", "job", "row"),
+    [
+        ("commit_rows", commits.track_authors, distinct_commit),
+        ("commit_rows", commits.track_daily_activity, distinct_commit),
+        ("commit_rows", commits.score, distinct_commit),
+        ("container_logs", logs.track_error_rates, distinct_line),
+    ],
+)
+def test_a_small_batch_costs_a_large_table_little_and_drops_nothing(spark, lake, deliver, table, job, row):
+    rows = list(map(row, range(3_000)))
+    if job is commits.score:
+        training.deploy(lake, engineer_features(frame(spark, table, rows)), ForestSettings(2, 2))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(table, job, rows)
+        with measured_work(spark) as work, patch.object(spark, "sql", wraps=spark.sql) as statements:
+            deliver(table, job, rows[:10])
+    assert 10 <= work["written"] <= 30 and work["shuffled"] <= 60
+    assert {call.args[0].split()[0] for call in statements.mock_calls} == {"ALTER", "COMMENT"}
+
+
+def test_parts_are_folded_like_the_digits_of_a_counter(lake, deliver, odd_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_FOLD", 2)
+    rows = pq.read_table(f"{odd_dir}/commit_rows.parquet").to_pylist()
+    deliver("commit_rows", commits.track_authors, *(rows[part::7] for part in range(7)), bytes_per_batch=1)
+    assert lake.warehouse.describe(f"{commits.AUTHOR_METRICS}_parts").partitions.keys() == {"0", "4", "6"}
+    assert_same_rows(lake.warehouse.read(commits.AUTHOR_METRICS), run_sql(odd_dir, streams_sql.AUTHOR_METRICS))
+
+
+def test_late_lines_make_few_files_and_a_busy_day_uses_several_tasks(spark, lake, deliver):
+    def line(number: int) -> dict:
+        day = 30 - number % 200 if number % 200 < 6 else 30
+        return log_line(number % 3_000, json.dumps({"time": f"2025-06-{day}T12:00:00Z", "message": f"line {number}"}))
+
+    files = [list(map(line, range(start, start + 1_000))) for start in range(0, 16_000, 1_000)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        deliver("container_logs", logs.collect, *files)
+    per_day = Counter(Path(file).parent.name for file in lake.warehouse.read(logs.ENTRIES).inputFiles())
+    assert per_day.pop("day=2025-06-30") > 1 and sorted(per_day.values())[:4] == [1] * 4 and per_day.total() < 10

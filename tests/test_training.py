@@ -5,12 +5,14 @@ from unittest.mock import patch
 
 import pytest
 
-from commitlake.errors import NoModel
+from commitlake.errors import LakeError, NoModel
 from commitlake.ml.classifier import ForestSettings, MergeClassifier
+from commitlake.ml.tracking import import_runs, tracked_run
 from commitlake.operators import runs
 from commitlake.operators.features import engineer_features
 from commitlake.plans import training
-from commitlake.queries import runs_sql
+from commitlake.plans.reports import report
+from commitlake.queries import models, runs_sql
 from commitlake.sources.tables import read_table
 from tests.support import NOW, assert_same_rows, column, commit_row, frame, run_sql
 
@@ -47,7 +49,37 @@ def test_runs_are_recorded_under_one_experiment_also_when_they_fail(spark, lake,
         ("FAILED", 1, "15", None),
         ("FINISHED", 1, "15", 1.0),
     ]
-    assert lake.models.versions().collect() == [(trained.version, trained.run.run_uuid, 48, True)]
+    assert lake.models.versions().collect() == [(trained.version, trained.run.run_uuid, 48, None, True)]
+
+
+def test_another_reader_sees_a_run_while_it_is_open(lake, open_lake):
+    def seen() -> list[tuple]:
+        return list(map(tuple, report(open_lake(), "run-statuses", NOW).collect()))
+
+    with tracked_run(lake.warehouse, "trial", {"depth": 3, "trees": 5}) as run:
+        run.metrics["test_f1"] = 0.5
+        assert seen() == [("trial", "RUNNING", 1, 1, 2, 0)]
+    assert seen() == [("trial", "FINISHED", 1, 0, 2, 1)]
+    assert report(lake, "experiments", NOW).collect() == [(1, "trial", "active", 1, 1)]
+    assert report(lake, "recent-metrics", NOW).collect() == [(1, run.run_uuid, "test_f1", 0.5)]
+    assert [row[2:] for row in report(lake, "recent-parameters", NOW).collect()] == [("depth", "3"), ("trees", "5")]
+
+
+def test_runs_that_a_lake_holds_as_a_table_are_kept_and_not_mixed_with_imports(spark, lake, small_dir):
+    earlier = lake.warehouse.replace("tracking.training_runs", read_table(spark, small_dir, "training_runs"))
+    with tracked_run(lake.warehouse, "trial", {}) as run, pytest.raises(LakeError, match="already has"):
+        import_runs(lake.warehouse, small_dir)
+    assert_same_rows(tracked(lake, "training_runs")[0].where(f"run_uuid != '{run.run_uuid}'"), earlier)
+
+
+def test_a_new_run_joins_the_imported_ones_and_changes_none(spark, small_dir):
+    rows = models.ml_live_run_tracking(spark, small_dir).collect()
+    moments = ("before", "during", "after")
+    before, during, after = ({row[1:3]: row[3:] for row in rows if row.moment == moment} for moment in moments)
+    assert sum(counts[0] for counts in before.values()) == read_table(spark, small_dir, "training_runs").count()
+    for seen, status, added in ((during, "RUNNING", (1, 1, 7, 0)), (after, "FINISHED", (1, 0, 7, 5))):
+        key = training.EXPERIMENT, status
+        assert seen == before | {key: tuple(map(sum, zip(before.get(key, [0] * 4), added, strict=True)))}
 
 
 def test_training_is_skipped_without_a_label_or_a_second_class(spark, lake):
@@ -67,11 +99,11 @@ def test_a_clearly_better_challenger_is_promoted_and_can_be_rolled_back(spark, l
 
     # An equally good challenger is saved, but not promoted.
     assert column(training.retrain(lake, table, NOW, SMALL), "in_service") == [True, False]
-    models = open_lake().models
-    assert models.in_service == 2 and models.load(3).train_size == 48
-    assert models.roll_back() == 1 and models.load().train_size == 60
+    registry = open_lake().models
+    assert registry.in_service == 2 and registry.load(3).train_size == 48
+    assert registry.roll_back() == 1 and registry.load().train_size == 60
     with pytest.raises(NoModel):
-        models.roll_back()
+        registry.roll_back()
 
 
 @pytest.mark.parametrize("habit_changed", [False, True])
