@@ -1,7 +1,8 @@
 """The wording of common licences and licence notices, in the markup of the SPDX licence templates.
 
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose words that may be left out. ``<<var;name="...";match="...">>``
-stands for words that may be replaced by any that match the pattern. Case and punctuation never count.
+stands for words that may be replaced by any that match the pattern; a field ``words`` may limit their number, which
+saves time. Case and punctuation never count.
 """
 
 from typing import NamedTuple
@@ -18,9 +19,9 @@ class Template(NamedTuple):
     markup: str
 
 
-_GRANTED = '<<var;name="verb";match="licen[sc]ed|released|distributed|published|available|provided">>'
+_GRANTED = '<<var;name="verb";words="1";match="licen[sc]ed|released|distributed|published|available|provided">>'
 _UNDER = f"{_GRANTED} under <<beginOptional>>the terms of<<endOptional>> <<beginOptional>>the<<endOptional>>"
-_NUMBER = r'<<var;name="version";match="v?\d( \d)?">>'
+_NUMBER = r'<<var;name="version";words="2";match="v?\d( \d)?">>'
 _VERSION = f"<<beginOptional>><<beginOptional>>version<<endOptional>> {_NUMBER}<<endOptional>>"
 
 # Licence names, which count wherever they stand.
@@ -31,7 +32,7 @@ _TITLES = {
     "lgpl": "GNU Lesser General Public License",
     "agpl": "GNU Affero General Public License",
     "mpl": "Mozilla Public License",
-    "bsd": r'BSD <<beginOptional>><<var;name="clauses";match="\d">>-Clause<<endOptional>> License',
+    "bsd": "BSD License",
     "isc": "ISC License",
 }
 # The Creative Commons licences: what follows "Attribution" in the long name of each.
@@ -99,6 +100,7 @@ TEMPLATES = (
         Template(label, NOTICE, f"Creative Commons Attribution {terms} {_NUMBER}")
         for label, terms in _CREATIVE_COMMONS.items()
     ),
+    *(Template("bsd", NOTICE, f"BSD {clauses}-Clause") for clauses in (2, 3)),
     Template("cc0", NOTICE, "CC0 1.0 <<beginOptional>>Universal<<endOptional>>"),
     Template("unlicense", NOTICE, "This is free and unencumbered software released into the public domain."),
     Template("all-rights-reserved", NOTICE, "All rights reserved."),

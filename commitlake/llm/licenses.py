@@ -6,7 +6,7 @@ A to Z are lower-cased, and a word is a run of ASCII letters, digits and charact
 import heapq
 import re
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from commitlake.llm.arrays import positions_in, struct_of
 from commitlake.llm.license_templates import TEMPLATES, Template
 from commitlake.llm.words import byte_class, split_words, text_udf
 
-# A replaceable region stands for at most this many words.
+# A replaceable region stands for at most this many words, unless it gives its own number as ``words``.
 MAX_REPLACED_WORDS = 30
 
 _WORD = rb"[0-9A-Za-z\x80-\xff]"
@@ -37,10 +37,17 @@ class _Optional(NamedTuple):
 
 
 class _Replaceable(NamedTuple):
-    """A state that reads any words which, joined by spaces, match its ``pattern``."""
+    """A state that reads up to ``most_words`` words which, joined by spaces, match its ``pattern``."""
 
     name: str
     pattern: re.Pattern
+    most_words: int
+
+    @classmethod
+    def parse(cls, tag: str) -> Self:
+        fields = dict(re.findall(r'(\w+)="(.*?)"(?:;|$)', tag, re.DOTALL))
+        pattern = re.compile(fields.get("match", ".*"), re.IGNORECASE)
+        return cls(fields.get("name", ""), pattern, int(fields.get("words", MAX_REPLACED_WORDS)))
 
 
 class Automaton:
@@ -63,8 +70,7 @@ class Automaton:
             elif part == "endOptional" and opened:
                 self.states[opened.pop()] = _Optional(end=len(self.states))
             elif part.startswith("var;"):
-                fields = dict(re.findall(r'(\w+)="(.*?)"(?:;|$)', part, re.DOTALL))
-                self.states.append(_Replaceable(fields.get("name", ""), re.compile(fields.get("match", ".*"), re.I)))
+                self.states.append(_Replaceable.parse(part))
             else:
                 raise ValueError(f"Unexpected <<{part}>> in a licence template")
         if opened or not self.anchor:
@@ -91,8 +97,8 @@ class Automaton:
             case _Optional(end):
                 yield (state + 1, place), {}
                 yield (end, place), {}
-            case _Replaceable(name, pattern):
-                for stop in range(place, min(place + MAX_REPLACED_WORDS, len(words)) + 1):
+            case _Replaceable(name, pattern, most_words):
+                for stop in range(place, min(place + most_words, len(words)) + 1):
                     if pattern.fullmatch(value := " ".join(words[place:stop])):
                         yield (state + 1, stop), {name: value}
             case word if place < len(words) and words[place] == word:
@@ -159,4 +165,4 @@ class _Scanner:
 
 
 def _most_words(states: Sequence[str | _Optional | _Replaceable]) -> int:
-    return sum(MAX_REPLACED_WORDS if isinstance(state, _Replaceable) else isinstance(state, str) for state in states)
+    return sum(state.most_words if isinstance(state, _Replaceable) else isinstance(state, str) for state in states)
