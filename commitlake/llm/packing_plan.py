@@ -39,6 +39,11 @@ class SumIndex:
         found = (lengths for size in range(4) for lengths in self._combinations(gap, size))
         return next((lengths for lengths in found if self.available((*taken, *lengths))), None)
 
+    def longest_within(self, gap: int, taken: tuple[int, ...]) -> int:
+        """The longest length that fits ``gap`` and is available beside those ``taken``, or 0."""
+        fitting = map(int, np.flatnonzero(self.counts[: gap + 1])[::-1])
+        return next((length for length in fitting if self.counts[length] > taken.count(length)), 0)
+
     def available(self, lengths: tuple[int, ...]) -> int:
         """How many sequences of these lengths the remaining pieces can make."""
         return min(int(self.counts[length]) // uses for length, uses in Counter(lengths).items())
@@ -71,24 +76,33 @@ class SumIndex:
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up ``counts``, the number of pieces of each length, in few sequences of ``capacity``.
 
-    From the longest length down, a sequence is opened with a piece, and the index is asked for an exact complement.
-    Short pieces need more than three others, so further copies are added while there is none. Lengths that never
-    get a complement are left to best fit.
+    Exact complements of wide gaps use up the short pieces, which can strand the awkward long ones. Whether that pays
+    depends on the corpus, so a plan is made for several widths, and the one with the fewest sequences is kept.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
-    index, patterns, residuals = SumIndex(counts, capacity), [], {}
-    for length in sorted(counts, reverse=True):
-        while left := int(index.counts[length]):
-            for copies in range(1, min(left, capacity // length) + 1):
-                opening = (length,) * copies
-                if (rest := index.complement(capacity - copies * length, opening)) is not None:
-                    patterns.append(Pattern(opening + rest, index.available(opening + rest)))
-                    index.consume(patterns[-1])
-                    break
-            else:
-                residuals[length] = left
-                index.consume(Pattern((length,), left))
+    plans = (_plan(counts, capacity, widest_gap=capacity // share) for share in (1, 2, 3, 6, 24))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, widest_gap: int) -> list[Pattern]:
+    """A sequence takes the longest pieces that fit until its gap, at most ``widest_gap``, has an exact complement.
+
+    The pieces of sequences that never get one are the residuals, which best fit packs at the end.
+    """
+    index, patterns, residuals = SumIndex(counts, capacity), [], Counter()
+    while index.counts.any():
+        taken, gap, complement = (), capacity, None
+        while complement is None and (length := index.longest_within(gap, taken)):
+            taken, gap = (*taken, length), gap - length
+            complement = index.complement(gap, taken) if gap <= widest_gap else None
+        lengths = taken + (complement or ())
+        pattern = Pattern(lengths, index.available(lengths))
+        index.consume(pattern)
+        if complement is None:
+            residuals.update({length: uses * pattern.repeats for length, uses in Counter(lengths).items()})
+        else:
+            patterns.append(pattern)
     return patterns + best_fit(residuals, capacity)
 
 
