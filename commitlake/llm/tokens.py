@@ -4,6 +4,7 @@ import functools
 import json
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,6 @@ from commitlake.llm.words import text_runs
 TOKEN_TYPE = np.dtype("<u4")
 # How byte-level tokenizers split a text before they merge its bytes.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The faster engine backtracks over runs of characters, and its stack is safe only for texts up to this length.
-_FAST_TEXT_LENGTH = 500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -65,16 +64,18 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 def encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
     """A function that gives the ids which the ``tokenizers`` library gives a text, without added special tokens.
 
-    With ``merge_ranks``, the same merges are run by ``tiktoken``, which is over four times as fast. Texts that
-    spell out a special token, and very long ones, are left to ``tokenizers``.
+    With ``merge_ranks``, the same merges are run by ``tiktoken``, which is over four times as fast and needs far less
+    memory for a long text.
     """
     load = functools.cache(lambda: Tokenizer.from_str(definition))
-    special = [token["content"] for token in json.loads(definition)["added_tokens"]]
-    fast = ranks and tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
+    fast = ranks and tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> np.ndarray:
-        if fast and len(text) <= _FAST_TEXT_LENGTH and not any(token in text for token in special):
-            return fast.encode_to_numpy(text, disallowed_special=())
+        if fast:
+            # Its pattern matcher gives up on a run of a million blanks.
+            with suppress(ValueError):
+                return fast.encode_to_numpy(text, allowed_special="all")
         return np.array(load().encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
 
     return encode
@@ -86,6 +87,8 @@ def merge_ranks(tokenizer: dict) -> dict[bytes, int] | None:
     extras = [tokenizer.get(key) for key in ("normalizer", "truncation", "padding")]
     extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    extras += [token[key] for token in tokenizer["added_tokens"] for key in ("lstrip", "rstrip", "single_word")]
+    extras += [not token["special"] for token in tokenizer["added_tokens"]]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return None
     # A vocabulary writes visible bytes as themselves, and the others as the characters from U+0100 on.
