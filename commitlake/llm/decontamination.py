@@ -23,8 +23,8 @@ from commitlake.operators.skew import running_sum
 from commitlake.scratch import materialize, materialize_counting
 
 # The benchmark is broadcast in blocks of this much text plus one item, and the corpus is read once per block.
-# A block's index takes about twelve times as much memory.
-BLOCK_BYTES = 16 << 20
+# A block's index takes about fifteen times as much memory.
+BLOCK_BYTES = 8 << 20
 _HITS_AT_ONCE = 50_000
 _IN_WORD = byte_class(rb"[0-9a-z\x80-\xff]")
 # An odd number with well-mixed bits: 2 to the 64th divided by the golden ratio.

@@ -24,12 +24,14 @@ class LabelledSample(NamedTuple):
         """The texts of the ``max_labels`` rows of ``labels`` that a seeded hash of ``doc_id`` puts first.
 
         A label other than 0 or 1, or one without an id or a document, teaches nothing. Null texts count as empty.
-        Copies of a text count once per label, so that a much-copied one does not outvote the rest.
+        Of rows that share an id, the least text and label count. Copies of a text count once per label, so that a
+        much-copied one does not outvote the rest.
         """
         known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("double").alias("label"))
         chosen = known.dropna().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label").limit(max_labels)
         texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(chosen), "doc_id")
-        drawn = texts.select("text", "label", F.xxhash64(F.lit(seed), "text", "label").alias("draw"))
+        single = first_of_each(texts, "doc_id", "text", "label")
+        drawn = single.select("text", "label", F.xxhash64(F.lit(seed), "text", "label").alias("draw"))
         distinct = first_of_each(drawn, "draw", "text")
         rows, counts = materialize_counting(distinct, "array(count(*), count_if(label = 1))")
         return cls(rows, *counts)
