@@ -120,6 +120,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(model.score(documents), held_out, TOXIC_FROM)
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        predicted_languages,
+        quality_scores,
+        toxicity_scores,
+        license_scan,
+        exact_copies,
+        near_copies,
+        benchmark_leaks,
+        formatted_chats,
+        packed_pieces,
+        shuffled_shards,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_corpus_table(spark, data_dir, "documents"))
 

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from commitlake.llm import __main__ as command_line
 from commitlake.llm import queries, queries_sql
 from commitlake.llm.tokens import tokenizer_path
-from tests.llm.support import run_sql
+from commitlake.sources.tables import small_frame
+from tests.llm.support import ODD_ROWS, corpus, run_sql, with_clashes
 from tests.llm.test_simhash import expected_groups
 from tests.support import assert_same_rows, records
 
@@ -96,3 +98,37 @@ def test_held_out_documents_are_judged_right(spark, generated_dir, texts, query,
     held_out, scored, measured = first_row(generated_dir, sql, result)
     assert held_out == sorted(doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % folds == fold)
     assert scored == len(texts) and measured >= accuracy
+
+
+@pytest.fixture(scope="module", params=[0, 100], ids=["empty", "odd"])
+def awkward_dir(spark, tmp_path_factory, request) -> tuple[str, bool]:
+    """Input tables with 32-bit ids and columns named like the results, and whether they have any rows."""
+    folder, documents = tmp_path_factory.mktemp("awkward"), corpus(spark, ODD_ROWS)
+    documents = documents.selectExpr("int(doc_id)", "text", "if(doc_id > 4, 'north', NULL) AS lang")
+    tables = {
+        "documents": documents,
+        "labels": documents.selectExpr("doc_id", "nullif(doc_id % 3, 2) AS quality", "doc_id % 2 AS toxic"),
+        "benchmark": small_frame(spark, ODD_ROWS[4:], "item_id INT, text STRING"),
+        "conversations": documents.selectExpr("doc_id div 2 AS conv_id", "doc_id AS turn", "lang AS role", "text"),
+    }
+    for name, rows in tables.items():
+        named = rows.selectExpr("*", *(f"'x' AS {clash}" for clash in ("held_out", "predicted", "size", "shard")))
+        with_clashes(named).limit(request.param).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), request.param > 0
+
+
+@pytest.mark.parametrize("name", queries.QUERIES)
+def test_every_query_takes_odd_and_empty_tables(spark, awkward_dir, name):
+    data_dir, has_rows = awkward_dir
+    result = queries.QUERIES[name](spark, data_dir).toArrow()
+    assert bool(result.num_rows) == has_rows
+    if has_rows and "doc_id" in result.column_names:
+        assert set(result["doc_id"].to_pylist()) == {doc_id for doc_id, _ in ODD_ROWS}
+    if "score" in result.column_names:
+        assert all(0 <= score <= 1 for score in result["score"].to_pylist())
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["exact_copies", "--data-dir", small_dir, "--output", str(tmp_path / "copies")])
+    assert_same_rows(pq.read_table(tmp_path / "copies"), run_sql(small_dir, queries_sql.EXACT_COPIES))
