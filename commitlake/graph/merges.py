@@ -19,8 +19,6 @@ cycles, a commit's ancestors are the commits and gains along any choice of first
 sum. A turned merge brings in as many commits as it has ancestors beyond its true first parent and those of that.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -59,7 +59,7 @@ def refresh_mart(warehouse: Warehouse, before: datetime | None = None) -> DataFr
         def write(table: str) -> None:
             stored = warehouse.describe(table).partitions if warehouse.exists(table) else {}
             outdated = stored.keys() - shown.keys() - current.keys()
-            warehouse.replace_partitions(table, tables[table].hint("rebalance", "load"), "load", outdated)
+            warehouse.replace_partitions(table, tables[table], "load", outdated)
 
         side_by_side(warehouse.spark, write, tables)
         warehouse.replace(LOADS, small_frame(warehouse.spark, current.items(), "load STRING, newest TIMESTAMP_NTZ"))
