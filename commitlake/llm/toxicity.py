@@ -16,7 +16,6 @@ from commitlake.llm.arrays import expand_ranges, positions_in, rows_of, share
 from commitlake.llm.lexicon import FOLDS, INSULTS, MIN_WEIGHT, Lexicon, fold_number, learn_lexicon, plain_words
 from commitlake.llm.training import MAX_LABELS, LabelledSample
 from commitlake.llm.words import Words, character_counts, text_udf
-from commitlake.sources.tables import small_frame
 
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = tuple(
@@ -115,9 +114,9 @@ class ToxicityModel:
         if growing.isEmpty():
             return untrained
         trees = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=256, seed=seed).fit(growing)
-        # The two ends of the scale keep the curve whole if the fold is empty or lacks a class.
-        ends = small_frame(rows.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "raw_score DOUBLE, label DOUBLE")
-        outcomes = _with_raw_score(calibrating, trees).select(ends.columns).union(ends)
+        # A few points on the diagonal keep the trees' own probability wherever the fold has little to say.
+        diagonal = rows.sparkSession.range(0, 11, 1, 1).selectExpr("id / 10 AS raw_score", "id / 10 AS label")
+        outcomes = _with_raw_score(calibrating, trees).select(diagonal.columns).union(diagonal)
         calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(outcomes)
         return cls(untrained.base_rate, lexicon, trees, calibration)
 
