@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # Below this score, the other languages together fit a text better than the best one.
 MIN_SCORE = 0.5
+# A score weighs at most this many average words. All of a text's words would make nearly every score 1.
+_SCORED_WORDS = 3
 # The level of whole words. Any other level is the length of its n-grams.
 _WORDS = 0
 # What a language lacks is taken to be this many times rarer than the rarest feature that any language has.
@@ -63,9 +65,9 @@ class LanguageModel:
         """A struct of the text's ``lang`` and a ``score`` from 0 to 1.
 
         A word that any language knows is scored by its frequencies. Any other is scored by the mean over its known
-        n-grams, of the greatest length at which it has some. The score is the best language's probability for an
-        average word, times the share of words that could be scored at all. So it is low for mixed text, and 0 for
-        an unknown script.
+        n-grams, of the greatest length at which it has some. The score is the best language's probability for a few
+        average words, times the share of words that could be scored at all. So it is low for evenly mixed text, and
+        0 for an unknown script.
 
         Long texts count whole, and ties go to the commoner language. A null text, one without a letter, and every
         text of a model that has learnt nothing is ``und`` with score 0.
@@ -80,7 +82,8 @@ class LanguageModel:
         gains = self._gains(vocabulary)
         scored = words.per_text(gains.any(axis=0)[numbers])
         means = share(np.stack([words.per_text(gain[numbers]) for gain in gains]), scored)
-        scores = share(scored, words.counts) / np.exp(means - means.max(axis=0)).sum(axis=0)
+        odds = np.exp((means - means.max(axis=0)) * np.minimum(scored, _SCORED_WORDS))
+        scores = share(scored, words.counts) / odds.sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return struct_of(
             lang=pc.if_else(has_letter, pa.array(self.languages).take(means.argmax(axis=0)), UNDETERMINED),

@@ -49,7 +49,7 @@ def identify_plainly(text: str, gains: dict[int, list[dict]]) -> tuple[str, floa
             if known := [part for part in features(word, level) if any(part in table for table in gains[level])]:
                 scored.append([sum(table.get(part, 0) for part in known) / len(known) for table in gains[level]])
                 break
-    odds = [math.exp(sum(column) / len(scored)) for column in zip(*scored, strict=True)]
+    odds = [math.exp(sum(column) / max(len(scored) / 3, 1)) for column in zip(*scored, strict=True)]
     return list(SYLLABLES)[odds.index(max(odds))], max(odds) / sum(odds) * len(scored) / len(words_of(text))
 
 
