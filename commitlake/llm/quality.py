@@ -18,6 +18,7 @@ from commitlake.functions.columns import once
 from commitlake.llm.text_statistics import STATISTICS, text_statistics
 from commitlake.llm.training import MAX_LABELS, LabelledSample
 from commitlake.ml.trees import Tree, read_trees
+from commitlake.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -61,11 +62,13 @@ class RuleEnsemble:
         if not conditions:
             return base
 
-        holds = F.expr("array(" + ", ".join(f"double({condition})" for condition in conditions) + ")")
+        holds = F.expr("array(" + ", ".join(f"tinyint({condition})" for condition in conditions) + ") AS holds")
+        # Most texts meet the same few sets of rules, so each step of the lasso need only visit those, with weights.
+        cases = materialize(_with_statistics(rows).groupBy(holds, "label").count().orderBy("holds", "label"))
         # Not standardised, so that a rule which holds for few texts has to earn its place.
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=80).fit(
-            _with_statistics(rows).select(array_to_vector(holds).alias("features"), "label")
-        )
+        lasso = LogisticRegression(
+            regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count", maxIter=80
+        ).fit(cases.withColumn("features", array_to_vector("holds")))
         rules = map(Rule, conditions, lasso.coefficients.toArray().tolist())
         return cls(lasso.intercept, sorted((rule for rule in rules if rule.weight), key=lambda rule: -abs(rule.weight)))
 
