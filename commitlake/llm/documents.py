@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """The column ``document``: id and a hash of the text, so that null or reused ids do not mix texts up."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # Nullable, as it is once stored. A join would otherwise cast the key, and shuffle rows that are already in place.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def beside_rows(documents: DataFrame, *columns: Column | str) -> DataFrame:

@@ -105,10 +105,10 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert tuples(near_copy_groups(with_clashes(corpus(spark, drafts())))) == in_order(expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_rows_are_shuffled_once(spark, plan_of):
     rows = with_clashes(corpus(spark, drafts()))
     kept = drop_near_copies(rows, SimHash(tree_size=4))
-    assert kept.dtypes == rows.dtypes
+    assert kept.dtypes == rows.dtypes and len(re.findall(r"Exchange\nInput .*row#", plan_of(kept))) == 1
     stayed = [(doc_id, fingerprint(text)) for doc_id, text in tuples(kept.select("doc_id", "text"))]
     assert in_order(stayed) == in_order({row[:2] for row in expected_groups(drafts()) if row[0] == row[2]})
 
