@@ -20,7 +20,7 @@ from commitlake.scratch import materialize, materialize_counting
 TREE_SIZE = 1_024
 TREES_PER_SHARD = 8
 # A task searches so many trees at once that it would compare at most this many pairs if it followed every edge.
-_COMPARISONS = 4_000_000
+_COMPARISONS = 2_000_000
 # An edge is known by its parent times this number, plus its distance.
 _EDGES_PER_NODE = 128
 _TREE = "mask BIGINT, bits BIGINT, tree INT, trees INT, nodes ARRAY<BIGINT>, parents ARRAY<INT>, distances ARRAY<BYTE>"

@@ -12,12 +12,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.llm.arrays import expand_ranges, offsets_of, positions_in, share, struct_of
 from commitlake.llm.words import byte_class, fold, split_words, text_runs, text_udf
 from commitlake.scratch import materialize
+from commitlake.sources.files import Folder
 from commitlake.sources.tables import small_frame
 
 UNDETERMINED = "und"
@@ -30,9 +31,89 @@ _SCORED_WORDS = 3
 _WORDS = 0
 # What a language lacks is taken to be this many times rarer than the rarest feature that any language has.
 _UNSEEN_RARITY = 4
+_FREQUENCIES = "lang STRING, level INT, feature STRING, frequency DOUBLE"
 _IN_WORD = byte_class(rb"[a-z\x80-\xff]")
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``frequencies`` of words and character n-grams in each of the ``languages``, the commonest one first."""
+
+    languages: list[str]
+    frequencies: pa.Table
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        documents_per_language: int = 5_000,
+        longest_gram: int = 4,
+        max_entries: int = 1_000_000,
+    ) -> Self:
+        """Learn from ``text`` and ``lang``, leaving out rows in which either is null.
+
+        Each language is sampled by a hash, at the rate that gives ``documents_per_language`` rows. The model is
+        broadcast, so it keeps at most ``max_entries`` frequencies: the highest, in equal numbers per language and
+        level. Features that tie at that limit are all left out. Repeated rows count each time.
+        """
+        labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL")
+        sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages")
+        if not sizes:
+            return cls([], small_frame(documents.sparkSession, [], _FREQUENCIES).toArrow())
+        languages, levels = [lang for lang, _ in sizes], [_WORDS, *range(longest_gram, 0, -1)]
+        rates = F.map_from_arrays(F.lit(languages), F.lit([documents_per_language / size for _, size in sizes]))
+        sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53 < rates[F.col("lang")])
+        limit = max_entries // (len(languages) * len(levels))
+        return cls(languages, _highest_frequencies(_count(sample, levels), limit))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        folder = Folder(spark, path)
+        return cls(folder.read_json("languages.json"), spark.read.parquet(folder / "frequencies").toArrow())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        folder = Folder(spark, path)
+        spark.createDataFrame(self.frequencies).write.parquet(folder / "frequencies")
+        folder.create_json("languages.json", self.languages)
+
+    def identify(self, text: Column) -> Column:
+        """A struct of the text's ``lang`` and a ``score`` from 0 to 1.
+
+        A word that any language knows is scored by its frequencies. Any other is scored by the mean over its known
+        n-grams, of the greatest length at which it has some. The score is the best language's probability for a few
+        average words, times the share of words that could be scored at all. So it is low for evenly mixed text, and
+        0 for an unknown script.
+
+        Long texts count whole, and ties go to the commoner language. A null text, one without a letter, and every
+        text of a model that has learnt nothing is ``und`` with score 0.
+        """
+        if not self.languages:
+            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        grams = sorted(set(self.frequencies["level"].unique().to_pylist()) - {_WORDS}, reverse=True)
+        levels = [_Level.of(level, self.frequencies, self.languages) for level in (_WORDS, *grams)]
+        return text_udf(_Scorer(self.languages, levels).identify, "lang STRING, score DOUBLE")(text)
+
+
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows that are in one of ``languages``, by default any learnt one, with at least ``min_score``.
+
+    Null, empty and letterless texts go. Each row is judged by its text alone, so repeated rows fare alike, and
+    all columns stay unchanged, whatever their names or nulls. Nothing is shuffled. A model that has learnt nothing
+    has no grounds to reject a text with letters, unless ``languages`` are asked for.
+    """
+    if not model.languages and languages is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = model.identify(F.col("text"))
+    wanted = model.languages if languages is None else list(languages)
+    return documents.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The features of one level. Feature ``i`` has the entries from ``offsets[i]`` on, one per language that has it."""
@@ -55,28 +136,14 @@ class _Level:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Log frequencies of words and character n-grams in each of the ``languages``, the commonest language first."""
+class _Scorer:
+    """The model as the tasks get it, with its ``levels`` in the order of the backoff."""
 
     languages: list[str]
     levels: list[_Level]
 
-    def identify(self, text: Column) -> Column:
-        """A struct of the text's ``lang`` and a ``score`` from 0 to 1.
-
-        A word that any language knows is scored by its frequencies. Any other is scored by the mean over its known
-        n-grams, of the greatest length at which it has some. The score is the best language's probability for a few
-        average words, times the share of words that could be scored at all. So it is low for evenly mixed text, and
-        0 for an unknown script.
-
-        Long texts count whole, and ties go to the commoner language. A null text, one without a letter, and every
-        text of a model that has learnt nothing is ``und`` with score 0.
-        """
-        if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        return text_udf(self._identify, "lang STRING, score DOUBLE")(text)
-
-    def _identify(self, texts: pa.Array) -> pa.Array:
+    def identify(self, texts: pa.Array) -> pa.Array:
+        """The language and score of each text."""
         words = split_words(fold(texts), _IN_WORD)
         vocabulary, numbers = words.encode()
         gains = self._gains(vocabulary)
@@ -106,44 +173,6 @@ class LanguageModel:
         return gains
 
 
-def fit_languages(
-    documents: DataFrame, documents_per_language: int = 5_000, longest_gram: int = 4, max_entries: int = 1_000_000
-) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, leaving out rows in which either is null.
-
-    Each language is sampled by a hash, at the rate that gives ``documents_per_language`` rows. The model is
-    broadcast, so it keeps at most ``max_entries`` frequencies: the highest, in equal numbers per language and
-    level. Features that tie at that limit are all left out. Repeated rows count each time.
-    """
-    labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages")
-    if not sizes:
-        return LanguageModel([], [])
-    languages, levels = [lang for lang, _ in sizes], [_WORDS, *range(longest_gram, 0, -1)]
-    rates = F.map_from_arrays(F.lit(languages), F.lit([documents_per_language / size for _, size in sizes]))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53 < rates[F.col("lang")])
-    frequencies = _highest_frequencies(_count(sample, levels), max_entries // (len(languages) * len(levels)))
-    return LanguageModel(languages, [_Level.of(level, frequencies, languages) for level in levels])
-
-
-def keep_identified(
-    documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
-) -> DataFrame:
-    """The rows that are in one of ``languages``, by default any learnt one, with at least ``min_score``.
-
-    Null, empty and letterless texts go. Each row is judged by its text alone, so repeated rows fare alike, and
-    all columns stay unchanged, whatever their names or nulls. Nothing is shuffled. A model that has learnt nothing
-    has no grounds to reject a text with letters, unless ``languages`` are asked for.
-    """
-    if not model.languages and languages is None:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = model.identify(F.col("text"))
-    wanted = model.languages if languages is None else list(languages)
-    return documents.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
-
-
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, pa.Array]:
     """The words themselves or their n-grams, each with the number of its word. Spaces mark a word's two ends."""
     if level == _WORDS or not len(words):

@@ -4,6 +4,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.llm.arrays import positions_in
+from commitlake.llm.arrays import positions_in, rows_of
 from commitlake.llm.training import LabelledSample
 from commitlake.llm.words import Words, byte_class, fold, split_words, text_runs
 from commitlake.sources.tables import small_frame
@@ -71,6 +72,16 @@ class Lexicon:
     terms: pa.Array
     weights: np.ndarray
 
+    @classmethod
+    def from_table(cls, rows: pa.Table) -> Self:
+        """From rows of a ``term`` and its ``weights``."""
+        weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
+        return cls(rows["term"].combine_chunks().cast(pa.large_string()), np.where(weights >= MIN_WEIGHT, weights, 0))
+
+    def to_table(self) -> pa.Table:
+        """The rows that ``from_table`` takes."""
+        return pa.table({"term": self.terms, "weights": rows_of(self.weights.T)})
+
     def weigh(self, vocabulary: pa.Array) -> np.ndarray:
         """For each word, the weights of the heaviest term that it is or starts with."""
         found = positions_in(_terms(vocabulary), self.terms)
@@ -91,10 +102,7 @@ def learn_lexicon(sample: LabelledSample, insults: Sequence[str] = INSULTS) -> L
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in [*_CELLS, "prior"]))
     )
     kept = _with_weights(totals, sample.base_rate).where(f"array_max(weights) >= {MIN_WEIGHT}")
-    rows = kept.orderBy(F.array_max("weights").desc(), "term").limit(MAX_TERMS).toArrow()
-    weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
-    terms = rows["term"].combine_chunks().cast(pa.large_string())
-    return Lexicon(terms, np.where(weights >= MIN_WEIGHT, weights, 0))
+    return Lexicon.from_table(kept.orderBy(F.array_max("weights").desc(), "term").limit(MAX_TERMS).toArrow())
 
 
 def _undisguise(word: str) -> str:
@@ -118,6 +126,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, owners = np.divmod(np.unique(numbers * len(rows) + words.owners), len(rows))
         used = terms.indices.to_numpy().astype(np.int64).reshape(-1, len(vocabulary))[:, word]
         uses = np.sort(used * len(rows) + owners, axis=None)
+        # In sorted order, a use is one too many if it equals the one that many places before it.
         counted = uses != np.concatenate([np.full(_FORMS_PER_TEXT, -1), uses])[: len(uses)]
         term, text = np.divmod(uses[counted], len(rows))
         cell = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy().astype(np.int64)

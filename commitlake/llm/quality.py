@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import once
@@ -19,6 +19,7 @@ from commitlake.llm.text_statistics import STATISTICS, text_statistics
 from commitlake.llm.training import MAX_LABELS, LabelledSample
 from commitlake.ml.trees import Tree, read_trees
 from commitlake.scratch import materialize
+from commitlake.sources.files import Folder
 
 
 class Rule(NamedTuple):
@@ -72,6 +73,16 @@ class RuleEnsemble:
         rules = map(Rule, conditions, lasso.coefficients.toArray().tolist())
         return cls(lasso.intercept, sorted((rule for rule in rules if rule.weight), key=lambda rule: -abs(rule.weight)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        saved = Folder(spark, path).read_json("rules.json")
+        return cls(saved["intercept"], [Rule(*rule) for rule in saved["rules"].items()])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as readable JSON into a folder that holds none yet."""
+        Folder(spark, path).create_json("rules.json", {"intercept": self.intercept, "rules": dict(self.rules)})
+
     def probability(self) -> Column:
         """The rules compiled into one expression over columns that are named as the statistics."""
         terms = [f"{self.intercept!r}d", *(f"if({condition}, {weight!r}d, 0d)" for condition, weight in self.rules)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from commitlake.llm.chat import format_chats
 from commitlake.llm.decontamination import find_overlaps
 from commitlake.llm.exact_dedup import mark_exact_copies
-from commitlake.llm.language import fit_languages
+from commitlake.llm.language import LanguageModel
 from commitlake.llm.license_templates import NAME
 from commitlake.llm.licenses import scan_licenses
 from commitlake.llm.packing import CAPACITY, END_ID, pack_pieces
@@ -102,7 +102,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with frequencies learnt from four fifths of the documents."""
     held_out = _held_out(folds=5, fold=0)
     documents = _documents(spark, data_dir)
-    found = fit_languages(documents.where(~held_out)).identify(F.col("text"))
+    found = LanguageModel.fit(documents.where(~held_out)).identify(F.col("text"))
     return documents.select("doc_id", held_out, found["lang"].alias("lang_pred"), found["score"].alias("score"))
 
 

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.llm.arrays import expand_ranges, positions_in, rows_of, share
 from commitlake.llm.lexicon import FOLDS, INSULTS, MIN_WEIGHT, Lexicon, fold_number, learn_lexicon, plain_words
 from commitlake.llm.training import MAX_LABELS, LabelledSample
 from commitlake.llm.words import Words, character_counts, text_udf
+from commitlake.sources.files import Folder
 
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = tuple(
@@ -94,7 +95,7 @@ class ToxicityModel:
         label: str = "toxic",
         max_labels: int = MAX_LABELS,
         insults: Sequence[str] = INSULTS,
-        rounds: int = 20,
+        iterations: int = 20,
         depth: int = 3,
         seed: int = 42,
     ) -> Self:
@@ -113,13 +114,35 @@ class ToxicityModel:
         growing, calibrating = rows.where(fold_number() != 0), rows.where(fold_number() == 0)
         if growing.isEmpty():
             return untrained
-        trees = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=256, seed=seed).fit(growing)
+        trees = GBTClassifier(maxIter=iterations, maxDepth=depth, stepSize=0.3, maxBins=256, seed=seed).fit(growing)
         # A few points on the diagonal keep the trees' own probability wherever the fold has little to say.
         diagonal = rows.sparkSession.range(0, 11, 1, 1).selectExpr("id / 10 AS raw_score", "id / 10 AS label")
         outcomes = _with_raw_score(calibrating, trees).select(diagonal.columns).union(diagonal)
         calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(outcomes)
         return cls(untrained.base_rate, lexicon, trees, calibration)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        folder = Folder(spark, path)
+        if not folder.exists("trees"):
+            return cls(folder.read_json("base_rate.json"))
+        return cls(
+            folder.read_json("base_rate.json"),
+            Lexicon.from_table(spark.read.parquet(folder / "lexicon").toArrow()),
+            GBTClassificationModel.read().session(spark).load(folder / "trees"),
+            IsotonicRegressionModel.read().session(spark).load(folder / "calibration"),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        folder = Folder(spark, path)
+        if self.trees is not None:
+            spark.createDataFrame(self.lexicon.to_table()).write.parquet(folder / "lexicon")
+            self.trees.write().session(spark).save(folder / "trees")
+            self.calibration.write().session(spark).save(folder / "calibration")
+        folder.create_json("base_rate.json", self.base_rate)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row: ``doc_id`` and the calibrated ``score`` from 0 to 1 of its being toxic.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commitlake.llm.decontamination import drop_contaminated
 from commitlake.llm.exact_dedup import drop_exact_copies
-from commitlake.llm.language import fit_languages, keep_identified
+from commitlake.llm.language import LanguageModel, keep_identified
 from commitlake.llm.packing import pack_documents
 from commitlake.llm.queries import TOKENIZER, read_corpus_table
 from commitlake.llm.simhash import SimHash, drop_near_copies
@@ -26,7 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Repeated rows fare alike. If no row has a ``lang``, every text with a letter stays.
     """
     docs = across_cores(docs)
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from commitlake.llm.language import fit_languages, keep_identified
+from commitlake.llm.language import LanguageModel, keep_identified
 from tests.llm.support import ODD_ROWS, SYLLABLES, corpus, in_order, prose, tuples, with_clashes
 
 LANGUAGES = [language for copies, language in zip((8, 6, 4), SYLLABLES, strict=True) for _ in range(copies)]
@@ -18,7 +18,7 @@ LEVELS = (0, 4, 3, 2, 1)
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(90, None, "north"), (91, "zzz qqq", None), (92, "", "south"), (None, "123", "east")]
-    return fit_languages(with_clashes(corpus(spark, TRAINING + unusable, "lang STRING")))
+    return LanguageModel.fit(with_clashes(corpus(spark, TRAINING + unusable, "lang STRING")))
 
 
 def identified(spark, model, texts) -> list[tuple]:
@@ -65,10 +65,16 @@ def test_texts_without_letters_are_undetermined_and_a_tie_goes_to_the_commonest_
     assert identified(spark, model, [None, "", " 12 !? ́", "ωω"]) == [("und", 0)] * 3 + [("north", 0)]
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = [prose("new", 2, language) for language in SYLLABLES]
+    assert identified(spark, LanguageModel.load(spark, str(tmp_path)), texts) == identified(spark, model, texts)
+
+
 def test_a_small_sample_and_a_small_model_still_tell_the_languages_apart(spark):
     rows = [(number, prose(number, 60, language), language) for number, language in enumerate(list(SYLLABLES) * 60)]
-    small = fit_languages(corpus(spark, rows, "lang STRING"), documents_per_language=15, max_entries=300)
-    assert 100 < sum(len(level.gains) for level in small.levels) <= 300
+    small = LanguageModel.fit(corpus(spark, rows, "lang STRING"), documents_per_language=15, max_entries=300)
+    assert 100 < len(small.frequencies) <= 300
     found = identified(spark, small, [prose("new", 20, language) for language in SYLLABLES])
     assert [language for language, _ in found] == list(SYLLABLES)
 
@@ -83,8 +89,8 @@ def test_the_filter_keeps_whole_rows_of_clear_languages(spark, model, plan_of):
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
-    empty = fit_languages(corpus(spark, [], "lang STRING"))
+    empty = LanguageModel.fit(corpus(spark, [], "lang STRING"))
     assert identified(spark, empty, ["word"]) == [("und", 0)]
     assert tuples(keep_identified(corpus(spark, [(1, "word"), (2, "12"), (3, None)]), empty)) == [(1, "word")]
-    letterless = fit_languages(corpus(spark, [(1, "12", "north")], "lang STRING"))
+    letterless = LanguageModel.fit(corpus(spark, [(1, "12", "north")], "lang STRING"))
     assert identified(spark, letterless, ["word"]) == [("north", 0)]

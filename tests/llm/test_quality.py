@@ -84,6 +84,12 @@ def test_a_few_rules_judge_unseen_texts(spark, model):
     assert 0 < len(model.rules) < 60 and wrong.count() <= 2
 
 
+def test_saved_rules_come_back_and_a_second_fit_on_shuffled_rows_finds_the_same(spark, model, tmp_path):
+    rows = corpus(spark, reversed(examples(range(300))), "quality INT").repartition(3)
+    RuleEnsemble.fit(rows, rows).save(spark, str(tmp_path))
+    assert RuleEnsemble.load(spark, str(tmp_path)) == model
+
+
 def test_odd_rows_are_scored_one_by_one(spark, model, plan_of):
     scored = model.score(with_clashes(corpus(spark, ODD_ROWS)))
     plan = plan_of(scored)

@@ -32,7 +32,7 @@ def scores_of(spark, model, texts) -> list[float]:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = with_clashes(corpus(spark, [*examples(range(400)), (401, None, 0), (402, "odd", None)], "toxic INT"))
-    return ToxicityModel.fit(rows, rows, rounds=5)
+    return ToxicityModel.fit(rows, rows, iterations=5)
 
 
 def test_features_of_a_small_text_by_hand(spark):
@@ -74,6 +74,12 @@ def test_known_insults_and_disguised_ones_count_without_having_been_seen(spark,
     assert clean < 0.5 <= min(known, disguised)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = [text for _, text, _ in examples(range(2_000, 2_010))]
+    assert scores_of(spark, ToxicityModel.load(spark, str(tmp_path)), texts) == scores_of(spark, model, texts)
+
+
 def test_odd_rows_are_scored_one_by_one(spark, model, plan_of):
     scored = model.score(with_clashes(corpus(spark, ODD_ROWS)))
     plan = plan_of(scored)
@@ -87,6 +93,6 @@ def test_odd_rows_are_scored_one_by_one(spark, model, plan_of):
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)], [(1, 1), (2, 0)]])
 def test_few_or_no_labels_still_give_scores(spark, known):
     labels = small_frame(spark, known, "doc_id BIGINT, toxic INT")
-    barely = ToxicityModel.fit(corpus(spark, [(1, "ab"), (2, None)]), labels, rounds=2)
+    barely = ToxicityModel.fit(corpus(spark, [(1, "ab"), (2, None)]), labels, iterations=2)
     (score,) = scores_of(spark, barely, ["text"])
     assert 0 <= score <= any(toxic for _, toxic in known)
