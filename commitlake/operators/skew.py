@@ -86,11 +86,10 @@ def merge_group() -> Column:
 def across_cores(stored: DataFrame) -> DataFrame:
     """Stored rows, dealt out to all cores if their files would leave half of them idle.
 
-    For steps that are costly per row. Spark splits large input far enough, so only small input is shuffled, and
-    a stream, whose batches may be small at any time.
+    For steps that are costly per row. Spark splits large input far enough, so only small input is shuffled.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    if not stored.isStreaming and 2 * stored.rdd.getNumPartitions() > cores:
+    if 2 * stored.rdd.getNumPartitions() > cores:
         return stored
     return stored.repartition(cores)
 

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.concurrency import side_by_side
 from commitlake.functions.columns import row_digest
 from commitlake.functions.times import wall_clock
 from commitlake.lake import MART
@@ -48,20 +47,16 @@ def refresh_mart(warehouse: Warehouse, before: datetime | None = None) -> DataFr
     changed = {load.partition("_")[0]: load for load in current.keys() - shown.keys()}
     log.info("%d of %d days are new or have changed", len(changed), len(current))
 
+    def write(table: str, rows: DataFrame) -> None:
+        stored = warehouse.describe(table).partitions if warehouse.exists(table) else {}
+        warehouse.replace_partitions(table, rows, "load", replaced=stored.keys() - shown.keys() - current.keys())
+
     if current != shown or not warehouse.exists(LOADS):
         loads = F.map_from_arrays(F.lit(list(changed)), F.lit(list(changed.values()))).cast("MAP<STRING, STRING>")
-        rows = staged.where(day.isin(*changed)).withColumn("load", loads[day])
-        tables = {
-            COMMITS: rows.withColumn("number", F.monotonically_increasing_id()),
-            AUTHORS: marts.author_totals(rows, *marts.EMAIL_AND_NAME, "load"),
-        }
-
-        def write(table: str) -> None:
-            stored = warehouse.describe(table).partitions if warehouse.exists(table) else {}
-            outdated = stored.keys() - shown.keys() - current.keys()
-            warehouse.replace_partitions(table, tables[table], "load", outdated)
-
-        side_by_side(warehouse.spark, write, tables)
+        labels = {"load": loads[day], "number": F.monotonically_increasing_id()}
+        write(COMMITS, staged.where(day.isin(*changed)).withColumns(labels))
+        written = warehouse.read(COMMITS).where(F.col("load").isin(*changed.values()))
+        write(AUTHORS, marts.author_totals(written, *marts.EMAIL_AND_NAME, "load"))
         warehouse.replace(LOADS, small_frame(warehouse.spark, current.items(), "load STRING, newest TIMESTAMP_NTZ"))
     return warehouse.create_view(MART, _mart_sql(staged.columns))
 

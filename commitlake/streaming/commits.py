@@ -87,8 +87,8 @@ def score(commits: DataFrame, lake: Lake, follow: bool = False) -> StreamingQuer
     def predict(batch: DataFrame) -> DataFrame:
         wanted = F.broadcast(batch.select(group.alias("wanted")).distinct())
         authors = lake.models.load_authors(version, batch.sparkSession).join(wanted, group == F.col("wanted"), "semi")
-        features = engineer_features(batch, author_lookup(authors))
-        return prediction_columns(model.score(across_cores(feature_matrix(features, "commit_sha", "loaded_at"))))
+        features = engineer_features(across_cores(batch), author_lookup(authors))
+        return prediction_columns(model.score(feature_matrix(features, "commit_sha", "loaded_at")))
 
     # Folding only packs the many small files of the batches into larger ones.
     appended = Accumulation(predict, lambda rows: rows.hint("rebalance"), "SELECT * EXCEPT (first_batch) FROM {parts}")
