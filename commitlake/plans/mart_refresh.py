@@ -4,6 +4,7 @@ New commits change the measures on all older rows of their authors, so a finishe
 Instead, each day's loads are stored once as commits and as totals per author, and the mart is a view over the two.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,11 +21,12 @@ from commitlake.plans.stage_log import log, stage
 from commitlake.sources.tables import small_frame
 from commitlake.sources.warehouse import Warehouse
 
-# Both are partitioned by ``load``: a day together with the number and a digest of its rows.
+# Both are partitioned by the ``refresh`` that wrote them, and know the ``load_day`` of each row.
 COMMITS = "analytics.mart_commits"
 AUTHORS = "analytics.mart_authors"
-# The loads that the mart shows. Replacing this table is the one step in which a refresh takes effect.
+# From which refresh the mart shows each day. Replacing this table is the one step in which a refresh takes effect.
 LOADS = "analytics.mart_loads"
+_LOAD = "load_day STRING, digest STRING, newest TIMESTAMP_NTZ, refresh STRING"
 
 
 @stage("Mart Refresh")
@@ -35,38 +37,39 @@ def refresh_mart(warehouse: Warehouse, before: datetime | None = None) -> DataFr
     in any way are written, and those that have gone are dropped. An interrupted refresh changes nothing visible.
     """
     staged, loaded_at = publish_staging(warehouse), F.col("loaded_at")
-    shown = dict(warehouse.read(LOADS).collect()) if warehouse.exists(LOADS) else {}
+    shown = {row[:2]: row for row in warehouse.read(LOADS).collect()} if warehouse.exists(LOADS) else {}
     if before:
-        horizon = max(filter(None, shown.values()), default=datetime.min)
+        horizon = max((row.newest for row in shown.values() if row.newest), default=datetime.min)
         staged = staged.where((loaded_at < wall_clock(before)) | (loaded_at <= wall_clock(horizon)))
 
-    day = F.expr("coalesce(string(date(loaded_at)), 'undated')")
-    content = F.concat_ws("_", F.count("*"), F.sum(row_digest(staged.columns).cast("decimal(20)")))
-    days = staged.groupBy(day).agg(content, F.max(loaded_at)).collect()
-    current = {f"{date}_{digest}": newest for date, digest, newest in days}
-    changed = {load.partition("_")[0]: load for load in current.keys() - shown.keys()}
+    day, refresh = F.expr("coalesce(string(date(loaded_at)), 'undated')"), uuid.uuid4().hex
+    digest = F.concat_ws(" ", F.count("*"), F.sum(row_digest(staged.columns).cast("decimal(20)")))
+    current = {row[:2]: (*row, refresh) for row in staged.groupBy(day).agg(digest, F.max(loaded_at)).collect()}
+    changed = [load_day for load_day, _ in current.keys() - shown.keys()]
     log.info("%d of %d days are new or have changed", len(changed), len(current))
 
     def write(table: str, rows: DataFrame) -> None:
         stored = warehouse.describe(table).partitions if warehouse.exists(table) else {}
-        warehouse.replace_partitions(table, rows, "load", replaced=stored.keys() - shown.keys() - current.keys())
+        warehouse.replace_partitions(table, rows, "refresh", stored.keys() - {row.refresh for row in shown.values()})
 
-    if current != shown or not warehouse.exists(LOADS):
-        loads = F.map_from_arrays(F.lit(list(changed)), F.lit(list(changed.values()))).cast("MAP<STRING, STRING>")
-        labels = {"load": loads[day], "number": F.monotonically_increasing_id()}
+    if current.keys() != shown.keys() or not warehouse.exists(LOADS):
+        labels = {"load_day": day, "number": F.monotonically_increasing_id(), "refresh": F.lit(refresh)}
         write(COMMITS, staged.where(day.isin(*changed)).withColumns(labels))
-        written = warehouse.read(COMMITS).where(F.col("load").isin(*changed.values()))
-        write(AUTHORS, marts.author_totals(written, *marts.EMAIL_AND_NAME, "load"))
-        warehouse.replace(LOADS, small_frame(warehouse.spark, current.items(), "load STRING, newest TIMESTAMP_NTZ"))
+        written = warehouse.read(COMMITS).where(F.col("refresh") == refresh)
+        write(AUTHORS, marts.author_totals(written, *marts.EMAIL_AND_NAME, "load_day", "refresh"))
+        warehouse.replace(LOADS, small_frame(warehouse.spark, (shown.get(key, current[key]) for key in current), _LOAD))
     return warehouse.create_view(MART, _mart_sql(staged.columns))
 
 
 def _mart_sql(staged_columns: Sequence[str]) -> str:
-    """The mart over the shown loads. As in a ``Lookup``, the commits of the busiest emails are joined in slices."""
-    shown = f"load IN (SELECT load FROM {{{LOADS}}})"
+    """The mart over the shown days. As in a ``Lookup``, the commits of the busiest emails are joined in slices.
+
+    What is broadcast is bounded: one row per calendar day, and a fixed number of emails.
+    """
     measures = [f"{measure} AS {name}" for measure, name in marts.MART_MEASURES.items()]
     return f"""
-        WITH totals AS (SELECT * FROM {{{AUTHORS}}} WHERE {shown}),
+        WITH shown AS (SELECT load_day, refresh FROM {{{LOADS}}}),
+        totals AS (SELECT /*+ BROADCAST(shown) */ * FROM {{{AUTHORS}}} SEMI JOIN shown USING (load_day, refresh)),
         busy AS (
             SELECT xxhash64(author_email) AS busy_email,
                 int(least(ceil(sum(commits) / {ROWS_PER_SLICE}), {MAX_SLICES})) AS slices
@@ -76,9 +79,9 @@ def _mart_sql(staged_columns: Sequence[str]) -> str:
             SELECT /*+ BROADCAST(busy) */ measured.*, explode(sequence(0, coalesce(slices, 1) - 1)) AS slice
             FROM measured LEFT JOIN busy ON busy_email = xxhash64(author_email)),
         dealt AS (
-            SELECT /*+ BROADCAST(busy) */ *,
-                pmod(hash(load, number), if(author_email IS NULL, {MAX_SLICES}, coalesce(slices, 1))) AS slice
-            FROM {{{COMMITS}}} LEFT JOIN busy ON busy_email = xxhash64(author_email)
-            WHERE {shown})
+            SELECT /*+ BROADCAST(shown, busy) */ *,
+                pmod(hash(refresh, number), if(author_email IS NULL, {MAX_SLICES}, coalesce(slices, 1))) AS slice
+            FROM {{{COMMITS}}} SEMI JOIN shown USING (load_day, refresh)
+            LEFT JOIN busy ON busy_email = xxhash64(author_email))
         SELECT {", ".join([*staged_columns, *measures, *marts.ENGAGEMENT_COLUMNS])}
         FROM dealt LEFT JOIN authors USING (author_email, slice)"""
