@@ -2,10 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +65,3 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, str(value)[:400]) for value in row])
-
-
-def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
-    """The result of ``sql`` in DuckDB, over the tables in ``data_dir`` and those given."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        for name, table in tables.items():
-            connection.register(name, table)
-        return pa.table(connection.sql(sql))

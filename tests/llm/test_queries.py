@@ -11,9 +11,9 @@ from commitlake.llm import __main__ as command_line
 from commitlake.llm import queries, queries_sql
 from commitlake.llm.tokens import tokenizer_path
 from commitlake.sources.tables import small_frame
-from tests.llm.support import ODD_ROWS, corpus, run_sql, with_clashes
+from tests.llm.support import ODD_ROWS, corpus, with_clashes
 from tests.llm.test_simhash import expected_groups
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, run_sql
 
 
 @pytest.fixture(scope="module")
