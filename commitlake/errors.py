@@ -22,7 +22,7 @@ class NoSnapshot(LakeError):
 
 
 class DamagedSnapshot(LakeError):
-    """A snapshot's file is not one complete JSON array."""
+    """A snapshot's file is not one complete JSON array, or its folder has lost some of its bytes."""
 
 
 class MissingRelation(LakeError):

@@ -37,6 +37,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._hadoop_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def find(self, pattern: str) -> list[Entry]:
         """The entries that match a glob pattern, sorted by name."""
         return [self._entry(status) for status in self._system.globStatus(self._hadoop_path(self / pattern)) or []]

@@ -115,7 +115,7 @@ class SnapshotFolder:
         return small_frame(self.spark, arrays + folders, schemas.TABLES["snapshot_objects"])
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        """Raises ``DamagedSnapshot`` for a file that is not one complete array. An odd element has null fields."""
+        """Raises ``DamagedSnapshot`` unless all are whole. An array's element that is no object has null fields."""
         return _parsed(self._texts(names)).drop("split", "place")
 
     def read_numbered(self, names: Sequence[str]) -> DataFrame:
@@ -150,7 +150,8 @@ class SnapshotFolder:
         lines.observe(seen, *counts, merges).select("kind", "line").write.partitionBy("kind").text(self._root / name)
         landing = Landing(name, **seen.get)
         if landing.commits:
-            self._root.create_json(f"{name}/{_MARKER}", asdict(landing))
+            size = self._root.size(f"{name}/{_COMMITS}")
+            self._root.create_json(f"{name}/{_MARKER}", {**asdict(landing), "bytes": size})
         return landing
 
     def failures(self, landing: Landing) -> DataFrame:
@@ -162,10 +163,16 @@ class SnapshotFolder:
         candidates = itertools.chain([wanted], (f"{wanted}_{attempt:03d}" for attempt in itertools.count(2)))
         return next(name for name in candidates if not self._root.exists(name))
 
+    def _whole_folder(self, name: str) -> str:
+        """The path of a landed snapshot's documents, unless they are fewer bytes than were landed."""
+        if self._root.size(f"{name}/{_COMMITS}") < self._root.read_json(f"{name}/{_MARKER}").get("bytes", 0):
+            raise DamagedSnapshot(f"Files of {name} are missing or cut off")
+        return self._root / f"{name}/{_COMMITS}"
+
     def _texts(self, names: Sequence[str]) -> DataFrame:
         """Each document's JSON as ``value``, with the ``split`` of a file that holds it and its ``place`` there."""
         split = F.expr("format_string('%s %020d', _metadata.file_name, _metadata.file_block_start) AS split")
-        folders = [self._root / f"{name}/{_COMMITS}" for name in names if not name.endswith(".json")]
+        folders = [self._whole_folder(name) for name in names if not name.endswith(".json")]
         place = F.monotonically_increasing_id().alias("place")
         lines = self.spark.read.text(folders).select(_snapshot_name(), split, place, "value")
 
