@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.scratch import materialize, materialize_counting
@@ -38,7 +38,7 @@ class Lookup:
         self._weighed, self._needs_shuffle = materialize_counting(weighed, f"int({too_large} OR {grows})")
         self.rows = self._weighed.drop("_load", "_repeats")
 
-    def attach_to(self, rows: DataFrame, salt: Sequence[str] = (), how: str = "left") -> DataFrame:
+    def attach_to(self, rows: DataFrame, salt: Sequence[Column | str] = (), how: str = "left") -> DataFrame:
         """Join the lookup to ``rows``, whose columns come first. ``how`` is "left" or "inner".
 
         ``salt`` may name columns that tell most rows of a key apart, which saves a sort when they are dealt.
@@ -72,7 +72,12 @@ class Lookup:
         return materialize(sliced.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
 
 
-def _deal(rows: DataFrame, salt: Sequence[str]) -> DataFrame:
+def by_position() -> list[Column]:
+    """A salt that tells even exact copies apart. Only for rows straight from files, which a task rereads in order."""
+    return [F.monotonically_increasing_id()]
+
+
+def _deal(rows: DataFrame, salt: Sequence[Column | str]) -> DataFrame:
     """Give each row one of its ``_slices`` as ``_slice``, in a way that a task repeats when it is run again.
 
     Exact copies differ only in their position. A task may get its rows in another order the next time, so they

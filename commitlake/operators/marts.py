@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.lookup import Lookup
@@ -80,11 +80,11 @@ def with_engagement(staged: DataFrame) -> DataFrame:
     return staged.selectExpr("*", *ENGAGEMENT_COLUMNS)
 
 
-def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) -> DataFrame:
+def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME, salt: Sequence[Column] = ()) -> DataFrame:
     """The mart: every commit with its author's measures, its categories and its score.
 
     Measures are attached by email. At the default grain an email used under k names therefore gives k rows
-    per commit; at ``EMAIL_ALONE`` no commit is multiplied.
+    per commit; at ``EMAIL_ALONE`` no commit is multiplied. ``salt`` is that of ``Lookup.attach_to``.
     """
     measures = author_metrics(staged.where("author_email IS NOT NULL"), grain).selectExpr(
         "author_email", *(f"{measure} AS {name}" for measure, name in MART_MEASURES.items())
@@ -92,7 +92,7 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME) ->
     # An email has far fewer names than mart rows, so this window is small beside the join.
     names = "OVER (PARTITION BY author_email)"
     authors = Lookup(measures, EMAIL_ALONE, load=f"sum(author_total_commits) {names}", repeats=f"count(*) {names}")
-    return with_engagement(authors.attach_to(staged))
+    return with_engagement(authors.attach_to(staged, salt))
 
 
 def multiplied_emails(staged: DataFrame) -> DataFrame:

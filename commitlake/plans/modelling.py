@@ -10,7 +10,7 @@ from commitlake.lake import FEATURE_TABLE, MART, RAW, STAGING
 from commitlake.operators import marts
 from commitlake.operators.audits import Assertions, run_assertions
 from commitlake.operators.features import engineer_features
-from commitlake.operators.lookup import Lookup
+from commitlake.operators.lookup import Lookup, by_position
 from commitlake.operators.staging import staging_sql
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.warehouse import Warehouse
@@ -43,13 +43,14 @@ def publish_staging(warehouse: Warehouse) -> DataFrame:
 @stage("Mart Build")
 def build_mart(warehouse: Warehouse) -> DataFrame:
     """Publish the staging view and rebuild the mart from it. A failure leaves the previous mart in place."""
-    return warehouse.replace(MART, marts.commit_metrics(publish_staging(warehouse)))
+    return warehouse.replace(MART, marts.commit_metrics(publish_staging(warehouse), salt=by_position()))
 
 
 @stage("Mart Build by Email")
 def build_mart_by_email(warehouse: Warehouse) -> DataFrame:
     """Rebuild the variant of the mart that has exactly one row per staged commit."""
-    return warehouse.replace(MART_BY_EMAIL, marts.commit_metrics(publish_staging(warehouse), marts.EMAIL_ALONE))
+    mart = marts.commit_metrics(publish_staging(warehouse), marts.EMAIL_ALONE, by_position())
+    return warehouse.replace(MART_BY_EMAIL, mart)
 
 
 def check_layers(warehouse: Warehouse) -> DataFrame:

@@ -6,12 +6,13 @@ from datetime import timedelta
 import pytest
 
 from commitlake.operators import log_search, marts
+from commitlake.operators.lookup import by_position
 from commitlake.operators.staging import stage_commits
 from commitlake.queries import activity, features, graphs, ingestion, logs, quality, runs
 from commitlake.sources.tables import read_table, stream_table
 from commitlake.streaming import logs as log_streams
 from commitlake.streaming.sinks import wait_for
-from tests.support import NOW
+from tests.support import NOW, session_settings
 
 
 @pytest.mark.parametrize(
@@ -54,6 +55,12 @@ def test_with_few_authors_the_mart_shuffles_no_commit(spark, small_dir, plan_of)
     assert "PushedFilters: [IsNotNull(commit_sha), IsNotNull(author_date)]" in plan
 
 
+def test_with_many_authors_stored_commits_are_sorted_only_for_the_join(spark, small_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mart = marts.commit_metrics(stage_commits(read_table(spark, small_dir, "commit_rows")), salt=by_position())
+        assert len(re.findall(r"Sort\nInput .*commit_message", plan_of(mart))) == 1
+
+
 @pytest.mark.parametrize("query", [logs.log_dashboard_panels, logs.log_saved_searches, logs.log_drop_report])
 def test_a_log_line_is_read_and_parsed_once(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
