@@ -5,14 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from commitlake.llm.documents import beside_rows, row_hash
 from commitlake.operators.skew import number_copies, running_sum
 
 # A task holds one bucket, and needs about four times its size in heap.
 BUCKET_BYTES = 32 << 20
-# What a row costs in memory besides its strings.
-_ROW_BYTES = 256
+# What a row and an element of an array cost in memory besides their contents.
+_ROW_BYTES, _ELEMENT_BYTES = 256, 8
 # Rows that share an id share a bucket, unless there are more than this many.
 _ROWS_PER_ID = 100
 # The ids beyond that are listed in the plan, the commonest first. Any other holds under one in this many rows.
@@ -34,7 +35,8 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    total, size = documents.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(documents)))).first()
+    row_bytes = _ROW_BYTES + _content_bytes(F.col("row"), documents.schema)
+    total, size = beside_rows(documents).agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
     buckets = max(shards, math.ceil(size / bucket_bytes))
     scattered = _with_draws(documents, seed).select(
         F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket"),
@@ -126,6 +128,16 @@ def _with_draws(documents: DataFrame, seed: int) -> DataFrame:
     return rows.where(~crowded).union(spread)
 
 
-def _row_bytes(documents: DataFrame) -> Column:
-    strings = [F.col(f"`{name}`") for name, kind in documents.dtypes if kind in ("string", "binary")]
-    return sum((F.zeroifnull(F.octet_length(value)) for value in strings), F.lit(_ROW_BYTES).cast("long"))
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """The size in memory of the strings, binaries, arrays and maps in a value, however deeply they are nested."""
+    size = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            size += F.octet_length(value)
+        case StructType():
+            size = sum((_content_bytes(value[field.name], field.dataType) for field in kind), size)
+        case ArrayType(elementType=inner):
+            size = F.aggregate(value, size, lambda total, item: total + _ELEMENT_BYTES + _content_bytes(item, inner))
+        case MapType(keyType=keys, valueType=values):
+            size = _content_bytes(F.map_entries(value), ArrayType(StructType().add("key", keys).add("value", values)))
+    return F.coalesce(size, F.lit(0))

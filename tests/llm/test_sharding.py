@@ -57,6 +57,21 @@ def test_a_row_repeated_through_a_third_of_the_table_fills_no_bucket(spark):
     assert_even_and_gapless(placed, 6_000, 4)
 
 
+@pytest.mark.parametrize(
+    "payload",
+    [
+        "sequence(1, 1000) AS token_ids",
+        "named_struct('pages', array(repeat('x', 8000), NULL)) AS scan",
+        "map('html', repeat('x', 8000), 'pdf', NULL) AS originals",
+        "repeat('x', 8000) AS `a``quoted.name`",
+    ],
+)
+def test_buckets_are_sized_by_all_that_a_row_carries(spark, payload):
+    placed = shuffle_into_shards(numbered(spark, rows=200).selectExpr("*", payload), 2, bucket_bytes=100_000)
+    rows_per_task = Counter(column(placed.select(F.spark_partition_id().alias("task")), "task"))
+    assert len(rows_per_task) == 17 and rows_per_task.total() == 200
+
+
 def test_files_hold_each_shard_in_the_order_of_its_slots(spark, tmp_path):
     written = write_shards(numbered(spark), str(tmp_path / "shards"), 3, bucket_bytes=50_000)
     assert written.columns == ["doc_id", "text", "shard", "slot"]
