@@ -13,7 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.arrays import expand_ranges, positions_in, runs, struct_of
@@ -66,33 +66,45 @@ def find_overlaps(
     as they are. Rows that repeat id and text give one row. Items that tie for a passage are all listed. An empty
     corpus gives no rows, and an empty benchmark no overlaps. Other columns are ignored, whatever their names.
     """
-    overlaps = F.sort_array(F.flatten(F.collect_set("overlaps"))).alias("overlaps")
-    found = _search(documents, benchmark, seeds, block_bytes)
-    return found.groupBy("document").agg(overlaps).select("document.doc_id", "overlaps")
+    overlap_type = _OVERLAPS.format(dict(benchmark.dtypes)["item_id"])
+
+    def search(block: DataFrame) -> DataFrame:
+        overlaps = text_udf(_SeedIndex(block.toArrow(), seeds).overlaps, overlap_type)("text")
+        return materialize(documents.select(document_key(), overlaps.alias("overlaps")))
+
+    found = reduce(DataFrame.union, map(search, _blocks(benchmark, block_bytes)))
+    merged = F.sort_array(F.flatten(F.collect_set("overlaps"))).alias("overlaps")
+    return found.groupBy("document").agg(merged).select("document.doc_id", "overlaps")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows in which ``find_overlaps`` finds none, repeated ones included, with all their columns unchanged."""
-    found = _search(documents, benchmark, seeds, block_bytes)
-    # Stored, so that Spark knows their size and shuffles the corpus only if they are too many to broadcast.
-    leaked = materialize(found.where("size(overlaps) > 0").select("document").distinct())
-    return beside_rows(documents, document_key()).join(leaked, "document", "left_anti").select("row.*")
+    """The rows in which ``find_overlaps`` finds none, repeated ones included, with all their columns unchanged.
+
+    A text is searched only until its first overlap. The benchmark's first block is a plain filter, which shuffles
+    nothing however much has leaked. What further blocks find is stored by key and removed with one join.
+    """
+
+    def leaks(block: DataFrame) -> Column:
+        return text_udf(_SeedIndex(block.toArrow(), seeds).leaks, "BOOLEAN")("text")
+
+    first, *further = _blocks(benchmark, block_bytes)
+    kept = documents.where(~leaks(first))
+    if not further:
+        return kept
+    # Stored, so that a task holds one index at a time, and Spark knows whether the keys are few enough to broadcast.
+    found = (materialize(documents.where(leaks(block)).select(document_key()).distinct()) for block in further)
+    leaked = reduce(DataFrame.union, found)
+    return beside_rows(kept, document_key()).join(leaked, "document", "left_anti").select("row.*")
 
 
-def _search(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, block_bytes: int) -> DataFrame:
-    """The ``overlaps`` of each ``document`` with each block of the benchmark."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items in blocks of bounded size. There is always a first one, which may be empty."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     placed = running_sum(items, {"start": F.octet_length("text")}, [], ["item_id"], include_current=False)
     items, last_block = materialize_counting(placed.selectExpr("*", f"start div {block_bytes} AS block"), "max(block)")
-    overlap_type = _OVERLAPS.format(dict(items.dtypes)["item_id"])
-    found = []
-    for block in range(last_block + 1):
-        index = _SeedIndex(items.where(f"block = {block}").toArrow(), seeds)
-        overlaps = text_udf(index.overlaps, overlap_type)("text").alias("overlaps")
-        found.append(materialize(documents.select(document_key(), overlaps)))
-    return reduce(DataFrame.union, found)
+    return [items.where(f"block = {block}") for block in range(last_block + 1)]
 
 
 class _Tape:
@@ -140,13 +152,20 @@ class _SeedIndex:
         self._occurs = np.zeros(1 << bits, bool)
         self._occurs[hashes >> self._shift] = True
 
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """Whether each text has an overlap."""
+        tape, leaked = self._tape_of(texts), np.zeros(len(texts), bool)
+        for hits in self._join(tape, settled=leaked):
+            here, _ = self._verify(tape, *hits)
+            leaked[tape.text_at(here)] = True
+        return pa.array(leaked)
+
     def overlaps(self, texts: pa.Array) -> pa.ListArray:
         """The overlaps of each text."""
-        words = split_words(fold(texts), _IN_WORD)
-        tape = _Tape(words, positions_in(words.words, self._vocabulary), self._seeds.window, filler=-1)
+        tape = self._tape_of(texts)
         # A pair of equal words is coded so that sorting lines up the pairs of each alignment in reading order.
         stride = len(tape.numbers)
-        verified = (self._verify(tape, *hits) for hits in self._join(tape))
+        verified = (self._verify(tape, *hits) for hits in self._join(tape, settled=np.zeros(len(texts), bool)))
         codes = [np.unique((there - here) * stride + here) for here, there in verified]
         codes = np.unique(np.concatenate([np.empty(0, np.int64), *codes]))
         apart = self._seeds.substitutions + 2
@@ -164,15 +183,26 @@ class _SeedIndex:
         order = np.argsort(starts)
         return pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(len(texts) + 1)), found.take(order))
 
-    def _join(self, tape: _Tape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a position on ``tape`` and one in the benchmark with the same seed, in portions."""
+    def _tape_of(self, texts: pa.Array) -> _Tape:
+        words = split_words(fold(texts), _IN_WORD)
+        return _Tape(words, positions_in(words.words, self._vocabulary), self._seeds.window, filler=-1)
+
+    def _join(self, tape: _Tape, settled: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a position on ``tape`` and one in the benchmark with the same seed, in portions.
+
+        Texts that the caller marks as ``settled`` on the way are left out from then on. Every position meets one
+        partner before any meets the rest, so a passage that many items share is settled by the first of them.
+        """
         for mask in self._seeds.masks:
             hashes = tape.seeds(mask)
             places = np.flatnonzero(self._occurs.take((hashes >> self._shift).view(np.int64)))
             first, stop = (np.searchsorted(self._hashes, hashes[places], side) for side in ("left", "right"))
-            for run in runs(stop - first, _HITS_AT_ONCE):
-                hits, partners = expand_ranges(first[run], stop[run])
-                yield places[run][hits], self._places[partners]
+            places, first, stop = (values[first < stop] for values in (places, first, stop))
+            for low, high in ((first, first + 1), (first + 1, stop)):
+                due = np.flatnonzero((low < high) & ~settled[tape.text_at(places)])
+                for run in runs(high[due] - low[due], _HITS_AT_ONCE):
+                    hits, partners = expand_ranges(low[due[run]], high[due[run]])
+                    yield places[due[run]][hits], self._places[partners]
 
     def _verify(self, tape: _Tape, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the equal words in every window around the hits that has enough of them."""

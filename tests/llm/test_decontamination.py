@@ -7,7 +7,7 @@ import pytest
 from commitlake.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
 from commitlake.sources.tables import small_frame
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, in_order, prose, tuples, with_clashes
-from tests.support import records
+from tests.support import column, measured_work, records, session_settings
 
 QUESTION = prose("question", 30, "south")
 
@@ -51,6 +51,8 @@ def test_overlaps_equal_those_of_all_alignments(spark, block_bytes):
     assert 50 < sum(map(bool, expected.values())) < 130
     rows, listed = (list(enumerate(map(" ".join, side))) for side in (texts, items))
     assert overlaps(spark, rows, listed, block_bytes=block_bytes) == expected
+    kept = drop_contaminated(corpus(spark, rows), benchmark(spark, listed), block_bytes=block_bytes)
+    assert sorted(column(kept, "doc_id")) == [doc_id for doc_id, found in expected.items() if not found]
 
 
 def test_case_punctuation_and_a_replaced_word_in_five_hide_nothing(spark):
@@ -72,13 +74,29 @@ def test_odd_items_are_ignored_and_tied_ones_all_listed(spark):
     assert found == {1: [(0, 29, None, 0, 30), (0, 29, 4, 0, 30)], None: []}
 
 
-def test_only_contaminated_rows_go_also_under_a_shared_or_null_id(spark):
+@pytest.mark.parametrize("block_bytes", [150, 1 << 20])
+def test_only_contaminated_rows_go_also_under_a_shared_or_null_id(spark, block_bytes):
     leaks = [(6, QUESTION), (None, f"{LONG_TEXT} {QUESTION}"), (30, QUESTION), (30, QUESTION)]
-    items = with_clashes(benchmark(spark, [(1, QUESTION)]))
-    kept = drop_contaminated(with_clashes(corpus(spark, ODD_ROWS + leaks)), items)
+    items = with_clashes(benchmark(spark, [(0, prose("never leaked", 30, "south")), (1, QUESTION)]))
+    kept = drop_contaminated(with_clashes(corpus(spark, ODD_ROWS + leaks)), items, block_bytes=block_bytes)
     assert tuples(kept) == tuples(with_clashes(corpus(spark, ODD_ROWS)))
 
 
+def test_no_document_is_shuffled_though_a_third_has_leaked(spark):
+    rows = [(number, prose(number, 20) + f" {QUESTION}" * (number % 3 == 0)) for number in range(3_000)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        kept = column(drop_contaminated(corpus(spark, rows), benchmark(spark, [(1, QUESTION)])), "doc_id")
+    assert sorted(kept) == [number for number in range(3_000) if number % 3] and work["shuffled"] < 10
+
+
+def test_an_opening_that_all_items_share_hides_none_of_them(spark):
+    opening = "pick the one best answer to the question below"
+    items = [(number, f"{opening} topic{number} {prose(number, 12, 'south')}") for number in range(200)]
+    rows = [(number, f"{opening} topic{number}") for number in range(190, 210)]
+    kept = drop_contaminated(corpus(spark, rows), benchmark(spark, items))
+    assert sorted(column(kept, "doc_id")) == list(range(200, 210))
+
+
 def test_empty_tables_have_no_overlaps(spark):
     assert overlaps(spark, [], [(1, QUESTION)]) == {}
     assert tuples(drop_contaminated(corpus(spark, [(1, QUESTION)]), benchmark(spark, []))) == in_order([(1, QUESTION)])
