@@ -106,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     restore = command(commands.restore)
     restore.add_argument("name", help="as in db_backup_20250701_000000")
     restore.add_argument("--backups", help="folder of the backups (default: in the lake)")
+    command(commands.erase).add_argument("email_list", metavar="PATH", help="a text file with one email per line")
     command(commands.accept)
     command(commands.inspect)
     command(commands.unused_folders)

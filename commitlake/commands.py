@@ -11,7 +11,17 @@ from commitlake.lake import FEATURE_TABLE, Lake
 from commitlake.ml import tracking
 from commitlake.ml.classifier import ForestSettings
 from commitlake.operators import log_search, profiles
-from commitlake.plans import feature_store, loading, maintenance, modelling, quality, reports, rollout, training
+from commitlake.plans import (
+    erasure,
+    feature_store,
+    loading,
+    maintenance,
+    modelling,
+    quality,
+    reports,
+    rollout,
+    training,
+)
 from commitlake.plans.mart_refresh import refresh_mart
 from commitlake.plans.refresh import Refresh
 from commitlake.queries.catalog import QUERIES
@@ -153,6 +163,18 @@ def restore(lake: Lake, args: Namespace) -> None:
     maintenance.restore(lake.warehouse, args.backups or lake.backups, args.name)
 
 
+def erase(lake: Lake, args: Namespace) -> bool:
+    """Erase the listed people from snapshots and tables; fails, naming the paths, while old files may hold them."""
+    emails = lake.spark.read.text(args.email_list).toDF("email")
+    erasure.erase(lake, emails, args.now)
+    leftovers = erasure.leftovers(lake, emails)
+    if leftovers:
+        print("The erasure is not complete until these are removed:")
+    for path, reason in leftovers.items():
+        print(f"{reason}\t{path}")
+    return not leftovers
+
+
 def accept(lake: Lake, args: Namespace) -> bool:
     """Check that all layers are populated and that raw commits are fresh, keyed and plausible."""
     results = quality.acceptance_checks(lake.warehouse, args.now)

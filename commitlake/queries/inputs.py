@@ -4,8 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitlake.concurrency import together
 from commitlake.lake import RAW, Lake
 from commitlake.operators.features import engineer_features
+from commitlake.plans import modelling
 from commitlake.sources.tables import read_table, table_path
 
 # The moment as of which the queries answer unless they are given another, so that results are repeatable.
@@ -27,3 +29,20 @@ def lake_over_commits(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.warehouse.link(RAW, table_path(data_dir, "commit_rows"), commits(spark, data_dir).schema)
     return lake
+
+
+def finished_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with its own copy of the flat commits and all layers built on it."""
+    lake = Lake.scratch(spark)
+    lake.warehouse.replace(RAW, commits(spark, data_dir))
+    return build_layers(lake)
+
+
+def build_layers(lake: Lake) -> Lake:
+    """Build staging, the mart and the feature table on the lake's raw table."""
+    together(
+        lake.spark,
+        lambda: modelling.build_mart(lake.warehouse),
+        lambda: modelling.build_features(lake.warehouse, sources=[RAW]),
+    )
+    return lake

@@ -6,13 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.concurrency import together
-from commitlake.lake import LAYERS, RAW, Lake
+from commitlake.lake import LAYERS, Lake
 from commitlake.operators import profiles
 from commitlake.operators.marts import MART_MEASURES
 from commitlake.plans import maintenance, modelling, quality
 from commitlake.plans.mart_refresh import refresh_mart
-from commitlake.queries.inputs import AS_OF, commits, lake_over_commits
+from commitlake.queries.inputs import AS_OF, build_layers, commits, finished_lake, lake_over_commits
 
 _AUTHOR_MEASURES = tuple(MART_MEASURES.values())
 
@@ -55,12 +54,12 @@ def warehouse_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_acceptance_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Build all layers, then check that they are populated and that raw commits are fresh and plausible."""
-    return quality.acceptance_checks(_finished_lake(spark, data_dir).warehouse, now)
+    return quality.acceptance_checks(finished_lake(spark, data_dir).warehouse, now)
 
 
 def warehouse_backup_restore(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Build all layers, back them up, restore them into an empty warehouse and compare the two."""
-    lake, restored = _finished_lake(spark, data_dir), Lake.scratch(spark).warehouse
+    lake, restored = finished_lake(spark, data_dir), Lake.scratch(spark).warehouse
     name = maintenance.backup(lake.warehouse, lake.backups, now)
     maintenance.restore(restored, lake.backups, name)
 
@@ -81,31 +80,15 @@ def warehouse_backup_restore(spark: SparkSession, data_dir: str, now: datetime =
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers and count them, to see what staging drops and what the mart multiplies."""
-    warehouse = _build_layers(lake_over_commits(spark, data_dir)).warehouse
+    warehouse = build_layers(lake_over_commits(spark, data_dir)).warehouse
     return profiles.row_counts({layer: warehouse.read(layer) for layer in LAYERS})
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers and list the space that each stored table takes."""
-    return maintenance.table_sizes(_finished_lake(spark, data_dir).warehouse)
+    return maintenance.table_sizes(finished_lake(spark, data_dir).warehouse)
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any five flat commits."""
     return commits(spark, data_dir).limit(5)
-
-
-def _finished_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake with its own copy of the flat commits and all layers built on it."""
-    lake = Lake.scratch(spark)
-    lake.warehouse.replace(RAW, commits(spark, data_dir))
-    return _build_layers(lake)
-
-
-def _build_layers(lake: Lake) -> Lake:
-    together(
-        lake.spark,
-        lambda: modelling.build_mart(lake.warehouse),
-        lambda: modelling.build_features(lake.warehouse, sources=[RAW]),
-    )
-    return lake

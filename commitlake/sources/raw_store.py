@@ -5,8 +5,9 @@ tables; the jobs take both through ``SnapshotStore``.
 """
 
 import itertools
+import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import schemas
+from commitlake.concurrency import side_by_side
 from commitlake.errors import DamagedSnapshot, NoSnapshot
 from commitlake.functions.columns import once
 from commitlake.functions.strict_json import array_objects, with_complete_json
 from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_sum
 from commitlake.scratch import materialize
-from commitlake.sources.files import Folder
+from commitlake.sources.files import Folder, Journal
 from commitlake.sources.tables import BYTES_PER_BATCH, read_table, small_frame
 
 # Prefixes of the snapshots that may be loaded, the preferred one first.
@@ -31,6 +33,8 @@ LEGACY_PREFIX = "github-commits/"
 # A folder is a snapshot only once it holds this file.
 _MARKER = "_LANDED"
 _COMMITS = f"kind={schemas.COMMITS}"
+# Holds a folder per revision of a snapshot.
+_REVISED = "_revised"
 # Parents are typed after reading: the JSON reader would lose the rest of a document over one odd entry.
 _STORED_DOCUMENT = f"""
     sha STRING, commit {schemas.COMMIT}, parents VARIANT, source_repository STRING, ingestion_timestamp STRING"""
@@ -101,26 +105,29 @@ class SnapshotFolder:
     """A raw store of JSON files.
 
     A name ending in ``.json`` is one file with a JSON array. New snapshots are folders of JSON Lines
-    instead, which many tasks can write and read at once.
+    instead, which many tasks can write and read at once. A revised snapshot is read from the folder that a journal
+    names for it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
+        self._journal = Journal(self._root, "_revisions")
 
     def listing(self) -> DataFrame:
         arrays = [(entry.name, entry.modified) for entry in self._root.find("*/*/*.json") if entry.is_file]
         markers = self._root.find(f"*/*/*/{_MARKER}")
         folders = [(marker.name.rpartition("/")[0], marker.modified) for marker in markers]
-        return small_frame(self.spark, arrays + folders, schemas.TABLES["snapshot_objects"])
+        revised = [(name, datetime.fromisoformat(noted["modified"])) for name, noted in self._revisions().items()]
+        return small_frame(self.spark, dict(arrays + folders + revised).items(), schemas.TABLES["snapshot_objects"])
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Raises ``DamagedSnapshot`` unless all are whole. An array's element that is no object has null fields."""
-        return _parsed(self._texts(names)).drop("split", "place")
+        return _parsed(self.texts(names)).drop("split", "place")
 
     def read_numbered(self, names: Sequence[str]) -> DataFrame:
         """Ids rise with the time in a snapshot's name, and within it with the order of its files and documents."""
-        stored, key = materialize(_parsed(self._texts(names))), ["object_name", "split"]
+        stored, key = materialize(_parsed(self.texts(names))), ["object_name", "split"]
         splits = stored.groupBy(key).agg(F.min("place").alias("first_place"), F.count("*").alias("documents"))
         placed = running_sum(splits, {"earlier": F.col("documents")}, ["object_name"], ["split"], include_current=False)
         firsts = [(name, _first_id(name)) for name in names]
@@ -159,28 +166,74 @@ class SnapshotFolder:
         folders = [self._root / f"{landing.name}/kind={schemas.FAILURES}"] if landing.failures else []
         return self.spark.read.schema(schemas.FAILURE).json(folders)
 
+    def revise(self, texts: Mapping[str, DataFrame], now: datetime) -> None:
+        """Give the named snapshots the documents in ``value`` as their contents, all in one step.
+
+        A snapshot keeps its name and its time of modification; one that is new gets ``now``. The earlier files stay
+        where they are, see ``replaced_paths``. Revisions are not part of the ``stream``.
+        """
+        listed = self.listing().toArrow().to_pydict()
+        modified = dict(zip(listed["object_name"], listed["last_modified"], strict=True))
+
+        def write(name: str) -> tuple[str, dict]:
+            folder = f"{_REVISED}/{uuid.uuid4().hex}"
+            texts[name].select("value").write.text(self._root / folder)
+            moment = modified.get(name, now).isoformat()
+            return name, {"folder": folder, "bytes": self._root.size(folder), "modified": moment}
+
+        self._journal.record(self._revisions() | dict(side_by_side(self.spark, write, texts)))
+
+    def replaced_paths(self) -> list[str]:
+        """The files and folders of documents that revisions have replaced, or that failed ones have left."""
+        revisions = self._revisions()
+        in_use = {revision["folder"] for revision in revisions.values()}
+        landed = [entry.name for pattern in ("*/*/*.json", f"*/*/*/{_COMMITS}") for entry in self._root.find(pattern)]
+        replaced = [path for path in landed if path.removesuffix(f"/{_COMMITS}") in revisions]
+        outdated = [entry.name for entry in self._root.find(f"{_REVISED}/*") if entry.name not in in_use]
+        return [self._root / path for path in replaced + outdated]
+
+    def texts(self, names: Sequence[str]) -> DataFrame:
+        """Each document's JSON as ``value``, with the ``split`` of a file that holds it and its ``place`` there."""
+        revisions = self._revisions()
+        landed = self._landed_texts([name for name in names if name not in revisions])
+        folders = {name: revisions[name]["folder"] for name in names if name in revisions}
+        if not folders:
+            return landed
+        paths = [self._whole(name, folder, revisions[name]) for name, folder in folders.items()]
+        lines = self._lines(paths, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
+        # One row per snapshot that was asked for.
+        owners = F.broadcast(small_frame(self.spark, folders.items(), "object_name STRING, folder STRING"))
+        named = lines.withColumn("folder", F.substring_index("file", "/", 2)).join(owners, "folder")
+        return landed.union(named.select(*landed.columns))
+
+    def _revisions(self) -> dict[str, dict]:
+        return self._journal.latest() or {}
+
     def _free_name(self, wanted: str) -> str:
         candidates = itertools.chain([wanted], (f"{wanted}_{attempt:03d}" for attempt in itertools.count(2)))
         return next(name for name in candidates if not self._root.exists(name))
 
-    def _whole_folder(self, name: str) -> str:
-        """The path of a landed snapshot's documents, unless they are fewer bytes than were landed."""
-        if self._root.size(f"{name}/{_COMMITS}") < self._root.read_json(f"{name}/{_MARKER}").get("bytes", 0):
+    def _whole(self, name: str, folder: str, noted: dict) -> str:
+        """The path of a snapshot's folder of documents, unless it has fewer bytes than were ``noted``."""
+        if self._root.size(folder) < noted.get("bytes", 0):
             raise DamagedSnapshot(f"Files of {name} are missing or cut off")
-        return self._root / f"{name}/{_COMMITS}"
+        return self._root / folder
 
-    def _texts(self, names: Sequence[str]) -> DataFrame:
-        """Each document's JSON as ``value``, with the ``split`` of a file that holds it and its ``place`` there."""
-        split = F.expr("format_string('%s %020d', _metadata.file_name, _metadata.file_block_start) AS split")
-        folders = [self._whole_folder(name) for name in names if not name.endswith(".json")]
+    def _lines(self, folders: list[str], origin: Column) -> DataFrame:
         place = F.monotonically_increasing_id().alias("place")
-        lines = self.spark.read.text(folders).select(_snapshot_name(), split, place, "value")
+        return self.spark.read.text(folders).select(origin, _split(), place, "value")
+
+    def _landed_texts(self, names: Sequence[str]) -> DataFrame:
+        markers = {name: self._root.read_json(f"{name}/{_MARKER}") for name in names if not name.endswith(".json")}
+        folders = [self._whole(name, f"{name}/{_COMMITS}", marker) for name, marker in markers.items()]
+        lines = self._lines(folders, _snapshot_name())
 
         files = [name for name in names if name.endswith(".json")]
         if not files:
             return lines
         whole = self.spark.read.text([self._root / name for name in files], wholetext=True)
-        texts = whole.select(_snapshot_name(), split, F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text"))
+        text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text")
+        texts = whole.select(_snapshot_name(), _split(), text)
         arrays = with_complete_json(texts, "elements", F.col("text"), "ARRAY<STRING>")
         intact = {name for (name,) in arrays.where("elements IS NOT NULL").select("object_name").collect()}
         if damaged := sorted(set(files) - intact):
@@ -189,6 +242,11 @@ class SnapshotFolder:
         return lines.union(arrays.select("object_name", "split", elements))
 
 
+def _split() -> Column:
+    """The ``split`` of a file that a row was read from, as text that sorts in the order of a snapshot."""
+    return F.expr("format_string('%s %020d', _metadata.file_name, _metadata.file_block_start) AS split")
+
+
 def _snapshot_name() -> Column:
     """The ``object_name`` in the path of the file that a row was read from."""
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

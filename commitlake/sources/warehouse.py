@@ -101,6 +101,13 @@ class Warehouse:
         written = (self._root / entry.name for entry in self._root.find(f"{_folder_of(name)}/rows-*"))
         return [folder for folder in written if folder not in in_use]
 
+    def replaced_partitions(self, name: str) -> list[str]:
+        """The folders of partitions that were replaced while others of the same write are still in use."""
+        in_use = set(self.describe(name).partitions.values())
+        writes = {folder.rpartition("/")[0] for folder in in_use}
+        written = (self._root / entry.name for entry in self._root.find(f"{_folder_of(name)}/rows-*/*=*"))
+        return [folder for folder in written if folder not in in_use and folder.rpartition("/")[0] in writes]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a relation. They stay readable after it has been replaced."""
         relation = self.describe(name)

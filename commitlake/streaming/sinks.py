@@ -96,6 +96,11 @@ def accumulate_in(
     return _writer(warehouse, table, rows, follow).foreachBatch(add).start()
 
 
+def is_streamed(warehouse: Warehouse, table: str) -> bool:
+    """Whether a stream keeps its read positions with this table."""
+    return Folder(warehouse.spark, warehouse.path(table, "")).exists(_CHECKPOINT)
+
+
 def wait_for(query: StreamingQuery) -> None:
     """Block until a stream has ended, raising its error if it failed. An interrupt stops the stream."""
     try:
@@ -136,8 +141,7 @@ def _without_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, follow: bool) -> DataStreamWriter:
-    folder = Folder(warehouse.spark, warehouse.path(table, ""))
-    if warehouse.exists(table) and not folder.exists(_CHECKPOINT):
+    if warehouse.exists(table) and not is_streamed(warehouse, table):
         raise LakeError(f"{table} has rows but no read positions; a stream would count its input again")
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT).trigger(**trigger)
+    return rows.writeStream.option("checkpointLocation", warehouse.path(table, _CHECKPOINT)).trigger(**trigger)
