@@ -194,7 +194,7 @@ def inspect(lake: Lake, args: Namespace) -> None:
 def unused_folders(lake: Lake, args: Namespace) -> None:
     """List the warehouse's folders that no table points to, for a clean-up while no job runs."""
     for name in lake.warehouse.names():
-        for folder in lake.warehouse.unused_folders(name):
+        for folder in lake.warehouse.unused_folders(name) + lake.warehouse.replaced_partitions(name):
             print(folder)
 
 

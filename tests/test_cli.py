@@ -92,6 +92,14 @@ def test_collected_logs_can_be_searched(run, data_dir):
     assert "between 1 and 5000" in run("logs", "--limit", "5001", status=1)
 
 
+def test_replaced_partitions_are_listed_as_unused(spark, lake, run):
+    rows = spark.range(2).selectExpr("id", "id AS part")
+    lake.warehouse.replace_partitions("raw.parts", rows, "part")
+    replaced = lake.warehouse.describe("raw.parts").partitions["0"]
+    lake.warehouse.replace_partitions("raw.parts", rows.where("part = 0"), "part")
+    assert [line for line in run("unused-folders").splitlines() if line.startswith("file:")] == [replaced]
+
+
 def test_a_query_is_printed_or_written(spark, run, odd_dir, tmp_path):
     assert "merge_pct" in run("query", "merge_distribution", "--data-dir", odd_dir)
     run("query", "dq_repo_freshness", "--data-dir", odd_dir, "--output", str(tmp_path / "out"), now="2030-01-01")
