@@ -20,19 +20,21 @@ from commitlake.plans import mart_refresh, modelling
 from commitlake.plans.stage_log import log, stage
 from commitlake.sources.tables import small_frame
 from commitlake.sources.warehouse import Warehouse
-from commitlake.streaming.sinks import is_streamed
+from commitlake.streaming.commits import AUTHOR_METRICS
+from commitlake.streaming.sinks import appended_rows, is_streamed, parts_table
 
 ERASURES = "quality.erasures"
 RAW_STORE = "raw_store"
 _RECORD = "erased_at TIMESTAMP, table_name STRING, deleted BIGINT, anonymized BIGINT"
-# The tables that are rebuilt from the raw table, in that order, and the stored parts of the incremental mart.
+# The tables that are rebuilt from the raw table, in that order.
 _REBUILT = (MART, modelling.MART_BY_EMAIL, FEATURE_TABLE)
-_MART_PARTS = (mart_refresh.COMMITS, mart_refresh.AUTHORS)
+# The other tables that spell emails as staging does.
+_STAGED_PARTS = (mart_refresh.COMMITS, mart_refresh.AUTHORS, parts_table(AUTHOR_METRICS))
 
 
 @stage("Contributor Erasure")
 def erase(lake: Lake, emails: DataFrame, now: datetime) -> None:
-    """Erase the people in the column ``email`` from all snapshots, and from all tables but those that streams feed.
+    """Erase the people in the column ``email`` from all snapshots, and all tables but those that streams append to.
 
     Only what holds one of them is written again, so a rerun finishes a stopped erasure and otherwise changes
     nothing. Each finished step is recorded with ``now`` and its counts. No other job may write meanwhile.
@@ -41,7 +43,7 @@ def erase(lake: Lake, emails: DataFrame, now: datetime) -> None:
     _erase_snapshots(lake, listed, now)
     for table in _tables_with_emails(warehouse):
         if table not in _REBUILT and not is_streamed(warehouse, table):
-            people = staged if table in _MART_PARTS else listed
+            people = staged if table in _STAGED_PARTS else listed
             if any(counts := people.count(warehouse.read(table))):
                 _rewrite(warehouse, table, people)
                 _record(warehouse, now, table, *counts)
@@ -60,8 +62,11 @@ def leftovers(lake: Lake, emails: DataFrame) -> dict[str, str]:
     found = dict.fromkeys(lake.raw_store.replaced_paths(), "replaced snapshot")
     for table in _tables_with_emails(warehouse):
         found |= dict.fromkeys(warehouse.unused_folders(table) + warehouse.replaced_partitions(table), "replaced rows")
-        if is_streamed(warehouse, table) and any(people.count(warehouse.read(table))):
-            found[warehouse.path(table, "")] = "table of a stream"
+        if is_streamed(warehouse, table):
+            # After a restore the table shows a copy, but the stream's own rows return when it is started again.
+            versions = warehouse.read(table), appended_rows(warehouse, table)
+            if any(any(people.count(rows)) for rows in versions):
+                found[warehouse.path(table, "")] = "table of a stream"
     if warehouse.exists(MART):
         # It may be a view by now, and still have the folders of its time as a table.
         found |= dict.fromkeys(warehouse.unused_folders(MART), "replaced rows")

@@ -23,6 +23,7 @@ POLL_INTERVAL = "5 seconds"
 # This many parts of an accumulated table that cover equally many batches are folded into one.
 PARTS_PER_FOLD = 16
 
+_APPENDED = "stream"
 _CHECKPOINT = "_checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +45,7 @@ def append_to(
     warehouse: Warehouse, table: str, rows: DataFrame, follow: bool, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each row once. Readers see only the files of batches that were committed."""
-    location = warehouse.path(table, "stream")
+    location = warehouse.path(table, _APPENDED)
     query = _writer(warehouse, table, rows, follow).partitionBy(*partition_by).format("parquet").start(location)
     # A restore points the table at a copy. The stream's own folder has all rows of that copy, and the later ones.
     if not warehouse.exists(table) or warehouse.describe(table).location != location:
@@ -81,7 +82,7 @@ def accumulate_in(
     its digits, so both their number and how often a row is rewritten grow with the logarithm of the batches. A
     batch's number is recorded in the same step as its part, so a batch that is delivered again is recognised.
     """
-    parts = f"{table}_parts"
+    parts = parts_table(table)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         due = warehouse.progress(parts).get("batch_id", -1) + 1
@@ -96,11 +97,21 @@ def accumulate_in(
     return _writer(warehouse, table, rows, follow).foreachBatch(add).start()
 
 
+def parts_table(table: str) -> str:
+    """The table in which ``accumulate_in`` stores the summaries behind the view ``table``."""
+    return f"{table}_parts"
+
+
 def is_streamed(warehouse: Warehouse, table: str) -> bool:
     """Whether a stream keeps its read positions with this table."""
     return Folder(warehouse.spark, warehouse.path(table, "")).exists(_CHECKPOINT)
 
 
+def appended_rows(warehouse: Warehouse, table: str) -> DataFrame:
+    """All that a stream has appended to this table, also while the table shows a restored copy instead."""
+    return warehouse.spark.read.schema(warehouse.describe(table).columns).parquet(warehouse.path(table, _APPENDED))
+
+
 def wait_for(query: StreamingQuery) -> None:
     """Block until a stream has ended, raising its error if it failed. An interrupt stops the stream."""
     try:

@@ -3,21 +3,26 @@
 import json
 import shutil
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
 from commitlake import cli
 from commitlake.lake import FEATURE_TABLE, MART, RAW, STAGING
 from commitlake.operators.erasure import ErasureList, erase_rows
-from commitlake.plans import erasure, loading, modelling
+from commitlake.operators.features import author_statistics
+from commitlake.plans import erasure, loading, maintenance, modelling
+from commitlake.plans.mart_refresh import refresh_mart
 from commitlake.sources.raw_store import latest_snapshot
-from commitlake.sources.tables import small_frame
+from commitlake.sources.tables import small_frame, stream_table
+from commitlake.streaming.commits import AUTHOR_METRICS, track_authors
+from commitlake.streaming.sinks import append_to, wait_for
 from tests.support import NOW, api_document, column, commit_row, frame, page, records, session_settings, sha
 
 ARRAY_FILE = "github-commits-multi/2025-01-01/00-00-00.json"
 ANN = {"name": "Ann", "email": "ann@example.com", "date": "2025-06-02T10:00:00Z"}
 EVA = {**ANN, "name": "Éva", "email": "Éva@Example.org"}
+BY_EVA = commit_row(2, author_name=EVA["name"], author_email=EVA["email"])
 
 
 def document(number: int, author: dict, committer: dict) -> dict:
@@ -25,6 +30,22 @@ def document(number: int, author: dict, committer: dict) -> dict:
     return api_document(number, commit=commit, url=f"https://example.com/{number}")
 
 
+@pytest.fixture
+def request_of_eva(spark):
+    return small_frame(spark, [(EVA["email"],)], "email STRING")
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Adds flat commits to a folder, and gives the stream of that folder."""
+
+    def add(*rows: dict):
+        frame(spark, "commit_rows", rows).write.mode("append").parquet(str(tmp_path / "commit_rows.parquet"))
+        return stream_table(spark, str(tmp_path), "commit_rows")
+
+    return add
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_listed_authors_go_and_listed_committers_are_blanked(spark, broadcast_limit):
     rows = [
@@ -83,3 +104,39 @@ def test_a_stopped_erasure_is_finished_and_fails_until_the_replaced_files_are_go
     assert warehouse.read(FEATURE_TABLE).columns == features
     steps = {(NOW, table, 1, 1) for table in (RAW, loading.ARCHIVE, MART, FEATURE_TABLE)} | {(NOW, "raw_store", 2, 2)}
     assert sorted(tuple(step.values()) for step in records(warehouse.read(erasure.ERASURES))) == sorted(steps)
+
+
+def test_the_incremental_mart_is_erased_and_stays_a_view(spark, lake, request_of_eva):
+    rows = [commit_row(1), BY_EVA, commit_row(3, committer_name=EVA["name"], committer_email=EVA["email"])]
+    lake.warehouse.replace(RAW, frame(spark, "commit_rows", rows))
+    refresh_mart(lake.warehouse)
+    erasure.erase(lake, request_of_eva, NOW)
+    mart = lake.warehouse.read(MART).select("commit_sha", "committer_name", "author_total_commits")
+    assert sorted(mart.collect()) == sorted([(sha(1), "Ann", 2), (sha(3), None, 2)])
+    assert lake.warehouse.describe(MART).view
+
+
+def test_running_author_measures_are_erased_and_their_stream_goes_on(lake, arrive, request_of_eva):
+    wait_for(track_authors(arrive(commit_row(1), BY_EVA), lake))
+    erasure.erase(lake, request_of_eva, NOW)
+    wait_for(track_authors(arrive(commit_row(3)), lake))
+    assert lake.warehouse.read(AUTHOR_METRICS).select("author_email", "total_commits").collect() == [(ANN["email"], 2)]
+
+
+def test_rows_of_a_stream_that_a_restore_hides_are_left_over(lake, arrive, request_of_eva):
+    warehouse, table = lake.warehouse, "live.arrivals"
+    wait_for(append_to(warehouse, table, arrive(commit_row(1)), follow=False))
+    backup = maintenance.backup(warehouse, lake.backups, NOW)
+    assert erasure.leftovers(lake, request_of_eva) == {}
+    wait_for(append_to(warehouse, table, arrive(BY_EVA), follow=False))
+    maintenance.restore(warehouse, lake.backups, backup)
+    assert column(warehouse.read(table), "author_name") == ["Ann"]
+    assert erasure.leftovers(lake, request_of_eva) == {warehouse.path(table, ""): "table of a stream"}
+
+
+def test_only_the_saved_models_that_know_a_listed_author_are_left_over(spark, lake, request_of_eva):
+    for rows in ([commit_row(1)], [commit_row(1), BY_EVA]):
+        version = lake.models.save(Mock(train_size=len(rows)), author_statistics(frame(spark, "commit_rows", rows)))
+    [(folder, reason)] = erasure.leftovers(lake, request_of_eva).items()
+    assert reason == "authors of a saved model"
+    assert set(spark.read.parquet(folder).inputFiles()) == set(lake.models.load_authors(version).inputFiles())
