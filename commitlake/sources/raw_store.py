@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,12 +25,16 @@ from commitlake.operators.lookup import Lookup
 from commitlake.operators.skew import running_sum
 from commitlake.scratch import materialize
 from commitlake.sources.files import Folder, Journal
+from commitlake.sources.json_arrays import array_chunks
 from commitlake.sources.tables import BYTES_PER_BATCH, read_table, small_frame
 
 # Prefixes of the snapshots that may be loaded, the preferred one first.
 CURRENT_PREFIX = "github-commits-multi/"
 LEGACY_PREFIX = "github-commits/"
 
+# Parsing takes many times a text's size in memory, so a larger array file is cut into chunks first.
+WHOLE_FILE_BYTES = 4 << 20
+
 # A folder is a snapshot only once it holds this file.
 _MARKER = "_LANDED"
 _COMMITS = f"kind={schemas.COMMITS}"
@@ -231,15 +236,28 @@ class SnapshotFolder:
         files = [name for name in names if name.endswith(".json")]
         if not files:
             return lines
-        whole = self.spark.read.text([self._root / name for name in files], wholetext=True)
-        text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text")
-        texts = whole.select(_snapshot_name(), _split(), text)
-        arrays = with_complete_json(texts, "elements", F.col("text"), "ARRAY<STRING>")
-        intact = {name for (name,) in arrays.where("elements IS NOT NULL").select("object_name").collect()}
+        text = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))
+        chunks = self._array_chunks(files).withColumn("text", text)
+        arrays = with_complete_json(chunks, "elements", F.col("text"), "ARRAY<STRING>")
+        # An empty chunk among others stands for a comma too many.
+        is_intact = F.expr("every(elements IS NOT NULL) AND (count(*) = 1 OR min(array_size(elements)) > 0) AS intact")
+        intact = {row.object_name for row in arrays.groupBy("object_name").agg(is_intact).collect() if row.intact}
         if damaged := sorted(set(files) - intact):
             raise DamagedSnapshot(f"Not one complete JSON array: {', '.join(damaged)}")
         elements = F.posexplode(array_objects(F.col("text"), F.col("elements")))
-        return lines.union(arrays.select("object_name", "split", elements))
+        documents = arrays.select("object_name", "split", "first", elements)
+        return lines.union(documents.selectExpr("object_name", "split", "first + pos", "col"))
+
+    def _array_chunks(self, files: Sequence[str]) -> DataFrame:
+        """Array files as small arrays in ``text``, each with its ``split`` and the place of its ``first`` element."""
+        sizes, chunks = {self._root / name: self._root.size(name) for name in files}, []
+        if small := [path for path, size in sizes.items() if size <= WHOLE_FILE_BYTES]:
+            whole = self.spark.read.text(small, wholetext=True)
+            chunks.append(whole.select(_snapshot_name(), _split(), F.expr("0L AS first"), F.col("value").alias("text")))
+        if large := [path for path, size in sizes.items() if size > WHOLE_FILE_BYTES]:
+            cut = array_chunks(self.spark, large, _snapshot_name())
+            chunks.append(cut.selectExpr("object_name", "format_string('%020d', start) AS split", "first", "text"))
+        return reduce(DataFrame.union, chunks)
 
 
 def _split() -> Column:
