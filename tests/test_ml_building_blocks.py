@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from commitlake.ml import ensemble, evaluation, explain, tuning
+from commitlake.ml import deep_trees, ensemble, evaluation, explain, tuning
 from commitlake.ml.classifier import ForestSettings, MergeClassifier, TrainingSet
-from commitlake.ml.split import allot_test_rows, stratified_split
+from commitlake.ml.split import allot_test_rows, stratified_split, with_draws
 from commitlake.ml.trees import read_trees
 from commitlake.sources.tables import small_frame
 from tests.support import assert_same_rows, column, records
@@ -183,6 +183,35 @@ def test_the_grid_has_72_settings_and_a_bound_on_its_training_rows(matrix):
     assert all(70 < call.args[0].size < 130 for call in fitted.mock_calls)
 
 
+def test_a_grid_needs_no_job_per_level_of_its_trees(spark, matrix):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "deep-grid")
+    try:
+        tuning.grid_search(matrix, tuning.Grid((4,), (30,), (2,), ("none",), trees_per_fit=2)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("deep-grid")) < 70
+
+
+def test_a_grid_does_not_depend_on_how_trees_and_rows_are_dealt(matrix):
+    settings = (2, 5), (2, 30), (2,), ("balanced",)
+    at_once = tuning.grid_search(matrix, tuning.Grid(*settings))
+    with patch.object(tuning, "_ROWS_PER_BLOCK", 50):
+        assert_same_rows(tuning.grid_search(matrix.repartition(3), tuning.Grid(*settings, trees_per_fit=2)), at_once)
+
+
+def test_trees_grown_in_tasks_are_like_those_of_mllib(spark, matrix):
+    training, settings = TrainingSet.of(with_draws(matrix, 1)), ForestSettings(200, 6)
+    grown = deep_trees.as_trees(deep_trees.grow_forest(training, settings, (1.0, 3.0), 100).toArrow())
+    vectors = training.vectors().withColumn("weight", 1 + 2 * F.col("label"))
+    fitted = read_trees(spark, settings.estimator().setWeightCol("weight").fit(vectors))
+    for measure in (lambda tree: len(tree.left), lambda tree: tree.rows[0], lambda tree: tree.weight[0]):
+        assert sum(map(measure, grown)) == pytest.approx(sum(map(measure, fitted)), rel=0.1)
+    inputs = deep_trees.input_matrix(matrix.select(training.scaler.scaled().alias("inputs")).toArrow())
+    whole = tuning.Grid((200,), (6,), (2,))
+    [(_, ours)], [(_, theirs)] = (tuning.nested_probabilities(trees, inputs, whole) for trees in (grown, fitted))
+    assert np.abs(ours - theirs).mean() < 0.02
+
+
 def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
     rows = spark.range(9_000).selectExpr("double(pmod(hash(id), 99)) AS message_length", "int(id % 3 = 0) AS is_merge")
     forests = []
