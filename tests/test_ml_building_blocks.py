@@ -220,3 +220,9 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
             model = MergeClassifier.fit(TrainingSet.of(stratified_split(rows).train), ForestSettings(3, 3))
         forests.append((model.partitions, model.forest.toDebugString.partition("\n")[2]))
     assert forests[0] == forests[1] and forests[0][0] == 7
+
+
+def test_a_large_training_set_gets_more_tasks_instead_of_larger_ones(spark):
+    rows = spark.range(1_200_000).selectExpr("id AS _draw", "double(id % 99) AS message_length", "id % 2 AS is_merge")
+    per_task = column(TrainingSet.of(rows).vectors().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_200_000 and max(per_task) <= 100_000
