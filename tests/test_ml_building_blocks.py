@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 from unittest.mock import patch
 
 import numpy as np
@@ -170,6 +171,19 @@ def test_a_repository_is_never_predicted_from_its_own_rows(spark):
     assert (results[None].fn, results[None].accuracy) == (20, 0)
 
 
+def test_large_folds_are_fitted_in_turn_with_the_same_result(matrix):
+    rows, settings = matrix.withColumn("source_repository", F.expr("string(id % 7)")), ForestSettings(3, 2)
+    at_once, fit, threads = tuning.validate_by_repository(rows, settings), MergeClassifier.fit, []
+
+    def noting_the_thread(*arguments) -> MergeClassifier:
+        threads.append(threading.get_ident())
+        return fit(*arguments)
+
+    with patch.object(tuning, "_MAX_ROWS_SIDE_BY_SIDE", 100), patch.object(MergeClassifier, "fit", noting_the_thread):
+        assert_same_rows(tuning.validate_by_repository(rows, settings), at_once)
+    assert threads == [threading.get_ident()] * 5
+
+
 def test_a_grid_fitted_in_batches_of_trees_scores_every_setting(matrix):
     results = tuning.grid_search(matrix, tuning.Grid((1, 20), (4,), (2,), ("balanced",), trees_per_fit=8)).collect()
     assert [(row.n_estimators, row.folds) for row in results] == [(20, 5), (1, 5)] and results[0].mean_f1 > 0.85
