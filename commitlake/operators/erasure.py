@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from commitlake.functions.columns import once
 from commitlake.functions.text import WHITE_SPACE, strip
 from commitlake.operators.lookup import Lookup, by_position
+from commitlake.scratch import materialize
 
 EMAIL_COLUMNS = ("author_email", "committer_email")
 # Aggregates over marked rows.
 COUNTS = ("count_if(to_delete) AS deleted", "count_if(to_anonymize) AS anonymized")
 
 _EMAILS = "commit STRUCT<author: STRUCT<email: STRING>, committer: STRUCT<email: STRING>>"
+# The most 64-bit words in the Bloom filter of a long list. A crowded filter costs time, never correctness.
+_FILTER_WORDS = 1 << 18
 
 
 def email_key(email: Column) -> Column:
@@ -33,9 +36,30 @@ class ErasureList:
     def __init__(self, emails: DataFrame):
         digests = emails.select(_digest(F.col("email")).alias("_person")).dropna().distinct()
         self._people = Lookup(digests.withColumn("_listed", F.lit(True)), ["_person"])
+        self._filter = None
+        if not self._people.is_broadcast:
+            word, bits = _filter_entry(F.col("_person"))
+            words = self._people.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            self._filter = F.broadcast(materialize(words))
 
     def mark(self, stored: DataFrame) -> DataFrame:
-        """Add ``to_delete`` and ``to_anonymize`` to rows read from files, which may lack either email column."""
+        """Add ``to_delete`` and ``to_anonymize`` to rows read from files, which may lack either email column.
+
+        If the list is too long to broadcast, only the rows that pass its Bloom filter are shuffled to meet it.
+        """
+        if self._filter is None:
+            return self._look_up(stored)
+        screened = stored.withColumn("_suspect", F.lit(False))
+        for column in (column for column in EMAIL_COLUMNS if column in stored.columns):
+            word, bits = _filter_entry(F.col("_person"))
+            hashed = screened.withColumn("_person", once(_digest(F.col(column)))).withColumn("_word", word)
+            suspect = F.col("_suspect") | F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+            found = hashed.join(self._filter, "_word", "left")
+            screened = found.withColumn("_suspect", suspect).select(screened.columns)
+        cleared = screened.where("NOT _suspect").selectExpr("*", "false AS to_delete", "false AS to_anonymize")
+        return cleared.unionByName(self._look_up(screened.where("_suspect"))).drop("_suspect")
+
+    def _look_up(self, stored: DataFrame) -> DataFrame:
         marked = stored.withColumn("_salt", *by_position())
         for column, flag in zip(EMAIL_COLUMNS, ("to_delete", "to_anonymize"), strict=True):
             if column in stored.columns:
@@ -82,3 +106,12 @@ def _without_committer(text: str) -> str:
 
 def _digest(email: Column) -> Column:
     return F.sha2(email_key(email), 256)
+
+
+def _filter_entry(digest: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a person falls to, and the bits that they set in it."""
+    hashed = F.xxhash64(digest)
+    # A shift takes its distance modulo 64.
+    distances = (F.shiftright(hashed, skipped).cast("int") for skipped in (40, 48))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), distance) for distance in distances)
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second)

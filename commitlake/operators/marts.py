@@ -91,7 +91,8 @@ def commit_metrics(staged: DataFrame, grain: Sequence[str] = EMAIL_AND_NAME, sal
     )
     # An email has far fewer names than mart rows, so this window is small beside the join.
     names = "OVER (PARTITION BY author_email)"
-    authors = Lookup(measures, EMAIL_ALONE, load=f"sum(author_total_commits) {names}", repeats=f"count(*) {names}")
+    load, repeats = f"sum(author_total_commits) {names}", f"count(*) {names}"
+    authors = Lookup(measures, EMAIL_ALONE, load, repeats, broadcast_busiest=True)
     return with_engagement(authors.attach_to(staged, salt))
 
 

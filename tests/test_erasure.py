@@ -17,7 +17,18 @@ from commitlake.sources.raw_store import latest_snapshot
 from commitlake.sources.tables import small_frame, stream_table
 from commitlake.streaming.commits import AUTHOR_METRICS, track_authors
 from commitlake.streaming.sinks import append_to, wait_for
-from tests.support import NOW, api_document, column, commit_row, frame, page, records, session_settings, sha
+from tests.support import (
+    NOW,
+    api_document,
+    column,
+    commit_row,
+    frame,
+    measured_work,
+    page,
+    records,
+    session_settings,
+    sha,
+)
 
 ARRAY_FILE = "github-commits-multi/2025-01-01/00-00-00.json"
 ANN = {"name": "Ann", "email": "ann@example.com", "date": "2025-06-02T10:00:00Z"}
@@ -61,6 +72,20 @@ def test_listed_authors_go_and_listed_committers_are_blanked(spark, broadcast_li
     assert sorted(kept, key=str) == sorted(records(frame(spark, "commit_rows", expected)), key=str)
 
 
+@pytest.mark.parametrize(("words", "most_shuffled"), [(1 << 18, 4_000), (1, 50_000)], ids=["roomy", "crowded"])
+def test_a_long_list_is_exact_and_shuffles_only_suspect_rows(spark, words, most_shuffled):
+    rows = spark.range(20_000).selectExpr(
+        "id", "concat(id, '@example.com') AS author_email", "concat(id - 100, '@example.com') AS committer_email"
+    )
+    listed = rows.where("id < 500").selectExpr("upper(author_email) AS email")
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch("commitlake.operators.erasure._FILTER_WORDS", words):
+        marked = ErasureList(listed).mark(rows).select("id", "to_delete", "to_anonymize")
+        with measured_work(spark) as work:
+            assert sorted(marked.collect()) == [(row, row < 500, 500 <= row < 600) for row in range(20_000)]
+    assert work["shuffled"] < most_shuffled
+
+
 def test_a_stopped_erasure_is_finished_and_fails_until_the_replaced_files_are_gone(spark, lake, tmp_path, capsys):
     store, warehouse = lake.raw_store, lake.warehouse
     documents = [document(1, ANN, ANN), document(2, EVA, ANN), document(3, ANN, EVA)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.operators import lookup
 from commitlake.operators.lookup import Lookup
 from commitlake.scratch import materialize
-from tests.support import assert_same_rows, column, session_settings
+from tests.support import assert_same_rows, column, measured_work, session_settings
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -56,3 +56,21 @@ def test_only_a_small_lookup_spares_the_shuffle(spark, skewed_rows, plan_of, tex
     with session_settings(spark, {LIMIT: "100k"}):
         plan = plan_of(Lookup(found, ["key"], "10", repeats).attach_to(skewed_rows))
     assert ("SortMergeJoin" in plan) == is_shuffled
+
+
+@pytest.mark.parametrize("load", ["NULL", "-5", "found * found"])
+def test_a_partly_broadcast_lookup_equals_a_join_whatever_the_loads_say(spark, skewed_rows, load):
+    found = spark.range(60).selectExpr("nullif(id % 20, 19) AS key", "id AS found")
+    with session_settings(spark, {LIMIT: "1k"}):
+        measured = Lookup(found, ["key"], load, broadcast_busiest=True)
+    for how in ("left", "inner"):
+        expected = skewed_rows.join(found, "key", how).select(*skewed_rows.columns, "found")
+        assert_same_rows(measured.attach_to(skewed_rows, ["id"], how), expected)
+
+
+def test_rows_of_the_busiest_keys_are_not_shuffled(spark, skewed_rows):
+    with session_settings(spark, {LIMIT: "100"}):
+        measured = Lookup(skewed_rows.groupBy("key").count(), ["key"], "count", broadcast_busiest=True)
+        with measured_work(spark) as work:
+            assert len(measured.attach_to(skewed_rows, ["id"]).collect()) == 3_000
+    assert work["shuffled"] < 1_800
