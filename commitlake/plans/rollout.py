@@ -1,17 +1,18 @@
 """Releasing a new merge classifier with care: a quality gate, a contest, a staging test and a canary come first."""
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.concurrency import side_by_side, together
+from commitlake.concurrency import MAX_JOBS, side_by_side, together
 from commitlake.functions.times import wall_clock
 from commitlake.lake import RAW, Lake
 from commitlake.ml.classifier import ForestSettings, MergeClassifier, TrainingSet, with_prediction
 from commitlake.ml.evaluation import confusion, with_metrics
-from commitlake.ml.split import stratified_split
+from commitlake.ml.split import Split, stratified_split
 from commitlake.operators import gate
 from commitlake.operators.features import LABEL, feature_matrix
 from commitlake.operators.runs import PROMOTION_MARGIN
@@ -52,6 +53,16 @@ class Cycle:
     serving_version: int | None = None
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """The gate's verdict on a cycle's rows and, if they pass and have both classes, their split and fitted model."""
+
+    checked_rows: int
+    gate_passed: bool
+    split: Split | None = None
+    model: MergeClassifier | None = None
+
+
 def loaded_between(start: datetime | None, end: datetime | None) -> Column:
     """Whether a commit was loaded from ``start`` up to, but not including, ``end``. None leaves a side open."""
     loaded_at = F.col("loaded_at")
@@ -96,38 +107,71 @@ def run_canary(
     return results
 
 
+def prepare_candidate(features: DataFrame, now: datetime, settings: ForestSettings = ForestSettings()) -> Candidate:
+    """Gate the rows of the cycle at ``now``, and train on them if they pass. No lake is changed."""
+    checked = features.where(loaded_between(*_training_window(now))).where(~gate.is_malformed_sha())
+    report = gate.gate_report(checked).first()
+    if not report.gate_passed:
+        return Candidate(report.total_rows, report.gate_passed)
+    split = stratified_split(feature_matrix(checked))
+    training = TrainingSet.of(split.train)
+    model = MergeClassifier.fit(training, settings) if training.has_both_classes else None
+    return Candidate(report.total_rows, report.gate_passed, split, model)
+
+
+def release_cycles(
+    lake: Lake,
+    features: DataFrame,
+    authors: DataFrame,
+    moments: Sequence[datetime],
+    settings: ForestSettings = ForestSettings(),
+) -> list[Cycle]:
+    """A ``release_cycle`` at each moment, in order. No fit depends on an earlier cycle, so several run at once."""
+    cycles = []
+    for start in range(0, len(moments), MAX_JOBS):
+        group = moments[start : start + MAX_JOBS]
+        candidates = side_by_side(lake.spark, lambda now: prepare_candidate(features, now, settings), group)
+        for now, candidate in zip(group, candidates, strict=True):
+            cycles.append(release_cycle(lake, features, authors, now, settings, candidate))
+    return cycles
+
+
 @stage("Release Cycle")
 def release_cycle(
-    lake: Lake, features: DataFrame, authors: DataFrame, now: datetime, settings: ForestSettings = ForestSettings()
+    lake: Lake,
+    features: DataFrame,
+    authors: DataFrame,
+    now: datetime,
+    settings: ForestSettings = ForestSettings(),
+    prepared: Candidate | None = None,
 ) -> Cycle:
     """Try to replace the model in service, with a canary on the day before ``now`` and training on the 30 before it.
 
     Rows with a malformed SHA are quarantined, and the rest must pass the quality gate. Promotion is the last step,
     so a rejected or interrupted cycle leaves the model in service untouched. The cycle is recorded and returned.
+    ``prepared`` is the result of ``prepare_candidate`` for the same moment, if the caller has it.
     """
     canary_start = now - CANARY_PERIOD
-    window, day = (canary_start - TRAINING_WINDOW, canary_start), canary_start.astimezone(UTC).date()
-    rows = features.where(loaded_between(*window))
-    checked = rows.where(~gate.is_malformed_sha())
+    window, day = _training_window(now), canary_start.astimezone(UTC).date()
 
     def quarantine() -> int:
         raw = lake.warehouse.read(RAW).where(loaded_between(*window) & gate.is_malformed_sha())
         lake.warehouse.replace_partitions(TRAINING_QUARANTINE, raw.withColumn("cycle", F.lit(day)), "cycle", [day])
         return lake.warehouse.read(TRAINING_QUARANTINE).where(F.col("cycle") == day).count()
 
-    quarantined, report = together(lake.spark, quarantine, gate.gate_report(checked).first)
-    cycle = Cycle(day.replace(day=1), quarantined, report.total_rows, report.gate_passed)
+    quarantined, candidate = together(
+        lake.spark, quarantine, lambda: prepared or prepare_candidate(features, now, settings)
+    )
+    cycle = Cycle(day.replace(day=1), quarantined, candidate.checked_rows, candidate.gate_passed)
 
     def challenge() -> str:
-        split = stratified_split(feature_matrix(checked))
-        training = TrainingSet.of(split.train)
-        if not training.has_both_classes:
+        if candidate.model is None:
             return "one_class"
-        version = lake.models.save(MergeClassifier.fit(training, settings), authors, window=window)
+        version = lake.models.save(candidate.model, authors, window=window)
         cycle.challenger_version = version
         cycle.current_f1, cycle.challenger_f1 = side_by_side(
             lake.spark,
-            lambda tested: with_metrics(confusion(_score(lake, tested, split.test))).first().weighted_f1,
+            lambda tested: with_metrics(confusion(_score(lake, tested, candidate.split.test))).first().weighted_f1,
             [lake.models.in_service, version],
         )
         if cycle.challenger_f1 <= cycle.current_f1 + PROMOTION_MARGIN:
@@ -149,6 +193,10 @@ def release_cycle(
     return cycle
 
 
+def _training_window(now: datetime) -> tuple[datetime, datetime]:
+    return now - CANARY_PERIOD - TRAINING_WINDOW, now - CANARY_PERIOD
+
+
 def _score(lake: Lake, version: int | None, matrix: DataFrame) -> DataFrame:
     """Score with a version as it was saved. Before any is in service, no commit is predicted to be a merge."""
     if version is None:

@@ -1,12 +1,13 @@
 """Canaries and release cycles: who scores what, and every way in which a challenger can be turned down."""
 
+import threading
 from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
 
 from commitlake.lake import RAW
-from commitlake.ml.classifier import ForestSettings
+from commitlake.ml.classifier import ForestSettings, MergeClassifier
 from commitlake.plans import rollout, training
 from commitlake.queries import models
 from commitlake.sources.tables import read_table, small_frame
@@ -108,3 +109,19 @@ def test_the_monthly_cycles_remember_who_is_in_service(spark, tmp_path):
 @pytest.mark.parametrize("query", [models.ml_canary_comparison, models.ml_gated_rollout, models.ml_live_run_tracking])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_several_cycles_are_fitted_at_once_and_decided_in_order(spark, lake):
+    later = timedelta(days=40)
+    days = TRAINING_DAY, CANARY_DAY, TRAINING_DAY + later
+    lake.warehouse.replace(RAW, frame(spark, "commit_rows", [row for day in days for row in load(day, *LONG_MERGES)]))
+    both_started, fit = threading.Barrier(2, timeout=120), MergeClassifier.fit
+
+    def fit_together(*arguments) -> MergeClassifier:
+        both_started.wait()
+        return fit(*arguments)
+
+    with patch.object(MergeClassifier, "fit", fit_together):
+        cycles = rollout.release_cycles(lake, *training.features_and_authors(lake), [NOW, NOW + later], SMALL)
+    decisions = [(cycle.outcome, cycle.challenger_version, cycle.serving_version) for cycle in cycles]
+    assert decisions == [("promoted", 1, 1), ("not_better", 2, 1)]
